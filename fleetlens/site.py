@@ -1,0 +1,27 @@
+"""Settings of the example site. Jobs use them as defaults; pass your own site's values instead."""
+
+from datetime import UTC, date, datetime
+
+AS_OF = datetime(2025, 3, 1, 0, 30, tzinfo=UTC)
+RUN_DATE = AS_OF.date()
+MESSAGES_SINCE = date(2025, 2, 14)
+FAILURE_MODEL_CUTOFF = datetime(2025, 2, 18, tzinfo=UTC)
+FORECAST_START = datetime(2025, 2, 22, tzinfo=UTC)
+
+SITE_CODE = "FLT"
+DEFAULT_DOMAIN = "default.example.test"
+# Fragments of computer names and the locations they stand for, tried in this order.
+SITE_RULES = (
+    ("ALD", "Alderwick"),
+    ("BRX", "Brixmoor"),
+    ("CVN", "Corvane"),
+    ("DUN", "Dunmere"),
+    ("ELS", "Elsford"),
+)
+
+APPLICATION = "Harbor VPN 4.2"
+IMPORT_FOLDER = "OS Deployment"
+ROOT_CERTIFICATE_SERIAL = "00c0ffee15600d01"
+ENROLLMENT_URL = "https://enroll.example.test/discovery.svc"
+STATE_TOPIC = "5eed0001-0a0b-4c0d-8e0f-00000000c0de"
+CLIENT_ADDRESS = "192.0.2.10"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import equals_unpadded, is_one_of, is_true, label, unpadded
 from fleetlens.functions.times import utc_date
+from fleetlens.operators.joins import spread_join
 from fleetlens.operators.ranking import newest
 
 # The enforcement states that devices report, worded as the management console words them.
@@ -78,8 +79,7 @@ def deployment_report(results: DataFrame, devices: DataFrame, collections: DataF
     )
     computers = _valid(devices).select("machine_id", F.col("name").alias("computer_name"))
     return (
-        _with_state(results)
-        .join(deployed.distinct(), "assignment_id")
+        spread_join(_with_state(results), deployed.distinct(), "assignment_id")
         .join(computers, "machine_id")
         .select(
             "application_name",
@@ -104,10 +104,9 @@ def deployment_pivot(results: DataFrame, devices: DataFrame, collections: DataFr
     outcomes = {name: F.col("state").between(first, last) for name, (first, last) in OUTCOMES.items()}
     outcomes["other"] = ~F.greatest(*outcomes.values())
     per_assignment = (
-        _with_state(results)
+        spread_join(_with_state(results), _valid(devices), "machine_id", "semi")
         .groupBy("machine_id", "assignment_id")
         .agg(*[F.bool_or(reached).alias(name) for name, reached in outcomes.items()])
-        .join(_valid(devices), "machine_id", "semi")
     )
     deployed = assignments(collections).select("assignment_id", "application", "collection_id").distinct()
     return (
@@ -122,10 +121,10 @@ def deployment_pivot(results: DataFrame, devices: DataFrame, collections: DataFr
 def targeted_collections(results: DataFrame, devices: DataFrame, collections: DataFrame, application: str) -> DataFrame:
     """The collections whose deployments of the application have reports, with the number of devices reporting."""
     deployed = assignments(collections, application).select("assignment_id", "collection_id").distinct()
+    reports = spread_join(_with_state(results), deployed, "assignment_id", "semi").select("machine_id", "assignment_id")
     return (
-        _with_state(results)
+        spread_join(reports.distinct(), _valid(devices), "machine_id", "semi")
         .join(deployed, "assignment_id")
-        .join(_valid(devices), "machine_id", "semi")
         .groupBy("collection_id")
         .agg(F.count_distinct("machine_id").alias("reporting_devices"))
     )

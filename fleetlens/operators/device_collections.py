@@ -1,7 +1,6 @@
 """Collections, the named groups of devices: their catalog, their dependencies and their members."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import is_one_of, label, name_key, unpadded
 from fleetlens.operators.graphs import transitive_closure
-from fleetlens.sources.scratch import staged, staged_with_counts
+from fleetlens.operators.joins import spread_join
+from fleetlens.sources.scratch import StagedTable, checkpointed, staged, store_and_count
 
 ROOT_COLLECTION = "SYS000000"
 LIMIT, INCLUDE, EXCLUDE = 1, 2, 3
@@ -55,8 +55,7 @@ def direct_dependencies(collections: DataFrame, of: DataFrame | None = None) ->
     relationship = F.concat(verb, F.lit(" "), "source_name", F.lit(" ("), "source_id", F.lit(")"))
     own_columns = [column for column in dependents.columns if column != "dependencies"]
     return (
-        dependents.select(*own_columns, F.inline("dependencies"))
-        .join(sources, "source_id")
+        spread_join(dependents.select(*own_columns, F.inline("dependencies")), sources, "source_id")
         .select(*own_columns, "source_id", "source_name", relationship.alias("relationship"))
         .distinct()
     )
@@ -84,33 +83,34 @@ def effective_members(collections: DataFrame, devices: DataFrame, root: str = RO
         .where(F.col("name") != "")
     )
     limits_nothing = (F.col("source_id") == root) & (F.col("relationship_type") == LIMIT)
-    rules, counts = _mark_ready(_dependencies(collections).where(~is_root & ~limits_nothing))
+    pending, rules_left = store_and_count(checkpointed, _dependencies(collections).where(~is_root & ~limits_nothing))
 
-    everyone = machines.select(F.lit(root).alias("collection_id"), "name").distinct()
-    finished = [everyone.join(collections, "collection_id", "semi"), direct.join(rules, "collection_id", "anti")]
-    finished = [staged(reduce(DataFrame.unionByName, finished))]
-    while counts["ready"]:
-        finished.append(staged(_evaluate(rules.where("ready"), direct, reduce(DataFrame.unionByName, finished))))
-        rules, counts = _mark_ready(rules.where(~F.col("ready")).drop("ready"))
+    has_root = collections.where(is_root).exists()
+    everyone = machines.where(has_root).select(F.lit(root).alias("collection_id"), "name").distinct()
+    table = StagedTable(collections.sparkSession)
+    finished = table.add(everyone.unionByName(direct.join(pending, "collection_id", "anti")))
+    while rules_left:
+        waiting, rules_waiting = store_and_count(checkpointed, _waiting_rules(pending))
+        if rules_waiting == rules_left:
+            break
+        finished = table.add(_evaluate(pending.join(waiting, "collection_id", "anti"), direct, finished))
+        pending, rules_left = waiting, rules_waiting
 
-    members = reduce(DataFrame.unionByName, finished).join(machines, "name").select("collection_id", "machine_id")
-    return Membership(members, rules.select("collection_id").distinct())
+    members = finished.join(machines, "name").select("collection_id", "machine_id")
+    return Membership(members, pending.select("collection_id").distinct())
 
 
 def _dependencies(collections: DataFrame) -> DataFrame:
     """The distinct dependencies that have a known type and an existing source."""
-    return (
-        collections.select("collection_id", F.inline(F.array_distinct("dependencies")))
-        .where(F.col("relationship_type").isin(*RELATIONSHIP_VERBS))
-        .join(collections.select(F.col("collection_id").alias("source_id")), "source_id", "semi")
-    )
+    rules = collections.select("collection_id", F.inline(F.array_distinct("dependencies")))
+    sources = collections.select(F.col("collection_id").alias("source_id"))
+    return spread_join(rules.where(F.col("relationship_type").isin(*RELATIONSHIP_VERBS)), sources, "source_id", "semi")
 
 
-def _mark_ready(rules: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Flag the rules of those unfinished collections none of whose sources is unfinished itself."""
-    unfinished = rules.select(F.col("collection_id").alias("source_id"))
-    waiting = rules.join(unfinished, "source_id", "semi").select("collection_id", F.lit(False).alias("ready")).distinct()
-    return staged_with_counts(rules.join(waiting, "collection_id", "left").fillna({"ready": True}), ready=F.col("ready"))
+def _waiting_rules(pending: DataFrame) -> DataFrame:
+    """The rules of those unfinished collections that have a source which is unfinished too."""
+    held_up = pending.join(pending.select(F.col("collection_id").alias("source_id")), "source_id", "semi")
+    return pending.join(held_up, "collection_id", "semi")
 
 
 def _evaluate(rules: DataFrame, direct: DataFrame, finished: DataFrame) -> DataFrame:
@@ -119,14 +119,14 @@ def _evaluate(rules: DataFrame, direct: DataFrame, finished: DataFrame) -> DataF
     Candidates are looked up in their limiting and excluding sources, not the other way round, so a huge
     source costs nothing for each further collection that is limited to it.
     """
+    includes, checks = rules.where(f"relationship_type = {INCLUDE}"), rules.where(f"relationship_type != {INCLUDE}")
     known = finished.select(F.col("collection_id").alias("source_id"), "name", F.lit(True).alias("in_source"))
-    is_include = F.col("relationship_type") == INCLUDE
-    included = rules.where(is_include).join(known, "source_id").select("collection_id", "name")
+    included = known.join(includes, "source_id").select("collection_id", "name")
     candidates = direct.join(rules, "collection_id", "semi").unionByName(included)
     is_barred = F.col("in_source").isNotNull() == (F.col("relationship_type") == EXCLUDE)
     return (
-        candidates.join(rules.where(~is_include), "collection_id", "left")
-        .join(known, ["source_id", "name"], "left")
+        spread_join(candidates, checks, "collection_id", "left")
+        .join(known.join(checks, "source_id", "semi"), ["source_id", "name"], "left")
         .groupBy("collection_id", "name")
         .agg(F.count_if(is_barred).alias("bars"))
         .where(F.col("bars") == 0)

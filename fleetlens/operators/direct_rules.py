@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import name_key
+from fleetlens.operators.joins import left_join_many, spread_join
 
 
 def plan_additions(collections: DataFrame, requests: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def plan_additions(collections: DataFrame, requests: DataFrame) -> DataFrame:
     existing = collections.select("collection_id", rule_keys.alias("rule_key"), F.lit(True).alias("exists"))
     outcome = F.when(F.col("collection_id").isNull(), "NO_COLLECTION").when(F.col("exists"), "PRESENT")
     return (
-        wanted.join(by_name, "collection_key", "left")
+        left_join_many(wanted, by_name, "collection_key")
         .join(existing, ["collection_id", "rule_key"], "left")
         .select("row_no", "collection_id", "rule_name", outcome.otherwise("ADDED").alias("outcome"))
     )
@@ -60,11 +61,11 @@ def remove_rules(collections: DataFrame, devices: DataFrame, names: DataFrame, c
         .withColumn("goes", F.lit(True))
     )
     stays = F.when(F.col("goes").isNull(), F.struct("position", "rule"))
+    rules = collections.join(collection_ids, "collection_id", "semi").select(
+        "collection_id", F.posexplode("direct_rules").alias("position", "rule")
+    )
     edited = (
-        collections.join(collection_ids, "collection_id", "semi")
-        .select("collection_id", F.posexplode("direct_rules").alias("position", "rule"))
-        .withColumn("rule_key", name_key("rule"))
-        .join(removable, "rule_key", "left")
+        spread_join(rules.withColumn("rule_key", name_key("rule")), removable, "rule_key", "left")
         .groupBy("collection_id")
         .agg(F.sort_array(F.collect_list(stays))["rule"].alias("kept_rules"), F.count("goes").alias("rules_removed"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import name_key
 from fleetlens.operators.graphs import connected_components
+from fleetlens.operators.joins import spread_join
 from fleetlens.sources.scratch import staged
 
 # An identifier held by more devices than this is a vendor's placeholder and identifies nothing.
@@ -28,7 +29,7 @@ def duplicate_groups(devices: DataFrame, placeholder_above: int = PLACEHOLDER_AB
         .agg(F.count_distinct("machine_id").alias("holders"), F.min("machine_id").alias("target"))
         .where(F.col("holders").between(2, placeholder_above))
     )
-    links = held.join(shared, ["sort", "identifier"]).select(F.col("machine_id").alias("source"), "target")
+    links = spread_join(held, shared, ["sort", "identifier"]).select(F.col("machine_id").alias("source"), "target")
     members = staged(connected_components(links))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").select(F.col("node").alias("machine_id"), "group_id", "group_size")
+    return spread_join(members, groups, "component").selectExpr("node AS machine_id", "group_id", "group_size")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.deployments import OUTCOMES, assignments
 from fleetlens.operators.hardware import hardware_totals, operating_system_names
+from fleetlens.operators.joins import spread_join
 from fleetlens.operators.ranking import newest
 
 FEATURES = ("application", "operating_system", "memory", "free_disk")
@@ -41,14 +42,13 @@ def with_traits(deployments: DataFrame, hardware: DataFrame, collections: DataFr
         _band(F.col("memory"), MEMORY_BOUNDS_MB).alias("memory"),
         _band(free_percent, FREE_DISK_BOUNDS_PERCENT).alias("free_disk"),
     )
-    systems = newest(operating_system_names(hardware), per=["machine_id"], by=["instance_key"])
-    applications = assignments(collections).groupBy("assignment_id").agg(F.min("application").alias("application"))
-    return (
-        deployments.join(applications, "assignment_id", "left")
-        .join(capacity, "machine_id", "left")
-        .join(systems.select("machine_id", F.lower("operating_system").alias("operating_system")), "machine_id", "left")
-        .fillna(UNKNOWN, list(FEATURES))
+    systems = newest(operating_system_names(hardware), per=["machine_id"], by=["instance_key"]).select(
+        "machine_id", F.lower("operating_system").alias("operating_system")
     )
+    applications = assignments(collections).groupBy("assignment_id").agg(F.min("application").alias("application"))
+    named = spread_join(deployments, applications, "assignment_id", "left")
+    machines = capacity.join(systems, "machine_id", "full")
+    return spread_join(named, machines, "machine_id", "left").fillna(UNKNOWN, list(FEATURES))
 
 
 def train_scorecard(examples: DataFrame) -> DataFrame:

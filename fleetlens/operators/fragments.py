@@ -8,6 +8,8 @@ thing shared with every task; n characters of fragments hold fewer than sqrt(2n)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import spread_join
+
 
 def prefixes_found(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     """The distinct values of ``fragments.fragment`` that some ``texts.text`` starts with."""
@@ -29,4 +31,4 @@ def _matches(texts: DataFrame, fragments: DataFrame, starts: Column) -> DataFram
         .select("text", "length", F.explode(starts).alias("start"))
         .select("text", F.substring("text", F.col("start"), F.col("length")).alias("fragment"))
     )
-    return pieces.join(fragments.select("fragment").distinct(), "fragment", "semi")
+    return spread_join(pieces, fragments.select("fragment").distinct(), "fragment", "semi")

@@ -1,6 +1,6 @@
 """Reachability in graphs given as tables of ``(source, target)`` edges.
 
-Each algorithm repeats a few joins until nothing is left to do, however deep the graph, and stages the
+Each algorithm repeats a few joins until nothing is left to do, however deep the graph, and stores the
 result of every step. The only thing read back between steps is a row count.
 """
 
@@ -10,7 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.sources.scratch import staged_with_counts
+from fleetlens.operators.joins import spread_join
+from fleetlens.sources.scratch import checkpointed, staged, store_and_count
 
 # Most searches end within this many steps; only longer ones are worth the extra join that skips ahead.
 PLAIN_SEARCH_STEPS = 3
@@ -25,8 +26,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     reach = 1
     paths = edges.select("source", "target", F.lit(1).alias("hops")).distinct()
     while True:
-        paths, counts = staged_with_counts(paths, longest=F.col("hops") == reach)
-        if not counts["longest"]:
+        paths, longest = store_and_count(staged, paths, F.col("hops") == reach)
+        if not longest:
             return paths
         first_leg = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
         second_leg = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + reach).alias("hops"))
@@ -48,8 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
         )
         links = edges.where(F.col("source") != F.col("target")).select(F.inline(both_ways)).distinct()
-        links, counts = staged_with_counts(links, links=F.lit(True))
-        if merges and not counts["links"]:
+        links, links_left = store_and_count(staged, links)
+        if merges and not links_left:
             break
         source_hash, target_hash = (F.xxhash64(F.lit(step), end) for end in ("source", "target"))
         nearer_end = F.when(target_hash < source_hash, F.col("target")).otherwise(F.col("source"))
@@ -62,23 +63,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` that is one of the distinct ``seeds`` or can be reached from one along the edges."""
-    found = [seeds.select("node")]
-    pending = edges.join(found[0].withColumnRenamed("node", "target"), "target", "anti")
-    for step in count(1):
-        frontier = found[-1].select(F.col("node").alias("source"))
-        entered = pending.join(frontier, "source", "semi").select("target", F.lit(True).alias("reached")).distinct()
-        marked, counts = staged_with_counts(
-            pending.join(entered, "target", "left"), reached=F.col("reached"), pending=F.col("reached").isNull()
-        )
-        if counts["reached"]:
-            found.append(marked.where("reached").select(F.col("target").alias("node")).distinct())
-        if not all(counts.values()):
-            break
-        pending = marked.where(F.col("reached").isNull()).drop("reached")
-        if step >= PLAIN_SEARCH_STEPS:
-            pending = _skip_chains(pending)
-    return reduce(DataFrame.unionByName, found)
+    """Once each, every ``node`` that is one of the ``seeds`` or can be reached from one along the edges."""
+    found, entered = [], seeds.select("node")
+    while True:
+        frontier, new_nodes = store_and_count(checkpointed, entered.distinct())
+        if not new_nodes:
+            return reduce(DataFrame.unionByName, found or [frontier])
+        found.append(frontier)
+        edges = edges.join(frontier.toDF("target"), "target", "anti")
+        if len(found) > PLAIN_SEARCH_STEPS:
+            edges = staged(_skip_chains(edges))
+        entered = edges.join(frontier.toDF("source"), "source", "semi").select(F.col("target").alias("node"))
 
 
 def _skip_chains(edges: DataFrame) -> DataFrame:
@@ -92,4 +87,4 @@ def _skip_chains(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return spread_join(rows, renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import first_fragment, is_one_of, label
 from fleetlens.functions.times import utc_text
+from fleetlens.operators.joins import left_join_many, spread_join
 from fleetlens.operators.ranking import newest
 
 # SMBIOS enclosure types; the first has code 1.
@@ -119,18 +120,15 @@ def classify_devices(hardware: DataFrame, site_rules: SiteRules) -> DataFrame:
     enclosures = components(hardware, "enclosure").select(
         "machine_id", F.col("instance_key").alias("enclosure_key"), "chassis_type"
     )
-    return (
-        computers.join(current_bios(hardware), "machine_id", "left")
-        .join(enclosures, "machine_id", "left")
-        .select(
-            "machine_id",
-            "computer_key",
-            "enclosure_key",
-            site_of(F.col("name"), site_rules).alias("site"),
-            device_type(F.col("model"), F.col("serial_number"), F.col("chassis_type")).alias("device_type"),
-            chassis_label(F.col("chassis_type")).alias("chassis_type"),
-            standard_manufacturer(F.col("manufacturer")).alias("manufacturer"),
-        )
+    with_serial = spread_join(computers, current_bios(hardware), "machine_id", "left")
+    return left_join_many(with_serial, enclosures, "machine_id").select(
+        "machine_id",
+        "computer_key",
+        "enclosure_key",
+        site_of(F.col("name"), site_rules).alias("site"),
+        device_type(F.col("model"), F.col("serial_number"), F.col("chassis_type")).alias("device_type"),
+        chassis_label(F.col("chassis_type")).alias("chassis_type"),
+        standard_manufacturer(F.col("manufacturer")).alias("manufacturer"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import is_true, name_key, trimmed
 from fleetlens.operators.fragments import prefixes_found
+from fleetlens.operators.joins import left_join_many, spread_join
 
 MAC_LENGTH = len("00:11:22:33:44:55")
 MIN_NAME_LENGTH = 2
@@ -45,16 +46,12 @@ def validate_import(import_rows: DataFrame, devices: DataFrame) -> DataFrame:
         .when((F.length("mac") == MAC_LENGTH) & (F.length("name") >= MIN_NAME_LENGTH), "VALID")
         .otherwise("UNVERIFIED")
     )
-    return (
-        rows.join(known_names, "name_key", "left")
-        .join(used_macs, "mac_key", "left")
-        .join(listed, "name_key", "left")
-        .select(
-            "row_no",
-            verdict.alias("verdict"),
-            (F.col("collection_name") == "").alias("collection_missing"),
-            is_true("in_directory").alias("in_directory"),
-        )
+    named = spread_join(rows, known_names.join(listed, "name_key", "full"), "name_key", "left")
+    return spread_join(named, used_macs, "mac_key", "left").select(
+        "row_no",
+        verdict.alias("verdict"),
+        (F.col("collection_name") == "").alias("collection_missing"),
+        is_true("in_directory").alias("in_directory"),
     )
 
 
@@ -87,10 +84,9 @@ def plan_import(import_rows: DataFrame, devices: DataFrame) -> DataFrame:
         .when(stores_mac, "REINSTALL")
         .otherwise("CHANGE_MAC")
     )
+    current = spread_join(rows.join(last_rows, "row_no", "semi"), owners, "mac_key", "left")
     judged = (
-        rows.join(last_rows, "row_no", "semi")
-        .join(owners, "mac_key", "left")
-        .join(namesakes, "name_key", "left")
+        left_join_many(current, namesakes, "name_key")
         .withColumn("action", action)
         .withColumn("reason", F.when(F.col("action") == "MAC_CONFLICT", "a device of another name has the MAC"))
     )

@@ -17,6 +17,7 @@ from fleetlens.operators.hardware import (
     site_of,
     standard_manufacturer,
 )
+from fleetlens.operators.joins import spread_join
 
 # The columns that the asset database imports, in its order.
 EXPORT_COLUMNS = (
@@ -66,13 +67,13 @@ def inventory_export(devices: DataFrame, hardware: DataFrame, site_rules: SiteRu
     )
     enclosures = components(hardware, "enclosure").select("machine_id", F.col("chassis_type").alias("chassis_code"))
     systems = operating_system_names(hardware).drop("instance_key")
-    assets = (
+    machines = (
         workstations.join(hardware_totals(hardware), "machine_id")
         .join(current_bios(hardware).withColumn("has_bios", F.lit(True)), "machine_id", "left")
-        .join(computers.distinct(), "machine_id")
         .join(enclosures.distinct(), "machine_id", "left")
         .join(systems.distinct(), "machine_id", "left")
     )
+    assets = spread_join(computers.distinct(), machines, "machine_id")
     return assets.withColumns(
         {
             "site": site_of(F.col("name"), site_rules),

@@ -1,23 +1,49 @@
-"""What the log parsers share. Their input is a table of lines, shaped like ``log_lines``."""
+"""What the log parsers share. Their input is a table of lines, shaped like ``log_lines``.
 
-from pyspark.sql import Column, DataFrame
+Whatever depends on the order of lines is done per *block* of neighbouring lines, and only a row or two
+per block is passed on to later blocks. One huge file therefore spreads over as many tasks as many small
+files do.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.ranking import newest
 
-# Work that depends on earlier lines is done per block of 2**13 lines, and only a row or two per block
-# is passed on to the next. A single huge file therefore spreads over as many tasks as many small ones.
 BLOCK_BITS = 13
+# A block with more rows than this is flooded with copies: it has sixteen rows for each of its lines.
+FLOOD_ROWS = 16 << BLOCK_BITS
 
 
-def block_of_line(block_bits: int = BLOCK_BITS) -> Column:
+def block_of_line() -> Column:
     """The number of the block that ``line_no`` lies in."""
-    return F.shiftright("line_no", block_bits)
+    return F.shiftright("line_no", BLOCK_BITS).alias("block")
+
+
+def is_flood(block_rows: Column) -> Column:
+    """Whether a block of that many rows is too large to hand to one task."""
+    return block_rows > FLOOD_ROWS
+
+
+def distinct_lines(lines: DataFrame, flooded: bool | None = None) -> DataFrame:
+    """Each line once, with its ``block``.
+
+    Files arrive nearly in order, so sorting each block and skipping repeats is cheaper than hashing every
+    line, and it leaves the lines in order for what follows. But it moves all copies of a line to one task,
+    so flooded input is hashed after all. Unless ``flooded`` is known, a count per block finds out at once.
+    """
+    lines = lines.withColumn("block", block_of_line())
+    if flooded is None:
+        flooded = not lines.groupBy("path", "block").count().where(is_flood(F.col("count"))).isEmpty()
+    if flooded:
+        return lines.distinct()
+    previous = F.lag("line_no").over(Window.partitionBy("path", "block").orderBy("line_no"))
+    return lines.withColumn("_is_copy", previous.eqNullSafe(F.col("line_no"))).where("NOT _is_copy").drop("_is_copy")
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters use their values instead of repeating their expressions."""
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters use its value instead of repeating its expression."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def tail(entries: DataFrame, count: int) -> DataFrame:

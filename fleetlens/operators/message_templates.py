@@ -8,6 +8,7 @@ same *shape*, and a place in a shape at which many different words occur holds a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import spread_join
 from fleetlens.operators.trace_logs import ERROR, WARNING
 from fleetlens.sources.scratch import staged
 
@@ -40,20 +41,20 @@ def learn_templates(messages: DataFrame) -> DataFrame:
     frequencies = words.groupBy("shape", "place", "word").agg(F.sum("records").alias("records"))
     places = frequencies.groupBy("shape", "place").agg(F.count("*").alias("variants"), F.sum("records").alias("total"))
     fixed_words = (
-        frequencies.join(places, ["shape", "place"])
+        spread_join(frequencies, places, ["shape", "place"])
         .where((F.col("variants") <= MAX_FIXED_WORDS) | (F.col("records") >= COMMON_WORD_SHARE * F.col("total")))
         .select("shape", "place", "word", F.col("word").alias("fixed"))
     )
     part = F.struct("place", F.coalesce("fixed", F.lit(WILDCARD)).alias("word"))
     return (
-        words.join(fixed_words, ["shape", "place", "word"], "left")
+        spread_join(words, fixed_words, ["shape", "place", "word"], "left")
         .groupBy("message_id")
         .agg(F.array_join(F.sort_array(F.collect_list(part))["word"], " ").alias("template"))
     )
 
 
 def rank_templates(records: DataFrame) -> DataFrame:
-    """Each template with its records, warnings, errors and devices, and an example. Stages its steps.
+    """Each template with its records, warnings, errors and devices. Stages its steps.
 
     ``devices_affected`` counts the devices that logged it as a warning or error. ``rank`` orders the
     templates that have any by that number, ties sharing a rank, and is null for the others.
@@ -73,7 +74,7 @@ def rank_templates(records: DataFrame) -> DataFrame:
     messages = per_device.groupBy("message_id", "masked").agg(F.sum("records").alias("records"))
     totals = [*[F.sum(c).alias(c) for c in ("records", "warnings", "errors")], F.max("last_seen").alias("last_seen")]
     templates = staged(
-        per_device.join(learn_templates(messages), "message_id")
+        spread_join(per_device, learn_templates(messages), "message_id")
         .groupBy("template", "machine")
         .agg(*totals)
         .groupBy("template")

@@ -11,30 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import mentions, whole_number
+from fleetlens.functions.text import matches, mentions, whole_number
 from fleetlens.functions.times import utc_text, utc_time
-from fleetlens.operators.lines import BLOCK_BITS, block_of_line, computed_once, tail
+from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, tail
 
 OPENING, CLOSING = "<![LOG[", "]LOG]!>"
-# The attributes of the tag that follows the message, in order, with the form of their values.
-ATTRIBUTES = {
-    "time": r"[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-]?[0-9]{1,4}",
-    "date": "[0-9]{2}-[0-9]{2}-[0-9]{4}",
-    "component": '[^"]*',
-    "context": '[^"]*',
-    "type": '[^"]*',
-    "thread": '[^"]*',
-    "file": '[^"]*',
-}
+# The attributes of the tag that follows the message, in order. No value holds a quote.
+ATTRIBUTES = ("time", "date", "component", "context", "type", "thread", "file")
 TAG_FORMAT = "<" + " ".join(f'{name}="{{{name}}}"' for name in ATTRIBUTES) + ">"
 RECORD_FORMAT = OPENING + "{message}" + CLOSING + TAG_FORMAT
 CLOCK_FORMAT, DATE_FORMAT = "HH:mm:ss.SSS", "MM-dd-yyyy"
+DATE_AND_TIME_PATTERN = r"\d\d-\d\d-\d{4} \d\d:\d\d:\d\d\.\d{3}[+-]?\d{1,4}"
 INFO, WARNING, ERROR = 1, 2, 3
 
 
-def parse_trace_lines(
-    lines: DataFrame, mentioning: Sequence[str] | None = None, block_bits: int = BLOCK_BITS
-) -> DataFrame:
+def parse_trace_lines(lines: DataFrame, mentioning: Sequence[str] | None = None) -> DataFrame:
     """Each record of the trace logs, once, under the path and number of its first line.
 
     A record runs from a line that starts with the opening mark to the next such line. ``local_ts`` is
@@ -42,27 +33,31 @@ def parse_trace_lines(
     has only its ``raw_text``. ``mentioning`` keeps just the records whose text contains one of these
     phrases, ignoring case, and drops the others before they are shuffled or parsed.
     """
-    trace = lines.where(F.col("log_type") == "trace")
-    whole = trace.where(_is_whole_record()).select("path", "line_no", "host", F.col("line").alias("text")).distinct()
-    records = whole.unionByName(_join_broken_records(trace, block_bits))
-    if mentioning is not None:
-        records = records.where(mentions("text", *mentioning))
-    return parse_records(records)
+    trace = lines.where(F.col("log_type") == "trace").select("path", "line_no", "host", F.col("line").alias("text"))
+    whole, broken = trace.where(_is_whole_record()), _join_broken_records(trace)
+    if mentioning is None:
+        return parse_records(distinct_lines(whole).drop("block").unionByName(broken))
+    return parse_records(whole.distinct().unionByName(broken).where(mentions("text", *mentioning)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Replace the column ``text``, which holds whole records, by the parsed columns."""
     own_columns = [column for column in records.columns if column != "text"]
-    records = computed_once(records, closed_at=F.instr("text", CLOSING))
+    records = computed_once(records, "closed_at", F.instr("text", CLOSING))
     tag = F.when(F.col("closed_at") > 0, F.substr("text", F.col("closed_at") + len(CLOSING)))
-    records = computed_once(records, tag=tag)
-    is_well_formed = F.col("tag").rlike(r"\A" + TAG_FORMAT.format(**ATTRIBUTES))
-    records = computed_once(records, quoted=F.when(is_well_formed, F.split("tag", '"', 2 * len(ATTRIBUTES) + 1)))
+    # Cut at its quotes, a tag alternates between fixed text and values.
+    *layout, tag_end = TAG_FORMAT.split('"')
+    records = computed_once(records, "parts", F.split(tag, '"', len(layout) + 1))
+    value = {name: F.get("parts", layout.index(f"{{{name}}}")) for name in ATTRIBUTES}
+    is_well_formed = F.get("parts", len(layout)).startswith(tag_end)
+    for place in range(0, len(layout), 2):
+        is_well_formed &= F.get("parts", place) == layout[place]
+    is_well_formed &= matches(F.concat_ws(" ", value["date"], value["time"]), DATE_AND_TIME_PATTERN)
 
-    value = {name: F.get("quoted", 2 * place + 1) for place, name in enumerate(ATTRIBUTES)}
     clock, bias = value["time"].substr(1, len(CLOCK_FORMAT)), value["time"].substr(len(CLOCK_FORMAT) + 1, 5)
     year, month_and_day = value["date"].substr(7, 4), value["date"].substr(1, 5)
-    records = computed_once(records, local_ts=utc_time(F.concat(year, F.lit("-"), month_and_day, F.lit(" "), clock)))
+    local_ts = utc_time(F.concat(year, F.lit("-"), month_and_day, F.lit(" "), clock))
+    records = computed_once(records, "local_ts", F.when(is_well_formed, local_ts))
 
     valid = F.col("local_ts").isNotNull()
     parsed = {
@@ -113,21 +108,20 @@ def record_text() -> Column:
 
 def _is_whole_record() -> Column:
     """Whether a line opens a record and ends its tag, so that no later line can change how it parses."""
-    line = F.col("line")
+    line = F.col("text")
     return line.startswith(OPENING) & line.endswith('">') & ~line.endswith('=">') & line.contains(CLOSING)
 
 
-def _join_broken_records(trace: DataFrame, block_bits: int) -> DataFrame:
+def _join_broken_records(trace: DataFrame) -> DataFrame:
     """The text of each record whose first line is not whole, its lines joined by line feeds.
 
     Lines are joined within their block first. Only the leading lines of a block and its last record can
     belong with another block, so only those two pieces per block are compared across the file.
     """
-    pieces = _join_pieces(_pieces(trace), block_of_line(block_bits))
-    is_finished = F.col("is_open").isNotNull() & ~F.col("is_last")
-    pieces = pieces.where(F.col("is_open") | ~is_finished)
+    pieces = _join_pieces(_pieces(trace), block_of_line())
+    is_finished = F.col("is_open") & ~F.col("is_last")
     records = _join_pieces(pieces, F.when(is_finished, F.col("line_no")))
-    return records.where("is_open").select("path", "line_no", "host", "text")
+    return records.where("is_open").select(*trace.columns)
 
 
 def _pieces(trace: DataFrame) -> DataFrame:
@@ -137,14 +131,13 @@ def _pieces(trace: DataFrame) -> DataFrame:
     marker. Whole records, nearly all of the input, matter here only as the end of the record before
     them, so they are shuffled as one bit each, 64 neighbouring lines to a number.
     """
-    is_whole, offset = _is_whole_record(), F.col("line_no").bitwiseAND(63).cast("int")
+    is_whole, offset = F.col("is_whole"), F.col("line_no").bitwiseAND(63).cast("int")
     grouped = (
-        computed_once(trace.select("path", "line_no", "host", "line"), is_whole=is_whole)
+        computed_once(trace, "is_whole", _is_whole_record())
         .groupBy(
             "path",
-            (F.col("line_no") - F.when(F.col("is_whole"), offset).otherwise(0)).alias("base"),
-            F.when(~F.col("is_whole"), F.col("host")).alias("host"),
-            F.when(~F.col("is_whole"), F.col("line")).alias("text"),
+            (F.col("line_no") - F.when(is_whole, offset).otherwise(0)).alias("base"),
+            *[F.when(~is_whole, F.col(column)).alias(column) for column in ("host", "text")],
         )
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)).alias("bits"))
         .withColumn("run_starts", F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1))))
@@ -164,23 +157,30 @@ def _pieces(trace: DataFrame) -> DataFrame:
 def _join_pieces(pieces: DataFrame, scope: Column) -> DataFrame:
     """Within each ``scope`` of a file, append the continuing pieces to the piece that opens their record.
 
-    Pieces before the first record of a scope become one continuing piece, and those after a marker
-    vanish. ``is_last`` tells the last piece of its scope.
+    Pieces before the first record of a scope become one continuing piece. A marker and what continues
+    it vanish, unless they end the scope. ``is_last`` tells the last piece of its scope.
     """
     in_order = Window.partitionBy("path", "scope").orderBy("line_no")
-    head = F.when(F.col("is_open").isNotNull(), F.struct("line_no", "is_open"))
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    follows_marker = F.col("is_open").eqNullSafe(False)
+    texts = F.sort_array(F.collect_list(F.when(~follows_marker, F.struct("line_no", "text"))))["text"]
+    attributed = pieces.withColumn("scope", scope).select(
+        "path",
+        "scope",
+        "line_no",
+        "host",
+        "text",
+        F.max(F.when(F.col("is_open").isNotNull(), F.col("line_no"))).over(so_far).alias("first_no"),
+        F.last("is_open", ignorenulls=True).over(so_far).alias("is_open"),
+        F.lead("line_no").over(in_order).isNull().alias("is_last"),
+    )
     return (
-        pieces.withColumn("scope", scope)
-        .withColumn("head", F.last(head, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("is_last", F.lead("line_no").over(in_order).isNull())
-        .groupBy("path", "scope", "head")
+        attributed.where(~follows_marker | F.col("is_last"))
+        .groupBy("path", "scope", "first_no", "is_open")
         .agg(
             F.min("line_no").alias("line_no"),
             F.min_by("host", "line_no").alias("host"),
-            F.when(~F.col("head.is_open").eqNullSafe(False), F.array_join(texts, "\n")).alias("text"),
-            F.col("head.is_open").alias("is_open"),
+            F.array_join(texts, "\n").alias("text"),
             F.bool_or("is_last").alias("is_last"),
         )
-        .drop("scope", "head")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import is_true
 from fleetlens.functions.times import instant
+from fleetlens.operators.joins import left_join_many, spread_join
 from fleetlens.operators.messages import messages_of
 
 GRACE_DAYS = 30
@@ -55,14 +56,14 @@ def superseded_candidates(revisions: DataFrame, as_of: datetime, days: int = GRA
 def look_up_updates(revisions: DataFrame, update_ids: DataFrame) -> DataFrame:
     """The revisions of each listed ``update_id``, ignoring case; an unknown id gives one row of nulls."""
     listed = update_ids.select(F.lower("update_id").alias("update_id")).dropna().distinct()
-    return listed.join(revisions.withColumn("update_id", F.lower("update_id")), "update_id", "left")
+    return left_join_many(listed, revisions.withColumn("update_id", F.lower("update_id")), "update_id")
 
 
 def decline(revisions: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """The revisions, with ``declined`` set on those that share the ``key`` column with a chosen row."""
     marks = chosen.select(key, F.lit(True).alias("_chosen")).distinct()
     return (
-        revisions.join(marks, key, "left")
+        spread_join(revisions, marks, key, "left")
         .withColumn("declined", F.coalesce("_chosen", "declined"))
         .select(*revisions.columns)
     )
@@ -71,7 +72,7 @@ def decline(revisions: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
 def declined_revisions(revisions: DataFrame) -> DataFrame:
     """All revisions of the updates that have a declined revision."""
     declined_updates = revisions.where("declined").select("local_update_id").distinct()
-    return revisions.join(declined_updates, "local_update_id", "semi")
+    return spread_join(revisions, declined_updates, "local_update_id", "semi")
 
 
 def removal_report(removed: DataFrame, edges: DataFrame) -> DataFrame:

@@ -17,13 +17,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import is_true
 from fleetlens.operators.graphs import reachable
+from fleetlens.operators.joins import spread_join
 from fleetlens.operators.update_catalog import Catalog
-from fleetlens.sources.scratch import staged, staged_with_counts
+from fleetlens.sources.scratch import checkpointed, staged, store_and_count
 
 # Every local target lists every shared category; this many join keys spread that work over tasks.
 CATEGORY_SALTS = 256
+ANY_LOCAL_TARGET = "any local target"
 
 
 class Purge(NamedTuple):
@@ -44,12 +45,12 @@ def plan_deletion(catalog: Catalog, targets: DataFrame) -> DataFrame:
     A blocked target has one row with the action 'BLOCKED'. Any other has one row per listed revision,
     with the action 'DELETE' or 'KEPT'.
     """
-    links = _links(catalog.edges).drop("edge_type").distinct()
+    links = staged(_links(catalog.edges).drop("edge_type").distinct())
     referrer_counts = links.groupBy("revision_id").agg(F.count("*").alias("referrers"))
-    own = catalog.revisions.join(targets, "local_update_id", "semi").withColumnRenamed("local_update_id", "target_id")
+    own = spread_join(catalog.revisions, targets, "local_update_id", "semi")
     verdicts = staged(
         own.join(referrer_counts, "revision_id", "left")
-        .groupBy("target_id")
+        .groupBy(F.col("local_update_id").alias("target_id"))
         .agg((F.count("referrers") > 0).alias("is_blocked"), F.bool_or("is_locally_published").alias("is_local"))
     )
     listed = staged(_lists(catalog, verdicts.where(~F.col("is_blocked"))))
@@ -59,7 +60,7 @@ def plan_deletion(catalog: Catalog, targets: DataFrame) -> DataFrame:
     # referrers of a category that most of the catalog requires.
     listed_counts = inner.groupBy("target_id", "revision_id").agg(F.count("*").alias("listed_referrers"))
     held = (
-        listed.join(referrer_counts, "revision_id")
+        spread_join(listed, referrer_counts, "revision_id")
         .join(listed_counts, ["target_id", "revision_id"], "left")
         .where(~F.col("referrers").eqNullSafe(F.col("listed_referrers")))
     )
@@ -69,7 +70,7 @@ def plan_deletion(catalog: Catalog, targets: DataFrame) -> DataFrame:
 
     descending = inner.where(F.col("referrer") > F.col("revision_id"))
     kept = reachable(
-        staged(held.select(entry("revision_id").alias("node"))),
+        held.select(entry("revision_id").alias("node")),
         descending.select(entry("referrer").alias("source"), entry("revision_id").alias("target")),
     ).select("node.*", F.lit("KEPT").alias("action"))
     blocked = verdicts.where("is_blocked").select("target_id", F.lit("BLOCKED").alias("action"))
@@ -84,29 +85,23 @@ def purge_updates(catalog: Catalog, targets: DataFrame) -> Purge:
     among them goes too. That frees further targets for the next pass. Targets on a cycle stay blocked.
     """
     graph = staged(_deletable_graph(catalog, targets))
-    is_own_row = F.col("referrer").isNull()
-    from_outside = F.col("is_listed") & ~is_own_row & ~F.col("referrer_is_listed")
-    descending = F.col("is_listed") & F.col("referrer_is_listed") & (F.col("referrer") > F.col("revision_id"))
     deleted = []
     for pass_no in count(1):
-        graph, counts = staged_with_counts(
-            _flag_ends(graph, _pooled_list(graph), "is_listed"),
-            listed=F.col("is_listed"),
-            from_outside=from_outside,
-            descending=descending,
-        )
-        kept = graph.where(from_outside).select(F.col("revision_id").alias("node")).distinct()
-        if counts["from_outside"] and counts["descending"]:
-            kept = reachable(kept, graph.where(descending).selectExpr("referrer AS source", "revision_id AS target"))
-        goes = graph.where(F.col("is_listed") & is_own_row).join(kept.toDF("revision_id"), "revision_id", "anti")
-        deleted.append(goes.select("revision_id", "local_update_id", F.lit(pass_no).alias("round_no")))
-        if not counts["listed"]:
+        listed, list_length = store_and_count(checkpointed, _pooled_list(graph))
+        if not list_length:
+            deleted.append(listed.withColumn("round_no", F.lit(pass_no)))
             break
-        graph = (
-            graph.drop("is_listed", "referrer_is_listed")
-            .join(goes.select("revision_id"), "revision_id", "anti")
-            .join(goes.select(F.col("revision_id").alias("near_end")), "near_end", "anti")
+        incoming = graph.where("is_link").join(listed, "revision_id", "semi")
+        from_outside = incoming.join(listed.selectExpr("revision_id AS referrer"), "referrer", "anti")
+        kept = reachable(
+            from_outside.selectExpr("revision_id AS node"),
+            incoming.where("referrer > revision_id").selectExpr("referrer AS source", "revision_id AS target"),
         )
+        goes = listed.join(kept.toDF("revision_id"), "revision_id", "anti")
+        deleted.append(goes.withColumn("round_no", F.lit(pass_no)))
+        for end in ("revision_id", "referrer"):
+            graph = spread_join(graph, goes.select(F.col("revision_id").alias(end)), end, "anti")
+        graph = checkpointed(graph)
     blocked = graph.where("is_target").select("local_update_id").distinct()
     return Purge(staged(reduce(DataFrame.unionByName, deleted)), blocked)
 
@@ -133,11 +128,12 @@ def _lists(catalog: Catalog, unblocked: DataFrame) -> DataFrame:
         .join(revisions.where(_is_dependent_child()), "revision_id", "semi")
     )
     required = links.where(F.col("edge_type") == "prerequisite").select("revision_id").distinct()
+    local_targets = unblocked.where("is_local").withColumn("salt", F.pmod(F.hash("target_id"), F.lit(CATEGORY_SALTS)))
     categories = (
         revisions.where(_is_local_category())
         .join(required, "revision_id", "semi")
         .select("revision_id", F.explode(F.sequence(F.lit(0), F.lit(CATEGORY_SALTS - 1))).alias("salt"))
-        .join(unblocked.where("is_local").withColumn("salt", F.pmod(F.hash("target_id"), F.lit(CATEGORY_SALTS))), "salt")
+        .join(local_targets, "salt")
     )
     entries = [part.select("target_id", "revision_id") for part in (own, children, categories)]
     return reduce(DataFrame.unionByName, entries).distinct()
@@ -152,8 +148,7 @@ def _links_within_lists(links: DataFrame, listed: DataFrame) -> DataFrame:
     usage = listed.groupBy("revision_id").agg(F.count("*").alias("lists"))
     referrer_is_rarer = F.col("referrer_lists") <= F.col("lists")
     return (
-        links.join(usage.toDF("referrer", "referrer_lists"), "referrer")
-        .join(usage, "revision_id")
+        spread_join(spread_join(links, usage.toDF("referrer", "referrer_lists"), "referrer"), usage, "revision_id")
         .withColumn("rare_end", F.when(referrer_is_rarer, F.col("referrer")).otherwise(F.col("revision_id")))
         .withColumn("common_end", F.when(referrer_is_rarer, F.col("revision_id")).otherwise(F.col("referrer")))
         .join(listed.withColumnRenamed("revision_id", "rare_end"), "rare_end")
@@ -165,69 +160,49 @@ def _links_within_lists(links: DataFrame, listed: DataFrame) -> DataFrame:
 def _deletable_graph(catalog: Catalog, targets: DataFrame) -> DataFrame:
     """The part of the catalog that a purge can touch, as one table that all passes work on.
 
-    Each revision that could ever be listed has a row of its own, with no ``referrer``, and one row per
-    link to it. ``listed_by`` is the target whose list the row puts the revision on, and ``is_shared``
-    marks the rows that put it on the list of any local target. Referrers that can never be deleted all
-    have the same effect, so each revision keeps only one of them; that shrinks the busiest categories
-    from most of the catalog to the targets that require them.
+    Each revision that could ever be listed has a row of its own and one row (``is_link``) per link to it.
+    ``listed_by`` names the target whose list the row puts the revision on, which may be any local one.
+    Referrers that can never be deleted all have the same effect, so each revision keeps only one of
+    them; that spares the busiest categories most of their links.
     """
-    links = _links(catalog.edges)
-    revisions = catalog.revisions.join(
-        targets.select("local_update_id", F.lit(True).alias("is_target")).distinct(), "local_update_id", "left"
-    )
-    own = revisions.where("is_target").select(F.col("revision_id").alias("referrer"))
-    bundled = links.where(F.col("edge_type") == "bundle").join(own, "referrer", "semi")
+    marks = targets.select("local_update_id", F.lit(True).alias("is_target")).distinct()
     nodes = staged(
-        revisions.join(bundled.select("revision_id", F.lit(True).alias("is_bundled")).distinct(), "revision_id", "left")
+        spread_join(catalog.revisions, marks, "local_update_id", "left")
         .select(
             "revision_id",
             "local_update_id",
-            is_true("is_target").alias("is_target"),
-            is_true("is_locally_published").alias("is_local"),
-            is_true(F.col("is_bundled") & _is_dependent_child()).alias("is_child"),
-            is_true(_is_local_category()).alias("is_category"),
+            "is_target",
+            F.col("is_locally_published").alias("is_local"),
+            _is_dependent_child().alias("is_child"),
+            _is_local_category().alias("is_category"),
         )
-        .where(F.col("is_target") | F.col("is_child") | F.col("is_category"))
-    )
-
-    owning_target = F.when(F.col("is_target"), F.col("local_update_id"))
-    deletable = nodes.select(
-        F.col("revision_id").alias("referrer"), F.col("revision_id").alias("deletable"), owning_target.alias("parent")
+        .where("is_target OR is_child OR is_category")
     )
+    owning_target = F.when(F.col("is_target"), F.col("local_update_id").cast("string"))
+    own_rows = nodes.withColumns({"referrer": F.col("revision_id"), "is_link": F.lit(False), "listed_by": owning_target})
+    deletable = own_rows.selectExpr("referrer", "referrer AS deletable", "listed_by AS parent")
     incoming = (
-        links.join(nodes, "revision_id", "semi")
+        _links(catalog.edges)
         .join(deletable, "referrer", "left")
         .groupBy("revision_id", "edge_type", "deletable", "parent")
         .agg(F.min("referrer").alias("referrer"))
-        .join(nodes, "revision_id")
-        .withColumn("listed_by", F.when(F.col("is_child") & (F.col("edge_type") == "bundle"), F.col("parent")))
-        .withColumn("is_shared", F.col("is_category") & (F.col("edge_type") == "prerequisite"))
-    )
-    rows = nodes.withColumn("listed_by", owning_target).unionByName(incoming, allowMissingColumns=True)
-    # Joining on the referrer itself would send all the rows that have none to one task.
-    near_end = F.coalesce("referrer", "revision_id").alias("near_end")
-    return rows.select(
-        "revision_id", "local_update_id", "is_target", "is_local", "referrer", near_end, "listed_by", "is_shared"
     )
+    is_bundled_child = F.col("is_child") & (F.col("edge_type") == "bundle")
+    is_required_category = F.col("is_category") & (F.col("edge_type") == "prerequisite")
+    listed_by = F.when(is_bundled_child, F.col("parent")).when(is_required_category, ANY_LOCAL_TARGET)
+    link_rows = incoming.join(nodes, "revision_id").withColumns({"is_link": F.lit(True), "listed_by": listed_by})
+    columns = ["revision_id", "local_update_id", "is_target", "is_local", "referrer", "is_link", "listed_by"]
+    return own_rows.select(*columns).unionByName(link_rows.select(*columns))
 
 
 def _pooled_list(graph: DataFrame) -> DataFrame:
-    """The distinct ``revision_id``s on the list of any unblocked target."""
+    """The distinct revisions on the list of any unblocked target."""
+    names = F.array(F.col("local_update_id").cast("string"), F.when(F.bool_or("is_local"), ANY_LOCAL_TARGET))
     unblocked = (
         graph.where("is_target")
-        .groupBy(F.col("local_update_id").alias("listed_by"))
-        .agg(F.count("referrer").alias("referrers"), F.bool_or("is_local").alias("is_local"))
-        .where(F.col("referrers") == 0)
-    )
-    shared = graph.where(F.col("is_shared") & unblocked.agg(F.bool_or("is_local")).scalar())
-    return graph.join(unblocked, "listed_by", "semi").unionByName(shared).select("revision_id").distinct()
-
-
-def _flag_ends(graph: DataFrame, revision_ids: DataFrame, flag: str) -> DataFrame:
-    """Tell for each row whether its revision, and whether its referrer, is among the ids."""
-    flagged = revision_ids.withColumn(flag, F.lit(True))
-    return (
-        graph.join(flagged, "revision_id", "left")
-        .join(flagged.toDF("near_end", f"referrer_{flag}"), "near_end", "left")
-        .fillna(False, [flag, f"referrer_{flag}"])
+        .groupBy("local_update_id")
+        .agg(F.when(~F.bool_or("is_link"), names).alias("names"))
+        .select(F.explode("names").alias("listed_by"))
+        .distinct()
     )
+    return spread_join(graph, unblocked, "listed_by", "semi").select("revision_id", "local_update_id").distinct()

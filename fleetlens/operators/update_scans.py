@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import mentioned_phrases
 from fleetlens.operators.compliance import reboot_columns, update_source_columns
+from fleetlens.operators.joins import spread_join
 from fleetlens.operators.messages import MISSING, current_update_states
 
 SCAN_STARTED = "Scan cycle started"
@@ -44,8 +45,7 @@ def errors_after_scan(matches: DataFrame, codes: Sequence[str] = SCAN_ERROR_CODE
         matches.where(F.col("pattern") == SCAN_STARTED).groupBy("machine").agg(F.max("local_ts").alias("last_scan"))
     )
     return (
-        matches.where(F.col("pattern").isin(*codes))
-        .join(last_scans, "machine")
+        spread_join(matches.where(F.col("pattern").isin(*codes)), last_scans, "machine")
         .where(F.col("local_ts") > F.col("last_scan"))
         .select("path", "line_no", F.col("pattern").alias("code"), "machine", "local_ts", "last_scan")
     )
@@ -74,9 +74,9 @@ def scan_checklist(snapshots: DataFrame, matches: DataFrame, messages: DataFrame
         .groupBy("machine_id")
         .agg(F.count("*").alias("missing_updates"))
     )
+    scans = last_success.join(errors, "machine", "full")
     return (
-        devices.join(missing, "machine_id", "left")
-        .join(last_success.join(errors, "machine", "full"), "machine", "left")
+        spread_join(devices.join(missing, "machine_id", "left"), scans, "machine", "left")
         .select(*devices.columns, "last_success", "scan_errors", "missing_updates")
         .fillna(0, ["scan_errors", "missing_updates"])
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import matches, whole_number
 from fleetlens.functions.times import MINUTE, period_start, utc_date, utc_time
-from fleetlens.operators.lines import BLOCK_BITS, block_of_line, computed_once, tail
+from fleetlens.operators.joins import spread_join
+from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, is_flood, tail
 from fleetlens.operators.totals import with_grand_total
-from fleetlens.sources.scratch import staged
+from fleetlens.sources.scratch import staged, store_and_count
 
 FIELDS_DIRECTIVE = "#Fields: "
 NO_VALUE = "-"
@@ -30,23 +31,23 @@ QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def parse_web_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def parse_web_lines(lines: DataFrame) -> DataFrame:
     """Each data line of the web logs, once, read by the nearest '#Fields:' line above it.
 
     Besides the typed columns, ``fields`` maps every field name to its value. A bad line has nulls in
-    all of them and an ``error``: 'NO_HEADER', 'FIELD_COUNT' or 'BAD_TIME'. The data lines are never
-    sorted: the headers are staged with the lines they govern, and joined to them.
+    all of them and an ``error``: 'NO_HEADER', 'FIELD_COUNT' or 'BAD_TIME'. The headers are parsed once
+    each, staged, and joined to the blocks that they govern, so the lines are shuffled only once.
     """
     web = lines.where(F.col("log_type") == "web").select("path", "line_no", "host", "line")
-    layouts = staged(_layouts(web, block_bits))
+    layouts, floods = store_and_count(staged, _layouts(web), is_flood(F.col("block_rows")))
+    entries = distinct_lines(web.where((F.col("line") != "") & ~F.col("line").startswith("#")), floods > 0)
     is_governed = (
         (F.col("path") == F.col("header_path"))
-        & (block_of_line(block_bits) == F.col("block"))
+        & (F.col("block") == F.col("header_block"))
         & (F.col("line_no") > F.col("header_no"))
         & (F.col("next_header_no").isNull() | (F.col("line_no") < F.col("next_header_no")))
     )
-    entries = web.where((F.col("line") != "") & ~F.col("line").startswith("#")).distinct()
-    entries = computed_once(entries.join(layouts, is_governed, "left"), values=F.split("line", " "))
+    entries = computed_once(entries.join(layouts, is_governed, "left"), "values", F.split("line", " "))
 
     def value(column: str) -> Column:
         return F.nullif(F.get("values", F.col(f"{column}_at")), F.lit(NO_VALUE))
@@ -54,7 +55,7 @@ def parse_web_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame
     fits_header = F.size("values") == F.col("field_count")
     clock = F.concat(value("date"), F.lit(" "), value("time"))
     is_clock = matches(clock, "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
-    entries = computed_once(entries, ts=F.when(fits_header & is_clock, utc_time(clock)))
+    entries = computed_once(entries, "ts", F.when(fits_header & is_clock, utc_time(clock)))
 
     is_request = F.col("ts").isNotNull()
     named_values = F.when(F.size("names") == F.col("field_count"), F.col("values")).otherwise(
@@ -102,13 +103,17 @@ def client_requests(requests: DataFrame, client_ip: str, count: int) -> DataFram
 
 def storm_clients(requests: DataFrame, at_least: int = STORM_REQUESTS) -> DataFrame:
     """The clients that sent a server ``at_least`` requests within one minute, with all its requests then."""
-    per_client = requests.groupBy(_server(), period_start("ts", MINUTE).alias("minute"), "client_ip").agg(
-        F.count("*").alias("requests")
+    per_client = (
+        requests.select(_server(), period_start("ts", MINUTE).alias("minute"), "client_ip")
+        .where("server IS NOT NULL AND minute IS NOT NULL")
+        .groupBy("server", "minute", "client_ip")
+        .agg(F.count("*").alias("requests"))
     )
     per_server = per_client.groupBy("server", "minute").agg(F.sum("requests").alias("server_requests"))
-    # As one condition on the aggregate, this stays above the shuffle, which both sides then share.
+    # Both sides of the join share one pass over the logs, as long as no filter can be pushed into just
+    # one of them. Hence the null checks above, and here one condition on the aggregate instead of two.
     floods = F.when(F.col("client_ip").isNotNull(), F.col("requests")) >= at_least
-    return per_client.where(floods).join(per_server, ["server", "minute"])
+    return spread_join(per_client.where(floods), per_server, ["server", "minute"])
 
 
 def refused_clients(requests: DataFrame, devices: DataFrame) -> DataFrame:
@@ -164,35 +169,36 @@ def _server() -> Column:
     return F.lower("host").alias("server")
 
 
-def _layouts(web: DataFrame, block_bits: int) -> DataFrame:
-    """One row per block and header in force in it: the lines it governs and the place of each field."""
-    names = F.substring("line", len(FIELDS_DIRECTIVE) + 1, F.length("line"))
-    header = F.when(F.col("line").startswith(FIELDS_DIRECTIVE), F.struct("line_no", names.alias("names")))
+def _layouts(web: DataFrame) -> DataFrame:
+    """One row per block and header in force in it, if any: the lines it governs and the place of each field."""
+    is_header = F.col("line").startswith(FIELDS_DIRECTIVE)
+    header = F.when(F.col("line").isNotNull(), F.struct("line_no", "line"))
     blocks = (
-        web.select("path", block_of_line(block_bits).alias("block"), header.alias("header"))
-        .distinct()
+        web.groupBy("path", block_of_line(), *[F.when(is_header, F.col(c)).alias(c) for c in ("line_no", "line")])
+        .count()
         .groupBy("path", "block")
-        .agg(F.sort_array(F.collect_list("header")).alias("headers"))
+        .agg(F.sort_array(F.collect_list(header)).alias("headers"), F.sum("count").alias("block_rows"))
     )
     earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.last(F.try_element_at("headers", F.lit(-1)), ignorenulls=True).over(earlier_blocks)
     in_force = (
-        blocks.withColumn("inherited", inherited)
-        .withColumn("headers", F.array_compact(F.array_prepend("headers", F.col("inherited"))))
-        .select("path", "block", F.col("headers.line_no").alias("starts"), F.posexplode("headers").alias("i", "header"))
-        .withColumn("names", F.split("header.names", " "))
+        blocks.withColumn("headers", F.array_compact(F.array_prepend("headers", inherited)))
+        .withColumn("starts", F.col("headers.line_no"))
+        .select("path", "block", "block_rows", "starts", F.posexplode_outer("headers").alias("i", "header"))
+        .withColumn("all_names", F.split(F.substr("header.line", F.lit(len(FIELDS_DIRECTIVE) + 1)), " "))
     )
 
     def place(name: Column | str) -> Column:
-        return (F.array_position("names", name) - 1).cast("int")
+        return (F.array_position("all_names", name) - 1).cast("int")
 
     return in_force.select(
         F.col("path").alias("header_path"),
-        "block",
+        F.col("block").alias("header_block"),
+        "block_rows",
         F.col("header.line_no").alias("header_no"),
         F.get("starts", F.col("i") + 1).alias("next_header_no"),
-        F.size("names").alias("field_count"),
-        F.array_distinct("names").alias("names"),
-        F.transform(F.array_distinct("names"), place).alias("name_places"),
+        F.size("all_names").alias("field_count"),
+        F.array_distinct("all_names").alias("names"),
+        F.transform(F.array_distinct("all_names"), place).alias("name_places"),
         *[place(name).alias(f"{column}_at") for column, name in TYPED_FIELDS.items()],
     )

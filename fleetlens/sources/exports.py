@@ -1,4 +1,4 @@
-"""Reports as CSV and JSON, for people and for other systems. Each export replaces the one before it."""
+"""Reports as CSV, JSON or Parquet, for people and for other systems. Each export replaces the one before it."""
 
 from datetime import date
 
@@ -48,3 +48,10 @@ def export_json(rows: DataFrame, output: str) -> str:
     with new_version(rows.sparkSession, output) as folder:
         rows.write.json(folder, ignoreNullFields=False)
     return folder
+
+
+def export_parquet(rows: DataFrame, output: str) -> str:
+    """Write the rows as the next version of ``output`` and return its folder."""
+    with new_version(rows.sparkSession, output) as folder:
+        rows.write.parquet(folder)
+    return folder

@@ -42,3 +42,9 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that is in it. Only for folders that the caller made in this run."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)

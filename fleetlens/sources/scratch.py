@@ -1,17 +1,26 @@
-"""Intermediate tables in the shared folder named by ``spark.checkpoint.dir``.
+"""Intermediate results in the shared folder named by ``spark.checkpoint.dir``.
 
-A written table outlives the executors that made it and cuts the lineage of iterative jobs. It also has
-a known size, so Spark broadcasts it only if it is really small and shuffles it otherwise.
+Both kinds outlive the executors that made them and cut the lineage of iterative jobs. A *staged* table
+is Parquet: it has a measured size, so Spark broadcasts it only if it is really small, and later steps
+read just the columns they need. A *checkpoint* is quicker to take but inherits its size estimate, so it
+suits loops that only ever narrow a table down.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may go without one."""
@@ -34,16 +43,51 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{(output_dir or new_folder(spark, 'output')).rstrip('/')}/{name}"
 
 
+class StagedTable:
+    """A table in a fresh folder that can grow step by step."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "stage")
+        if (made_in_scope := _scope.get()) is not None:
+            made_in_scope.append(self._folder)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Compute and store the rows, and return all rows stored so far."""
+        rows.write.mode("append").parquet(self._folder)
+        return self._spark.read.schema(rows.schema).parquet(self._folder)
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, store them and read them back."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows once, store them as a table and read them back."""
+    return StagedTable(rows.sparkSession).add(rows)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and store them as a reliable checkpoint."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
-def staged_with_counts(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Like ``staged``, and count the rows that meet each named condition in the same pass."""
+def store_and_count(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, condition: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Store the rows by ``staged`` or ``checkpointed``, and in the same pass count those that meet a condition."""
     counter = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return staged(rows.observe(counter, *counts)), counter.get
+    counted = F.count("*") if condition is None else F.count_if(condition)
+    return store(rows.observe(counter, counted.alias("rows"))), counter.get["rows"]
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that were staged in it. Use results that rest on them inside it."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folders.remove(spark, folder)

@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -17,6 +19,22 @@ from fleetlens.sources.schemas import TABLES
 from fleetlens.sources.versions import current_version
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def at(text: str) -> datetime:
     """A UTC time."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -94,6 +112,11 @@ def column(result: DataFrame, name: str, order: str = "machine_id") -> list:
     return [value for _, value in rows(result.selectExpr(f"{order} AS sort_key", name))]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; the adapted one once the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each table in the folder."""
@@ -110,9 +133,9 @@ def defined(name: str, data_dir: str) -> pa.Table:
     return database(data_dir).sql(definition(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows equally often."""
-    assert actual.columns == (expected.columns if isinstance(expected, DataFrame) else expected.column_names)
+    assert actual.schema.names == expected.schema.names
     found, wanted = Counter(tuples(actual)), Counter(tuples(expected))
     assert not (found - wanted) and not (wanted - found), (
         f"unexpected {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"

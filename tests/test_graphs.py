@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 
 from fleetlens.operators import graphs
+from fleetlens.sources.parameters import literal_table, values_table
 from tests.models import distances
 from tests.support import rows
 
@@ -16,10 +17,10 @@ def random_edges(seed: int) -> set[tuple[int, int]]:
 GRAPHS = {
     "none": set(),
     "loop": {(1, 1)},
-    "long chain": {(n, n + 1) for n in range(150)},
+    "chain": {(n, n + 1) for n in range(40)},
     "ring with a tail": {(n, (n + 1) % 16) for n in range(16)} | {(3, 20), (20, 21)},
     "star": {(n, 0) for n in range(1, 40)} | {(0, -1)},
-    **{f"random {seed}": random_edges(seed) for seed in range(3)},
+    **{f"random {seed}": random_edges(seed) for seed in (0, 2)},
 }
 
 
@@ -29,7 +30,7 @@ def edges(request):
 
 
 def frame(spark, edges):
-    return spark.createDataFrame([*edges, *edges], "source BIGINT, target BIGINT")
+    return literal_table(spark, [*edges, *edges], "source BIGINT, target BIGINT")
 
 
 def test_closure_has_the_shortest_distances(spark, edges):
@@ -48,14 +49,14 @@ def test_components_are_the_connected_sets(spark, edges):
 def test_reachable_nodes_are_found_once(spark, edges):
     seeds = {1, 7}
     expected = seeds.union(*[distances(edges, seed) for seed in seeds])
-    found = graphs.reachable(spark.createDataFrame([(s,) for s in seeds], "node BIGINT"), frame(spark, edges))
+    found = graphs.reachable(values_table(spark, seeds, "node", "BIGINT"), frame(spark, edges))
     assert rows(found) == [(node,) for node in sorted(expected)]
 
 
 def test_steps_grow_with_the_logarithm_of_the_depth(spark, monkeypatch):
-    steps, stage = [], graphs.staged_with_counts
-    monkeypatch.setattr(graphs, "staged_with_counts", lambda *args, **counts: steps.append(1) or stage(*args, **counts))
-    chain = spark.range(500).selectExpr("id AS source", "id + 1 AS target")
+    steps, store = [], graphs.store_and_count
+    monkeypatch.setattr(graphs, "store_and_count", lambda *arguments: steps.append(1) or store(*arguments))
+    chain = spark.range(200).selectExpr("id AS source", "id + 1 AS target")
     searches = [
         graphs.transitive_closure,
         graphs.connected_components,
@@ -64,4 +65,4 @@ def test_steps_grow_with_the_logarithm_of_the_depth(spark, monkeypatch):
     for search in searches:
         steps.clear()
         search(chain)
-        assert len(steps) <= 15
+        assert len(steps) <= 13

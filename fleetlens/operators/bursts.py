@@ -1,35 +1,52 @@
-"""Bursts of messages: runs of one machine's messages with no long pause between them.
+"""Runs of one machine's messages with no long pause between them. A run of several messages is a burst.
 
-Two messages in the same slot of time as long as the allowed pause always share a burst. So messages are
+Two messages in the same slot of time as long as the allowed pause always share a run. So messages are
 first counted per slot, which Spark does before it shuffles, and only the slots are put in order. A
 machine has at most 48 half-hour slots a day, however many messages it sends.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_PAUSE_MINUTES = 30
-MIN_MESSAGES = 3
+from fleetlens.functions.times import period_number
+
+MAX_PAUSE = timedelta(minutes=30)
+MIN_BURST_MESSAGES = 3
 
 
-def message_slots(messages: DataFrame, pause_minutes: int = MAX_PAUSE_MINUTES) -> DataFrame:
-    """The number of messages and their first and last ``ts`` per machine and slot. Works on streams too."""
+def message_slots(messages: DataFrame, pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """The number of ``messages`` and their ``first_ts`` and ``last_ts`` per machine and slot."""
     return (
-        messages.groupBy("machine_id", F.window("ts", f"{pause_minutes} minutes"))
+        messages.groupBy("machine_id", period_number("ts", pause // timedelta(seconds=1)).alias("slot"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("messages"))
-        .select("machine_id", F.col("window.start").alias("slot"), "first_ts", "last_ts", "messages")
+        .drop("slot")
     )
 
 
-def bursts(slots: DataFrame, pause_minutes: int = MAX_PAUSE_MINUTES, min_messages: int = MIN_MESSAGES) -> DataFrame:
-    """The bursts of at least ``min_messages`` that the slots add up to."""
+def merge_runs(pieces: DataFrame, pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """Join the slots or runs of each machine that overlap or lie at most ``pause`` apart."""
     in_time = Window.partitionBy("machine_id").orderBy("first_ts")
-    pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_time))
+    ended = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("starts_anew", pause > pause_minutes * 60_000_000)
-        .withColumn("burst", F.count_if("starts_anew").over(in_time))
-        .groupBy("machine_id", "burst")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("messages").alias("messages"))
-        .where(F.col("messages") >= min_messages)
-        .drop("burst")
+        pieces.withColumn("starts_anew", F.unix_micros("first_ts") - F.unix_micros(ended) > _micros(pause))
+        .withColumn("run", F.count_if("starts_anew").over(in_time))
+        .groupBy("machine_id", "run")
+        .agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("messages").alias("messages")
+        )
+        .drop("run")
     )
+
+
+def runs_near(runs: DataFrame, slots: DataFrame, pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """The runs that the new slots could join: those of the same machines within their span of time."""
+    earliest = F.timestamp_micros(F.unix_micros(F.min("first_ts")) - _micros(pause))
+    latest = F.timestamp_micros(F.unix_micros(F.max("last_ts")) + _micros(pause))
+    spans = slots.groupBy(F.col("machine_id").alias("sender")).agg(earliest.alias("earliest"), latest.alias("latest"))
+    return runs.join(spans, F.expr("machine_id = sender AND last_ts >= earliest AND first_ts <= latest"), "semi")
+
+
+def _micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)

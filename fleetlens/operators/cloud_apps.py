@@ -15,22 +15,13 @@ ENTITIES = {"app": ("cloud_apps", "app_id", "source"), "service": ("cloud_servic
 
 def app_service_links(servers: DataFrame) -> DataFrame:
     """Each application with every service it is related to; an unrelated one stays, with nulls."""
-    relations = F.filter("app_relations", lambda relation: relation["app_id"] == F.col("app.app_id"))
-    services = F.filter("cloud_services", lambda service: service["service_id"] == F.col("relation.service_id"))
+    apps = _elements(servers, "cloud_apps").withColumnRenamed("name", "app_name")
+    services = _elements(servers, "cloud_services").withColumnRenamed("name", "service_name")
+    app_columns = ["server_id", "app_id", "client_id", "app_name", "is_client_app", "identifier_uri"]
     return (
-        servers.withColumn("app", F.explode("cloud_apps"))
-        .withColumn("relation", F.explode_outer(relations))
-        .withColumn("service", F.explode_outer(services))
-        .select(
-            "server_id",
-            "app.app_id",
-            "app.client_id",
-            F.col("app.name").alias("app_name"),
-            "app.is_client_app",
-            "app.identifier_uri",
-            "relation.is_tombstoned",
-            F.col("service.name").alias("service_name"),
-        )
+        apps.join(_elements(servers, "app_relations"), ["server_id", "app_id"], "left")
+        .join(services, ["server_id", "service_id"], "left")
+        .select(*app_columns, "is_tombstoned", "service_name")
     )
 
 
@@ -40,26 +31,20 @@ def cleanup_corrections(servers: DataFrame) -> DataFrame:
     A relation links its two ends if it is not tombstoned and both exist. The corrections are keyed by
     ``position``, because elements that share an id may still need different ones.
     """
+    apps, services = _elements(servers, "cloud_apps"), _elements(servers, "cloud_services")
+    app_key, service_key = ["server_id", "app_id"], ["server_id", "service_id"]
+    relations = _elements(servers, "app_relations").where(~is_true("is_tombstoned"))
+    live = relations.join(apps, app_key, "semi").join(services, service_key, "semi")
+    linked_apps = live.select(*app_key, F.lit(True).alias("is_linked")).distinct()
 
-    def is_live(relation: Column) -> Column:
-        has_app = F.array_contains("cloud_apps.app_id", relation["app_id"])
-        has_service = F.array_contains("cloud_services.service_id", relation["service_id"])
-        return ~is_true(relation["is_tombstoned"]) & has_app & has_service
-
-    is_app = F.col("entity") == "app"
-    linked_ids = F.when(is_app, F.col("live.app_id")).otherwise(F.col("live.service_id"))
-    is_linked = is_true(F.array_contains(linked_ids, F.col("entity_id")))
-    is_client_app = is_app & F.get("client_flags", F.col("position"))
-    entries = _entries(
-        servers, F.filter("app_relations", is_live).alias("live"), F.col("cloud_apps.is_client_app").alias("client_flags")
-    )
-    return entries.where(~is_linked | is_client_app).select(
-        "server_id",
-        "entity",
-        "position",
-        F.when(is_app & ~is_linked, DELETE).otherwise(UPDATE).alias("op"),
-        F.when(is_app, TWO_FACTOR_SOURCE).otherwise(STOPPED_STATE).alias("value"),
-    )
+    def correct(elements: DataFrame, entity: str, op: Column, value: int) -> DataFrame:
+        constants = {"entity": F.lit(entity), "value": F.lit(value)}
+        return elements.select("server_id", "position", op.alias("op")).withColumns(constants)
+
+    changed_apps = apps.join(linked_apps, app_key, "left").where("is_linked IS NULL OR is_client_app")
+    app_op = F.when(F.col("is_linked"), UPDATE).otherwise(DELETE)
+    stops = correct(services.join(live, service_key, "anti"), "service", F.lit(UPDATE), STOPPED_STATE)
+    return correct(changed_apps, "app", app_op, TWO_FACTOR_SOURCE).unionByName(stops)
 
 
 def review_cloud_corrections(servers: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -69,7 +54,13 @@ def review_cloud_corrections(servers: DataFrame, corrections: DataFrame) -> Data
     element's ``position``, ``op`` and ``value``: the application's source or the service's state.
     """
     keys = ["server_id", "entity", "position" if "position" in corrections.columns else "entity_id"]
-    entries = _entries(servers).withColumn("old_value", F.col("value"))
+    apps, services = (
+        _elements(servers, items).selectExpr(
+            "server_id", f"'{entity}' AS entity", "position", f"{id_field} AS entity_id", f"{field} AS value"
+        )
+        for entity, (items, id_field, field) in ENTITIES.items()
+    )
+    entries = apps.unionByName(services).withColumn("old_value", F.col("value"))
     return review_corrections(entries, corrections.select(*keys, "op", F.col("value").cast("int")), keys).select(
         "server_id",
         "entity",
@@ -95,27 +86,14 @@ def corrected_servers(servers: DataFrame, reviewed: DataFrame) -> DataFrame:
             updated = F.coalesce(item, blank).withField(field, result["new_value"])
             return F.when(result["action"] == UPDATE, updated).otherwise(item)
 
-        return F.filter(F.zip_with(items, entity, update), lambda _, index: F.get(entity, index)["action"] != DELETE)
+        kept = F.filter(F.zip_with(items, entity, update), lambda _, index: F.get(entity, index)["action"] != DELETE)
+        return F.coalesce(kept, items)
 
     lists = {items: corrected(entity, items, field) for entity, (items, _, field) in ENTITIES.items()}
-    return servers.join(outcomes, "server_id", "left").withColumns(
-        {items: F.coalesce(changed, items) for items, changed in lists.items()}
-    ).select(*servers.columns)
-
-
-def _entries(servers: DataFrame, *extras: Column) -> DataFrame:
-    """One row per application and service: its ``entity``, ``position``, ``entity_id`` and ``value``."""
-
-    def entries(entity: str, items: str, id_field: str, field: str) -> Column:
-        return F.transform(
-            items,
-            lambda item, position: F.struct(
-                F.lit(entity).alias("entity"),
-                position.alias("position"),
-                item[id_field].alias("entity_id"),
-                item[field].alias("value"),
-            ),
-        )
+    return servers.join(outcomes, "server_id", "left").withColumns(lists).select(*servers.columns)
+
 
-    both = F.array_compact(F.array(*[entries(entity, *names) for entity, names in ENTITIES.items()]))
-    return servers.select("server_id", *extras, F.flatten(both).alias("entries")).select("*", F.inline("entries")).drop("entries")
+def _elements(servers: DataFrame, items: str) -> DataFrame:
+    """The fields of each element of one of the servers' lists, with its ``server_id`` and ``position``."""
+    numbered = servers.select("server_id", F.posexplode(items).alias("position", "item"))
+    return numbered.select("server_id", "position", "item.*")

@@ -63,7 +63,7 @@ def direct_dependencies(collections: DataFrame, of: DataFrame | None = None) ->
 
 def dependency_closure(collections: DataFrame) -> DataFrame:
     """Every collection that each collection depends on, at any depth, with the least number of hops."""
-    edges = _dependencies(collections).select(F.col("collection_id").alias("source"), F.col("source_id").alias("target"))
+    edges = _dependencies(collections).selectExpr("collection_id AS source", "source_id AS target")
     return transitive_closure(edges).toDF("collection_id", "source_id", "hops")
 
 

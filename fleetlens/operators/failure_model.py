@@ -27,7 +27,8 @@ def finished_deployments(results: DataFrame) -> DataFrame:
     """The last success or failure of each assignment on each machine, with ``failed`` and ``finished_at``."""
     failed = F.col("state").between(*OUTCOMES["failed"])
     is_final = (F.col("state").between(*OUTCOMES["success"]) | failed) & F.col("last_message_time").isNotNull()
-    return newest(results.where(is_final), per=["machine_id", "assignment_id"], by=["last_message_time", "state"]).select(
+    last = newest(results.where(is_final), per=["machine_id", "assignment_id"], by=["last_message_time", "state"])
+    return last.select(
         "machine_id", "assignment_id", failed.alias("failed"), F.col("last_message_time").alias("finished_at")
     )
 

@@ -75,7 +75,9 @@ def plan_import(import_rows: DataFrame, devices: DataFrame) -> DataFrame:
 
     # Some other name stores a MAC exactly if the least or the greatest name that stores it is another.
     owners = _stored_macs(devices).groupBy("mac_key").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-    namesakes = devices.select(name_key("name").alias("name_key"), F.col("machine_id").alias("matched_id"), "mac_addresses")
+    namesakes = devices.select(
+        name_key("name").alias("name_key"), F.col("machine_id").alias("matched_id"), "mac_addresses"
+    )
     stores_mac = is_true(F.exists("mac_addresses", lambda mac: name_key(mac) == F.col("mac_key")))
     action = (
         F.when(F.col("matched_id").isNull(), "NEW")

@@ -56,7 +56,8 @@ def fit_profiles(cells: DataFrame) -> DataFrame:
         .groupBy("server_id")
         .agg(history.alias("history"))
         .withColumn("weekend_factor", _weekend_factor(cells))
-        .select("server_id", F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), expected_at).alias("curve"), "weekend_factor")
+        .withColumn("curve", F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), expected_at))
+        .select("server_id", "curve", "weekend_factor")
     )
 
 

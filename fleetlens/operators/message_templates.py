@@ -13,30 +13,37 @@ from fleetlens.operators.trace_logs import ERROR, WARNING
 from fleetlens.sources.scratch import staged
 
 WILDCARD = "<*>"
-# Urls, Windows paths, GUIDs, hex codes, and numbers with their inner punctuation (addresses, times).
-VARIABLE_PATTERNS = (
-    r"\b[a-z]++://\S++",
-    r"(?:\b[A-Za-z]:|\\)\\\S*+",
-    r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
-    r"\b0[xX]\p{XDigit}++",
-    r"[0-9](?:[0-9.:,/-]*[0-9])?",
-)
+# Urls, Windows paths and GUIDs, each looked for only in messages that hold its telltale characters.
+VARIABLE_PATTERNS = {
+    "://": r"\b[a-z]++://\S++",
+    "\\": r"(?:\b[A-Za-z]:|\\)\\\S*+",
+    "-": r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
+}
+# Hex codes, and numbers with their inner punctuation, as in addresses and times.
+NUMBER_PATTERN = r"[0-9](?:[xX]\p{XDigit}++|[0-9.:,/-]*[0-9])?"
 # A place is a parameter if more different words than this occur at it ...
 MAX_FIXED_WORDS = 4
 # ... except for words that fill it in this share of the records, which get templates of their own.
 COMMON_WORD_SHARE = 0.3
 
 
+def mask_values(records: DataFrame) -> DataFrame:
+    """The records with ``masked``: their message with a wildcard for each value that is obviously variable."""
+    masked = F.col("masked")
+    records = records.withColumn("masked", F.col("message"))
+    for telltale, pattern in VARIABLE_PATTERNS.items():
+        replaced = F.when(masked.contains(telltale), F.regexp_replace(masked, pattern, WILDCARD))
+        records = records.withColumn("masked", F.coalesce(replaced, masked))
+    return records.withColumn("masked", F.regexp_replace(masked, NUMBER_PATTERN, WILDCARD))
+
+
 def learn_templates(messages: DataFrame) -> DataFrame:
-    """The ``template`` of each distinct ``masked`` message, given the number of its ``records``."""
-    words = (
-        messages.withColumn("words", F.split("masked", " "))
-        .select(
-            "message_id",
-            "records",
-            F.xxhash64(F.size("words"), F.get("words", 0)).alias("shape"),
-            F.posexplode("words").alias("place", "word"),
-        )
+    """The ``template`` of each ``message_id``, given its ``masked`` text and the number of its ``records``."""
+    words = messages.withColumn("words", F.split(F.trim(F.regexp_replace("masked", r"\s+", " ")), " ")).select(
+        "message_id",
+        "records",
+        F.xxhash64(F.size("words"), F.get("words", 0)).alias("shape"),
+        F.posexplode("words").alias("place", "word"),
     )
     frequencies = words.groupBy("shape", "place", "word").agg(F.sum("records").alias("records"))
     places = frequencies.groupBy("shape", "place").agg(F.count("*").alias("variants"), F.sum("records").alias("total"))
@@ -59,10 +66,10 @@ def rank_templates(records: DataFrame) -> DataFrame:
     ``devices_affected`` counts the devices that logged it as a warning or error. ``rank`` orders the
     templates that have any by that number, ties sharing a rank, and is null for the others.
     """
-    masked = F.regexp_replace("message", "|".join(VARIABLE_PATTERNS), WILDCARD)
     severity = F.col("severity")
     per_device = staged(
-        records.groupBy(F.trim(F.regexp_replace(masked, r"\s+", " ")).alias("masked"), F.upper("host").alias("machine"))
+        mask_values(records)
+        .groupBy("masked", F.upper("host").alias("machine"))
         .agg(
             F.count("*").alias("records"),
             F.count_if(severity == WARNING).alias("warnings"),

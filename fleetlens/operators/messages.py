@@ -23,6 +23,8 @@ STATE_NAMES = {
 
 TOP_ENTRIES = 10
 NOISY_SHARE = 0.002
+# The sketches of all partitions are merged by this many tasks before one task merges theirs.
+SKETCH_MERGERS = 128
 
 
 def messages_of(messages: DataFrame, kind: str, *columns: ColumnOrName) -> DataFrame:
@@ -37,16 +39,22 @@ def status_messages_since(messages: DataFrame, day: date) -> DataFrame:
     return with_grand_total(daily, ["day"], sums=["messages"]).drop("depth")
 
 
-def top_status_messages(messages: DataFrame, count: int = TOP_ENTRIES) -> DataFrame:
-    """The most frequent pairs of message id and component."""
-    status = messages_of(messages, "status", "message_id", F.lower("component").alias("component"))
-    return _most_frequent(status, ["message_id", "component"], count, "message_rank")
+def status_counts(messages: DataFrame) -> DataFrame:
+    """The number of status ``messages`` of each message id, lower-cased component, raw id and system error."""
+    status = messages_of(messages, "status", "message_id", "component", "raw_id", "os_error")
+    return status.groupBy("message_id", F.lower("component").alias("component"), "raw_id", "os_error").agg(
+        F.count("*").alias("messages")
+    )
+
 
+def top_status_messages(counts: DataFrame, count: int = TOP_ENTRIES) -> DataFrame:
+    """The most frequent pairs of message id and component in ``status_counts``."""
+    return _most_frequent(counts, ["message_id", "component"], count, "message_rank")
 
-def top_status_errors(messages: DataFrame, count: int = TOP_ENTRIES) -> DataFrame:
-    """The most frequent pairs of raw id and operating system error."""
-    status = messages_of(messages, "status", "raw_id", "os_error")
-    return _most_frequent(status, ["raw_id", "os_error"], count, "error_rank")
+
+def top_status_errors(counts: DataFrame, count: int = TOP_ENTRIES) -> DataFrame:
+    """The most frequent pairs of raw id and operating system error in ``status_counts``."""
+    return _most_frequent(counts, ["raw_id", "os_error"], count, "error_rank")
 
 
 def match_message_ids(messages: DataFrame, count: int = TOP_ENTRIES) -> DataFrame:
@@ -54,7 +62,8 @@ def match_message_ids(messages: DataFrame, count: int = TOP_ENTRIES) -> DataFram
 
     A pairing is ``ambiguous`` if either list has that count more than once.
     """
-    pairs = top_status_messages(messages, count).join(top_status_errors(messages, count), "messages", "full")
+    counts = status_counts(messages)
+    pairs = top_status_messages(counts, count).join(top_status_errors(counts, count), "messages", "full")
     is_paired = F.col("message_rank").isNotNull() & F.col("error_rank").isNotNull()
     has_rivals = F.count("*").over(Window.partitionBy("messages")) > 1
     return pairs.select(
@@ -78,11 +87,15 @@ def noisy_senders(messages: DataFrame, share: float = NOISY_SHARE) -> DataFrame:
     """
     status = messages_of(messages, "status", "machine_id", "message_id").dropna()
     most_pairs, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function(
-        "approx_top_k", F.concat_ws(" ", "machine_id", "message_id"), F.lit(most_pairs), F.lit(tracked)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(concat_ws(' ', machine_id, message_id), {tracked})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_pairs})")
     return (
-        status.agg(sketch.alias("frequent"), F.count("*").alias("total"))
+        status.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Unlike a global aggregate, a single group is not asked to combine sketches when there are none.
+        .groupBy(F.lit(True))
+        .agg(frequent.alias("frequent"), F.sum("total").alias("total"))
         .select("total", F.inline("frequent"))
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(
@@ -148,7 +161,7 @@ def update_compliance(messages: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(rows: DataFrame, keys: list[str], count: int, rank_name: str) -> DataFrame:
+def _most_frequent(counts: DataFrame, keys: list[str], count: int, rank_name: str) -> DataFrame:
     order = [F.desc("messages"), *keys]
-    top = rows.groupBy(*keys).agg(F.count("*").alias("messages")).orderBy(*order).limit(count)
+    top = counts.groupBy(*keys).agg(F.sum("messages").alias("messages")).orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), *keys, "messages")

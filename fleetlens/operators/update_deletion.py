@@ -179,7 +179,9 @@ def _deletable_graph(catalog: Catalog, targets: DataFrame) -> DataFrame:
         .where("is_target OR is_child OR is_category")
     )
     owning_target = F.when(F.col("is_target"), F.col("local_update_id").cast("string"))
-    own_rows = nodes.withColumns({"referrer": F.col("revision_id"), "is_link": F.lit(False), "listed_by": owning_target})
+    own_rows = nodes.withColumns(
+        {"referrer": F.col("revision_id"), "is_link": F.lit(False), "listed_by": owning_target}
+    )
     deletable = own_rows.selectExpr("referrer", "referrer AS deletable", "listed_by AS parent")
     incoming = (
         _links(catalog.edges)

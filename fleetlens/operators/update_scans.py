@@ -64,9 +64,8 @@ def scan_checklist(snapshots: DataFrame, matches: DataFrame, messages: DataFrame
         source["port"].alias("update_port"),
         reboot_columns()["reboot_pending"].alias("reboot_pending"),
     )
-    last_success = (
-        matches.where(F.col("pattern") == SCAN_SUCCEEDED).groupBy("machine").agg(F.max("local_ts").alias("last_success"))
-    )
+    successes = matches.where(F.col("pattern") == SCAN_SUCCEEDED)
+    last_success = successes.groupBy("machine").agg(F.max("local_ts").alias("last_success"))
     errors = errors_after_scan(matches).groupBy("machine").agg(F.count("*").alias("scan_errors"))
     missing = (
         current_update_states(messages)

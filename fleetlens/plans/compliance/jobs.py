@@ -34,7 +34,9 @@ def hardware_readiness(
     return verdicts.drop("logging")
 
 
-def readiness_checks(spark: SparkSession, data_dir: DataDir, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def readiness_checks(
+    spark: SparkSession, data_dir: DataDir, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Check each device's storage, memory, TPM, processor and secure boot for the upgrade."""
     return readiness.readiness_checks(_snapshots(spark, data_dir), thresholds)
 

@@ -10,7 +10,8 @@ WITH answered AS (
             AS computer_rename,
         (len(reboot.pending_renames) > 0) IS TRUE AS file_rename,
         list_aggregate(reboot.pending_renames, 'string_agg', ';') AS renames,
-        CASE WHEN reboot.agent IS NOT NULL THEN reboot.agent.hard IS TRUE OR reboot.agent.soft IS TRUE END AS agent_pending,
+        CASE WHEN reboot.agent IS NOT NULL
+            THEN reboot.agent.hard IS TRUE OR reboot.agent.soft IS TRUE END AS agent_pending,
         (servicing OR update_required OR computer_rename OR file_rename OR agent_pending) IS TRUE AS reboot_pending
     FROM current_snapshots
     WHERE reboot IS NOT NULL AND reboot.error IS NULL

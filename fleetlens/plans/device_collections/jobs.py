@@ -37,7 +37,9 @@ def collections_in_folder(spark: SparkSession, data_dir: DataDir, *, folder: str
     return device_collections.collections_in_folder(read_table(spark, data_dir, "device_collections"), folder)
 
 
-def collection_dependencies(spark: SparkSession, data_dir: DataDir, *, collection_ids: Values | None = None) -> DataFrame:
+def collection_dependencies(
+    spark: SparkSession, data_dir: DataDir, *, collection_ids: Values | None = None
+) -> DataFrame:
     """Spell out what every collection, or each chosen one, is limited to, includes and excludes."""
     chosen = None if collection_ids is None else values_table(spark, collection_ids, "collection_id")
     return device_collections.direct_dependencies(read_table(spark, data_dir, "device_collections"), of=chosen)

@@ -4,13 +4,16 @@ SELECT
     window_id,
     type_label,
     start_time,
-    printf('%02d:%02d:%02d', duration_minutes // 1440, duration_minutes % 1440 // 60, duration_minutes % 60) AS duration,
+    printf(
+        '%02d:%02d:%02d', duration_minutes // 1440, duration_minutes % 1440 // 60, duration_minutes % 60
+    ) AS duration,
     CASE recurrence
         WHEN 'NONE' THEN 'Once'
         WHEN 'INTERVAL' THEN replace(every, '?', 'minute')
         WHEN 'WEEKLY' THEN replace(every, '?', 'week') || ' on ' || day_name
         WHEN 'MONTHLY_WEEKDAY' THEN replace(every, '?', 'month') || ' on the ' || order_name || ' ' || day_name
-        WHEN 'MONTHLY_DATE' THEN replace(every, '?', 'month') || if(month_day = 0, ' on the last day', ' on day ' || month_day)
+        WHEN 'MONTHLY_DATE'
+            THEN replace(every, '?', 'month') || if(month_day = 0, ' on the last day', ' on day ' || month_day)
     END AS schedule
 FROM (
     SELECT

@@ -1,8 +1,8 @@
 """Jobs that load and search logs.
 
-The ingest jobs read the ``log_lines`` table or, given ``log_root``, a folder tree of raw files (see
-``sources.text_files``). They add to a table divided by day, so loading a file again adds nothing, and
-they return that table.
+The ingest jobs read the ``log_lines`` table or, given ``log_root``, a tree of raw files: web logs in a
+folder per host, trace logs and other text in a folder per bundle. They add to a table divided by day, so
+loading a file again adds nothing, and they return that table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from fleetlens import site
 from fleetlens.functions.times import utc_date
 from fleetlens.operators import bundles, message_templates, trace_logs, update_scans, web_logs
+from fleetlens.operators.bundles import BUNDLES_FOLDER
 from fleetlens.operators.diagnostics import current_snapshots
 from fleetlens.operators.update_scans import SCAN_ERROR_CODES, SCAN_STARTED, SCAN_SUCCEEDED
+from fleetlens.sources import folders
 from fleetlens.sources.daily_tables import DAY, append_new
 from fleetlens.sources.scratch import output_folder, staged
 from fleetlens.sources.tables import DataDir, read_table
-from fleetlens.sources.text_files import read_log_files
+from fleetlens.sources.text_files import WEB_FOLDER, read_log_files
 from fleetlens.sources.trace_files import append_records
 from fleetlens.sources.versions import publish_tables
 
@@ -31,7 +33,7 @@ def web_log_ingest(
     Adds the requests, with all their named fields, to ``web_log/section=accepted`` and the bad lines,
     with their raw text and error, to ``web_log/section=quarantine``.
     """
-    entries = web_logs.parse_web_lines(_lines(spark, data_dir, log_root))
+    entries = web_logs.parse_web_lines(_files(spark, log_root, WEB_FOLDER) if log_root else _lines(spark, data_dir))
     table = _load_with_quarantine(entries, F.col("ts"), output_folder(spark, output_dir, "web_log"))
     return table.drop("fields", "raw_text")
 
@@ -44,7 +46,8 @@ def trace_log_ingest(
     Adds the valid records to ``trace_log/section=accepted`` and the others, with their raw text, to
     ``trace_log/section=quarantine``.
     """
-    records = trace_logs.parse_trace_lines(_lines(spark, data_dir, log_root))
+    lines = _files(spark, log_root, BUNDLES_FOLDER) if log_root else _lines(spark, data_dir)
+    records = trace_logs.parse_trace_lines(lines)
     table = _load_with_quarantine(records, F.col("local_ts"), output_folder(spark, output_dir, "trace_log"))
     return table.drop("raw_text")
 
@@ -56,8 +59,9 @@ def diagnostic_bundle_ingest(
 
     Adds to ``bundle_lines`` and writes ``badly_named_bundles``, the folders that name no machine and time.
     """
-    lines = bundles.bundle_lines(_lines(spark, data_dir, log_root)).withColumn(DAY, utc_date("collected_at"))
-    table = append_new(lines, output_folder(spark, output_dir, "bundle_lines"), LINE_KEY)
+    lines = _files(spark, log_root, BUNDLES_FOLDER) if log_root else _lines(spark, data_dir)
+    tagged = bundles.bundle_lines(lines).withColumn(DAY, utc_date("collected_at"))
+    table = append_new(tagged, output_folder(spark, output_dir, "bundle_lines"), LINE_KEY)
     badly_named = bundles.badly_named_folders(table.where(F.col(DAY).isNull()))
     publish_tables(spark, output_folder(spark, output_dir, "badly_named_bundles"), folders=badly_named)
     return table.drop(DAY)
@@ -137,8 +141,14 @@ def update_scan_troubleshooting(spark: SparkSession, data_dir: DataDir) -> DataF
     )
 
 
-def _lines(spark: SparkSession, data_dir: DataDir, log_root: str | None = None) -> DataFrame:
-    return read_log_files(spark, log_root) if log_root else read_table(spark, data_dir, "log_lines")
+def _lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    return read_table(spark, data_dir, "log_lines")
+
+
+def _files(spark: SparkSession, log_root: str, top_folder: str) -> DataFrame:
+    """The lines of the files under a root that either holds ``top_folder`` or stands for it."""
+    holds_it = folders.exists(spark, f"{log_root}/{top_folder}")
+    return read_log_files(spark, f"{log_root}/{top_folder}" if holds_it else log_root, prefix=f"{top_folder}/")
 
 
 def _requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -4,7 +4,11 @@ WITH apps AS (
     SELECT server_id, s.service_id, s.state FROM site_servers, unnest(cloud_services) t(s)
 ), live AS (
     SELECT DISTINCT server_id, app_id, service_id
-    FROM (SELECT server_id, r.app_id, r.service_id FROM site_servers, unnest(app_relations) t(r) WHERE r.is_tombstoned IS NOT TRUE)
+    FROM (
+        SELECT server_id, r.app_id, r.service_id
+        FROM site_servers, unnest(app_relations) t(r)
+        WHERE r.is_tombstoned IS NOT TRUE
+    )
     JOIN apps USING (server_id, app_id)
     JOIN services USING (server_id, service_id)
 ), actions AS (
@@ -16,7 +20,8 @@ WITH apps AS (
     FROM apps
     UNION ALL
     SELECT server_id, 'service', service_id, if(
-        EXISTS (FROM live WHERE live.server_id = services.server_id AND live.service_id = services.service_id), 'KEEP', 'UPDATE'
+        EXISTS (FROM live WHERE live.server_id = services.server_id AND live.service_id = services.service_id),
+        'KEEP', 'UPDATE'
     ), state
     FROM services
 )

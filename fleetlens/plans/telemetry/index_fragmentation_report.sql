@@ -1,4 +1,5 @@
-SELECT server_id, i.db, i.table_name, i.index_name, i.fragmentation, if(i.fragmentation < 30, 'REORGANIZE', 'REBUILD') AS action
+SELECT server_id, i.db, i.table_name, i.index_name, i.fragmentation,
+       if(i.fragmentation < 30, 'REORGANIZE', 'REBUILD') AS action
 FROM (
     SELECT server_id, index_stats
     FROM server_polls

@@ -111,12 +111,12 @@ def status_messages_since(spark: SparkSession, data_dir: DataDir, *, day: date =
 
 def top_status_messages(spark: SparkSession, data_dir: DataDir, *, count: int = messages.TOP_ENTRIES) -> DataFrame:
     """Rank the status messages that components send most."""
-    return messages.top_status_messages(read_table(spark, data_dir, "site_messages"), count)
+    return messages.top_status_messages(messages.status_counts(read_table(spark, data_dir, "site_messages")), count)
 
 
 def top_status_errors(spark: SparkSession, data_dir: DataDir, *, count: int = messages.TOP_ENTRIES) -> DataFrame:
     """Rank the raw ids and operating system errors that status messages carry most."""
-    return messages.top_status_errors(read_table(spark, data_dir, "site_messages"), count)
+    return messages.top_status_errors(messages.status_counts(read_table(spark, data_dir, "site_messages")), count)
 
 
 def status_message_triage(spark: SparkSession, data_dir: DataDir, *, count: int = messages.TOP_ENTRIES) -> DataFrame:

@@ -74,18 +74,24 @@ def superseded_update_decline(
 
 
 def listed_update_decline(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, update_ids: Values | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    *,
+    update_ids: Values | None = None,
+    test_run: bool = False,
 ) -> DataFrame:
     """Look up the listed updates and decline them; by default, the updates that no device needs.
 
-    Writes ``listed_update_decline`` with the next ``update_revisions``.
+    Unless it is a ``test_run``, writes ``listed_update_decline`` with the next ``update_revisions``.
     """
     if update_ids is None:
         update_ids = messages.unneeded_updates(read_table(spark, data_dir, "site_messages"))
     revisions = read_table(spark, data_dir, "update_revisions")
     found = staged(update_catalog.look_up_updates(revisions, values_table(spark, update_ids, "update_id")))
-    output = output_folder(spark, output_dir, "listed_update_decline")
-    publish_tables(spark, output, update_revisions=update_catalog.decline(revisions, found, "revision_id"))
+    if not test_run:
+        output = output_folder(spark, output_dir, "listed_update_decline")
+        publish_tables(spark, output, update_revisions=update_catalog.decline(revisions, found, "revision_id"))
     return found.select(
         "update_id",
         "revision_id",
@@ -97,7 +103,9 @@ def listed_update_decline(
     )
 
 
-def update_deletion_plan(spark: SparkSession, data_dir: DataDir, *, local_update_ids: Values | None = None) -> DataFrame:
+def update_deletion_plan(
+    spark: SparkSession, data_dir: DataDir, *, local_update_ids: Values | None = None
+) -> DataFrame:
     """Show for each obsolete update, or each chosen one, whether it can go and which revisions must stay."""
     catalog = _catalog(spark, data_dir)
     return update_deletion.plan_deletion(catalog, _targets(spark, catalog, local_update_ids))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import update_catalog, update_deletion
 from fleetlens.operators.update_catalog import Catalog
-from fleetlens.sources.parameters import literal_table
 from fleetlens.sources.scratch import staged
 from fleetlens.sources.trace_files import RunLog
 from fleetlens.sources.versions import publish_tables
@@ -53,16 +52,15 @@ def run(tables: Tables, steps: dict[str, Step], output: str, log: RunLog) -> Dat
             tables = step(tables)
     with log.step("publish"):
         tables = Tables(**publish_tables(spark, output, **tables._asdict()))
-    after = _count(tables, "after", log)
-    schema = ", ".join(["stage STRING", *[f"{name} BIGINT" for name in before]])
-    return literal_table(spark, [("before", *before.values()), ("after", *after.values())], schema)
+    return before.unionByName(_count(tables, "after", log))
 
 
-def _count(tables: Tables, stage: str, log: RunLog) -> dict[str, int]:
+def _count(tables: Tables, stage: str, log: RunLog) -> DataFrame:
     events = tables.catalog_events.agg(F.count("*")).scalar()
-    counts = update_catalog.update_counts(tables.update_revisions).withColumn("catalog_events", events).first().asDict()
-    log.write("counts", f"Counts {stage}: " + ", ".join(f"{name}={number}" for name, number in counts.items()))
-    return counts
+    counts = staged(update_catalog.update_counts(tables.update_revisions).withColumn("catalog_events", events))
+    figures = ", ".join(f"{name}={number}" for name, number in counts.first().asDict().items())
+    log.write("counts", f"Counts {stage}: {figures}")
+    return counts.select(F.lit(stage).alias("stage"), "*")
 
 
 def _purge_sync_history(tables: Tables) -> Tables:

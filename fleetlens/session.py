@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet is several times larger in memory than on disk; allow for that before broadcasting it.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Iterative jobs leave a checkpoint per step; Spark removes those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every id they have seen, which belongs on disk rather than on the heap.

@@ -18,14 +18,14 @@ from fleetlens.sources.tables import require_columns
 WEB_FOLDER = "web"
 # Agents rename a full log from '.log' to '.lo_'.
 TRACE_FILE_PATTERN = r"(?i)\.lo[g_](\.gz)?\z"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_log_files(spark: SparkSession, root: str, log_type: str | None = None) -> DataFrame:
+def read_log_files(spark: SparkSession, root: str, log_type: str | None = None, prefix: str = "") -> DataFrame:
     """The UTF-8 text files under ``root``, subfolders included, as a ``log_lines`` table.
 
-    Paths are relative to ``root``, which is expected to hold ``web/<host>/`` and
-    ``bundles/<device>-yyyy-MM-dd-HH-mm/``; anywhere else the first folder is taken as the host. Unless
+    A path is ``prefix`` followed by the file's path within ``root``. It should come to ``web/<host>/...``
+    or ``bundles/<device>-yyyy-MM-dd-HH-mm/...``; otherwise its first folder is taken as the host. Unless
     ``log_type`` is given, files under ``web`` are web logs, other '.log' files are trace logs and the
     rest is text.
     """
@@ -34,7 +34,7 @@ def read_log_files(spark: SparkSession, root: str, log_type: str | None = None)
 
     local_uri = F.regexp_replace("file", r"\A[^:/]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(local_uri, F.lit("+"), F.lit("%2B")))
-    path = F.substr(decoded, F.lit(len(folders.absolute_path(spark, root).rstrip("/")) + 2))
+    within_root = F.substr(decoded, F.lit(len(folders.absolute_path(spark, root).rstrip("/")) + 2))
     host_folder = F.regexp_extract("path", rf"\A(?:{WEB_FOLDER}/|{BUNDLES_FOLDER}/)?([^/]*)/", 1)
     inferred_type = (
         F.when(F.col("path").startswith(f"{WEB_FOLDER}/"), "web")
@@ -42,7 +42,7 @@ def read_log_files(spark: SparkSession, root: str, log_type: str | None = None)
         .otherwise("text")
     )
     has_mark = (F.col("row_no") == 1) & F.col("value").startswith(BYTE_ORDER_MARK)
-    return lines.withColumn("path", path).select(
+    return lines.withColumn("path", F.concat(F.lit(prefix), within_root)).select(
         "path",
         F.col("row_no").alias("line_no"),
         F.regexp_replace(host_folder, f"{FOLDER_SUFFIX_PATTERN}(?!-[0-9]).*", "").alias("host"),

@@ -1,29 +1,34 @@
 """A Parquet table that streams can upsert into."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.functions.text import is_true
+from fleetlens.operators.ranking import newest
 from fleetlens.sources import folders
 from fleetlens.sources.versions import complete_versions, new_version
 
 WHOLE, CHANGES = "table.parquet", "changes.parquet"
+BATCH_MARK = "_BATCH_"
+DELETED = "_deleted"
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
-    """A table in which an upsert replaces the rows of the keys it holds.
+    """A table with one row per key, changed by the batches of one stream.
 
-    With ``newest_by``, the rows that are greatest in those columns win instead, whenever they came.
-    Either way, repeating the latest upsert changes nothing, so a replayed batch is harmless.
+    A batch's row replaces the stored row of its key or, if its ``_deleted`` column is true, deletes it.
+    With ``newest_by``, the row that is greatest in those columns wins instead, whichever came first.
 
-    An upsert is one atomic version (see ``sources.versions``) that holds only its own rows, so it costs
-    in proportion to the batch and not to the table. Reading merges the changes into the last whole
-    table, which is written anew once ``compact_after`` changes have piled up.
+    A batch becomes one atomic version (see ``sources.versions``) that holds only its own rows, so it costs
+    in proportion to the batch and not to the table. Reading merges the changes into the last whole table,
+    which is written anew once ``compact_after`` changes have piled up. Versions that this object wrote
+    are removed when two compactions lie after them, by which time their readers should be done.
     """
 
     path: str
@@ -31,30 +36,44 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     compact_after: int = 16
+    _written: list[str] = field(default_factory=list, init=False)
 
-    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a table of some of the key columns."""
-        layers = [spark.read.schema(self.schema).parquet(path) for path in self._layer_paths(spark)]
-        if only is not None:
-            layers = [layer.join(only, only.columns, "semi").select(*layer.columns) for layer in layers]
-        return self._merge(layers) if layers else spark.createDataFrame([], self.schema)
+    def read(self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` picks rows by their keys before they are merged, to spare a full shuffle."""
+        reader = spark.read.schema(StructType([*self.schema]).add(DELETED, "boolean"))
+        layers = [reader.parquet(path) for path in self._layer_paths(spark)] or [reader.parquet()]
+        if narrow is not None:
+            layers = [narrow(layer) for layer in layers]
+        numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(reversed(layers))]
+        rows = reduce(DataFrame.unionByName, numbered)
+        if len(layers) > 1:
+            rows = newest(rows, per=self.keys, by=[*self.newest_by, "_layer"])
+        return rows.where(~is_true(DELETED)).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store the rows, which are computed exactly once, and return them as stored."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply a batch that has at most one row per key. A batch that is replayed changes nothing."""
         spark = rows.sparkSession
+        if batch_id == self._last_batch(spark):
+            # Stateful steps upstream save their state only when their output is consumed.
+            rows.write.format("noop").mode("append").save()
+            return
         earlier = self._layer_paths(spark)
         with new_version(spark, self.path) as folder:
-            path = f"{folder}/{CHANGES if earlier else WHOLE}"
-            rows.write.parquet(path)
+            rows.write.parquet(f"{folder}/{CHANGES if earlier else WHOLE}")
+            folders.create_file(spark, f"{folder}/{BATCH_MARK}{batch_id}")
+        self._written.append(folder)
         if len(earlier) >= self.compact_after:
             self.compact(spark)
-        return spark.read.schema(self.schema).parquet(path)
 
     def compact(self, spark: SparkSession) -> str:
         """Write the current rows as one plain Parquet folder, which any tool can read, and return it."""
-        current = self.read(spark)
+        superseded = self._layer_paths(spark)
+        current = self.read(spark).sortWithinPartitions(*self.keys)
         with new_version(spark, self.path) as folder:
             current.write.parquet(f"{folder}/{WHOLE}")
+        while self._written and f"{self._written[0]}/{WHOLE}" < superseded[-1]:
+            folders.remove(spark, self._written.pop(0))
+        self._written.append(folder)
         return f"{folder}/{WHOLE}"
 
     def _layer_paths(self, spark: SparkSession) -> list[str]:
@@ -68,9 +87,6 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.path} has changes but not the table that they apply to")
         return paths
 
-    def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        rows = reduce(DataFrame.unionByName, [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)])
-        best_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.newest_by), "_age")
-        return rows.withColumn("_rank", F.rank().over(best_first)).where(F.col("_rank") == 1).drop("_rank", "_age")
+    def _last_batch(self, spark: SparkSession) -> int | None:
+        names = (name for folder in complete_versions(spark, self.path) for name in folders.entry_names(spark, folder))
+        return next((int(name.removeprefix(BATCH_MARK)) for name in names if name.startswith(BATCH_MARK)), None)

@@ -49,7 +49,9 @@ def damage(source: str, target: Path, seed: int) -> str:
         folder = target / f"{table}.parquet"
         folder.mkdir()
         for part in range(FILES_PER_TABLE):
-            pq.write_table(pa.Table.from_pylist(rows[part::FILES_PER_TABLE], original.schema), folder / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::FILES_PER_TABLE], original.schema), folder / f"{part}.parquet"
+            )
     return str(target)
 
 
@@ -73,6 +75,5 @@ def _damaged(value, chance: random.Random):
 def _mangled(text: str, chance: random.Random) -> str:
     cut = chance.randint(0, len(text))
     stray = chance.choice(' ,.:;/\\"=-#9é')
-    return chance.choice(
-        ["", text.upper(), text.lower(), f" {text}", f"{text}  ", f"{text}\n", text[:cut], text[:cut] + stray + text[cut:]]
-    )
+    padded = [f" {text}", f"{text}  ", f"{text}\n"]
+    return chance.choice(["", text.upper(), text.lower(), *padded, text[:cut], text[:cut] + stray + text[cut:]])

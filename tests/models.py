@@ -82,7 +82,8 @@ def collection_members(collections: list[dict], devices: list[dict], root: str)
             return frozenset(device["machine_id"] for device in devices)
         names = {_name_key(rule) for rule in by_id[collection].get("direct_rules") or []} - {""}
         held = frozenset().union(*[namesakes[name] for name in names], *map(members, sources(collection, 2)))
-        return held.intersection(*map(members, sources(collection, 1))).difference(*map(members, sources(collection, 3)))
+        limited = held.intersection(*map(members, sources(collection, 1)))
+        return limited.difference(*map(members, sources(collection, 3)))
 
     return {collection: members(collection) if collection in resolved else None for collection in by_id}
 

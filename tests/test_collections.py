@@ -89,7 +89,9 @@ def test_closure_pairs_a_collection_with_itself_only_on_a_cycle(spark):
 
 
 def test_dependencies_of_chosen_collections_are_spelled_out(spark, tmp_path):
-    collections = [collection("a", (LIMIT, "b"), (LIMIT, "b"), (7, "b"), (EXCLUDE, "x")), collection("b", (INCLUDE, "a"))]
+    collections = [
+        collection("a", (LIMIT, "b"), (LIMIT, "b"), (7, "b"), (EXCLUDE, "x")), collection("b", (INCLUDE, "a"))
+    ]
     data_dir = write_fleet(tmp_path, device_collections=collections)
     report = jobs.collection_dependencies(spark, data_dir, collection_ids=["a"])
     assert rows(report, "collection_id", "relationship") == [("a", None), ("a", "Limited To b devices (b)")]
@@ -109,6 +111,8 @@ def test_export_is_dated_sorted_and_replaced_by_a_rerun(spark, tmp_path):
     write_fleet(tmp_path / "in", device_collections=[collection("FLT3", name="c"), collection("ABC1")])
     report = jobs.collection_catalog_export(spark, data_dir, str(output), run_date=date(2025, 12, 3))
 
-    assert rows(report, "name", "last_change", "comment") == [("a", None, None), ("b", changed, None), ("c", None, None)]
+    assert rows(report, "name", "last_change", "comment") == [
+        ("a", None, None), ("b", changed, None), ("c", None, None)
+    ]
     text = file_text(current_version(spark, str(output / "Collections_12-3-2025")))
     assert [row["name"] for row in csv.DictReader(io.StringIO(text))] == ["a", "b", "c"]

@@ -100,7 +100,9 @@ def test_tls_fixes_are_the_settings_that_are_not_right_everywhere(spark, damaged
         for path, name, value in BASELINES["tls"]
         if values(device, path, name) != {value}
     ]
-    assert rows(jobs.tls_registry_fixes(spark, damaged_fleet), "machine_id", "path", "name", "value") == sorted(expected)
+    assert rows(
+        jobs.tls_registry_fixes(spark, damaged_fleet), "machine_id", "path", "name", "value"
+    ) == sorted(expected)
 
 
 def test_update_server_addresses(spark):
@@ -121,6 +123,8 @@ def test_update_server_addresses(spark):
 def test_enrollments_are_distinct_keys_right_under_the_enrollments_key(spark):
     keys = [rf"{compliance.ENROLLMENTS_KEY}\{name}" for name in ("a", "A", "b", r"c\deeper", "")]
     enrolled = registry(*[(key, compliance.DISCOVERY_URL_VALUE, "https://enroll.example.test") for key in keys])
-    devices = snapshots(spark, {**enrolled, "join_output": " AzureAdPrt : YES\n"}, {"join_output": "azureadprt : yes"}, {})
+    devices = snapshots(
+        spark, {**enrolled, "join_output": " AzureAdPrt : YES\n"}, {"join_output": "azureadprt : yes"}, {}
+    )
     status = compliance.enrollment_status(devices, "https://ENROLL.example.test")
     assert rows(status) == [(1, 2, True), (2, 0, False), (3, 0, False)]

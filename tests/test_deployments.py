@@ -14,7 +14,9 @@ def result(machine: int, assignment: str, state: int | None, day: int = 1) -> di
 
 def editor_fleet(folder) -> str:
     used = [{"rule_name": "EDITOR ", "last_usage": at("2025-02-01")}]
-    deployed = [{"assignment_id": "a", "application_name": "Editor"}, {"assignment_id": "b", "application_name": "editor "}]
+    deployed = [
+        {"assignment_id": "a", "application_name": "Editor"}, {"assignment_id": "b", "application_name": "editor "}
+    ]
     return write_fleet(
         folder,
         devices=[
@@ -79,4 +81,6 @@ def test_usage_is_counted_in_calendar_days(spark):
     times = {"89 days": "2024-12-02 00:00", "90 days": "2024-12-01 23:59", "ahead": "2025-06-01 00:00"}
     usage = [{"file_name": name, "rule_name": "Editor", "last_usage": at(time)} for name, time in times.items()]
     devices = table(spark, "devices", [{"machine_id": 1, "metered_usage": [*usage, {"rule_name": "Editor"}, None]}])
-    assert rows(deployments.metered_usage(devices, "editor", date(2025, 3, 1)), "file_name") == [("89 days",), ("ahead",)]
+    assert rows(
+        deployments.metered_usage(devices, "editor", date(2025, 3, 1)), "file_name"
+    ) == [("89 days",), ("ahead",)]

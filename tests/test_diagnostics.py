@@ -28,7 +28,9 @@ def test_schedule_tokens(spark):
 
 
 def test_working_days(spark):
-    cases = {62: "Monday Tuesday Wednesday Thursday Friday", 65: "Sunday Saturday", 0: "", 128: None, -1: None, None: None}
+    cases = {
+        62: "Monday Tuesday Wednesday Thursday Friday", 65: "Sunday Saturday", 0: "", 128: None, -1: None, None: None
+    }
     hours = schedules.business_hours(snapshots(spark, *[{"working_hours": {"day_mask": mask}} for mask in cases]))
     assert column(hours, "working_days") == list(cases.values())
 
@@ -66,4 +68,5 @@ def test_report_has_every_section_and_an_index_that_adds_up(spark, tiny_fleet, d
         for title in (*jobs.COUNTED_SECTIONS, *jobs.OTHER_SECTIONS, "index")
     }
     assert all(sizes[title] == index[title].sum() > 0 for title in jobs.COUNTED_SECTIONS)
-    assert sizes["index"] == sizes["business_hours"] == sizes["firewall_states"] == len(index) <= sizes["device_profiles"]
+    assert sizes["index"] == sizes["business_hours"] == sizes["firewall_states"] == len(index)
+    assert sizes["device_profiles"] >= len(index)

@@ -33,7 +33,9 @@ DEVICES = [
     {"machine_id": 2000002, "name": "DELTA"},
 ]
 COLLECTIONS = [
-    {"collection_id": "C1", "name": "Pilot", "direct_rules": ["Alpha", None, "gone", " ALPHA", "bravo"], "comment": "c"},
+    {
+        "collection_id": "C1", "name": "Pilot", "direct_rules": ["Alpha", None, "gone", " ALPHA", "bravo"], "comment": "c"
+    },
     {"collection_id": "C2", "name": "PILOT "},
     {"collection_id": "C3", "name": "Other", "direct_rules": ["alpha"]},
 ]
@@ -100,7 +102,9 @@ def test_run_writes_devices_rules_rejects_and_a_log(spark, site_folder, tmp_path
     assert rows(published(spark, output, "set_aside"), "row_no", "reason") == [
         (4, "the MAC has fewer than 17 characters"), (5, "a device of another name has the MAC"),
     ]
-    log = rows(parse_trace_lines(read_log_files(spark, f"{tmp_path}/device_import_log", "trace")), "message", "severity")
+    log = rows(
+        parse_trace_lines(read_log_files(spark, f"{tmp_path}/device_import_log", "trace")), "message", "severity"
+    )
     assert [severity for _, severity in log] == [1, 1, 1, 2, 2, 1, 1, 1]
     assert log[2][0] == f"Row 3: CHANGE_MAC Bravo ({mac(12)}) for 'Nowhere', device 8"
 
@@ -178,4 +182,6 @@ def test_fragment_joins_equal_testing_every_pair(spark):
     texts, fragments = words[:-2] + ["x開ay"], words[1:]
     tables = values_table(spark, [*texts, None], "text"), values_table(spark, [*fragments, "a", None], "fragment")
     assert rows(prefixes_found(*tables)) == sorted({(f,) for f in fragments for t in texts if t.startswith(f)})
-    assert rows(substrings_found(*tables), "text", "fragment") == sorted((t, f) for f in fragments for t in texts if f in t)
+    assert rows(substrings_found(*tables), "text", "fragment") == sorted(
+        (t, f) for f in fragments for t in texts if f in t
+    )

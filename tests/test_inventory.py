@@ -101,7 +101,9 @@ def test_only_usable_ipv4_addresses_are_listed(spark):
 
 def test_org_units_respect_escaped_commas(spark):
     cases = {r"CN=a\,b,OU=Sales\, East=1,DC=x": r"Sales\, East=1", "CN=a, plain ": " plain ", "CN=a,": "", "CN=a": None}
-    devices = table(spark, "devices", [{"machine_id": n, "distinguished_name": dn} for n, dn in enumerate([*cases, None])])
+    devices = table(
+        spark, "devices", [{"machine_id": n, "distinguished_name": dn} for n, dn in enumerate([*cases, None])]
+    )
     assert column(inventory.org_units(devices), "org_unit") == list(cases.values())
 
 
@@ -110,7 +112,9 @@ def test_org_units_respect_escaped_commas(spark):
     [({}, [1, 1, 2]), ({"serial": "ab "}, [1, 2]), ({"name": "PC2"}, [2]), ({"serial": "cd", "name": "pc2"}, [2])],
 )
 def test_serial_lookup(spark, tmp_path, arguments, machines):
-    bios = parts(*[(machine, "bios", {"serial_number": serial}) for machine, serial in [(1, "AB"), (1, "CD"), (2, "ab ")]])
+    bios = parts(
+        *[(machine, "bios", {"serial_number": serial}) for machine, serial in [(1, "AB"), (1, "CD"), (2, "ab ")]]
+    )
     devices = [{"machine_id": 1, "name": "pc1"}, {"machine_id": 2, "name": "pc2 "}]
     data_dir = write_fleet(tmp_path, hardware_inventory=bios, devices=devices)
     assert column(jobs.serial_number_report(spark, data_dir, **arguments), "machine_id") == machines

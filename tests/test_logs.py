@@ -149,6 +149,11 @@ def test_raw_files_load_like_their_lines_and_only_once(spark, tiny_fleet, log_ro
     assert_same_rows(job(spark, tiny_fleet, str(tmp_path)).drop("host"), expected)
 
 
+def test_the_root_may_be_the_folder_of_hosts_itself(spark, tiny_fleet, log_root):
+    loaded = jobs.web_log_ingest(spark, tiny_fleet, log_root=f"{log_root}/web/")
+    assert_same_rows(loaded, defined("web_log_ingest", tiny_fleet))
+
+
 def test_a_log_that_has_grown_adds_only_its_new_lines(spark, tmp_path):
     text = ["#Fields: date time c-ip", "2025-02-25 23:59:59 a", "bad line", "2025-02-26 00:00:00 b"]
     for length in (3, 4):
@@ -162,7 +167,9 @@ def test_a_log_that_has_grown_adds_only_its_new_lines(spark, tmp_path):
 
 def test_badly_named_bundles_are_reported(spark, tmp_path):
     paths = ["bundles/pc-2025-02-01-10-30/a", "bundles/renamed/a", "bundles/renamed/Logs/b"]
-    data_dir = write_fleet(tmp_path / "in", log_lines=[row for path in paths for row in log_lines(path, ["1", "2"], "text")])
+    data_dir = write_fleet(
+        tmp_path / "in", log_lines=[row for path in paths for row in log_lines(path, ["1", "2"], "text")]
+    )
     jobs.diagnostic_bundle_ingest(spark, data_dir, str(tmp_path))
     assert rows(published(spark, tmp_path / "badly_named_bundles", "folders")) == [("renamed", 2, 4)]
     assert (tmp_path / "bundle_lines" / "day=2025-02-01").is_dir()

@@ -78,7 +78,9 @@ def test_supported_processors(spark):
 
 def test_each_threshold_can_be_raised(spark):
     strict = readiness.Thresholds(disk_gb=257, memory_gb=9, clock_mhz=2400)
-    assert rows(readiness.readiness_checks(devices_with(spark, {}), strict)) == [(1, "FAIL", "FAIL", "PASS", "FAIL", "PASS")]
+    assert rows(
+        readiness.readiness_checks(devices_with(spark, {}), strict)
+    ) == [(1, "FAIL", "FAIL", "PASS", "FAIL", "PASS")]
 
 
 def test_log_text_explains_each_check(spark):

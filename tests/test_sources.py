@@ -126,7 +126,9 @@ def test_staging_uses_the_shared_folder_and_a_scope_removes_only_its_own_tables(
     def folder_of(table) -> Path:
         return Path(urlparse(table.inputFiles()[0]).path).parent
 
-    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}):
+    with configured(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    ):
         outside = folder_of(scratch.staged(spark.range(3)))
         with scratch.staging_scope(spark):
             inside = folder_of(scratch.staged(spark.range(3)))

@@ -30,7 +30,9 @@ def deliveries(data_dir: str, name: str) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize(("job", "name"), STREAMS.items())
-def test_stream_equals_batch_across_a_restart_and_a_replayed_batch(spark, small_fleet, tmp_path, monkeypatch, job, name):
+def test_stream_equals_batch_across_a_restart_and_a_replayed_batch(
+    spark, small_fleet, tmp_path, monkeypatch, job, name
+):
     def stop_after(store):
         def stored_then_stopped(*arguments, **options):
             store(*arguments, **options)
@@ -84,15 +86,23 @@ def test_only_a_maximum_delay_shuts_late_polls_out(spark, tmp_path, max_delay, f
     assert rows(hourly, "hour", "polls") == [(at("2025-02-01"), first_hour), (at("2025-02-03"), 1)]
 
 
-def test_keyed_table_replaces_whole_keys_and_compacts(spark, tmp_path):
+def test_keyed_table_replaces_deletes_skips_replays_and_compacts(spark, tmp_path):
     def batch(*entries):
-        return literal_table(spark, entries, "key INT, value INT")
-
-    table = KeyedTable(str(tmp_path), batch().schema, keys=["key"], compact_after=2)
-    assert rows(table.read(spark)) == []
-    for entries in [[(1, 1), (1, 2), (2, 9)], [(1, 3)], [], [(3, 4), (3, 5)]]:
-        table.upsert(batch(*entries))
-    assert rows(table.read(spark)) == [(1, 3), (2, 9), (3, 4), (3, 5)]
-    assert rows(table.read(spark, only=batch((1, 0)).select("key"))) == [(1, 3)]
-    assert len(list(tmp_path.glob("*/table.parquet"))) == 2
+        return literal_table(spark, entries, "key INT, value INT, _deleted BOOLEAN")
+
+    def open_table() -> KeyedTable:
+        return KeyedTable(str(tmp_path), batch().drop("_deleted").schema, keys=["key"], compact_after=2)
+
+    assert rows(open_table().read(spark)) == []
+    open_table().upsert(batch((1, 1, None), (2, 2, None)), 0)
+    table = open_table()
+    changes = [[(1, 3, None)], [], [(2, None, True), (3, 4, False)], [(4, 5, None)]]
+    for batch_id, entries in enumerate(changes, start=1):
+        table.upsert(batch(*entries), batch_id)
+    table.upsert(batch((4, 99, None)), len(changes))
+
+    assert rows(table.read(spark)) == [(1, 3), (3, 4), (4, 5)]
+    assert rows(table.read(spark, narrow=lambda layer: layer.where("key = 1"))) == [(1, 3)]
+    # Of the versions before the first compaction, only the one that another run wrote is left.
+    assert sorted(int(folder.name[1:]) for folder in tmp_path.iterdir()) == [1, 4, 5, 6, 7]
     assert rows(spark.read.parquet(table.compact(spark))) == rows(table.read(spark))

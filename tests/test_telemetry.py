@@ -40,7 +40,9 @@ def test_backlog_counts_files_by_folded_directory(spark):
 
 
 def test_only_the_exact_local_port_counts(spark):
-    sockets = [{"local_address": address, "state": "ESTABLISHED"} for address in ("a:80", "[::1]:80", "a:8080", "a:180")]
+    sockets = [
+        {"local_address": address, "state": "ESTABLISHED"} for address in ("a:80", "[::1]:80", "a:8080", "a:180")
+    ]
     listing = table(spark, "server_polls", polls({"connections": [*sockets, {"local_address": "a:80"}]}, {}))
     assert rows(servers.connections_by_port(listing), "port", "established") == [(80, 2), (8530, 0)]
 
@@ -174,7 +176,9 @@ def test_cleanup_writes_the_next_servers(spark, tmp_path):
 
 def test_cleanup_takes_a_table_of_corrections(spark, tmp_path):
     changes = [(1, "app", "a", "delete", None), (1, "service", "s", "update", 3), (2, "app", "b", "delete", None)]
-    corrections = literal_table(spark, changes, "server_id BIGINT, entity STRING, entity_id STRING, op STRING, value BIGINT")
+    corrections = literal_table(
+        spark, changes, "server_id BIGINT, entity STRING, entity_id STRING, op STRING, value BIGINT"
+    )
     data_dir = write_fleet(tmp_path / "in", site_servers=[SERVER])
     report = jobs.cloud_app_cleanup(spark, data_dir, str(tmp_path), corrections=corrections)
     assert rows(report.where("action != 'KEEP'"), "entity_id", "action", "new_value") == [

@@ -55,6 +55,8 @@ def test_superseded_updates_are_declined_with_all_their_revisions(spark, catalog
 def test_a_test_run_reports_the_same_and_writes_nothing(spark, catalog, tmp_path):
     report = jobs.superseded_update_decline(spark, catalog, str(tmp_path / "out"), test_run=True)
     assert tuples(report.select("revision_id")) == [(4,), (1,)]
+    lookup = jobs.listed_update_decline(spark, catalog, str(tmp_path / "out"), update_ids=["U20"], test_run=True)
+    assert rows(lookup, "revision_id") == [(3,)]
     assert not (tmp_path / "out").exists()
 
 
@@ -85,7 +87,9 @@ def test_declined_updates_go_with_all_their_revisions_and_edges(spark, catalog,
 def test_only_events_known_to_be_synchronizations_are_purged(spark, catalog, tmp_path):
     remaining = jobs.sync_history_purge(spark, catalog, str(tmp_path))
     assert rows(remaining, "record_id") == [(1,), (2,), (3,)]
-    assert_same_rows(jobs.sync_history_purge(spark, current_version(spark, f"{tmp_path}/sync_history_purge")), remaining)
+    assert_same_rows(
+        jobs.sync_history_purge(spark, current_version(spark, f"{tmp_path}/sync_history_purge")), remaining
+    )
 
 
 def test_one_step_changes_only_its_own_tables(spark, catalog):
@@ -123,7 +127,9 @@ def test_the_whole_cleanup_equals_its_steps_done_by_hand(spark, request, tmp_pat
     purged = {number for number, _, _ in models.purge(revisions, edges)}
     revisions = [row for row in revisions if row["revision_id"] not in purged]
     declined = {row["local_update_id"] for row in revisions if row["declined"]}
-    by_hand = write_fleet(tmp_path / "in", update_revisions=[r for r in revisions if r["local_update_id"] not in declined])
+    by_hand = write_fleet(
+        tmp_path / "in", update_revisions=[r for r in revisions if r["local_update_id"] not in declined]
+    )
 
     after, before = rows(jobs.catalog_maintenance_run(spark, data_dir, str(tmp_path)))
     assert [before[1:-1]] == rows(jobs.update_counts(spark, data_dir))

@@ -109,7 +109,9 @@ def test_jobs_equal_the_walk_on_a_whole_fleet(spark, request, tmp_path, fleet):
     left = [row for row in revisions if row["revision_id"] not in gone]
     targets = {row["local_update_id"] for row in revisions if row["is_obsolete"]}
     output = tmp_path / "obsolete_update_purge"
-    assert rows(published(spark, output, "update_revisions"), "revision_id") == sorted((r["revision_id"],) for r in left)
+    assert rows(
+        published(spark, output, "update_revisions"), "revision_id"
+    ) == sorted((r["revision_id"],) for r in left)
     assert rows(published(spark, output, "revision_edges")) == sorted(
         tuple(edge.values()) for edge in edges if not gone & {edge["revision_id"], edge["target_revision_id"]}
     )

@@ -72,15 +72,13 @@ def assignments(collections: DataFrame, application: str | None = None) -> DataF
     return deployed if application is None else deployed.where(equals_unpadded("application_name", application))
 
 
-def deployment_report(results: DataFrame, devices: DataFrame, collections: DataFrame, application: str) -> DataFrame:
-    """Every distinct state that a valid device reported for the application, with its label."""
-    deployed = assignments(collections, application).select(
-        "assignment_id", "application_name", F.col("collection_name").alias("target_collection")
-    )
+def deployment_report(results: DataFrame, devices: DataFrame, deployed: DataFrame) -> DataFrame:
+    """Every distinct state that a valid device reported for the ``deployed`` assignments, with its label."""
+    targets = deployed.selectExpr("assignment_id", "application_name", "collection_name AS target_collection")
     computers = _valid(devices).select("machine_id", F.col("name").alias("computer_name"))
+    states = _reports_on(results, deployed, "deployment_type", "last_message_time", "state")
     return (
-        spread_join(_with_state(results), deployed.distinct(), "assignment_id")
-        .join(computers, "machine_id")
+        spread_join(states.join(computers, "machine_id"), targets.distinct(), "assignment_id")
         .select(
             "application_name",
             "assignment_id",
@@ -104,13 +102,14 @@ def deployment_pivot(results: DataFrame, devices: DataFrame, collections: DataFr
     outcomes = {name: F.col("state").between(first, last) for name, (first, last) in OUTCOMES.items()}
     outcomes["other"] = ~F.greatest(*outcomes.values())
     per_assignment = (
-        spread_join(_with_state(results), _valid(devices), "machine_id", "semi")
+        _with_state(results)
         .groupBy("machine_id", "assignment_id")
         .agg(*[F.bool_or(reached).alias(name) for name, reached in outcomes.items()])
     )
     deployed = assignments(collections).select("assignment_id", "application", "collection_id").distinct()
     return (
-        per_assignment.join(deployed, "assignment_id")
+        spread_join(per_assignment, _valid(devices), "machine_id", "semi")
+        .join(deployed, "assignment_id")
         .groupBy("application", "collection_id", "machine_id")
         .agg(*[F.bool_or(name).alias(name) for name in outcomes])
         .groupBy("application", "collection_id")
@@ -118,13 +117,11 @@ def deployment_pivot(results: DataFrame, devices: DataFrame, collections: DataFr
     )
 
 
-def targeted_collections(results: DataFrame, devices: DataFrame, collections: DataFrame, application: str) -> DataFrame:
-    """The collections whose deployments of the application have reports, with the number of devices reporting."""
-    deployed = assignments(collections, application).select("assignment_id", "collection_id").distinct()
-    reports = spread_join(_with_state(results), deployed, "assignment_id", "semi").select("machine_id", "assignment_id")
+def targeted_collections(results: DataFrame, devices: DataFrame, deployed: DataFrame) -> DataFrame:
+    """The collections whose ``deployed`` assignments have reports, with the number of valid devices reporting."""
     return (
-        spread_join(reports.distinct(), _valid(devices), "machine_id", "semi")
-        .join(deployed, "assignment_id")
+        spread_join(_reports_on(results, deployed), _valid(devices), "machine_id", "semi")
+        .join(deployed.select("assignment_id", "collection_id").distinct(), "assignment_id")
         .groupBy("collection_id")
         .agg(F.count_distinct("machine_id").alias("reporting_devices"))
     )
@@ -171,5 +168,11 @@ def _with_state(results: DataFrame) -> DataFrame:
     return results.where(F.col("state").isNotNull())
 
 
+def _reports_on(results: DataFrame, deployed: DataFrame, *columns: str) -> DataFrame:
+    """The distinct machines, assignments and given columns of the results for the deployed assignments."""
+    relevant = spread_join(_with_state(results), deployed, "assignment_id", "semi")
+    return relevant.select("machine_id", "assignment_id", *columns).distinct()
+
+
 def _is_recent(ts: Column, as_of: date, days: int) -> Column:
     return F.datediff(F.lit(as_of), utc_date(ts)) < days

@@ -8,12 +8,13 @@ The time is local and runs straight into the zone bias in minutes, here 60. A me
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import matches, mentions, whole_number
 from fleetlens.functions.times import utc_text, utc_time
-from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, tail
+from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, is_flood, tail
+from fleetlens.sources.scratch import staged, store_and_count
 
 OPENING, CLOSING = "<![LOG[", "]LOG]!>"
 # The attributes of the tag that follows the message, in order. No value holds a quote.
@@ -32,11 +33,15 @@ def parse_trace_lines(lines: DataFrame, mentioning: Sequence[str] | None = None)
     the logged time, unshifted. A record without a well-formed tag or a real time is not ``valid`` and
     has only its ``raw_text``. ``mentioning`` keeps just the records whose text contains one of these
     phrases, ignoring case, and drops the others before they are shuffled or parsed.
+
+    Most records are whole on one line and need no context. The few others are pieced together in a pass
+    of their own, which is staged.
     """
     trace = lines.where(F.col("log_type") == "trace").select("path", "line_no", "host", F.col("line").alias("text"))
-    whole, broken = trace.where(_is_whole_record()), _join_broken_records(trace)
+    pieces, floods = store_and_count(staged, _join_within_blocks(_pieces(trace)), is_flood(F.col("block_rows")))
+    whole, broken = trace.where(_is_whole_record()), _join_across_blocks(pieces)
     if mentioning is None:
-        return parse_records(distinct_lines(whole).drop("block").unionByName(broken))
+        return parse_records(distinct_lines(whole, floods > 0).drop("block").unionByName(broken))
     return parse_records(whole.distinct().unionByName(broken).where(mentions("text", *mentioning)))
 
 
@@ -112,18 +117,6 @@ def _is_whole_record() -> Column:
     return line.startswith(OPENING) & line.endswith('">') & ~line.endswith('=">') & line.contains(CLOSING)
 
 
-def _join_broken_records(trace: DataFrame) -> DataFrame:
-    """The text of each record whose first line is not whole, its lines joined by line feeds.
-
-    Lines are joined within their block first. Only the leading lines of a block and its last record can
-    belong with another block, so only those two pieces per block are compared across the file.
-    """
-    pieces = _join_pieces(_pieces(trace), block_of_line())
-    is_finished = F.col("is_open") & ~F.col("is_last")
-    records = _join_pieces(pieces, F.when(is_finished, F.col("line_no")))
-    return records.where("is_open").select(*trace.columns)
-
-
 def _pieces(trace: DataFrame) -> DataFrame:
     """The distinct lines that are not whole records, and a marker wherever a run of whole records starts.
 
@@ -139,48 +132,79 @@ def _pieces(trace: DataFrame) -> DataFrame:
             (F.col("line_no") - F.when(is_whole, offset).otherwise(0)).alias("base"),
             *[F.when(~is_whole, F.col(column)).alias(column) for column in ("host", "text")],
         )
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)).alias("bits"))
-        .withColumn("run_starts", F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1))))
+        .agg(F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS bits"), F.count("*").alias("rows"))
+        .withColumn("run_starts", F.expr("bits & ~shiftleft(bits, 1)"))
     )
     is_marker = F.col("text").isNull()
     marker_offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("run_starts", bit) == 1)
     offsets = F.when(is_marker, marker_offsets).otherwise(F.array(F.lit(0)))
-    return grouped.withColumn("offset", F.explode(offsets)).select(
+    return grouped.select("*", F.posexplode(offsets).alias("place", "offset")).select(
         "path",
         (F.col("base") + F.col("offset")).alias("line_no"),
         "host",
         "text",
         F.when(is_marker, False).when(F.col("text").startswith(OPENING), True).alias("is_open"),
+        F.when(F.col("place") == 0, F.col("rows")).alias("rows"),
     )
 
 
-def _join_pieces(pieces: DataFrame, scope: Column) -> DataFrame:
-    """Within each ``scope`` of a file, append the continuing pieces to the piece that opens their record.
+def _join_within_blocks(pieces: DataFrame) -> DataFrame:
+    """Append the continuing pieces of each block to the piece that opens their record.
 
-    Pieces before the first record of a scope become one continuing piece. A marker and what continues
-    it vanish, unless they end the scope. ``is_last`` tells the last piece of its scope.
+    Pieces before the first record of a block become one continuing piece. A marker and what continues
+    it vanish, unless they end the block. The last piece of a block (``is_last``) has its ``block_rows``.
     """
-    in_order = Window.partitionBy("path", "scope").orderBy("line_no")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    follows_marker = F.col("is_open").eqNullSafe(False)
-    texts = F.sort_array(F.collect_list(F.when(~follows_marker, F.struct("line_no", "text"))))["text"]
-    attributed = pieces.withColumn("scope", scope).select(
-        "path",
-        "scope",
-        "line_no",
-        "host",
-        "text",
-        F.max(F.when(F.col("is_open").isNotNull(), F.col("line_no"))).over(so_far).alias("first_no"),
-        F.last("is_open", ignorenulls=True).over(so_far).alias("is_open"),
-        F.lead("line_no").over(in_order).isNull().alias("is_last"),
+    in_order = Window.partitionBy("path", "block").orderBy("line_no")
+    attributed = pieces.withColumn("block", block_of_line()).withColumns(
+        {
+            **_opening_piece(in_order),
+            "is_last": F.lead("line_no").over(in_order).isNull(),
+            "block_rows": F.sum("rows").over(in_order),
+        }
     )
+    follows_marker = F.col("first_is_open").eqNullSafe(False)
     return (
         attributed.where(~follows_marker | F.col("is_last"))
-        .groupBy("path", "scope", "first_no", "is_open")
+        .groupBy("path", "block", "first_no", F.col("first_is_open").alias("is_open"))
         .agg(
             F.min("line_no").alias("line_no"),
             F.min_by("host", "line_no").alias("host"),
-            F.array_join(texts, "\n").alias("text"),
+            _joined_text().alias("text"),
             F.bool_or("is_last").alias("is_last"),
+            F.max("block_rows").alias("block_rows"),
         )
+        .drop("block", "first_no")
+    )
+
+
+def _join_across_blocks(pieces: DataFrame) -> DataFrame:
+    """The text of each record whose first line is not whole.
+
+    Only the first and the last piece of a block can belong with another block, so only their line
+    numbers, two per block, are compared across a file.
+    """
+    continues = F.col("is_open").isNull()
+    owners = (
+        pieces.where(continues | F.col("is_last"))
+        .withColumns(_opening_piece(Window.partitionBy("path").orderBy("line_no")))
+        .where(continues & F.col("first_is_open"))
+        .select("path", "line_no", "first_no")
+    )
+    rests = pieces.join(owners, ["path", "line_no"]).groupBy("path", "first_no").agg(_joined_text().alias("rest"))
+    return (
+        pieces.where("is_open")
+        .join(rests.withColumnRenamed("first_no", "line_no"), ["path", "line_no"], "left")
+        .select("path", "line_no", "host", F.concat_ws("\n", "text", "rest").alias("text"))
     )
+
+
+def _opening_piece(in_order: WindowSpec) -> dict[str, Column]:
+    """The line number and the kind of the nearest piece, up to this one, that does not continue another."""
+    return {
+        "first_no": F.max(F.when(F.col("is_open").isNotNull(), F.col("line_no"))).over(in_order),
+        "first_is_open": F.last("is_open", ignorenulls=True).over(in_order),
+    }
+
+
+def _joined_text() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")

@@ -184,7 +184,7 @@ def _deletable_graph(catalog: Catalog, targets: DataFrame) -> DataFrame:
     )
     deletable = own_rows.selectExpr("referrer", "referrer AS deletable", "listed_by AS parent")
     incoming = (
-        _links(catalog.edges)
+        _links(catalog.edges.distinct())
         .join(deletable, "referrer", "left")
         .groupBy("revision_id", "edge_type", "deletable", "parent")
         .agg(F.min("referrer").alias("referrer"))

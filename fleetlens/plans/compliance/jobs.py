@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.operators import compliance, readiness
 from fleetlens.operators.diagnostics import current_snapshots
 from fleetlens.operators.readiness import DEFAULT_THRESHOLDS, Thresholds
@@ -16,7 +16,11 @@ from fleetlens.sources.tables import DataDir, read_table
 
 
 def hardware_readiness(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    *,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Decide whether each device can take the operating system upgrade.
 
@@ -85,7 +89,7 @@ def missing_cipher_suites(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def certificate_compliance(
-    spark: SparkSession, data_dir: DataDir, *, serial: str = site.ROOT_CERTIFICATE_SERIAL
+    spark: SparkSession, data_dir: DataDir, *, serial: str = defaults.ROOT_CERTIFICATE_SERIAL
 ) -> DataFrame:
     """Check that a root certificate has reached the machine and user stores of each device."""
     return compliance.certificate_compliance(_snapshots(spark, data_dir), serial)
@@ -120,7 +124,9 @@ def update_sources(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return compliance.update_sources(_snapshots(spark, data_dir))
 
 
-def enrollment_status(spark: SparkSession, data_dir: DataDir, *, discovery_url: str = site.ENROLLMENT_URL) -> DataFrame:
+def enrollment_status(
+    spark: SparkSession, data_dir: DataDir, *, discovery_url: str = defaults.ENROLLMENT_URL
+) -> DataFrame:
     """Report whether each device is enrolled in cloud management and signed in."""
     return compliance.enrollment_status(_snapshots(spark, data_dir), discovery_url)
 

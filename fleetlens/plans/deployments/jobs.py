@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.operators import deployments, device_collections
 from fleetlens.sources.scratch import output_folder, staged
 from fleetlens.sources.tables import DataDir, read_table
@@ -13,15 +13,17 @@ from fleetlens.sources.versions import publish_tables
 
 
 def app_deployment_report(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, application: str = site.APPLICATION
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, application: str = defaults.APPLICATION
 ) -> DataFrame:
     """Report every state that valid devices have been in for one application, in words.
 
     Writes ``app_deployment_report``, newest message first.
     """
-    report = deployments.deployment_report(*_inputs(spark, data_dir), application)
+    results, devices, collections = _inputs(spark, data_dir)
+    report = deployments.deployment_report(results, devices, _deployments_of(collections, application))
     output = output_folder(spark, output_dir, "app_deployment_report")
-    return publish_tables(spark, output, report=report.orderBy(F.desc("last_message_time")))["report"]
+    newest_first = report.orderBy(F.desc("last_message_time"), "computer_name", "assignment_id")
+    return publish_tables(spark, output, report=newest_first)["report"]
 
 
 def app_deployment_pivot(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -30,14 +32,14 @@ def app_deployment_pivot(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def app_targeting_review(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, application: str = site.APPLICATION
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, application: str = defaults.APPLICATION
 ) -> DataFrame:
     """Show why devices get an application: what its target collections are limited to, include and exclude.
 
     Writes ``app_targeting_review`` with the tables ``targeted_collections`` and ``dependencies``.
     """
     results, devices, collections = _inputs(spark, data_dir)
-    targeted = staged(deployments.targeted_collections(results, devices, collections, application))
+    targeted = staged(deployments.targeted_collections(results, devices, _deployments_of(collections, application)))
     return publish_tables(
         spark,
         output_folder(spark, output_dir, "app_targeting_review"),
@@ -50,8 +52,8 @@ def metered_usage(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    rule_name: str = site.APPLICATION,
-    as_of: date = site.RUN_DATE,
+    rule_name: str = defaults.APPLICATION,
+    as_of: date = defaults.RUN_DATE,
     days: int = deployments.USAGE_DAYS,
 ) -> DataFrame:
     """List the recent uses of a metered program, with their devices."""
@@ -59,7 +61,7 @@ def metered_usage(
 
 
 def unused_installations(
-    spark: SparkSession, data_dir: DataDir, *, as_of: date = site.RUN_DATE, days: int = deployments.USAGE_DAYS
+    spark: SparkSession, data_dir: DataDir, *, as_of: date = defaults.RUN_DATE, days: int = deployments.USAGE_DAYS
 ) -> DataFrame:
     """Count the installations of each application that nobody has used lately."""
     return deployments.unused_installations(*_inputs(spark, data_dir), as_of, days)
@@ -67,3 +69,8 @@ def unused_installations(
 
 def _inputs(spark: SparkSession, data_dir: DataDir) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in ("deployment_results", "devices", "device_collections")]
+
+
+def _deployments_of(collections: DataFrame, application: str) -> DataFrame:
+    """Staged, so that Spark sees how few they are and filters the results without shuffling them."""
+    return staged(deployments.assignments(collections, application))

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.operators import device_collections
 from fleetlens.sources.exports import dated_name, export_csv, read_csv_export
 from fleetlens.sources.parameters import Values, values_table
@@ -19,8 +19,8 @@ def collection_catalog_export(
     data_dir: DataDir,
     output_dir: str | None = None,
     *,
-    site_code: str = site.SITE_CODE,
-    run_date: date = site.RUN_DATE,
+    site_code: str = defaults.SITE_CODE,
+    run_date: date = defaults.RUN_DATE,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Export a site's collections, or those of them with the given names, and return the report as read back.
@@ -32,7 +32,7 @@ def collection_catalog_export(
     return read_csv_export(spark, export_csv(catalog.orderBy("name", "collection_id"), output), catalog.schema)
 
 
-def collections_in_folder(spark: SparkSession, data_dir: DataDir, *, folder: str = site.IMPORT_FOLDER) -> DataFrame:
+def collections_in_folder(spark: SparkSession, data_dir: DataDir, *, folder: str = defaults.IMPORT_FOLDER) -> DataFrame:
     """List the collections in one console folder."""
     return device_collections.collections_in_folder(read_table(spark, data_dir, "device_collections"), folder)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.operators import duplicates, hardware, inventory
 from fleetlens.sources.exports import export_csv
 from fleetlens.sources.scratch import output_folder, staged
@@ -14,8 +14,8 @@ def inventory_export(
     data_dir: DataDir,
     output_dir: str | None = None,
     *,
-    site_rules: hardware.SiteRules = site.SITE_RULES,
-    default_domain: str = site.DEFAULT_DOMAIN,
+    site_rules: hardware.SiteRules = defaults.SITE_RULES,
+    default_domain: str = defaults.DEFAULT_DOMAIN,
 ) -> DataFrame:
     """Export the active workstations with their hardware, addresses and system for the asset database.
 
@@ -23,7 +23,7 @@ def inventory_export(
     """
     devices, components = read_table(spark, data_dir, "devices"), read_table(spark, data_dir, "hardware_inventory")
     assets = staged(inventory.inventory_export(devices, components, site_rules, default_domain))
-    export_csv(assets.orderBy("machine_id"), output_folder(spark, output_dir, "inventory_export"))
+    export_csv(assets.orderBy("machine_id", "name", "owner"), output_folder(spark, output_dir, "inventory_export"))
     return assets
 
 
@@ -42,7 +42,7 @@ def serial_number_report(
 
 
 def device_classification(
-    spark: SparkSession, data_dir: DataDir, *, site_rules: hardware.SiteRules = site.SITE_RULES
+    spark: SparkSession, data_dir: DataDir, *, site_rules: hardware.SiteRules = defaults.SITE_RULES
 ) -> DataFrame:
     """Sort computers by site, device type, chassis and standard manufacturer name."""
     return hardware.classify_devices(read_table(spark, data_dir, "hardware_inventory"), site_rules)

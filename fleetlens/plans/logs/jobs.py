@@ -8,7 +8,7 @@ loading a file again adds nothing, and they return that table.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.functions.times import utc_date
 from fleetlens.operators import bundles, message_templates, trace_logs, update_scans, web_logs
 from fleetlens.operators.bundles import BUNDLES_FOLDER
@@ -73,7 +73,7 @@ def web_log_tail(spark: SparkSession, data_dir: DataDir, *, count: int = 100) ->
 
 
 def client_requests(
-    spark: SparkSession, data_dir: DataDir, *, client_ip: str = site.CLIENT_ADDRESS, count: int = 1000
+    spark: SparkSession, data_dir: DataDir, *, client_ip: str = defaults.CLIENT_ADDRESS, count: int = 1000
 ) -> DataFrame:
     """Show what one client has asked for within the last ``count`` requests of each web log."""
     return web_logs.client_requests(_requests(spark, data_dir), client_ip, count)

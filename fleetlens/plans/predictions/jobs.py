@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.functions.times import instant
 from fleetlens.operators import failure_model, load_forecast
 from fleetlens.sources.scratch import output_folder, staged
@@ -14,7 +14,11 @@ from fleetlens.sources.versions import publish_tables
 
 
 def deployment_failure_model(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, cutoff: datetime = site.FAILURE_MODEL_CUTOFF
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    *,
+    cutoff: datetime = defaults.FAILURE_MODEL_CUTOFF,
 ) -> DataFrame:
     """Score the chance of failure of the deployments that finished from ``cutoff`` on, beside their outcome.
 
@@ -36,7 +40,7 @@ def deployment_failure_model(
 
 
 def online_clients_forecast(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, start: datetime = site.FORECAST_START
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, start: datetime = defaults.FORECAST_START
 ) -> DataFrame:
     """Forecast the online clients at each poll from ``start`` on, beside the actual number.
 

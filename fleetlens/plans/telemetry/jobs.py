@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.operators import cloud_apps, distribution, messages, servers
 from fleetlens.sources.parameters import literal_table
 from fleetlens.sources.scratch import output_folder, staged
@@ -52,7 +52,7 @@ def online_clients_per_server(spark: SparkSession, data_dir: DataDir) -> DataFra
 
 
 def hourly_online_clients(
-    spark: SparkSession, data_dir: DataDir, *, as_of: datetime = site.AS_OF, days: int = servers.HISTORY_DAYS
+    spark: SparkSession, data_dir: DataDir, *, as_of: datetime = defaults.AS_OF, days: int = servers.HISTORY_DAYS
 ) -> DataFrame:
     """Sum the clients online over each route, hour by hour."""
     return servers.hourly_online_clients(read_table(spark, data_dir, "server_polls"), as_of, days)
@@ -104,7 +104,7 @@ def index_fragmentation_report(
     return publish_tables(spark, output, report=report.orderBy(F.desc("fragmentation"), "server_id"))["report"]
 
 
-def status_messages_since(spark: SparkSession, data_dir: DataDir, *, day: date = site.MESSAGES_SINCE) -> DataFrame:
+def status_messages_since(spark: SparkSession, data_dir: DataDir, *, day: date = defaults.MESSAGES_SINCE) -> DataFrame:
     """Count the status messages of each day after ``day``, and of all those days."""
     return messages.status_messages_since(read_table(spark, data_dir, "site_messages"), day)
 

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.operators import messages, update_catalog, update_deletion
 from fleetlens.operators.update_catalog import GRACE_DAYS, Catalog
 from fleetlens.plans.updates import maintenance
@@ -26,7 +26,7 @@ def catalog_maintenance_run(
     output_dir: str | None = None,
     *,
     step: str | None = None,
-    as_of: datetime = site.AS_OF,
+    as_of: datetime = defaults.AS_OF,
     days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Run all cleanup steps in order, or one ``step``, and return the catalog's counts before and after.
@@ -51,7 +51,7 @@ def superseded_update_decline(
     data_dir: DataDir,
     output_dir: str | None = None,
     *,
-    as_of: datetime = site.AS_OF,
+    as_of: datetime = defaults.AS_OF,
     days: int = GRACE_DAYS,
     test_run: bool = False,
 ) -> DataFrame:
@@ -161,7 +161,7 @@ def update_compliance_summary(spark: SparkSession, data_dir: DataDir) -> DataFra
     return messages.update_compliance(feed, revisions)
 
 
-def state_message_lookup(spark: SparkSession, data_dir: DataDir, *, topic: str = site.STATE_TOPIC) -> DataFrame:
+def state_message_lookup(spark: SparkSession, data_dir: DataDir, *, topic: str = defaults.STATE_TOPIC) -> DataFrame:
     """Show in words what devices have reported about one update or deployment."""
     return messages.decode_state_messages(read_table(spark, data_dir, "site_messages"), topic)
 

@@ -51,11 +51,9 @@ class KeyedTable:
         return rows.where(~is_true(DELETED)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch that has at most one row per key. A batch that is replayed changes nothing."""
+        """Apply a batch that has at most one row per key. A batch that is replayed is not even read."""
         spark = rows.sparkSession
         if batch_id == self._last_batch(spark):
-            # Stateful steps upstream save their state only when their output is consumed.
-            rows.write.format("noop").mode("append").save()
             return
         earlier = self._layer_paths(spark)
         with new_version(spark, self.path) as folder:

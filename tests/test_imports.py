@@ -34,7 +34,10 @@ DEVICES = [
 ]
 COLLECTIONS = [
     {
-        "collection_id": "C1", "name": "Pilot", "direct_rules": ["Alpha", None, "gone", " ALPHA", "bravo"], "comment": "c"
+        "collection_id": "C1",
+        "name": "Pilot",
+        "direct_rules": ["Alpha", None, "gone", " ALPHA", "bravo"],
+        "comment": "c",
     },
     {"collection_id": "C2", "name": "PILOT "},
     {"collection_id": "C3", "name": "Other", "direct_rules": ["alpha"]},

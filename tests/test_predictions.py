@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from fleetlens import site
+from fleetlens import defaults
 from fleetlens.plans.predictions import jobs
 from tests.support import assert_same_rows, at, column, database, published, rows, stored_rows, write_fleet
 
@@ -48,7 +48,7 @@ def test_every_later_deployment_gets_the_same_score_on_every_run(spark, request,
 def test_scores_do_not_see_the_outcomes_they_predict(spark, tiny_fleet, tmp_path):
     results = stored_rows(tiny_fleet, "deployment_results")
     for row in results:
-        if row["state"] == 1000 and (row["last_message_time"] or at("2000-01-01")) >= site.FAILURE_MODEL_CUTOFF:
+        if row["state"] == 1000 and (row["last_message_time"] or at("2000-01-01")) >= defaults.FAILURE_MODEL_CUTOFF:
             row["state"] = 5000
     flipped = [write_fleet(tmp_path / "in", deployment_results=results), tiny_fleet]
     scores = [jobs.deployment_failure_model(spark, data_dir, str(tmp_path)) for data_dir in (tiny_fleet, flipped)]

@@ -1,17 +1,14 @@
-"""Collections, the named groups of devices: their catalog, their dependencies and their members."""
+"""Collections, the named groups of devices: their catalog and the dependencies between them."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import is_one_of, label, name_key, unpadded
+from fleetlens.functions.text import is_one_of, label, unpadded
 from fleetlens.operators.graphs import transitive_closure
 from fleetlens.operators.joins import spread_join
-from fleetlens.sources.scratch import StagedTable, checkpointed, staged, store_and_count
 
-ROOT_COLLECTION = "SYS000000"
 LIMIT, INCLUDE, EXCLUDE = 1, 2, 3
 RELATIONSHIP_VERBS = {LIMIT: "Limited To", INCLUDE: "Include", EXCLUDE: "Exclude"}
 CATALOG_COLUMNS = (
@@ -19,13 +16,6 @@ CATALOG_COLUMNS = (
 )
 
 
-class Membership(NamedTuple):
-    """The ``(collection_id, machine_id)`` members, and the ids of the collections that cycles leave open."""
-
-    members: DataFrame
-    unresolved: DataFrame
-
-
 def collection_catalog(
     collections: DataFrame, id_prefix: str | None = None, names: Sequence[str] | None = None
 ) -> DataFrame:
@@ -63,72 +53,12 @@ def direct_dependencies(collections: DataFrame, of: DataFrame | None = None) ->
 
 def dependency_closure(collections: DataFrame) -> DataFrame:
     """Every collection that each collection depends on, at any depth, with the least number of hops."""
-    edges = _dependencies(collections).selectExpr("collection_id AS source", "source_id AS target")
+    edges = valid_dependencies(collections).selectExpr("collection_id AS source", "source_id AS target")
     return transitive_closure(edges).toDF("collection_id", "source_id", "hops")
 
 
-def effective_members(collections: DataFrame, devices: DataFrame, root: str = ROOT_COLLECTION) -> Membership:
-    """The devices that each collection holds through its direct, include, limiting and exclude rules.
-
-    The root holds every device. Each step evaluates all collections whose sources are finished, so the
-    steps end when only cycles and what depends on them are left. Rules name devices, hence namesakes
-    always share their collections: the steps work on names, and machine ids are joined in at the end.
-    Stages its steps.
-    """
-    machines = devices.select("machine_id", name_key("name").alias("name"))
-    is_root = F.col("collection_id") == root
-    direct = staged(
-        collections.where(~is_root)
-        .select("collection_id", F.explode(F.array_distinct(F.transform("direct_rules", name_key))).alias("name"))
-        .where(F.col("name") != "")
-    )
-    limits_nothing = (F.col("source_id") == root) & (F.col("relationship_type") == LIMIT)
-    pending, rules_left = store_and_count(checkpointed, _dependencies(collections).where(~is_root & ~limits_nothing))
-
-    has_root = collections.where(is_root).exists()
-    everyone = machines.where(has_root).select(F.lit(root).alias("collection_id"), "name").distinct()
-    table = StagedTable(collections.sparkSession)
-    finished = table.add(everyone.unionByName(direct.join(pending, "collection_id", "anti")))
-    while rules_left:
-        waiting, rules_waiting = store_and_count(checkpointed, _waiting_rules(pending))
-        if rules_waiting == rules_left:
-            break
-        finished = table.add(_evaluate(pending.join(waiting, "collection_id", "anti"), direct, finished))
-        pending, rules_left = waiting, rules_waiting
-
-    members = finished.join(machines, "name").select("collection_id", "machine_id")
-    return Membership(members, pending.select("collection_id").distinct())
-
-
-def _dependencies(collections: DataFrame) -> DataFrame:
+def valid_dependencies(collections: DataFrame) -> DataFrame:
     """The distinct dependencies that have a known type and an existing source."""
     rules = collections.select("collection_id", F.inline(F.array_distinct("dependencies")))
     sources = collections.select(F.col("collection_id").alias("source_id"))
     return spread_join(rules.where(F.col("relationship_type").isin(*RELATIONSHIP_VERBS)), sources, "source_id", "semi")
-
-
-def _waiting_rules(pending: DataFrame) -> DataFrame:
-    """The rules of those unfinished collections that have a source which is unfinished too."""
-    held_up = pending.join(pending.select(F.col("collection_id").alias("source_id")), "source_id", "semi")
-    return pending.join(held_up, "collection_id", "semi")
-
-
-def _evaluate(rules: DataFrame, direct: DataFrame, finished: DataFrame) -> DataFrame:
-    """The members of the collections that own ``rules``.
-
-    Candidates are looked up in their limiting and excluding sources, not the other way round, so a huge
-    source costs nothing for each further collection that is limited to it.
-    """
-    includes, checks = rules.where(f"relationship_type = {INCLUDE}"), rules.where(f"relationship_type != {INCLUDE}")
-    known = finished.select(F.col("collection_id").alias("source_id"), "name", F.lit(True).alias("in_source"))
-    included = known.join(includes, "source_id").select("collection_id", "name")
-    candidates = direct.join(rules, "collection_id", "semi").unionByName(included)
-    is_barred = F.col("in_source").isNotNull() == (F.col("relationship_type") == EXCLUDE)
-    return (
-        spread_join(candidates, checks, "collection_id", "left")
-        .join(known.join(checks, "source_id", "semi"), ["source_id", "name"], "left")
-        .groupBy("collection_id", "name")
-        .agg(F.count_if(is_barred).alias("bars"))
-        .where(F.col("bars") == 0)
-        .drop("bars")
-    )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import defaults
-from fleetlens.operators import device_collections
+from fleetlens.operators import device_collections, membership
 from fleetlens.sources.exports import dated_name, export_csv, read_csv_export
 from fleetlens.sources.parameters import Values, values_table
 from fleetlens.sources.scratch import output_folder
@@ -55,7 +55,7 @@ def collection_effective_members(
     data_dir: DataDir,
     output_dir: str | None = None,
     *,
-    root: str = device_collections.ROOT_COLLECTION,
+    root: str = membership.ROOT_COLLECTION,
 ) -> DataFrame:
     """Evaluate the membership rules of all collections.
 
@@ -63,6 +63,6 @@ def collection_effective_members(
     here because they lie on a dependency cycle or depend on one.
     """
     collections, devices = read_table(spark, data_dir, "device_collections"), read_table(spark, data_dir, "devices")
-    membership = device_collections.effective_members(collections, devices, root)
-    publish_tables(spark, output_folder(spark, output_dir, "collection_membership"), unresolved=membership.unresolved)
-    return membership.members
+    members, unresolved = membership.effective_members(collections, devices, root)
+    publish_tables(spark, output_folder(spark, output_dir, "collection_membership"), unresolved=unresolved)
+    return members

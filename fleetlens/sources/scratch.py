@@ -65,9 +65,10 @@ def staged(rows: DataFrame) -> DataFrame:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and store them as a reliable checkpoint."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if folders.absolute_path(spark, folder) not in (spark.sparkContext.getCheckpointDir() or ""):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

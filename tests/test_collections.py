@@ -5,15 +5,8 @@ from datetime import date
 
 import pytest
 
-from fleetlens.operators.device_collections import (
-    EXCLUDE,
-    INCLUDE,
-    LIMIT,
-    ROOT_COLLECTION,
-    collection_catalog,
-    dependency_closure,
-    effective_members,
-)
+from fleetlens.operators.device_collections import EXCLUDE, INCLUDE, LIMIT, collection_catalog, dependency_closure
+from fleetlens.operators.membership import ROOT_COLLECTION, effective_members
 from fleetlens.plans.device_collections import jobs
 from fleetlens.sources.versions import current_version
 from tests import models

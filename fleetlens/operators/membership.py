@@ -98,7 +98,7 @@ def _named(definitions: DataFrame) -> DataFrame:
 def _evaluate(definitions: DataFrame, sources: DataFrame) -> DataFrame:
     """The members of the defined collections, given the members of their sources.
 
-    Candidates are looked up in their limiting and excluding sources, not the other way round, so a huge
+    Candidates are looked up in their limiting and excluding sources, rather than the reverse, so a huge
     source costs nothing for each further collection that is limited to it.
     """
     known = sources.selectExpr("collection_id AS source_id", "name", "true AS in_source")

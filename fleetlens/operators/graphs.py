@@ -41,24 +41,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Directions are ignored. In every step a node merges into whichever of itself and its neighbours has
     the least hash, which shrinks any graph by a constant factor (randomised contraction: Bögeholz,
-    Brand and Todor, ICDE 2020). The hashes are fixed, so a recomputed step gives the same answer.
+    Brand and Todor, ICDE 2020). The hashes are fixed, so a recomputed step gives the same answer. The
+    first step goes by the nodes themselves, which at once settles every star around its least node.
     """
     merges = []
     for step in count():
+        ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+        links, links_left = store_and_count(staged, edges.where("source != target").select(*ends).distinct())
+        if not links_left:
+            break
         both_ways = F.array(
             F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
         )
-        links = edges.where(F.col("source") != F.col("target")).select(F.inline(both_ways)).distinct()
-        links, links_left = store_and_count(staged, links)
-        if merges and not links_left:
-            break
-        source_hash, target_hash = (F.xxhash64(F.lit(step), end) for end in ("source", "target"))
-        nearer_end = F.when(target_hash < source_hash, F.col("target")).otherwise(F.col("source"))
-        merge = links.groupBy(F.col("source").alias("node")).agg(
-            F.min_by(nearer_end, F.least(source_hash, target_hash)).alias("component")
+        source_key, target_key = (F.xxhash64(F.lit(step), end) if step else F.col(end) for end in ("source", "target"))
+        nearer_end = F.when(target_key < source_key, F.col("target")).otherwise(F.col("source"))
+        merge = staged(
+            links.select(F.inline(both_ways))
+            .groupBy(F.col("source").alias("node"))
+            .agg(F.min_by(nearer_end, F.least(source_key, target_key)).alias("component"))
         )
         merges.append(merge)
-        edges = _relabel(_relabel(links.where(F.col("source") < F.col("target")), "source", merge), "target", merge)
+        edges = _relabel(_relabel(links, "source", merge), "target", merge)
+    if not merges:
+        return links.toDF("node", "component")
     return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
 
 

@@ -20,9 +20,11 @@ EXPORTS = {"parquet": export_parquet, "csv": export_csv, "json": export_json}
 VALUE_HELP = "Give times as 2025-03-01T00:30, lists and mappings as JSON, and Parquet tables as @PATH."
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name, then save its result or print the first rows."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: dict[str, Callable] | None = None
+) -> None:
+    """Run the job that the arguments name, of the fleet's or the given ``jobs``, then save or print its result."""
+    jobs = jobs or all_jobs()
     given = vars(_parser(jobs).parse_args(arguments))
     job, spark = jobs[given["job"]], spark or build_session(f"fleetlens {given['job']}")
     options = {
@@ -45,7 +47,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, epilog=VALUE_HELP)
         command.add_argument("data_dir", nargs="+", help="folders of tables; the first that has a table wins")
-        command.add_argument("--save", metavar="FOLDER", help="write the whole result as the next version of FOLDER")
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result to FOLDER, replacing the last")
         command.add_argument("--format", choices=EXPORTS, default="parquet", help="how to save the result")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if not saving")
         for option in _options(job):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import compliance, diagnostics, schedules
 from fleetlens.sources.scratch import output_folder, staged
 from fleetlens.sources.tables import DataDir, read_table
-from fleetlens.sources.versions import new_version, write_tables
+from fleetlens.sources.versions import replacement, write_tables
 
 # The sections of the full report. The index counts the rows of the first group.
 COUNTED_SECTIONS = {
@@ -32,10 +32,12 @@ def diagnostic_report_run(spark: SparkSession, data_dir: DataDir, output_dir: st
     """
     snapshots = staged(_snapshots(spark, data_dir))
     sections = {title: build(snapshots) for title, build in (COUNTED_SECTIONS | OTHER_SECTIONS).items()}
-    with new_version(spark, output_folder(spark, output_dir, "diagnostic_report")) as folder:
+    output = output_folder(spark, output_dir, "diagnostic_report")
+    with replacement(spark, output) as folder:
         written = write_tables(spark, folder, sections)
         index = diagnostics.report_index(snapshots, {title: written[title] for title in COUNTED_SECTIONS})
-        return write_tables(spark, folder, {"index": index})["index"]
+        write_tables(spark, folder, {"index": index})
+    return spark.read.schema(index.schema).parquet(f"{output}/index.parquet")
 
 
 def device_profiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetlens.sources.versions import new_version
+from fleetlens.sources.versions import replacement
 
 # RFC 4180 quoting, with outer spaces, line breaks and microseconds preserved.
 CSV_OPTIONS = {
@@ -26,16 +26,16 @@ def dated_name(prefix: str, day: date) -> str:
 
 
 def export_csv(rows: DataFrame, output: str) -> str:
-    """Write the rows as the next version of ``output`` and return its folder.
+    """Write the rows to the folder ``output`` and return it.
 
     Every part file has a header, and sorted rows stay sorted in the order of the file names. Lists are
     joined with ';'.
     """
     lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
     flat = rows.withColumns({name: F.array_join(F.col(name).cast("array<string>"), ";") for name in lists})
-    with new_version(rows.sparkSession, output) as folder:
+    with replacement(rows.sparkSession, output) as folder:
         flat.write.options(**CSV_OPTIONS).csv(folder)
-    return folder
+    return output
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -44,14 +44,14 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str)
 
 
 def export_json(rows: DataFrame, output: str) -> str:
-    """Write one compact JSON line per row as the next version of ``output`` and return its folder."""
-    with new_version(rows.sparkSession, output) as folder:
+    """Write one compact JSON line per row to the folder ``output`` and return it."""
+    with replacement(rows.sparkSession, output) as folder:
         rows.write.json(folder, ignoreNullFields=False)
-    return folder
+    return output
 
 
 def export_parquet(rows: DataFrame, output: str) -> str:
-    """Write the rows as the next version of ``output`` and return its folder."""
-    with new_version(rows.sparkSession, output) as folder:
+    """Write the rows to the folder ``output`` and return it."""
+    with replacement(rows.sparkSession, output) as folder:
         rows.write.parquet(folder)
-    return folder
+    return output

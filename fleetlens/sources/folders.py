@@ -26,6 +26,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a full, escaped URI."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, located = _locate(spark, folder)
@@ -44,6 +50,13 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder a new path, at which nothing may exist yet."""
+    file_system, located = _locate(spark, folder)
+    if exists(spark, new_path) or not file_system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {folder} to {new_path}")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all that is in it. Only for folders that the caller made in this run."""
     file_system, located = _locate(spark, folder)

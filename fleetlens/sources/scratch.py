@@ -6,6 +6,9 @@ read just the columns they need. A *checkpoint* is quicker to take but inherits
 suits loops that only ever narrow a table down.
 """
 
+import atexit
+import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,13 +26,18 @@ _scope: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may go without one."""
+    """The folder that all executors can reach.
+
+    Only a single-machine session may go without one. It gets a temporary folder, which goes when Python exits.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+    made = tempfile.mkdtemp(prefix="fleetlens-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(made)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -40,21 +48,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job writes the output ``name``: under ``output_dir``, or in a fresh folder if that is None."""
-    return f"{(output_dir or new_folder(spark, 'output')).rstrip('/')}/{name}"
+    folder = f"{(output_dir or new_folder(spark, 'output')).rstrip('/')}/{name}"
+    if not output_dir:
+        logging.getLogger(__name__).warning("No output_dir was given, so %s goes to scratch space: %s", name, folder)
+    return folder
 
 
 class StagedTable:
-    """A table in a fresh folder that can grow step by step."""
+    """A table in a fresh folder that can grow step by step, divided into folders by the given columns."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, *divided_by: str):
         self._spark = spark
+        self._divided_by = divided_by
         self._folder = new_folder(spark, "stage")
         if (made_in_scope := _scope.get()) is not None:
             made_in_scope.append(self._folder)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute and store the rows, and return all rows stored so far."""
-        rows.write.mode("append").parquet(self._folder)
+        rows.write.mode("append").parquet(self._folder, partitionBy=self._divided_by or None)
         return self._spark.read.schema(rows.schema).parquet(self._folder)
 
 

@@ -9,9 +9,14 @@ Every run writes a new numbered folder and then marks it complete::
 The complete version with the highest number is the output. So a rerun replaces the earlier result, a
 run that stops half way changes nothing, and tables written together change together. Nothing is
 renamed or removed, which keeps this safe on object stores. An output has one writer at a time.
+
+A report that other systems pick up must lie at a fixed path instead. Its ``replacement`` is written aside
+and then renamed into place, and the report before it is kept in ``_<name>.versions`` beside it.
 """
 
+import posixpath
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,12 +33,30 @@ _VERSION_NAME = re.compile(r"v\d{8}")
 @contextmanager
 def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield the folder of the next version, which becomes current if the block ends without an error."""
-    taken = _version_names(spark, output)
-    folder = f"{output}/v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
+    folder = _next_version(spark, output)
     yield folder
     folders.create_file(spark, f"{folder}/{COMPLETE_MARK}")
 
 
+@contextmanager
+def replacement(spark: SparkSession, output: str) -> Iterator[str]:
+    """Yield a fresh folder that becomes ``output`` itself if the block ends without an error.
+
+    A folder that holds anything but an earlier result is refused, and left as it is.
+    """
+    names = folders.entry_names(spark, output)
+    if COMPLETE_MARK not in names and names != _version_names(spark, output):
+        raise FileExistsError(f"{output} holds something other than an earlier report")
+    parent, name = posixpath.split(output.rstrip("/"))
+    archive = posixpath.join(parent, f"_{name}.versions")
+    draft = f"{archive}/draft-{uuid.uuid4().hex}"
+    yield draft
+    folders.create_file(spark, f"{draft}/{COMPLETE_MARK}")
+    if folders.exists(spark, output):
+        folders.rename(spark, output, _next_version(spark, archive))
+    folders.rename(spark, draft, output)
+
+
 def complete_versions(spark: SparkSession, output: str) -> Iterator[str]:
     """The folders of the complete versions, newest first."""
     for name in reversed(_version_names(spark, output)):
@@ -43,6 +66,8 @@ def complete_versions(spark: SparkSession, output: str) -> Iterator[str]:
 
 def current_version(spark: SparkSession, output: str) -> str:
     """The folder that holds the output as of its last complete run."""
+    if folders.exists(spark, f"{output}/{COMPLETE_MARK}"):
+        return output
     folder = next(complete_versions(spark, output), None)
     if folder is None:
         raise FileNotFoundError(f"{output} has no complete version")
@@ -68,5 +93,10 @@ def publish_tables(spark: SparkSession, output: str, **tables: DataFrame) -> dic
         return write_tables(spark, folder, tables)
 
 
+def _next_version(spark: SparkSession, output: str) -> str:
+    taken = _version_names(spark, output)
+    return f"{output}/v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
+
+
 def _version_names(spark: SparkSession, output: str) -> list[str]:
     return [name for name in folders.entry_names(spark, output) if _VERSION_NAME.fullmatch(name)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.lists import count_where, holds, joined, length
 from fleetlens.functions.text import is_one_of, is_true, matches, non_empty, whole_number
+from fleetlens.operators.joins import salted_join
 
 # Component-based servicing came with this Windows build.
 FIRST_SERVICING_BUILD = 6001
@@ -130,8 +131,7 @@ def missing_cipher_suites(snapshots: DataFrame, required_suites: Sequence[str] =
 def config_drift(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
     """'OK', 'MISSING' or 'DIFFERENT' for each device and each (setting, path, name, value) of the baseline.
 
-    Paths and names ignore case; values do not. Registry entries meet the baseline in a join, and only
-    the list of setting numbers, which every device's result repeats anyway, is shared with all tasks.
+    Paths and names ignore case; values do not. The baseline is only ever joined, so it may be of any size.
     """
 
     def keyed(entries: DataFrame) -> DataFrame:
@@ -148,10 +148,7 @@ def config_drift(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
             F.min(F.when(~is_right, F.col("value"))).alias("wrong_value"),
         )
     )
-    settings = baseline.agg(F.collect_set("setting")).scalar()
-    expected = snapshots.select("machine_id", settings.alias("settings")).select(
-        "machine_id", F.explode("settings").alias("setting")
-    )
+    expected = salted_join(snapshots.select("machine_id"), baseline.select("setting").distinct(), [], "machine_id")
     return expected.join(found, ["machine_id", "setting"], "left").fillna({"status": "MISSING"})
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 64
+
 
 def spread_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(other, on, how)``, planned so that a key that is hot in ``rows`` can be split."""
@@ -24,6 +26,19 @@ def left_join_many(rows: DataFrame, many: DataFrame, on: str) -> DataFrame:
     return spread_join(many, rows, on).unionByName(unmatched, allowMissingColumns=True)
 
 
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner", salts: int = SALTS
+) -> DataFrame:
+    """A join in which the ``rows`` of one key are dealt out by ``spread_by`` and ``other`` is repeated to match.
+
+    Spark splits a key by the bytes that go into a join. This is for joins whose work lies in what comes out.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    keys, tasks = [*on, "_salt"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, *keys).join(repeated.repartition(tasks, *keys), keys, how).drop("_salt")
+
+
 def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, with the key passed through a step that the planner cannot see through."""
     return rows.withColumn(key, F.explode(F.array(key)))

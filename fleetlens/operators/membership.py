@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import name_key
 from fleetlens.operators.device_collections import EXCLUDE, INCLUDE, LIMIT, valid_dependencies
+from fleetlens.operators.joins import salted_join
 from fleetlens.sources.scratch import StagedTable, checkpointed, staged, store_and_count
 
 ROOT_COLLECTION = "SYS000000"
@@ -41,13 +42,13 @@ def effective_members(collections: DataFrame, devices: DataFrame, root: str = RO
     everyone = machines.select(F.lit(root).alias("collection_id"), root_readers.alias("read_at"), "name").dropna()
     independent = _named(definitions.where(~is_root & (F.col("level") == 0))).drop("checks")
 
-    table = StagedTable(collections.sparkSession)
-    finished = table.add(independent.unionByName(everyone.distinct()))
+    table = StagedTable(collections.sparkSession, "reader")
+    finished = table.add(_filed(independent.unionByName(everyone.distinct())))
     for level in range(1, top_level + 1):
-        sources = finished.where(F.bit_get("read_at", F.lit(level % 64)) == 1)
-        finished = table.add(_evaluate(definitions.where(F.col("level") == level), sources))
+        sources = finished.where(F.col("reader") == level)
+        finished = table.add(_filed(_evaluate(definitions.where(F.col("level") == level), sources)))
 
-    members = finished.join(machines, "name").select("collection_id", "machine_id")
+    members = finished.where(F.col("copy") == 0).join(machines, "name").select("collection_id", "machine_id")
     return Membership(members, definitions.where(F.col("level") > top_level).select("collection_id"))
 
 
@@ -71,8 +72,7 @@ def _with_levels(rules: DataFrame) -> tuple[DataFrame, int]:
 def _definitions(collections: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per collection: its ``level``, the ``names``, ``includes`` and ``checks`` that define it.
 
-    ``read_at`` has a bit for each level (modulo 64) that depends on the collection. It travels with the
-    members, so that a level shuffles only the members it needs.
+    ``read_at`` lists the levels that depend on the collection, or only 0 if none does.
     """
     is_include = F.col("relationship_type") == INCLUDE
     dependencies = rules.groupBy("collection_id", "level").agg(
@@ -80,17 +80,23 @@ def _definitions(collections: DataFrame, rules: DataFrame) -> DataFrame:
         F.collect_list(F.when(~is_include, F.struct("source_id", "relationship_type"))).alias("checks"),
     )
     readers = rules.groupBy(F.col("source_id").alias("collection_id")).agg(
-        F.expr("bit_or(shiftleft(1L, level % 64)) AS read_at")
+        F.sort_array(F.collect_set("level")).alias("read_at")
     )
     names = F.array_remove(F.array_distinct(F.transform("direct_rules", name_key)), "")
     return (
         collections.select("collection_id", names.alias("names"))
         .join(dependencies, "collection_id", "left")
         .join(readers, "collection_id", "left")
-        .fillna(0, ["level", "read_at"])
+        .fillna(0, ["level"])
+        .withColumn("read_at", F.coalesce("read_at", F.array(F.lit(0))))
     )
 
 
+def _filed(members: DataFrame) -> DataFrame:
+    """A ``copy`` of the members for each level that is their ``reader``, so that it reads nothing else."""
+    return members.select("collection_id", "name", F.posexplode("read_at").alias("copy", "reader"))
+
+
 def _named(definitions: DataFrame) -> DataFrame:
     return definitions.select("collection_id", "read_at", "checks", F.explode("names").alias("name"))
 
@@ -99,11 +105,13 @@ def _evaluate(definitions: DataFrame, sources: DataFrame) -> DataFrame:
     """The members of the defined collections, given the members of their sources.
 
     Candidates are looked up in their limiting and excluding sources, rather than the reverse, so a huge
-    source costs nothing for each further collection that is limited to it.
+    source costs nothing for each further collection that is limited to it. The members of a source that
+    many collections include are dealt out by name before they are multiplied.
     """
     known = sources.selectExpr("collection_id AS source_id", "name", "true AS in_source")
     named = _named(definitions)
-    included = definitions.withColumn("source_id", F.explode("includes")).join(known, "source_id")
+    includes = definitions.select("collection_id", "read_at", "checks", F.explode("includes").alias("source_id"))
+    included = salted_join(known, includes, ["source_id"], spread_by="name")
     is_barred = F.col("in_source").isNotNull() == (F.col("relationship_type") == EXCLUDE)
     return (
         named.unionByName(included.select(*named.columns))

@@ -8,7 +8,6 @@ import pytest
 from fleetlens.operators.device_collections import EXCLUDE, INCLUDE, LIMIT, collection_catalog, dependency_closure
 from fleetlens.operators.membership import ROOT_COLLECTION, effective_members
 from fleetlens.plans.device_collections import jobs
-from fleetlens.sources.versions import current_version
 from tests import models
 from tests.support import at, file_text, published, rows, stored_rows, table, write_fleet
 
@@ -107,5 +106,6 @@ def test_export_is_dated_sorted_and_replaced_by_a_rerun(spark, tmp_path):
     assert rows(report, "name", "last_change", "comment") == [
         ("a", None, None), ("b", changed, None), ("c", None, None)
     ]
-    text = file_text(current_version(spark, str(output / "Collections_12-3-2025")))
+    assert spark.read.csv(str(output / "Collections_12-3-2025"), header=True).count() == 3
+    text = file_text(output / "Collections_12-3-2025")
     assert [row["name"] for row in csv.DictReader(io.StringIO(text))] == ["a", "b", "c"]

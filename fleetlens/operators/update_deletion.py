@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.graphs import reachable
-from fleetlens.operators.joins import spread_join
+from fleetlens.operators.joins import salted_join, spread_join
 from fleetlens.operators.update_catalog import Catalog
-from fleetlens.sources.scratch import checkpointed, staged, store_and_count
+from fleetlens.sources.scratch import StagedTable, staged, store_and_count
 
 # Every local target lists every shared category; this many join keys spread that work over tasks.
 CATEGORY_SALTS = 256
@@ -43,7 +43,8 @@ def plan_deletion(catalog: Catalog, targets: DataFrame) -> DataFrame:
     """What deleting each target ``local_update_id``, alone, would do. Stages its steps.
 
     A blocked target has one row with the action 'BLOCKED'. Any other has one row per listed revision,
-    with the action 'DELETE' or 'KEPT'.
+    with the action 'DELETE' or 'KEPT'. Every local target lists every shared category, but a category
+    that has nothing to do with the rest of a list is simply kept. Those rows are added last, unsearched.
     """
     links = staged(_links(catalog.edges).drop("edge_type").distinct())
     referrer_counts = links.groupBy("revision_id").agg(F.count("*").alias("referrers"))
@@ -53,7 +54,8 @@ def plan_deletion(catalog: Catalog, targets: DataFrame) -> DataFrame:
         .groupBy(F.col("local_update_id").alias("target_id"))
         .agg((F.count("referrers") > 0).alias("is_blocked"), F.bool_or("is_locally_published").alias("is_local"))
     )
-    listed = staged(_lists(catalog, verdicts.where(~F.col("is_blocked"))))
+    unblocked, categories = verdicts.where(~F.col("is_blocked")), staged(_shared_categories(catalog))
+    listed = staged(_searched_entries(catalog, links, unblocked, categories))
     inner = staged(_links_within_lists(links, listed))
 
     # Counting tells whether some referrer is off the list without pairing each list with all the
@@ -75,6 +77,8 @@ def plan_deletion(catalog: Catalog, targets: DataFrame) -> DataFrame:
     ).select("node.*", F.lit("KEPT").alias("action"))
     blocked = verdicts.where("is_blocked").select("target_id", F.lit("BLOCKED").alias("action"))
     planned = listed.join(kept, ["target_id", "revision_id"], "left").fillna({"action": "DELETE"})
+    untouched = _with_each(unblocked, categories).join(listed, ["target_id", "revision_id"], "anti")
+    planned = planned.unionByName(untouched.withColumn("action", F.lit("KEPT")))
     return planned.unionByName(blocked, allowMissingColumns=True)
 
 
@@ -83,27 +87,46 @@ def purge_updates(catalog: Catalog, targets: DataFrame) -> Purge:
 
     Each pass, numbered in ``round_no``, pools the lists of all unblocked targets, so a child shared only
     among them goes too. That frees further targets for the next pass. Targets on a cycle stay blocked.
+    The graph is stored once. A pass stores only its own list and looks again only at the targets that the
+    pass before it touched.
     """
     graph = staged(_deletable_graph(catalog, targets))
-    deleted = []
+    table, remaining, touched, deleted = StagedTable(graph.sparkSession), graph, graph, None
     for pass_no in count(1):
-        listed, list_length = store_and_count(checkpointed, _pooled_list(graph))
-        if not list_length:
-            deleted.append(listed.withColumn("round_no", F.lit(pass_no)))
-            break
-        incoming = graph.where("is_link").join(listed, "revision_id", "semi")
-        from_outside = incoming.join(listed.selectExpr("revision_id AS referrer"), "referrer", "anti")
+        listed, list_length = store_and_count(staged, _pooled_list(remaining, touched))
+        if deleted is not None and not list_length:
+            return Purge(deleted, remaining.where("is_target").select("local_update_id").distinct())
+        deleted = _delete_listed(remaining, listed, table, pass_no)
+        remaining = graph
+        for end in ("revision_id", "referrer"):
+            remaining = spread_join(remaining, deleted.select(F.col("revision_id").alias(end)), end, "anti")
+        ends = graph.where("is_target AND is_link").withColumn("end", F.explode(F.array("revision_id", "referrer")))
+        just_deleted = deleted.where(F.col("round_no") == pass_no).selectExpr("revision_id AS end")
+        touched = remaining.join(ends.join(just_deleted, "end", "semi"), "local_update_id", "semi")
+
+
+def _delete_listed(graph: DataFrame, listed: DataFrame, table: StagedTable, pass_no: int) -> DataFrame:
+    """Add the verdicts on a pass's list to the table, and return all revisions deleted so far.
+
+    Most are settled by their own referrers. Only if one is *chained* to a higher referrer that might be kept
+    does it take a search.
+    """
+    referrers = listed.selectExpr("revision_id AS referrer", "is_own AS referrer_is_own")
+    incoming = graph.join(listed.select("revision_id"), "revision_id", "semi").join(referrers, "referrer", "left")
+    is_chain = (F.col("referrer") > F.col("revision_id")) & ~F.col("referrer_is_own")
+    verdict = F.when(F.bool_or(F.isnull("referrer_is_own")), "held").when(F.bool_or(is_chain), "chained")
+    verdicts = incoming.groupBy("revision_id", "local_update_id").agg(verdict.otherwise("deleted").alias("verdict"))
+    is_chained = F.col("verdict") == "chained"
+    stored, chained = store_and_count(table.add, verdicts.withColumn("round_no", F.lit(pass_no)), is_chained)
+    if chained:
+        verdicts = stored.where(F.col("round_no") == pass_no)
         kept = reachable(
-            from_outside.selectExpr("revision_id AS node"),
-            incoming.where("referrer > revision_id").selectExpr("referrer AS source", "revision_id AS target"),
+            verdicts.where(F.col("verdict") == "held").selectExpr("revision_id AS node"),
+            staged(incoming.where(is_chain).selectExpr("referrer AS source", "revision_id AS target")),
         )
-        goes = listed.join(kept.toDF("revision_id"), "revision_id", "anti")
-        deleted.append(goes.withColumn("round_no", F.lit(pass_no)))
-        for end in ("revision_id", "referrer"):
-            graph = spread_join(graph, goes.select(F.col("revision_id").alias(end)), end, "anti")
-        graph = checkpointed(graph)
-    blocked = graph.where("is_target").select("local_update_id").distinct()
-    return Purge(staged(reduce(DataFrame.unionByName, deleted)), blocked)
+        released = verdicts.where(is_chained).join(kept.toDF("revision_id"), "revision_id", "anti")
+        stored = table.add(released.withColumn("verdict", F.lit("deleted")))
+    return stored.where(F.col("verdict") == "deleted").drop("verdict")
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -118,25 +141,44 @@ def _is_local_category() -> Column:
     return F.col("is_locally_published") & (F.col("update_type") == "Category")
 
 
-def _lists(catalog: Catalog, unblocked: DataFrame) -> DataFrame:
-    """The distinct ``(target_id, revision_id)`` entries of the lists of the unblocked targets."""
-    revisions, links = catalog.revisions, _links(catalog.edges)
-    own = revisions.selectExpr("local_update_id AS target_id", "revision_id").join(unblocked, "target_id", "semi")
+def _shared_categories(catalog: Catalog) -> DataFrame:
+    """The locally published categories that anything requires."""
+    required = _links(catalog.edges).where(F.col("edge_type") == "prerequisite").select("revision_id").distinct()
+    return catalog.revisions.where(_is_local_category()).select("revision_id").join(required, "revision_id", "semi")
+
+
+def _with_each(unblocked: DataFrame, categories: DataFrame) -> DataFrame:
+    """The entries by which the local targets list the categories."""
+    local_targets = unblocked.where("is_local").select("target_id")
+    return salted_join(local_targets, categories, [], spread_by="target_id", salts=CATEGORY_SALTS)
+
+
+def _searched_entries(catalog: Catalog, links: DataFrame, unblocked: DataFrame, categories: DataFrame) -> DataFrame:
+    """The distinct ``(target_id, revision_id)`` entries of the lists whose fate depends on the rest of their list.
+
+    These are the targets' revisions and children, the categories that those refer to, and the few
+    categories that refer to something or that another category refers to.
+    """
+    revisions = catalog.revisions
+    own = revisions.selectExpr("local_update_id AS target_id", "revision_id").join(unblocked, "target_id")
     children = (
-        links.where(F.col("edge_type") == "bundle")
+        _links(catalog.edges)
+        .where(F.col("edge_type") == "bundle")
         .join(own.withColumnRenamed("revision_id", "referrer"), "referrer")
         .join(revisions.where(_is_dependent_child()), "revision_id", "semi")
     )
-    required = links.where(F.col("edge_type") == "prerequisite").select("revision_id").distinct()
-    local_targets = unblocked.where("is_local").withColumn("salt", F.pmod(F.hash("target_id"), F.lit(CATEGORY_SALTS)))
-    categories = (
-        revisions.where(_is_local_category())
-        .join(required, "revision_id", "semi")
-        .select("revision_id", F.explode(F.sequence(F.lit(0), F.lit(CATEGORY_SALTS - 1))).alias("salt"))
-        .join(local_targets, "salt")
+    family = staged(own.unionByName(children.select(*own.columns)))
+    referred_to = links.join(categories, "revision_id", "semi").join(
+        family.where("is_local").withColumnRenamed("revision_id", "referrer"), "referrer"
     )
-    entries = [part.select("target_id", "revision_id") for part in (own, children, categories)]
-    return reduce(DataFrame.unionByName, entries).distinct()
+    tangled = (
+        links.join(categories.toDF("referrer"), "referrer", "semi")
+        .select(F.explode(F.array("referrer", "revision_id")).alias("revision_id"))
+        .join(categories, "revision_id", "semi")
+        .distinct()
+    )
+    parts = (family, referred_to, _with_each(unblocked, tangled))
+    return reduce(DataFrame.unionByName, [part.select("target_id", "revision_id") for part in parts]).distinct()
 
 
 def _links_within_lists(links: DataFrame, listed: DataFrame) -> DataFrame:
@@ -197,14 +239,19 @@ def _deletable_graph(catalog: Catalog, targets: DataFrame) -> DataFrame:
     return own_rows.select(*columns).unionByName(link_rows.select(*columns))
 
 
-def _pooled_list(graph: DataFrame) -> DataFrame:
-    """The distinct revisions on the list of any unblocked target."""
-    names = F.array(F.col("local_update_id").cast("string"), F.when(F.bool_or("is_local"), ANY_LOCAL_TARGET))
+def _pooled_list(graph: DataFrame, touched: DataFrame) -> DataFrame:
+    """The revisions on the list of any unblocked target among the ``touched`` rows of the graph.
+
+    A revision that ``is_own`` to such a target has no referrers and is sure to go.
+    """
+    own_name = F.col("local_update_id").cast("string")
+    names = F.array(own_name, F.when(F.bool_or("is_local"), ANY_LOCAL_TARGET))
     unblocked = (
-        graph.where("is_target")
+        touched.where("is_target")
         .groupBy("local_update_id")
         .agg(F.when(~F.bool_or("is_link"), names).alias("names"))
         .select(F.explode("names").alias("listed_by"))
         .distinct()
     )
-    return spread_join(graph, unblocked, "listed_by", "semi").select("revision_id", "local_update_id").distinct()
+    listing_rows = spread_join(graph, unblocked, "listed_by", "semi")
+    return listing_rows.groupBy("revision_id").agg(F.bool_or(~F.col("is_link")).alias("is_own"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_time
-from fleetlens.operators.lines import computed_once, distinct_lines
+from fleetlens.operators.lines import computed_once
 
 BUNDLES_FOLDER = "bundles"
 # A well-named folder is the device name followed by this.
@@ -18,7 +18,7 @@ def bundle_lines(lines: DataFrame) -> DataFrame:
     Both are null if the folder is not a name followed by a real date and time.
     """
     in_bundle = lines.where(F.col("path").startswith(f"{BUNDLES_FOLDER}/")).select("path", "line_no", "line")
-    parts = computed_once(distinct_lines(in_bundle), "parts", F.split("path", "/", 3))
+    parts = computed_once(in_bundle.distinct(), "parts", F.split("path", "/", 3))
     folder, file = F.get("parts", 1), F.get("parts", 2)
     day, hour, minute = folder.substr(-16, 10), folder.substr(-5, 2), folder.substr(-2, 2)
     named_time = utc_time(F.concat(day, F.lit(" "), hour, F.lit(":"), minute, F.lit(":00")))

@@ -1,8 +1,14 @@
 """Learning the recurring patterns in log messages, such as 'Source busy (<*>), waiting <*> seconds'.
 
-Values that are obviously variable are masked first. The rest is learned from word frequencies, in the
-manner of Vaarandi's SLCT (IPOM 2003): messages with the same first word and number of words have the
-same *shape*, and a place in a shape at which many different words occur holds a parameter.
+Only a message's first line is looked at, and values that are obviously variable are masked first. The
+rest is learned from word frequencies, in the manner of Vaarandi's SLCT (IPOM 2003). Messages with the same
+first word and number of words have the same *shape*. At each place of a shape, a word is kept if
+
+- it fills a large share of the records, or
+- it occurs at least as often as there are different words at that place, and is not one device's own, or
+- it recurs, and few other words ever stand in for it between the same other words.
+
+Anything else, such as a user name, is a parameter. No limit is fixed, so more data never merges messages.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,35 +27,49 @@ VARIABLE_PATTERNS = {
 }
 # Hex codes, and numbers with their inner punctuation, as in addresses and times.
 NUMBER_PATTERN = r"[0-9](?:[xX]\p{XDigit}++|[0-9.:,/-]*[0-9])?"
-# A place is a parameter if more different words than this occur at it ...
-MAX_FIXED_WORDS = 4
-# ... except for words that fill it in this share of the records, which get templates of their own.
 COMMON_WORD_SHARE = 0.3
 
 
 def mask_values(records: DataFrame) -> DataFrame:
-    """The records with ``masked``: their message with a wildcard for each value that is obviously variable."""
+    """The records with ``masked``: their first line, with a wildcard for each obviously variable value."""
     masked = F.col("masked")
-    records = records.withColumn("masked", F.col("message"))
+    records = records.withColumn("masked", F.substring_index("message", "\n", 1))
     for telltale, pattern in VARIABLE_PATTERNS.items():
         replaced = F.when(masked.contains(telltale), F.regexp_replace(masked, pattern, WILDCARD))
         records = records.withColumn("masked", F.coalesce(replaced, masked))
-    return records.withColumn("masked", F.regexp_replace(masked, NUMBER_PATTERN, WILDCARD))
+    without_numbers = F.regexp_replace(masked, NUMBER_PATTERN, WILDCARD)
+    return records.withColumn("masked", F.trim(F.regexp_replace(without_numbers, r"\s\s+|[^\S ]", " ")))
 
 
 def learn_templates(messages: DataFrame) -> DataFrame:
-    """The ``template`` of each ``message_id``, given its ``masked`` text and the number of its ``records``."""
-    words = messages.withColumn("words", F.split(F.trim(F.regexp_replace("masked", r"\s+", " ")), " ")).select(
-        "message_id",
-        "records",
-        F.xxhash64(F.size("words"), F.get("words", 0)).alias("shape"),
-        F.posexplode("words").alias("place", "word"),
+    """The ``template`` of each ``message_id``, given its ``masked`` text, ``records`` and range of machines."""
+    hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
+    words = staged(
+        messages.withColumn("words", F.split("masked", " "))
+        .withColumn("shape", F.xxhash64(F.size("words"), F.get("words", 0)))
+        .withColumn("whole", F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, own: so_far.bitwiseXOR(own)))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64("place", "word")))
+        .drop("masked", "words", "whole")
+    )
+    machines = [F.min("first_machine").alias("first_machine"), F.max("last_machine").alias("last_machine")]
+    frequencies = (
+        spread_join(words, words.groupBy("context").agg(F.count("*").alias("rivals")), "context")
+        .groupBy("shape", "place", "word")
+        .agg(F.sum("records").alias("records"), F.max("rivals").alias("rivals"), *machines)
     )
-    frequencies = words.groupBy("shape", "place", "word").agg(F.sum("records").alias("records"))
-    places = frequencies.groupBy("shape", "place").agg(F.count("*").alias("variants"), F.sum("records").alias("total"))
+    places = frequencies.groupBy("shape", "place").agg(
+        F.count("*").alias("variants"),
+        F.sum("records").alias("total"),
+        (F.min("first_machine") == F.max("last_machine")).alias("has_one_machine"),
+    )
+    records, variants = F.col("records"), F.col("variants")
+    is_common = records >= COMMON_WORD_SHARE * F.col("total")
+    is_frequent = (records >= variants) & F.expr("first_machine != last_machine OR has_one_machine")
+    is_bound = (records >= F.sqrt(variants)) & (F.col("rivals") <= F.sqrt(variants))
     fixed_words = (
         spread_join(frequencies, places, ["shape", "place"])
-        .where((F.col("variants") <= MAX_FIXED_WORDS) | (F.col("records") >= COMMON_WORD_SHARE * F.col("total")))
+        .where(is_common | is_frequent | is_bound)
         .select("shape", "place", "word", F.col("word").alias("fixed"))
     )
     part = F.struct("place", F.coalesce("fixed", F.lit(WILDCARD)).alias("word"))
@@ -78,7 +98,11 @@ def rank_templates(records: DataFrame) -> DataFrame:
         )
         .withColumn("message_id", F.unhex(F.sha2("masked", 256)))
     )
-    messages = per_device.groupBy("message_id", "masked").agg(F.sum("records").alias("records"))
+    messages = per_device.groupBy("message_id", "masked").agg(
+        F.sum("records").alias("records"),
+        F.min("machine").alias("first_machine"),
+        F.max("machine").alias("last_machine"),
+    )
     totals = [*[F.sum(c).alias(c) for c in ("records", "warnings", "errors")], F.max("last_seen").alias("last_seen")]
     templates = staged(
         spread_join(per_device, learn_templates(messages), "message_id")

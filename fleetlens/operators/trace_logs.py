@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import matches, mentions, whole_number
 from fleetlens.functions.times import utc_text, utc_time
-from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, is_flood, tail
-from fleetlens.sources.scratch import staged, store_and_count
+from fleetlens.operators.lines import block_of_line, computed_once, tail
+from fleetlens.sources.scratch import staged
 
 OPENING, CLOSING = "<![LOG[", "]LOG]!>"
 # The attributes of the tag that follows the message, in order. No value holds a quote.
@@ -23,6 +23,9 @@ TAG_FORMAT = "<" + " ".join(f'{name}="{{{name}}}"' for name in ATTRIBUTES) + ">"
 RECORD_FORMAT = OPENING + "{message}" + CLOSING + TAG_FORMAT
 CLOCK_FORMAT, DATE_FORMAT = "HH:mm:ss.SSS", "MM-dd-yyyy"
 DATE_AND_TIME_PATTERN = r"\d\d-\d\d-\d{4} \d\d:\d\d:\d\d\.\d{3}[+-]?\d{1,4}"
+# Times and dates that are real at a glance. Leap days are not, and take the longer way.
+PLAIN_TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}[+-]?\d{1,4}"
+PLAIN_DATE_PATTERN = r"(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])-[1-9]\d{3}"
 INFO, WARNING, ERROR = 1, 2, 3
 
 
@@ -38,11 +41,9 @@ def parse_trace_lines(lines: DataFrame, mentioning: Sequence[str] | None = None)
     of their own, which is staged.
     """
     trace = lines.where(F.col("log_type") == "trace").select("path", "line_no", "host", F.col("line").alias("text"))
-    pieces, floods = store_and_count(staged, _join_within_blocks(_pieces(trace)), is_flood(F.col("block_rows")))
-    whole, broken = trace.where(_is_whole_record()), _join_across_blocks(pieces)
-    if mentioning is None:
-        return parse_records(distinct_lines(whole, floods > 0).drop("block").unionByName(broken))
-    return parse_records(whole.distinct().unionByName(broken).where(mentions("text", *mentioning)))
+    broken = _join_across_blocks(staged(_join_within_blocks(_pieces(trace))))
+    is_wanted = F.lit(True) if mentioning is None else mentions("text", *mentioning)
+    return parse_records(trace.where(is_wanted & _is_whole_record()).distinct().unionByName(broken.where(is_wanted)))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -80,12 +81,18 @@ def parse_records(records: DataFrame) -> DataFrame:
         valid.alias("valid"),
         *[F.when(valid, column).alias(name) for name, column in parsed.items()],
         F.when(~valid, F.col("text")).alias("raw_text"),
+        F.length("text").alias("raw_length"),
     )
 
 
+def valid_records(entries: DataFrame) -> DataFrame:
+    """The valid rows of ``parse_trace_lines``."""
+    return entries.where("valid").drop("valid", "raw_text", "raw_length")
+
+
 def trace_records(lines: DataFrame, mentioning: Sequence[str] | None = None) -> DataFrame:
-    """The valid records of ``parse_trace_lines``."""
-    return parse_trace_lines(lines, mentioning).where("valid").drop("valid", "raw_text")
+    """The valid records in the lines."""
+    return valid_records(parse_trace_lines(lines, mentioning))
 
 
 def latest_records(records: DataFrame, count: int) -> DataFrame:
@@ -112,9 +119,10 @@ def record_text() -> Column:
 
 
 def _is_whole_record() -> Column:
-    """Whether a line opens a record and ends its tag, so that no later line can change how it parses."""
-    line = F.col("text")
-    return line.startswith(OPENING) & line.endswith('">') & ~line.endswith('=">') & line.contains(CLOSING)
+    """Whether a line is surely a valid record by itself, so that the lines after it are of no concern."""
+    values = dict.fromkeys(ATTRIBUTES, '[^"]*+') | {"time": PLAIN_TIME_PATTERN, "date": PLAIN_DATE_PATTERN}
+    ending = F.substr("text", F.instr("text", CLOSING))
+    return F.col("text").startswith(OPENING) & ending.rlike(r"\A" + re.escape(CLOSING) + TAG_FORMAT.format(**values))
 
 
 def _pieces(trace: DataFrame) -> DataFrame:
@@ -132,19 +140,18 @@ def _pieces(trace: DataFrame) -> DataFrame:
             (F.col("line_no") - F.when(is_whole, offset).otherwise(0)).alias("base"),
             *[F.when(~is_whole, F.col(column)).alias(column) for column in ("host", "text")],
         )
-        .agg(F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS bits"), F.count("*").alias("rows"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS bits"))
         .withColumn("run_starts", F.expr("bits & ~shiftleft(bits, 1)"))
     )
     is_marker = F.col("text").isNull()
     marker_offsets = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("run_starts", bit) == 1)
     offsets = F.when(is_marker, marker_offsets).otherwise(F.array(F.lit(0)))
-    return grouped.select("*", F.posexplode(offsets).alias("place", "offset")).select(
+    return grouped.select("*", F.explode(offsets).alias("offset")).select(
         "path",
         (F.col("base") + F.col("offset")).alias("line_no"),
         "host",
         "text",
         F.when(is_marker, False).when(F.col("text").startswith(OPENING), True).alias("is_open"),
-        F.when(F.col("place") == 0, F.col("rows")).alias("rows"),
     )
 
 
@@ -152,15 +159,11 @@ def _join_within_blocks(pieces: DataFrame) -> DataFrame:
     """Append the continuing pieces of each block to the piece that opens their record.
 
     Pieces before the first record of a block become one continuing piece. A marker and what continues
-    it vanish, unless they end the block. The last piece of a block (``is_last``) has its ``block_rows``.
+    it vanish, unless they end the block. The last piece of a block is marked ``is_last``.
     """
     in_order = Window.partitionBy("path", "block").orderBy("line_no")
     attributed = pieces.withColumn("block", block_of_line()).withColumns(
-        {
-            **_opening_piece(in_order),
-            "is_last": F.lead("line_no").over(in_order).isNull(),
-            "block_rows": F.sum("rows").over(in_order),
-        }
+        {**_opening_piece(in_order), "is_last": F.lead("line_no").over(in_order).isNull()}
     )
     follows_marker = F.col("first_is_open").eqNullSafe(False)
     return (
@@ -171,7 +174,6 @@ def _join_within_blocks(pieces: DataFrame) -> DataFrame:
             F.min_by("host", "line_no").alias("host"),
             _joined_text().alias("text"),
             F.bool_or("is_last").alias("is_last"),
-            F.max("block_rows").alias("block_rows"),
         )
         .drop("block", "first_no")
     )

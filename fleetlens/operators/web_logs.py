@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import matches, whole_number
 from fleetlens.functions.times import MINUTE, period_start, utc_date, utc_time
 from fleetlens.operators.joins import spread_join
-from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, is_flood, tail
+from fleetlens.operators.lines import block_of_line, computed_once, tail
 from fleetlens.operators.totals import with_grand_total
-from fleetlens.sources.scratch import staged, store_and_count
+from fleetlens.sources.scratch import staged
 
 FIELDS_DIRECTIVE = "#Fields: "
 NO_VALUE = "-"
@@ -36,11 +36,11 @@ def parse_web_lines(lines: DataFrame) -> DataFrame:
 
     Besides the typed columns, ``fields`` maps every field name to its value. A bad line has nulls in
     all of them and an ``error``: 'NO_HEADER', 'FIELD_COUNT' or 'BAD_TIME'. The headers are parsed once
-    each, staged, and joined to the blocks that they govern, so the lines are shuffled only once.
+    each, staged, and joined to the blocks that they govern, so the lines are never put in order.
     """
     web = lines.where(F.col("log_type") == "web").select("path", "line_no", "host", "line")
-    layouts, floods = store_and_count(staged, _layouts(web), is_flood(F.col("block_rows")))
-    entries = distinct_lines(web.where((F.col("line") != "") & ~F.col("line").startswith("#")), floods > 0)
+    layouts = staged(_layouts(web))
+    entries = web.where((F.col("line") != "") & ~F.col("line").startswith("#")).distinct().select("*", block_of_line())
     is_governed = (
         (F.col("path") == F.col("header_path"))
         & (F.col("block") == F.col("header_block"))
@@ -78,12 +78,13 @@ def parse_web_lines(lines: DataFrame) -> DataFrame:
         *[F.when(is_request, column).alias(name) for name, column in parsed.items()],
         error.when(~is_request, "BAD_TIME").alias("error"),
         F.when(~is_request, F.col("line")).alias("raw_text"),
+        F.length("line").alias("raw_length"),
     )
 
 
-def web_requests(lines: DataFrame) -> DataFrame:
-    """The requests in the web logs: the lines of ``parse_web_lines`` that have no error."""
-    return parse_web_lines(lines).where(F.col("ts").isNotNull()).drop("error", "raw_text")
+def valid_requests(entries: DataFrame) -> DataFrame:
+    """The requests: the rows of ``parse_web_lines`` that have no error."""
+    return entries.where(F.col("ts").isNotNull()).drop("error", "raw_text", "raw_length")
 
 
 def latest_requests(requests: DataFrame, count: int) -> DataFrame:
@@ -174,17 +175,17 @@ def _layouts(web: DataFrame) -> DataFrame:
     is_header = F.col("line").startswith(FIELDS_DIRECTIVE)
     header = F.when(F.col("line").isNotNull(), F.struct("line_no", "line"))
     blocks = (
-        web.groupBy("path", block_of_line(), *[F.when(is_header, F.col(c)).alias(c) for c in ("line_no", "line")])
-        .count()
+        web.select("path", block_of_line(), *[F.when(is_header, F.col(c)).alias(c) for c in ("line_no", "line")])
+        .distinct()
         .groupBy("path", "block")
-        .agg(F.sort_array(F.collect_list(header)).alias("headers"), F.sum("count").alias("block_rows"))
+        .agg(F.sort_array(F.collect_list(header)).alias("headers"))
     )
     earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.last(F.try_element_at("headers", F.lit(-1)), ignorenulls=True).over(earlier_blocks)
     in_force = (
         blocks.withColumn("headers", F.array_compact(F.array_prepend("headers", inherited)))
         .withColumn("starts", F.col("headers.line_no"))
-        .select("path", "block", "block_rows", "starts", F.posexplode_outer("headers").alias("i", "header"))
+        .select("path", "block", "starts", F.posexplode_outer("headers").alias("i", "header"))
         .withColumn("all_names", F.split(F.substr("header.line", F.lit(len(FIELDS_DIRECTIVE) + 1)), " "))
     )
 
@@ -194,7 +195,6 @@ def _layouts(web: DataFrame) -> DataFrame:
     return in_force.select(
         F.col("path").alias("header_path"),
         F.col("block").alias("header_block"),
-        "block_rows",
         F.col("header.line_no").alias("header_no"),
         F.get("starts", F.col("i") + 1).alias("next_header_no"),
         F.size("all_names").alias("field_count"),

@@ -1,28 +1,33 @@
 """Jobs that load and search logs.
 
-The ingest jobs read the ``log_lines`` table or, given ``log_root``, a tree of raw files: web logs in a
-folder per host, trace logs and other text in a folder per bundle. They add to a table divided by day, so
-loading a file again adds nothing, and they return that table.
+Every job reads the ``log_lines`` table or, given ``log_root``, a tree of raw files: web logs in a folder
+per host, trace logs and other text in a folder per bundle. The ingest jobs add to a table divided by day
+and return that table. Loading a file again adds nothing, and one that has grown counts as it now stands.
+Raw files that are not readable text are reported in ``<table>_unreadable``.
+
+The searching jobs also take ``ingested``, the ``output_dir`` of the ingest jobs, and then parse nothing.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import defaults
 from fleetlens.functions.times import utc_date
-from fleetlens.operators import bundles, message_templates, trace_logs, update_scans, web_logs
+from fleetlens.operators import bundles, log_index, message_templates, trace_logs, update_scans, web_logs
 from fleetlens.operators.bundles import BUNDLES_FOLDER
 from fleetlens.operators.diagnostics import current_snapshots
 from fleetlens.operators.update_scans import SCAN_ERROR_CODES, SCAN_STARTED, SCAN_SUCCEEDED
-from fleetlens.sources import folders
+from fleetlens.plans.logs.inputs import LINE_KEY, TRACE_TABLE, WEB_TABLE, Logs, load_entries
 from fleetlens.sources.daily_tables import DAY, append_new
 from fleetlens.sources.scratch import output_folder, staged
 from fleetlens.sources.tables import DataDir, read_table
-from fleetlens.sources.text_files import WEB_FOLDER, read_log_files
+from fleetlens.sources.text_files import WEB_FOLDER
 from fleetlens.sources.trace_files import append_records
-from fleetlens.sources.versions import publish_tables
+from fleetlens.sources.versions import publish_tables, replacement, write_tables
 
-LINE_KEY = ("path", "line_no")
+WEB_TAIL, TRACE_TAIL, CLIENT_TAIL = 100, 10, 1000
 
 
 def web_log_ingest(
@@ -33,9 +38,9 @@ def web_log_ingest(
     Adds the requests, with all their named fields, to ``web_log/section=accepted`` and the bad lines,
     with their raw text and error, to ``web_log/section=quarantine``.
     """
-    entries = web_logs.parse_web_lines(_files(spark, log_root, WEB_FOLDER) if log_root else _lines(spark, data_dir))
-    table = _load_with_quarantine(entries, F.col("ts"), output_folder(spark, output_dir, "web_log"))
-    return table.drop("fields", "raw_text")
+    logs, output = Logs(spark, data_dir, log_root, top_folder=WEB_FOLDER), output_folder(spark, output_dir, WEB_TABLE)
+    _report_unreadable(logs, output)
+    return load_entries(logs.web_entries(), "ts", output).drop("fields", "raw_text", "raw_length")
 
 
 def trace_log_ingest(
@@ -46,10 +51,9 @@ def trace_log_ingest(
     Adds the valid records to ``trace_log/section=accepted`` and the others, with their raw text, to
     ``trace_log/section=quarantine``.
     """
-    lines = _files(spark, log_root, BUNDLES_FOLDER) if log_root else _lines(spark, data_dir)
-    records = trace_logs.parse_trace_lines(lines)
-    table = _load_with_quarantine(records, F.col("local_ts"), output_folder(spark, output_dir, "trace_log"))
-    return table.drop("raw_text")
+    logs, output = _bundles(spark, data_dir, log_root), output_folder(spark, output_dir, TRACE_TABLE)
+    _report_unreadable(logs, output)
+    return load_entries(logs.trace_entries(), "local_ts", output).drop("raw_text", "raw_length")
 
 
 def diagnostic_bundle_ingest(
@@ -59,110 +63,192 @@ def diagnostic_bundle_ingest(
 
     Adds to ``bundle_lines`` and writes ``badly_named_bundles``, the folders that name no machine and time.
     """
-    lines = _files(spark, log_root, BUNDLES_FOLDER) if log_root else _lines(spark, data_dir)
-    tagged = bundles.bundle_lines(lines).withColumn(DAY, utc_date("collected_at"))
-    table = append_new(tagged, output_folder(spark, output_dir, "bundle_lines"), LINE_KEY)
+    logs, output = _bundles(spark, data_dir, log_root), output_folder(spark, output_dir, "bundle_lines")
+    _report_unreadable(logs, output)
+    filing = {DAY: utc_date("collected_at"), "raw_length": F.length("line")}
+    table = append_new(bundles.bundle_lines(logs.lines()).withColumns(filing), output, LINE_KEY, grows_by="raw_length")
     badly_named = bundles.badly_named_folders(table.where(F.col(DAY).isNull()))
     publish_tables(spark, output_folder(spark, output_dir, "badly_named_bundles"), folders=badly_named)
-    return table.drop(DAY)
-
+    return table.drop(*filing)
+
+
+def log_troubleshooting_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    *,
+    log_root: str | None = None,
+    ingested: str | None = None,
+    web_tail: int = WEB_TAIL,
+    trace_tail: int = TRACE_TAIL,
+    client_tail: int = CLIENT_TAIL,
+    client_ip: str = defaults.CLIENT_ADDRESS,
+    codes: Sequence[str] = SCAN_ERROR_CODES,
+) -> DataFrame:
+    """Take web and trace logs through all tails and searches, and return an index of what each file holds.
 
-def web_log_tail(spark: SparkSession, data_dir: DataDir, *, count: int = 100) -> DataFrame:
+    Writes ``log_troubleshooting`` with a table per section, the ``rejected_rows`` with their raw text, the
+    ``unreadable_files`` of a raw folder and the ``index``, replacing the last run. Logs are parsed only once.
+    """
+    logs, output = Logs(spark, data_dir, log_root, ingested), output_folder(spark, output_dir, "log_troubleshooting")
+    web, trace = logs.web_entries().drop("fields"), logs.trace_entries()
+    if not ingested:
+        web, trace = staged(web), staged(trace)
+    requests, records = web_logs.valid_requests(web), trace_logs.valid_records(trace)
+    matches = staged(update_scans.phrase_matches(records, [SCAN_STARTED, SCAN_SUCCEEDED, *codes]).drop("message"))
+    sections = {
+        "web_log_tail": web_logs.latest_requests(requests, web_tail),
+        "trace_log_tail": trace_logs.latest_records(records, trace_tail),
+        "client_requests": web_logs.client_requests(requests, client_ip, client_tail),
+        "successful_scans": update_scans.successful_scans(matches),
+        "errors_after_scan": update_scans.errors_after_scan(matches, codes),
+        "rejected_rows": log_index.rejected_rows(web, trace),
+    }
+    with replacement(spark, output) as folder:
+        index = log_index.file_index(web, trace, write_tables(spark, folder, sections | logs.unreadable_files()))
+        write_tables(spark, folder, {"index": index})
+    return spark.read.schema(index.schema).parquet(f"{output}/index.parquet")
+
+
+def web_log_tail(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    count: int = WEB_TAIL,
+    log_root: str | None = None,
+    ingested: str | None = None,
+) -> DataFrame:
     """Show the last requests of each web log."""
-    return web_logs.latest_requests(_requests(spark, data_dir), count)
+    return web_logs.latest_requests(_requests(spark, data_dir, log_root, ingested), count)
 
 
 def client_requests(
-    spark: SparkSession, data_dir: DataDir, *, client_ip: str = defaults.CLIENT_ADDRESS, count: int = 1000
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    client_ip: str = defaults.CLIENT_ADDRESS,
+    count: int = CLIENT_TAIL,
+    log_root: str | None = None,
+    ingested: str | None = None,
 ) -> DataFrame:
     """Show what one client has asked for within the last ``count`` requests of each web log."""
-    return web_logs.client_requests(_requests(spark, data_dir), client_ip, count)
+    return web_logs.client_requests(_requests(spark, data_dir, log_root, ingested), client_ip, count)
 
 
 def policy_storm_clients(
-    spark: SparkSession, data_dir: DataDir, *, at_least: int = web_logs.STORM_REQUESTS
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    at_least: int = web_logs.STORM_REQUESTS,
+    log_root: str | None = None,
+    ingested: str | None = None,
 ) -> DataFrame:
     """Find the clients that sent one server a flood of requests within a minute."""
-    return web_logs.storm_clients(_requests(spark, data_dir), at_least)
+    return web_logs.storm_clients(_requests(spark, data_dir, log_root, ingested), at_least)
 
 
-def refused_clients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def refused_clients(
+    spark: SparkSession, data_dir: DataDir, *, log_root: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Find the addresses that servers answer with 403, and whose they are."""
-    return web_logs.refused_clients(_requests(spark, data_dir), read_table(spark, data_dir, "devices"))
+    requests = _requests(spark, data_dir, log_root, ingested)
+    return web_logs.refused_clients(requests, read_table(spark, data_dir, "devices"))
 
 
-def approx_distinct_web_clients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def approx_distinct_web_clients(
+    spark: SparkSession, data_dir: DataDir, *, log_root: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Estimate how many different clients each server sees, per day and in all."""
-    return web_logs.distinct_clients(_requests(spark, data_dir))
+    return web_logs.distinct_clients(_requests(spark, data_dir, log_root, ingested))
 
 
-def approx_request_latency(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def approx_request_latency(
+    spark: SparkSession, data_dir: DataDir, *, log_root: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Estimate the usual and the slow response times of each server and URI."""
-    return web_logs.request_latency(_requests(spark, data_dir))
+    return web_logs.request_latency(_requests(spark, data_dir, log_root, ingested))
 
 
-def trace_log_tail(spark: SparkSession, data_dir: DataDir, *, count: int = 10) -> DataFrame:
+def trace_log_tail(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    count: int = TRACE_TAIL,
+    log_root: str | None = None,
+    ingested: str | None = None,
+) -> DataFrame:
     """Show the last records of each trace log."""
-    return trace_logs.latest_records(trace_logs.trace_records(_lines(spark, data_dir)), count)
+    return trace_logs.latest_records(_records(spark, data_dir, log_root, ingested), count)
 
 
-def trace_log_write(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+def trace_log_write(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    *,
+    log_root: str | None = None,
+    ingested: str | None = None,
+) -> DataFrame:
     """Print the valid trace records in clean trace form, for log viewers.
 
     Appends text files to ``trace_text``, with the records of each log together and in order.
     """
-    records = trace_logs.trace_records(_lines(spark, data_dir))
+    records = _records(spark, data_dir, log_root, ingested)
     printed = staged(records.select(*LINE_KEY, trace_logs.record_text().alias("record")))
     append_records(printed, output_folder(spark, output_dir, "trace_text"))
     return printed
 
 
-def trace_message_templates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def trace_message_templates(
+    spark: SparkSession, data_dir: DataDir, *, log_root: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Learn the patterns of trace messages, and rank those of warnings and errors by the devices they affect."""
-    return message_templates.rank_templates(trace_logs.trace_records(_lines(spark, data_dir)))
+    return message_templates.rank_templates(_records(spark, data_dir, log_root, ingested))
 
 
-def successful_scans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def successful_scans(
+    spark: SparkSession, data_dir: DataDir, *, log_root: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """List the successful update scans, marking the last one of each device."""
-    return update_scans.successful_scans(_matches(spark, data_dir, SCAN_SUCCEEDED))
+    return update_scans.successful_scans(_bundles(spark, data_dir, log_root, ingested).matches(SCAN_SUCCEEDED))
 
 
-def errors_after_scan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def errors_after_scan(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    codes: Sequence[str] = SCAN_ERROR_CODES,
+    log_root: str | None = None,
+    ingested: str | None = None,
+) -> DataFrame:
     """Find the codes of a broken update agent that devices logged since their latest scan began."""
-    return update_scans.errors_after_scan(_matches(spark, data_dir, SCAN_STARTED, *SCAN_ERROR_CODES))
+    matches = _bundles(spark, data_dir, log_root, ingested).matches(SCAN_STARTED, *codes)
+    return update_scans.errors_after_scan(matches, codes)
 
 
-def update_scan_troubleshooting(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def update_scan_troubleshooting(
+    spark: SparkSession, data_dir: DataDir, *, log_root: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Gather, for each device, the usual reasons why updates do not arrive."""
     return update_scans.scan_checklist(
         current_snapshots(read_table(spark, data_dir, "device_snapshots")),
-        _matches(spark, data_dir, SCAN_STARTED, SCAN_SUCCEEDED, *SCAN_ERROR_CODES),
+        _bundles(spark, data_dir, log_root, ingested).matches(SCAN_STARTED, SCAN_SUCCEEDED, *SCAN_ERROR_CODES),
         read_table(spark, data_dir, "site_messages"),
     )
 
 
-def _lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines")
-
-
-def _files(spark: SparkSession, log_root: str, top_folder: str) -> DataFrame:
-    """The lines of the files under a root that either holds ``top_folder`` or stands for it."""
-    holds_it = folders.exists(spark, f"{log_root}/{top_folder}")
-    return read_log_files(spark, f"{log_root}/{top_folder}" if holds_it else log_root, prefix=f"{top_folder}/")
+def _bundles(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None = None) -> Logs:
+    return Logs(spark, data_dir, log_root, ingested, BUNDLES_FOLDER)
 
 
-def _requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return web_logs.web_requests(_lines(spark, data_dir))
+def _requests(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None) -> DataFrame:
+    return web_logs.valid_requests(Logs(spark, data_dir, log_root, ingested, WEB_FOLDER).web_entries())
 
 
-def _matches(spark: SparkSession, data_dir: DataDir, *phrases: str) -> DataFrame:
-    """Where the phrases occur in the trace logs; staged, so that the logs are searched only once."""
-    records = trace_logs.trace_records(_lines(spark, data_dir), mentioning=phrases)
-    return staged(update_scans.phrase_matches(records, phrases).drop("message"))
+def _records(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None) -> DataFrame:
+    return trace_logs.valid_records(_bundles(spark, data_dir, log_root, ingested).trace_entries())
 
 
-def _load_with_quarantine(entries: DataFrame, time: Column, path: str) -> DataFrame:
-    """Add parsed entries to their table in one pass. The bad ones are those that have no time."""
-    section = F.when(time.isNull(), "quarantine").otherwise("accepted")
-    divided = entries.withColumns({"section": section, DAY: utc_date(time)})
-    return append_new(divided, path, LINE_KEY, sections=["section"]).select(*entries.columns)
+def _report_unreadable(logs: Logs, table: str) -> None:
+    if report := logs.unreadable_files():
+        publish_tables(logs.spark, f"{table}_unreadable", **report)

@@ -2,31 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.sources import folders
 from fleetlens.sources.scratch import staged
 
 DAY = "day"
+# The folder, within a table, that lists the rows which a fuller version has replaced.
+SUPERSEDED = "_superseded/rows.parquet"
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str], sections: Sequence[str] = ()) -> DataFrame:
+def append_new(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    sections: Sequence[str] = (),
+    grows_by: str | None = None,
+    period: str = DAY,
+) -> DataFrame:
     """Append the rows that the table does not have yet, and return the whole table.
 
-    The table is divided by the ``sections`` columns and then by the rows' ``day`` column. A row is known
-    if its division holds its keys, so only the days of the new rows are read. Since the table itself is
-    the record of what was loaded, a load that stopped half way is completed by running it again.
+    The table is divided by the ``sections`` columns and then by ``period``. Keys are looked up only in the
+    periods that the offered rows have and among the rows without one. A row with a known key is skipped,
+    unless it is greater in the column ``grows_by``, as a line is that was half written when it was first
+    loaded: then it supersedes the stored row. Since the table itself is the record of what was loaded, a
+    load that stopped half way is completed by running it again.
     """
-    spark, divisions = rows.sparkSession, [*sections, DAY]
-    reader = spark.read.schema(rows.schema)
+    spark, divisions, schema = rows.sparkSession, [*sections, period], rows.schema
     if any("=" in name for name in folders.entry_names(spark, path)):
         rows = staged(rows)
-        first_day, last_day = rows.agg(F.min(DAY), F.max(DAY)).first()
-        same_days = reader.parquet(path).where(F.col(DAY).between(first_day, last_day) | F.col(DAY).isNull())
-        known = same_days.select(*[F.col(column).alias(f"_known_{column}") for column in (*keys, *divisions)])
-        is_known = [F.col(column).eqNullSafe(F.col(f"_known_{column}")) for column in (*keys, *divisions)]
-        rows = rows.join(known, is_known, "anti")
+        periods = [value for (value,) in rows.select(period).dropna().distinct().collect()]
+        stored = read_current(spark, path, schema).where(F.col(period).isin(periods) | F.col(period).isNull())
+        offered, stored = rows.alias("offered"), stored.alias("stored")
+        same_key = [F.col(f"offered.{key}") == F.col(f"stored.{key}") for key in keys]
+        has_grown = F.col(f"offered.{grows_by}") > F.col(f"stored.{grows_by}") if grows_by else F.lit(False)
+        if grows_by:
+            outgrown = stored.join(offered, [*same_key, has_grown], "semi").select(*keys, grows_by)
+            outgrown.hint("rebalance").write.mode("append").parquet(f"{path}/{SUPERSEDED}")
+        rows = offered.join(stored, [*same_key, ~has_grown], "anti")
     # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
     rows.hint("rebalance", *divisions).write.mode("append").partitionBy(*divisions).parquet(path)
-    return reader.parquet(path).select(*rows.columns)
+    return read_current(spark, path, schema)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a table, without those that were superseded."""
+    rows = spark.read.schema(schema).parquet(path)
+    if any(name.startswith("part-") for name in folders.entry_names(spark, f"{path}/{SUPERSEDED}")):
+        superseded = spark.read.parquet(f"{path}/{SUPERSEDED}")
+        rows = rows.join(superseded, superseded.columns, "anti")
+    return rows.select(*schema.names)

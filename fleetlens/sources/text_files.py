@@ -1,84 +1,107 @@
 """Reading raw log files and device lists, with the position of every line.
 
-Spark's text and CSV readers split large files but do not number their rows. Rows are therefore
-numbered within their split, and each split is offset by the row counts of the splits before it, so no
-file has to fit in one task. As always in Spark, names that start with '_' or '.' are skipped.
+Rows are numbered within their split of a file, and each split is offset by the row counts of the splits
+before it, so no file has to fit in one task.
 """
 
-from collections.abc import Sequence
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.bundles import BUNDLES_FOLDER, FOLDER_SUFFIX_PATTERN
+from fleetlens.operators.trace_logs import OPENING
+from fleetlens.operators.web_logs import FIELDS_DIRECTIVE
 from fleetlens.sources import folders
-from fleetlens.sources.scratch import staged
+from fleetlens.sources.raw_files import split_lines
+from fleetlens.sources.scratch import staged, store_and_count
 from fleetlens.sources.tables import require_columns
 
 WEB_FOLDER = "web"
 # Agents rename a full log from '.log' to '.lo_'.
 TRACE_FILE_PATTERN = r"(?i)\.lo[g_](\.gz)?\z"
-BYTE_ORDER_MARK = "\ufeff"
+REPORT_FILE_PATTERN = r"(?i)\.txt(\.gz)?\z"
 
 
-def read_log_files(spark: SparkSession, root: str, log_type: str | None = None, prefix: str = "") -> DataFrame:
-    """The UTF-8 text files under ``root``, subfolders included, as a ``log_lines`` table.
+class LogFiles(NamedTuple):
+    """A ``log_lines`` table, and the ``path`` and ``reason`` of the files that were set aside instead."""
+
+    lines: DataFrame
+    unreadable: DataFrame
+
+
+def read_log_files(spark: SparkSession, root: str, log_type: str | None = None, prefix: str = "") -> LogFiles:
+    """All files under ``root``, whatever their names and those of their folders, in UTF-8 or marked UTF-16.
 
     A path is ``prefix`` followed by the file's path within ``root``. It should come to ``web/<host>/...``
     or ``bundles/<device>-yyyy-MM-dd-HH-mm/...``; otherwise its first folder is taken as the host. Unless
-    ``log_type`` is given, files under ``web`` are web logs, other '.log' files are trace logs and the
-    rest is text.
+    ``log_type`` is given, web logs are the files under ``web`` and those outside bundles that have a field
+    header. Trace logs are other '.log' files and, '.txt' reports apart, all that hold trace records.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(root)
-    lines = _numbered(files, ["value", "_metadata.file_modification_time"], restart_per_file=True)
+    rows, failures = store_and_count(staged, split_lines(spark, root), F.col("reason").isNotNull())
+    if failures:
+        logging.getLogger(__name__).warning("Some files under %s are not readable text and were set aside", root)
+    rows = rows.withColumn("path", F.concat(F.lit(prefix), "name"))
 
-    local_uri = F.regexp_replace("file", r"\A[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(local_uri, F.lit("+"), F.lit("%2B")))
-    within_root = F.substr(decoded, F.lit(len(folders.absolute_path(spark, root).rstrip("/")) + 2))
-    host_folder = F.regexp_extract("path", rf"\A(?:{WEB_FOLDER}/|{BUNDLES_FOLDER}/)?([^/]*)/", 1)
+    signs = {
+        "is_unreadable": F.col("reason").isNotNull(),
+        "has_header": F.col("line").startswith(FIELDS_DIRECTIVE),
+        "has_record": F.col("line").startswith(OPENING),
+    }
+    path, file = F.col("path"), Window.partitionBy("path")
     inferred_type = (
-        F.when(F.col("path").startswith(f"{WEB_FOLDER}/"), "web")
-        .when(F.col("path").rlike(TRACE_FILE_PATTERN), "trace")
+        F.when(path.startswith(f"{WEB_FOLDER}/") | F.col("has_header") & ~path.startswith(f"{BUNDLES_FOLDER}/"), "web")
+        .when(path.rlike(TRACE_FILE_PATTERN) | F.col("has_record") & ~path.rlike(REPORT_FILE_PATTERN), "trace")
         .otherwise("text")
     )
-    has_mark = (F.col("row_no") == 1) & F.col("value").startswith(BYTE_ORDER_MARK)
-    return lines.withColumn("path", F.concat(F.lit(prefix), within_root)).select(
-        "path",
-        F.col("row_no").alias("line_no"),
-        F.regexp_replace(host_folder, f"{FOLDER_SUFFIX_PATTERN}(?!-[0-9]).*", "").alias("host"),
-        (F.lit(log_type) if log_type else inferred_type).alias("log_type"),
-        F.col("file_modification_time").alias("shipped_at"),
-        F.when(has_mark, F.substr("value", F.lit(2))).otherwise(F.col("value")).alias("line"),
+    host_folder = F.regexp_extract(path, rf"\A(?:{WEB_FOLDER}/|{BUNDLES_FOLDER}/)?([^/]*)/", 1)
+    splits = staged(
+        rows.groupBy("path", "split")
+        .agg(F.count("*").alias("rows"), *[F.bool_or(sign).alias(name) for name, sign in signs.items()])
+        .withColumns({name: F.bool_or(name).over(file) for name in signs})
+        .where(~F.col("is_unreadable"))
+        .select(
+            "path",
+            "split",
+            (F.sum("rows").over(file.orderBy("split")) - F.col("rows")).alias("offset"),
+            F.regexp_replace(host_folder, f"{FOLDER_SUFFIX_PATTERN}(?!-[0-9]).*", "").alias("host"),
+            (F.lit(log_type) if log_type else inferred_type).alias("log_type"),
+        )
     )
+    lines = rows.join(splits, ["path", "split"]).selectExpr(
+        "path", "offset + place AS line_no", "host", "log_type", "modified_at AS shipped_at", "line"
+    )
+    return LogFiles(lines, rows.dropna(subset="reason").groupBy("path").agg(F.min("reason").alias("reason")))
 
 
 def read_device_csv(spark: SparkSession, path: str, collection_name: str) -> DataFrame:
     """CSV files with the columns ``ComputerName`` and ``MAC`` as ``import_rows`` for one collection.
 
     Rows are numbered by file name and then position. Other columns are ignored. All files must have
-    the same header; one that differs fails the read rather than having its columns mixed up.
+    the same header; one that differs fails the read rather than having its columns mixed up. So does a
+    list whose name starts with '_' or '.', which Spark would skip.
     """
+    names = folders.entry_names(spark, path)
+    if hidden := [name for name in names if name.startswith(("_", ".")) and name.lower().endswith(".csv")]:
+        raise ValueError(f"{path} holds lists that cannot be read under their names: {', '.join(hidden)}")
     files = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
     require_columns(files.schema, "ComputerName STRING, MAC STRING", path)
-    return _numbered(files, ["ComputerName", "MAC"], restart_per_file=False).select(
-        "row_no",
-        F.col("ComputerName").alias("name"),
-        F.col("MAC").alias("mac"),
-        F.lit(collection_name).cast("string").alias("collection_name"),
+    rows = staged(
+        files.select(
+            F.col("ComputerName").alias("name"),
+            F.col("MAC").alias("mac"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("read_order"),
+        )
     )
-
-
-def _numbered(files: DataFrame, columns: Sequence[str], restart_per_file: bool) -> DataFrame:
-    """The columns of freshly read files, with their ``file`` and a ``row_no`` from 1."""
-    rows = files.select(
-        *columns,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    rows = staged(rows)
     splits = rows.groupBy("file", "split").agg(F.count("*").alias("rows"), F.min("read_order").alias("first"))
-    in_order = Window.partitionBy("file").orderBy("split") if restart_per_file else Window.orderBy("file", "split")
-    rows_before = F.sum("rows").over(in_order) - F.col("rows")
+    rows_before = F.sum("rows").over(Window.orderBy("file", "split")) - F.col("rows")
     offsets = splits.select("file", "split", (rows_before - F.col("first") + 1).alias("offset"))
-    return rows.join(offsets, ["file", "split"]).withColumn("row_no", F.col("read_order") + F.col("offset"))
+    return rows.join(offsets, ["file", "split"]).select(
+        (F.col("read_order") + F.col("offset")).alias("row_no"),
+        "name",
+        "mac",
+        F.lit(collection_name).cast("string").alias("collection_name"),
+    )

@@ -3,11 +3,13 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from fleetlens.operators import bundles, lines, message_templates, trace_logs, web_logs
+from fleetlens.operators import bundles, lines, log_index, message_templates, trace_logs, web_logs
 from fleetlens.plans.logs import jobs
 from fleetlens.sources.text_files import read_log_files
 from tests.support import (
@@ -83,6 +85,10 @@ def test_trace_records_may_span_lines(spark):
         "stray",
         trace_line("a]LOG]!>b"),
         trace_line("", severity="3") + " trailing",
+        trace_line("no such day", date="02-30-2025"),
+        "second",
+        "third",
+        trace_line("leap day", date="02-29-2024"),
     )
     records = trace_logs.parse_trace_lines(log)
     assert rows(records, "line_no", "valid", "message", "severity", "raw_text") == [
@@ -90,6 +96,8 @@ def test_trace_records_may_span_lines(spark):
         (6, False, None, None, trace_line("cut off")[:-30] + "\nstray"),
         (8, False, None, None, trace_line("a]LOG]!>b")),
         (9, True, "", 3, None),
+        (10, False, None, None, trace_line("no such day", date="02-30-2025") + "\nsecond\nthird"),
+        (13, True, "leap day", 1, None),
     ]
 
 
@@ -108,12 +116,11 @@ def scrambled_logs(seed: int) -> list[dict]:
     return [row for row in shipped for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 1, 2]))]
 
 
-@pytest.mark.parametrize(("block_bits", "flood_rows"), [(0, 99), (2, 99), (2, 1), (7, 999)])
+@pytest.mark.parametrize(("block_bits", "seed"), [(0, 99), (2, 101), (2, 3), (7, 1006)])
 @pytest.mark.parametrize("job", INGESTS[:2])
-def test_the_size_of_a_block_does_not_matter(spark, tmp_path, monkeypatch, job, block_bits, flood_rows):
+def test_the_size_of_a_block_does_not_matter(spark, tmp_path, monkeypatch, job, block_bits, seed):
     monkeypatch.setattr(lines, "BLOCK_BITS", block_bits)
-    monkeypatch.setattr(lines, "FLOOD_ROWS", flood_rows)
-    data_dir = write_fleet(tmp_path, log_lines=scrambled_logs(seed=block_bits + flood_rows))
+    data_dir = write_fleet(tmp_path, log_lines=scrambled_logs(seed))
     assert_same_rows(job(spark, data_dir), defined(job.__name__, data_dir))
 
 
@@ -165,6 +172,47 @@ def test_a_log_that_has_grown_adds_only_its_new_lines(spark, tmp_path):
     assert rows(quarantine, "raw_text", "error") == [("bad line", "FIELD_COUNT")]
 
 
+def test_half_written_lines_count_once_as_they_now_stand(spark, tmp_path):
+    header, request, record = "#Fields: date time time-taken", "2025-02-25 10:00:00 123", trace_line("m")
+    # For each log, its type, its lines, and how much of the last line is there at first.
+    logs = {
+        "web/h/bad at first": ("web", [header, request], 12),
+        "web/h/wrong at first": ("web", [header, request, request], 22),
+        "web/h/always bad": ("web", [header, request, "stray"], 2),
+        "bundles/pc-2025-02-25-10-00/a.log": ("trace", [record, record], 20),
+    }
+    early, late = [], []
+    for path, (log_type, text, written) in logs.items():
+        early += log_lines(path, [*text[:-1], text[-1][:written]], log_type)
+        late += log_lines(path, text, log_type)
+    first, second = write_fleet(tmp_path / "a", log_lines=early), write_fleet(tmp_path / "b", log_lines=late)
+
+    def check(job) -> None:
+        loads = [job(spark, data_dir, str(tmp_path)) for data_dir in (first, second, first)]
+        assert_same_rows(loads[-1], defined(job.__name__, second))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, INGESTS))
+
+
+def test_raw_files_ingested_tables_and_lines_give_the_same_run(spark, tiny_fleet, log_root, tmp_path):
+    def check(source: str, folder: Path) -> None:
+        output = tmp_path / source
+        index = jobs.log_troubleshooting_run(spark, "unused", str(output), **{source: str(folder)})
+        assert_same_rows(index, expected["log_troubleshooting_run"])
+        for name in log_index.COUNTED_SECTIONS:
+            assert_same_rows(published(spark, output / "log_troubleshooting", name), expected[name])
+        rejected = rows(published(spark, output / "log_troubleshooting", "rejected_rows"), "reason", "raw_text")
+        assert len(rejected) == sum(count for (count,) in rows(index, "rejected")) and all(map(all, rejected))
+        for job in (jobs.web_log_tail, jobs.successful_scans):
+            assert_same_rows(job(spark, "unused", **{source: str(folder)}), expected[job.__name__])
+
+    expected = {name: defined(name, tiny_fleet) for name in ("log_troubleshooting_run", *log_index.COUNTED_SECTIONS)}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda job: job(spark, tiny_fleet, str(tmp_path)), INGESTS[:2]))
+        list(pool.map(check, ("log_root", "ingested"), (log_root, tmp_path)))
+
+
 def test_badly_named_bundles_are_reported(spark, tmp_path):
     paths = ["bundles/pc-2025-02-01-10-30/a", "bundles/renamed/a", "bundles/renamed/Logs/b"]
     data_dir = write_fleet(
@@ -181,9 +229,9 @@ def test_written_records_are_in_order_parse_back_and_are_appended(spark, tiny_fl
     assert file_text(tmp_path / "trace_text") == text
 
     place = ["path", "line_no", "host"]
-    parsed_back = trace_logs.parse_trace_lines(read_log_files(spark, f"{tmp_path}/trace_text", "trace"))
+    parsed_back = trace_logs.parse_trace_lines(read_log_files(spark, f"{tmp_path}/trace_text", "trace").lines)
     original = jobs.trace_log_ingest(spark, tiny_fleet).where("valid").fillna({"severity": 0})
-    assert_same_rows(parsed_back.drop(*place, "raw_text"), original.drop(*place))
+    assert_same_rows(parsed_back.drop(*place, "raw_text", "raw_length"), original.drop(*place))
 
     jobs.trace_log_write(spark, tiny_fleet, str(tmp_path))
     assert file_text(tmp_path / "trace_text") == text * 2
@@ -192,7 +240,8 @@ def test_written_records_are_in_order_parse_back_and_are_appended(spark, tiny_fl
 @pytest.mark.parametrize("count", [2, 1500])
 def test_the_tail_is_taken_before_the_client_is_chosen(spark, count):
     entries = [f"2025-02-25 10:00:00 {'a' if number % 2 else 'b'}" for number in range(2000)]
-    requests = web_logs.web_requests(one_log(spark, "web", "#Fields: date time c-ip", *entries, "bad line"))
+    log = one_log(spark, "web", "#Fields: date time c-ip", *entries, "bad line")
+    requests = web_logs.valid_requests(web_logs.parse_web_lines(log))
     found = column(web_logs.client_requests(requests, "a", count), "line_no", order="line_no")
     assert found == list(range(2003 - count, 2002, 2))
 
@@ -243,6 +292,19 @@ def test_templates_mask_values_learn_parameters_and_rank_by_devices(spark):
     ]
 
 
+def test_many_frequent_messages_stay_apart_while_names_are_masked(spark):
+    names = ["".join(letters) for letters in product("abcdefghij", "klmno")]
+    failures = [f"Failed to do{name} the{name}" for name in names] + [f"Cannot {verb} {noun}" for verb, noun in names]
+    logged = [(f"pc{n % 3}", failure + f"\n in step {names[n]}" * n) for failure in failures for n in range(12)]
+    logged += [(name, f"Failed to authenticate {name}") for name in names for _ in range(120)]
+    records = spark.createDataFrame(logged, "host STRING, message STRING").selectExpr(
+        "*", "3 AS severity", "current_timestamp() AS local_ts"
+    )
+    assert rows(message_templates.rank_templates(records), "template", "records") == sorted(
+        [*((failure, 12) for failure in failures), ("Failed to authenticate <*>", 6000)]
+    )
+
+
 @pytest.mark.parametrize("fleet", ["small_fleet", "damaged_fleet", "empty_fleet"])
 def test_few_templates_account_for_every_record(spark, request, fleet):
     data_dir = request.getfixturevalue(fleet)

@@ -1,3 +1,4 @@
+import codecs
 import gzip
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,7 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetlens.sources import scratch
+from fleetlens.sources import raw_files, scratch
 from fleetlens.sources.daily_tables import append_new
 from fleetlens.sources.exports import export_csv, read_csv_export
 from fleetlens.sources.parameters import literal_table, values_table
@@ -69,6 +70,29 @@ def test_lists_are_joined_in_a_csv_export(spark, tmp_path):
     assert rows(read_csv_export(spark, folder, "items STRING")) == [("1;2",)]
 
 
+def test_a_report_replaces_the_last_one_in_place_but_never_other_files(spark, tmp_path):
+    report = str(tmp_path / "report")
+    for size in (1, 2):
+        export_csv(spark.range(size), report)
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(spark.range(3).where("raise_error('stopped') IS NULL"), report)
+    assert spark.read.csv(report, header=True).count() == 2
+    assert spark.read.csv(f"{tmp_path}/_report.versions/v00000001", header=True).count() == 1
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path))
+
+
+def test_appending_two_distant_days_reads_none_between_them(spark, tmp_path):
+    def offer(*months: int):
+        entries = [(month, f"2025-0{month}-01") for month in months]
+        return append_new(literal_table(spark, entries, "key INT, day DATE"), str(tmp_path), ["key"])
+
+    offer(1, 5)
+    for file in (tmp_path / "day=2025-05-01").glob("*.parquet"):
+        file.write_text("spoiled on purpose, so that reading it fails")
+    assert rows(offer(1, 9).where("day != '2025-05-01'"), "key") == [(1,), (9,)]
+
+
 def test_appending_adds_only_what_is_new(spark, tmp_path):
     def offer(*entries):
         return rows(append_new(literal_table(spark, entries, "key INT, day DATE"), str(tmp_path), ["key"]))
@@ -80,7 +104,8 @@ def test_appending_adds_only_what_is_new(spark, tmp_path):
     assert (tmp_path / "day=2025-01-02").is_dir()
 
 
-def test_log_files_keep_their_line_numbers_when_they_are_split(spark, tmp_path):
+def test_log_files_keep_their_line_numbers_when_they_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "SPLIT_BYTES", 2000)
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3000)]
     files = {
         "web/mp1.example.test/a b+c%20.log": "\r\n".join(lines).encode(),
@@ -91,8 +116,7 @@ def test_log_files_keep_their_line_numbers_when_they_are_split(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(content)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = rows(read_log_files(spark, str(tmp_path)).drop("shipped_at"))
+    found = rows(read_log_files(spark, str(tmp_path)).lines.drop("shipped_at"))
     web, trace, text, packed = files
     assert found == [
         (trace, 1, "KÖ-1", "trace", "first"),
@@ -103,6 +127,35 @@ def test_log_files_keep_their_line_numbers_when_they_are_split(spark, tmp_path):
     ]
 
 
+def test_every_file_is_read_or_reported_whatever_its_name_and_encoding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "SPLIT_BYTES", 6)
+    # In UTF-16, the characters of the first line hold the bytes of a line feed, out of step.
+    lines = ["\u0100\u0a01\u0100", "", "😀" * 9, "a\rb"]
+    text = "\r\n".join(lines)
+    readable = {
+        "_sub/.le.log": codecs.BOM_LE + text.encode("utf-16-le"),
+        "_Notify.log": codecs.BOM_BE + f"{text}\n".encode("utf-16-be"),
+        ".sub/x.gz": gzip.compress(text.encode("utf-16")),
+        "x._COPYING_": text.encode("utf-8-sig"),
+    }
+    # Made-up damage: a stray byte, a false archive, and a last character that is still being written.
+    others = {"binary": b"fine\nstill fine\n\xff\n", "false.gz": b"plain", "live": "é".encode()[:1], "empty": b""}
+    for name, content in (readable | others).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    files = read_log_files(spark, str(tmp_path))
+    expected = [(name, number, line) for name in readable for number, line in enumerate(lines, start=1)]
+    assert rows(files.lines, "path", "line_no", "line") == sorted([*expected, ("live", 1, "\ufffd")])
+    reasons = [(name, reason.split(":")[0]) for name, reason in rows(files.unreadable)]
+    assert reasons == [("binary", "BAD_ENCODING"), ("false.gz", "CANNOT_READ")]
+
+
+def test_a_device_list_that_spark_would_skip_is_named(spark, tmp_path):
+    (tmp_path / "_pilot.csv").write_text("ComputerName,MAC\npc1,m1\n")
+    with pytest.raises(ValueError, match="_pilot.csv"):
+        read_device_csv(spark, str(tmp_path), "Pilot")
+
+
 def test_device_lists_are_read_by_header_and_numbered_across_files(spark, tmp_path):
     (tmp_path / "b.csv").write_text("MAC,Note,ComputerName\nm3,,pc3\n")
     (tmp_path / "a.csv").write_text('MAC,Note,ComputerName\nm1,"one, ""two""",pc1\n,x, pc2\n')

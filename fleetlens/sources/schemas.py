@@ -119,6 +119,8 @@ SITE_SERVERS = """
 
 LOG_LINES = "path STRING, line_no BIGINT, host STRING, log_type STRING, shipped_at TIMESTAMP, line STRING"
 
+REGISTRY_EXPORTS = "export_id BIGINT, snapshot_id BIGINT, file_name STRING, content BINARY"
+
 TABLES = {
     "devices": DEVICES,
     "hardware_inventory": HARDWARE_INVENTORY,
@@ -133,4 +135,5 @@ TABLES = {
     "server_polls": SERVER_POLLS,
     "site_servers": SITE_SERVERS,
     "log_lines": LOG_LINES,
+    "registry_exports": REGISTRY_EXPORTS,
 }

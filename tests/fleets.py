@@ -20,6 +20,7 @@ GUARANTEES = {
     "server_polls": (["poll_id", "server_id", "polled_at", "received_at"], True),
     "site_servers": (["server_id", "server_name"], False),
     "log_lines": (["path", "line_no", "host", "log_type", "shipped_at", "line"], True),
+    "registry_exports": (["export_id", "snapshot_id", "file_name"], True),
 }
 FILES_PER_TABLE = 3
 
@@ -65,6 +66,9 @@ def _damaged(value, chance: random.Random):
         return [] if chance.random() < 0.03 else [_damaged(item, chance) for item in items]
     if isinstance(value, str) and chance.random() < 0.1:
         return _mangled(value, chance)
+    if isinstance(value, bytes) and chance.random() < 0.2:
+        cut = chance.randint(0, len(value))
+        return value[:cut] + chance.choice([b"", chance.randbytes(1) + value[cut + 1 :]])
     if type(value) is int and chance.random() < 0.03:
         return chance.choice([0, -1, value + 1, -value])
     if isinstance(value, float) and chance.random() < 0.05:

@@ -53,7 +53,7 @@ def first_fragment(text: ColumnOrName, rules: Iterable[tuple[str, str]], default
     return F.coalesce(*[F.when(lowered.contains(fragment.lower()), name) for fragment, name in rules], default)
 
 
-def label(code: Column, labels: Mapping[int, str]) -> Column:
+def label(code: Column, labels: Mapping[int, str] | Mapping[str, str]) -> Column:
     """The label of a code held as a number or as its decimal text; null for unlisted codes."""
     lookup = F.from_json(F.lit(json.dumps(labels)), "map<string,string>")
     return F.try_element_at(lookup, code.cast("string"))

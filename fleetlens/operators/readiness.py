@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.bits import bit_field
 from fleetlens.functions.lists import holds
-from fleetlens.functions.text import is_one_of, is_true, label, mentions
+from fleetlens.functions.text import is_one_of, is_true, label, mentions, trimmed
 from fleetlens.operators.totals import with_grand_total
 
 
@@ -37,6 +37,16 @@ NEWER_INTEL_PLATFORMS = {142: 16, 158: 8}
 EXCEPTED_CPU = "i7-7820hq cpu @ 2.90ghz"
 EXCEPTED_MODELS = ("surface studio 2", "precision 5520")
 
+REFUSALS = {
+    "NO_VENDOR": "it names no vendor",
+    "ARCHITECTURE": "its architecture is neither x86 nor ARM64",
+    "VENDOR": "its vendor is not accepted for this architecture",
+    "ATOMICS": "it lacks atomic instructions",
+    "PLATFORM": "it is of the older of two generations that share its model number",
+    "FAMILY": "its family is too old or unknown",
+}
+NOT_COLLECTED = "No check was run, because the device's readiness facts were not collected."
+
 MIN_TPM_VERSION = 2
 GIB = 1 << 30
 
@@ -49,6 +59,12 @@ def cpu_support(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def cpu_refusal_reasons(snapshots: DataFrame) -> DataFrame:
+    """For each processor that was probed, why its family is refused, if it is, and its ``details`` as in the log."""
+    probed = _with_checks(snapshots, DEFAULT_THRESHOLDS).where(F.col("processor") != UNDETERMINED)
+    return probed.select("machine_id", _refusal()["reason"].alias("reason"), _cpu_details().alias("details"))
+
+
 def readiness_checks(snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """PASS, FAIL or UNDETERMINED for each of the five checks; all null where nothing was collected."""
     return _with_checks(snapshots, thresholds).select("machine_id", *CHECKS)
@@ -104,7 +120,7 @@ def _with_checks(snapshots: DataFrame, thresholds: Thresholds) -> DataFrame:
             (_fact("address_width") == thresholds.address_width)
             & (_fact("clock_mhz") > thresholds.clock_mhz)
             & (_fact("logical_cores") >= thresholds.logical_cores)
-            & _is_supported_cpu()
+            & F.col("is_supported_cpu")
         ),
         # Firmware that offers secure boot passes even while the feature is switched off.
         "secure_boot": F.when(secure_boot.isin("on", "off"), PASS)
@@ -115,6 +131,7 @@ def _with_checks(snapshots: DataFrame, thresholds: Thresholds) -> DataFrame:
     def unless_probe_failed(check: str) -> Column:
         return F.when(holds(_fact("failed_probes"), CHECKS[check]), UNDETERMINED).otherwise(results[check])
 
+    snapshots = snapshots.withColumn("is_supported_cpu", _is_supported_cpu())
     return snapshots.withColumns({check: F.when(_fact("collected"), unless_probe_failed(check)) for check in CHECKS})
 
 
@@ -170,21 +187,58 @@ def _is_supported_cpu() -> Column:
     )
 
 
+def _printed(template: str, *facts: str) -> Column:
+    """The template with a fact for each '%s', and nothing for a null one."""
+    return F.format_string(template, *[F.coalesce(_fact(name).cast("string"), F.lit("")) for name in facts])
+
+
+def _refusal() -> Column:
+    """The ``reason`` why a processor is refused, or null, and the ``note`` on it that upgrade dashboards expect."""
+
+    def outcome(reason: Column | str, note: Column | str) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(note).alias("note"))
+
+    vendor, architecture = F.lower(_fact("cpu_vendor")), _fact("architecture")
+    is_arm, is_refused = architecture == ARM64_ARCHITECTURE, ~F.col("is_supported_cpu")
+    model, stepping = _model_and_stepping()
+    depends_on_platform = (
+        (vendor == INTEL.lower()) & (_fact("cpu_family") == 6) & (stepping == 9) & model.isin(*NEWER_INTEL_PLATFORMS)
+    )
+    platform = F.format_string("PlatformId %d", F.coalesce(_fact("platform_id"), F.lit(-1)))
+    identity = _printed(
+        "Manufacturer: %s, Architecture: %s, CPUFamily: %s, ProcessorRevision: %s",
+        *("cpu_vendor", "architecture", "cpu_family", "cpu_revision"),
+    )
+    is_known_architecture = is_true(architecture.isin(*X86_ARCHITECTURES, ARM64_ARCHITECTURE))
+    return (
+        F.when(trimmed(vendor) == "", outcome("NO_VENDOR", "Manufacturer is null or empty"))
+        .when(~is_known_architecture, outcome("ARCHITECTURE", F.concat(F.lit("Unsupported CPU category. "), identity)))
+        .when(
+            is_arm & (vendor != QUALCOMM.lower()),
+            outcome("VENDOR", "The processor isn't currently supported for Windows 11"),
+        )
+        .when(is_arm & is_refused, outcome("ATOMICS", "Processor does not implement ARM v8.1 atomic instruction"))
+        .when(~is_arm & ~is_one_of(vendor, INTEL, AMD), outcome("VENDOR", F.concat(F.lit("Unsupported "), identity)))
+        .when(depends_on_platform, outcome(F.when(is_refused, "PLATFORM"), platform))
+        .otherwise(outcome(F.when(is_refused, "FAMILY"), ""))
+    )
+
+
+def _cpu_details() -> Column:
+    facts = _printed(
+        "{AddressWidth=%s; MaxClockSpeed=%s; NumberOfLogicalCores=%s; Manufacturer=%s; Caption=%s; ",
+        *("address_width", "clock_mhz", "logical_cores", "cpu_vendor", "cpu_caption"),
+    )
+    return F.concat(facts, _refusal()["note"], F.lit("}"))
+
+
 def _log_text() -> Column:
     """One '<check>: <finding>. <result>; ' entry per check, in the wording that upgrade dashboards parse."""
 
     def size(attribute: str, gigabytes: Column, absent: str) -> Column:
         return F.when(gigabytes.isNull(), absent).otherwise(F.format_string(f"{attribute}=%.0fGB", gigabytes))
 
-    cpu_facts = {
-        "AddressWidth": "address_width",
-        "MaxClockSpeed": "clock_mhz",
-        "NumberOfLogicalCores": "logical_cores",
-        "Manufacturer": "cpu_vendor",
-        "Caption": "cpu_caption",
-    }
-    cpu_format = "{" + "".join(f"{attribute}=%s; " for attribute in cpu_facts) + "}"
-    cpu_values = [F.coalesce(_fact(name).cast("string"), F.lit("")) for name in cpu_facts.values()]
+    refusal = F.concat(F.lit("Not supported, because "), label(_refusal()["reason"], REFUSALS))
     tpm = (
         F.when(_fact("tpm_present"), F.format_string("TPMVersion=%s", _fact("tpm_version")))
         .when(~_fact("tpm_present"), "TPMVersion=False")
@@ -195,7 +249,7 @@ def _log_text() -> Column:
         "storage": (size("OSDiskSize", _disk_gb(), "Storage is null"), "OSDiskSize=Undetermined"),
         "memory": (size("System_Memory", _memory_gb(), "Memory is null"), "System_Memory=Undetermined"),
         "tpm": (tpm, "TPMVersion=Undetermined"),
-        "processor": (F.format_string(cpu_format, *cpu_values), "Processor=Undetermined"),
+        "processor": (F.concat_ws(" ", _cpu_details(), refusal), "Processor=Undetermined"),
         "secure_boot": (F.when(F.col("secure_boot") == PASS, "Capable").otherwise("Not capable"), "Undetermined"),
     }
 
@@ -207,4 +261,4 @@ def _log_text() -> Column:
         for check, (found, unknown) in findings.items()
     ]
     exception = F.when(F.col("overridden"), entry("i7-7820hq CPU", F.trim(_fact("model")), F.lit(PASS)))
-    return F.concat_ws("", *entries, exception)
+    return F.when(_fact("collected"), F.concat_ws("", *entries, exception)).otherwise(NOT_COLLECTED)

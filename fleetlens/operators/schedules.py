@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.bits import bit_field
-from fleetlens.functions.text import label, matches
+from fleetlens.functions.text import label, matches, non_empty
+from fleetlens.operators.lines import computed_once
 
 # The types of service window, worded as the agent words them.
 WINDOW_TYPES = {
@@ -32,7 +33,7 @@ def maintenance_windows(snapshots: DataFrame) -> DataFrame:
     windows = (
         snapshots.select("machine_id", F.inline("service_windows"))
         .where(~F.col("window_type").eqNullSafe(BUSINESS_HOURS_TYPE))
-        .withColumn("bits", F.shiftleft(halves[0], 32).bitwiseOR(halves[1]))
+        .transform(computed_once, "bits", F.shiftleft(halves[0], 32).bitwiseOR(halves[1]))
         .withColumn("recurrence", label(_field(42, 3), RECURRENCES))
     )
     start_time = F.try_make_timestamp_ltz(
@@ -72,25 +73,30 @@ def describe_windows(windows: DataFrame) -> DataFrame:
         many = F.concat(F.lit("Every "), F.col("period").cast("string"), F.lit(f" {unit}s"))
         return F.when(F.col("period") == 1, f"Every {unit}").otherwise(many)
 
+    def counted(number: Column, unit: str) -> Column:
+        return F.when(number == 1, f"1 {unit}").when(number > 1, F.format_string(f"%d {unit}s", number))
+
+    parts = map(counted, _days_hours_minutes(F.col("period")), ("day", "hour", "minute"))
+    interval = F.concat(F.lit("Every "), F.coalesce(non_empty(F.concat_ws(", ", *parts)), F.lit("0 minutes")))
     week_day = label(F.col("week_day"), dict(enumerate(DAY_NAMES, start=1)))
     week_order = label(F.col("week_order"), dict(enumerate(WEEK_ORDERS, start=1)))
     month_day = F.when(F.col("month_day") == 0, "the last day").otherwise(F.format_string("day %d", "month_day"))
     schedule = _by_recurrence(
         NONE=F.lit("Once"),
-        INTERVAL=every("minute"),
+        INTERVAL=interval,
         WEEKLY=F.concat(every("week"), F.lit(" on "), week_day),
         MONTHLY_WEEKDAY=F.concat(every("month"), F.lit(" on the "), week_order, F.lit(" "), week_day),
         MONTHLY_DATE=F.concat(every("month"), F.lit(" on "), month_day),
     )
     minutes = F.col("duration_minutes")
-    duration = F.format_string("%02d:%02d:%02d", F.floor(minutes / 1440), F.floor(minutes / 60) % 24, minutes % 60)
-    return windows.select(
+    duration = F.format_string("%02d:%02d:%02d", *_days_hours_minutes(minutes))
+    return computed_once(windows, "schedule", schedule).select(
         "machine_id",
         "window_id",
         "type_label",
         "start_time",
         F.when(minutes.isNotNull(), duration).alias("duration"),
-        schedule.alias("schedule"),
+        "schedule",
     )
 
 
@@ -115,5 +121,9 @@ def _minutes(minutes: Column, hours: Column, days: Column) -> Column:
     return minutes + 60 * hours + 1440 * days
 
 
+def _days_hours_minutes(minutes: Column) -> tuple[Column, Column, Column]:
+    return F.floor(minutes / 1440), F.floor(minutes / 60) % 24, minutes % 60
+
+
 def _by_recurrence(**values: Column) -> Column:
     return F.coalesce(*[F.when(F.col("recurrence") == name, value) for name, value in values.items()])

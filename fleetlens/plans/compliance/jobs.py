@@ -59,6 +59,11 @@ def upgrade_readiness_by_site(
     return readiness.readiness_by_site(_snapshots(spark, data_dir), thresholds)
 
 
+def cpu_refusal_reasons(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Say why each unsupported processor is refused for the upgrade, with its details as the log shows them."""
+    return readiness.cpu_refusal_reasons(_snapshots(spark, data_dir))
+
+
 def cpu_support(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell whether each device's processor is of a generation that the upgrade supports."""
     return readiness.cpu_support(_snapshots(spark, data_dir))

@@ -9,7 +9,12 @@ SELECT
     ) AS duration,
     CASE recurrence
         WHEN 'NONE' THEN 'Once'
-        WHEN 'INTERVAL' THEN replace(every, '?', 'minute')
+        WHEN 'INTERVAL' THEN 'Every ' || regexp_replace(concat_ws(
+            ', ',
+            nullif(period // 1440, 0) || ' days',
+            nullif(period % 1440 // 60, 0) || ' hours',
+            if(period = 0, 0, nullif(period % 60, 0)) || ' minutes'
+        ), '\b(1 [a-z]+)s', '\1', 'g')
         WHEN 'WEEKLY' THEN replace(every, '?', 'week') || ' on ' || day_name
         WHEN 'MONTHLY_WEEKDAY' THEN replace(every, '?', 'month') || ' on the ' || order_name || ' ' || day_name
         WHEN 'MONTHLY_DATE'

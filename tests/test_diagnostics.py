@@ -12,7 +12,7 @@ def test_the_newest_snapshot_wins_and_ties_go_to_the_highest_id(spark):
 def test_schedule_tokens(spark):
     cases = {
         "14651D8010080000": (at("2024-01-05 03:05"), "00:02:00", "Once"),
-        "B6DD2D9E2011E608": (at("2024-02-29 22:45"), "00:04:30", "Every 1815 minutes"),
+        "B6DD2D9E2011E608": (at("2024-02-29 22:45"), "00:04:30", "Every 1 day, 6 hours, 15 minutes"),
         "00223d80005f4000": (at("2024-03-02 01:00"), "01:00:00", "Every 2 weeks on Saturday"),
         "7A9E4D8060231A00": (at("2024-04-30 20:30"), "00:12:00", "Every month on the last Tuesday"),
         "EEFFCDBB00280C00": (at("2024-12-31 23:59"), "00:00:59", "Every 3 months on the last day"),

@@ -97,8 +97,33 @@ def test_log_text_explains_each_check(spark):
         "TPM: TPMVersion=False. FAIL; Processor: Processor=Undetermined. UNDETERMINED; "
         "SecureBoot: Undetermined. UNDETERMINED; "
     )
-    assert excepted.endswith("}. FAIL; SecureBoot: Capable. PASS; i7-7820hq CPU: Precision 5520. PASS; ")
-    assert not_run == ""
+    assert excepted.endswith(
+        "PlatformId 32} Not supported, because it is of the older of two generations that share its model number. "
+        "FAIL; SecureBoot: Capable. PASS; i7-7820hq CPU: Precision 5520. PASS; "
+    )
+    assert not_run == "No check was run, because the device's readiness facts were not collected."
+
+
+def test_each_refusal_of_a_processor_has_its_reason_and_note(spark):
+    identity = "Manufacturer: {}, Architecture: {}, CPUFamily: 6, ProcessorRevision: 42240"
+    arm, shared_model = {"architecture": 12, "cpu_vendor": readiness.QUALCOMM}, {"cpu_revision": 142 << 8 | 9}
+    cases = [
+        ({}, None, ""),
+        ({"cpu_vendor": " "}, "NO_VENDOR", "Manufacturer is null or empty"),
+        ({"architecture": None}, "ARCHITECTURE", "Unsupported CPU category. " + identity.format("GenuineIntel", "")),
+        ({"architecture": 12}, "VENDOR", "The processor isn't currently supported for Windows 11"),
+        ({"cpu_vendor": "Other"}, "VENDOR", "Unsupported " + identity.format("Other", 9)),
+        (arm, "ATOMICS", "Processor does not implement ARM v8.1 atomic instruction"),
+        ({**arm, "arm_atomics": True}, None, ""),
+        (shared_model, "PLATFORM", "PlatformId -1"),
+        ({**shared_model, "platform_id": 16}, None, "PlatformId 16"),
+        ({"cpu_revision": None}, "FAMILY", ""),
+    ]
+    devices = devices_with(spark, *[case[0] for case in cases], {"failed_probes": ["Processor"]}, {"collected": False})
+    found = rows(readiness.cpu_refusal_reasons(devices))
+    assert [(reason, details.split("Caption=Family 6; ")[1]) for _, reason, details in found] == [
+        (reason, note + "}") for _, reason, note in cases
+    ]
 
 
 def test_log_text_agrees_with_the_checks_on_a_whole_fleet(spark, damaged_fleet):

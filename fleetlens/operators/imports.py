@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import is_true, name_key, trimmed
 from fleetlens.operators.fragments import prefixes_found
 from fleetlens.operators.joins import left_join_many, spread_join
+from fleetlens.operators.numbering import numbered
 
 MAC_LENGTH = len("00:11:22:33:44:55")
 MIN_NAME_LENGTH = 2
 # The site gives ids that start with these digits to devices it has only discovered, not imported.
 DISCOVERED_ID_PREFIX = "20"
 MAX_MACHINE_ID = 2**63 - 1
+# No id from here up looks discovered.
+SPARE_IDS_FROM = 3 * 10**18
 
 ADDING_ACTIONS = ("NEW", "REPLACE_DISCOVERED")
 ACCEPTED_ACTIONS = (*ADDING_ACTIONS, "CHANGE_MAC", "REINSTALL")
@@ -105,7 +108,7 @@ def rows_with_action(plan: DataFrame, *actions: str) -> DataFrame:
 def apply_import(devices: DataFrame, plan: DataFrame) -> DataFrame:
     """The next device table, with each device's ``previous_id`` and its ``change``: KEPT, UPDATED or ADDED.
 
-    Runs two one-row aggregates at once, to choose the ids of the added devices.
+    The added devices are numbered at once, in the order of their rows, and get a run of unused ids.
     """
     imported = {"name": F.upper("name"), "mac_addresses": F.array("mac")}
     changes = plan.where(F.col("action").isin("REPLACE_DISCOVERED", "CHANGE_MAC")).select(
@@ -121,8 +124,9 @@ def apply_import(devices: DataFrame, plan: DataFrame) -> DataFrame:
             F.when(F.col("action").isNull(), "KEPT").otherwise("UPDATED").alias("change"),
         )
     )
-    added = rows_with_action(plan, *ADDING_ACTIONS).select(
-        _new_machine_id(devices, plan).alias("machine_id"),
+    adding = numbered(rows_with_action(plan, *ADDING_ACTIONS), "place", "row_no")
+    added = adding.select(
+        (F.col("place") + _start_of_free_ids(devices, max(adding.count(), 1))).alias("machine_id"),
         *[value.alias(column) for column, value in imported.items()],
         F.lit("ADDED").alias("change"),
     )
@@ -143,11 +147,16 @@ def first_free_id(highest_id: int, ids_needed: int) -> int:
     return first
 
 
-def _new_machine_id(devices: DataFrame, plan: DataFrame) -> Column:
-    """An unused id for each ``row_no``; offsetting the row numbers avoids a global sort."""
+def _start_of_free_ids(devices: DataFrame, ids_needed: int) -> int:
+    """The first of a run of unused ids: above the highest or, if there is no room, in the first empty stretch."""
     (highest_id,) = devices.agg(F.max("machine_id")).first()
-    first_row, last_row = plan.agg(F.min("row_no"), F.max("row_no")).fillna(0).first()
-    return F.col("row_no") - first_row + first_free_id(highest_id or 0, last_row - first_row + 1)
+    if (highest_id or 0) + ids_needed <= MAX_MACHINE_ID:
+        return first_free_id(highest_id or 0, ids_needed)
+    in_range = devices.where(F.col("machine_id") >= SPARE_IDS_FROM)
+    taken = in_range.selectExpr(f"(machine_id - {SPARE_IDS_FROM}) DIV {ids_needed} AS stretch").distinct()
+    candidates = taken.selectExpr("stretch + 1 AS stretch").union(devices.sparkSession.range(1))
+    (empty,) = candidates.join(taken, "stretch", "anti").agg(F.min("stretch")).first()
+    return SPARE_IDS_FROM + empty * ids_needed
 
 
 def _cleaned(import_rows: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def test_run_writes_devices_rules_rejects_and_a_log(spark, site_folder, tmp_path
         (4, "the MAC has fewer than 17 characters"), (5, "a device of another name has the MAC"),
     ]
     log = rows(
-        parse_trace_lines(read_log_files(spark, f"{tmp_path}/device_import_log", "trace")), "message", "severity"
+        parse_trace_lines(read_log_files(spark, f"{tmp_path}/device_import_log", "trace").lines), "message", "severity"
     )
     assert [severity for _, severity in log] == [1, 1, 1, 2, 2, 1, 1, 1]
     assert log[2][0] == f"Row 3: CHANGE_MAC Bravo ({mac(12)}) for 'Nowhere', device 8"
@@ -188,3 +188,13 @@ def test_fragment_joins_equal_testing_every_pair(spark):
     assert rows(substrings_found(*tables), "text", "fragment") == sorted(
         (t, f) for f in fragments for t in texts if f in t
     )
+
+
+def test_ids_are_found_when_the_highest_is_taken_and_rows_are_sparse(spark, tmp_path):
+    taken = [imports.MAX_MACHINE_ID, imports.SPARE_IDS_FROM + 1]
+    devices = [{"machine_id": number, "name": f"old{number}"} for number in taken]
+    typed = [{"row_no": 10 ** (9 * n), "name": f"new{n}", "mac": f"00:00:00:00:00:0{n}"} for n in (1, 2)]
+    data_dir = write_fleet(tmp_path, devices=devices, import_rows=typed, device_collections=[])
+    assert rows(jobs.device_import_run(spark, data_dir).where("change = 'ADDED'"), "machine_id", "name") == [
+        (imports.SPARE_IDS_FROM + 2, "NEW1"), (imports.SPARE_IDS_FROM + 3, "NEW2"),
+    ]

@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.text import is_true
+from fleetlens.functions.times import DAY, period_number
 from fleetlens.operators.ranking import newest
 from fleetlens.sources import folders
 from fleetlens.sources.versions import complete_versions, new_version
@@ -16,6 +17,12 @@ from fleetlens.sources.versions import complete_versions, new_version
 WHOLE, CHANGES = "table.parquet", "changes.parquet"
 BATCH_MARK = "_BATCH_"
 DELETED = "_deleted"
+WEEK = "week"
+
+
+def week_of(time: Column | str) -> Column:
+    """The number of the week that a table files a time under."""
+    return period_number(time, 7 * DAY)
 
 
 @dataclass
@@ -24,6 +31,8 @@ class KeyedTable:
 
     A batch's row replaces the stored row of its key or, if its ``_deleted`` column is true, deletes it.
     With ``newest_by``, the row that is greatest in those columns wins instead, whichever came first.
+    If a key column is named as ``timed_by``, rows are stored by its ``week``, and a read that narrows the
+    table to some weeks opens no others.
 
     A batch becomes one atomic version (see ``sources.versions``) that holds only its own rows, so it costs
     in proportion to the batch and not to the table. Reading merges the changes into the last whole table,
@@ -35,12 +44,13 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
+    timed_by: str | None = None
     compact_after: int = 16
     _written: list[str] = field(default_factory=list, init=False)
 
     def read(self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by their keys before they are merged, to spare a full shuffle."""
-        reader = spark.read.schema(StructType([*self.schema]).add(DELETED, "boolean"))
+        reader = spark.read.schema(StructType([*self.schema]).add(DELETED, "boolean").add(WEEK, "long"))
         layers = [reader.parquet(path) for path in self._layer_paths(spark)] or [reader.parquet()]
         if narrow is not None:
             layers = [narrow(layer) for layer in layers]
@@ -57,7 +67,7 @@ class KeyedTable:
             return
         earlier = self._layer_paths(spark)
         with new_version(spark, self.path) as folder:
-            rows.write.parquet(f"{folder}/{CHANGES if earlier else WHOLE}")
+            self._write(rows, f"{folder}/{CHANGES if earlier else WHOLE}")
             folders.create_file(spark, f"{folder}/{BATCH_MARK}{batch_id}")
         self._written.append(folder)
         if len(earlier) >= self.compact_after:
@@ -68,12 +78,18 @@ class KeyedTable:
         superseded = self._layer_paths(spark)
         current = self.read(spark).sortWithinPartitions(*self.keys)
         with new_version(spark, self.path) as folder:
-            current.write.parquet(f"{folder}/{WHOLE}")
+            self._write(current, f"{folder}/{WHOLE}")
         while self._written and f"{self._written[0]}/{WHOLE}" < superseded[-1]:
             folders.remove(spark, self._written.pop(0))
         self._written.append(folder)
         return f"{folder}/{WHOLE}"
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.timed_by:
+            rows.withColumn(WEEK, week_of(self.timed_by)).write.partitionBy(WEEK).parquet(path)
+        else:
+            rows.write.parquet(path)
+
     def _layer_paths(self, spark: SparkSession) -> list[str]:
         """The changes since the last whole table and then that table, newest first."""
         paths = []

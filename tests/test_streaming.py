@@ -80,12 +80,26 @@ def test_a_late_message_joins_two_bursts_while_the_stream_runs(spark, tmp_path):
 @pytest.mark.parametrize(("max_delay", "first_hour"), [(None, 2), ("1 hour", 1)])
 def test_only_a_maximum_delay_shuts_late_polls_out(spark, tmp_path, max_delay, first_hour):
     for number, time in enumerate(["2025-02-01 00:10", "2025-02-03 00:00", "2025-02-01 00:20"]):
-        poll = {"poll_id": number, "server_id": 1, "polled_at": at(time), "received_at": at("2025-02-03")}
+        poll = {"poll_id": number, "server_id": 1, "polled_at": at(time), "received_at": at(time)}
         data_dir = write_fleet(tmp_path / "in", server_polls=[poll, poll])
         hourly = jobs.stream_hourly_clients(spark, data_dir, str(tmp_path / "out"), max_delay=max_delay)
     assert rows(hourly, "hour", "polls") == [(at("2025-02-01"), first_hour), (at("2025-02-03"), 1)]
 
 
+def test_a_poll_dated_ahead_shuts_none_out_and_its_week_is_not_read_again(spark, tmp_path):
+    for number, time in enumerate(["2030-01-01", "2025-02-01 00:10", "2025-02-01 00:20"]):
+        poll = {"poll_id": number, "server_id": 1, "polled_at": at(time), "received_at": at(f"2025-02-01 0{number}:30")}
+        data_dir = write_fleet(tmp_path / "in", server_polls=[poll])
+        hourly = jobs.stream_hourly_clients(spark, data_dir, str(tmp_path / "out"), max_delay="10 days")
+        if number == 0:
+            (stored,) = (tmp_path / "out").rglob("week=*/*.parquet")
+            stored.write_text("spoiled on purpose, so that reading it fails")
+    on_time = KeyedTable(f"{tmp_path}/out/hourly_clients/result", hourly.schema, ["hour"]).read(
+        spark, narrow=lambda layer: layer.where(f"NOT {stored.parent.name}")
+    )
+    assert rows(on_time, "hour", "polls") == [(at("2025-02-01"), 2)]
+
+
 def test_keyed_table_replaces_deletes_skips_replays_and_compacts(spark, tmp_path):
     def batch(*entries):
         return literal_table(spark, entries, "key INT, value INT, _deleted BOOLEAN")

@@ -194,7 +194,12 @@ def test_ids_are_found_when_the_highest_is_taken_and_rows_are_sparse(spark, tmp_
     taken = [imports.MAX_MACHINE_ID, imports.SPARE_IDS_FROM + 1]
     devices = [{"machine_id": number, "name": f"old{number}"} for number in taken]
     typed = [{"row_no": 10 ** (9 * n), "name": f"new{n}", "mac": f"00:00:00:00:00:0{n}"} for n in (1, 2)]
-    data_dir = write_fleet(tmp_path, devices=devices, import_rows=typed, device_collections=[])
+    data_dir = write_fleet(
+        tmp_path,
+        devices=devices,
+        import_rows=[{**row, "collection_name": "Pilot"} for row in typed],
+        device_collections=[{"collection_id": "C1", "name": "Pilot"}],
+    )
     assert rows(jobs.device_import_run(spark, data_dir).where("change = 'ADDED'"), "machine_id", "name") == [
         (imports.SPARE_IDS_FROM + 2, "NEW1"), (imports.SPARE_IDS_FROM + 3, "NEW2"),
     ]

@@ -112,7 +112,7 @@ def test_a_stopped_cleanup_changes_nothing_and_a_restart_finishes_it(spark, cata
     assert rows(published(spark, output, "revision_edges")) == [(3, 99, "prerequisite")]
     assert published(spark, output, "catalog_events").count() == 3
 
-    log = column(trace_records(read_log_files(spark, f"{output}_log")), "message", order="path")
+    log = column(trace_records(read_log_files(spark, f"{output}_log").lines), "message", order="path")
     assert [message.split(",")[0] for message in log[1:3]] == ["Begin sync_history_purge", "End sync_history_purge"]
     assert "duration" in log[2] and "declined_update_purge failed" in log[8]
     assert log[0].startswith("Counts before: total_updates=7") and log[-1].startswith("Counts after: total_updates=1")

@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 2 << 20
+# A batch is held several times over, outside the heap and in Python, which adds up at Spark's own limit of 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 
 # Turns texts into columns that have one value per text.
 TextStep = Callable[[list[str]], Sequence]
@@ -38,7 +41,13 @@ def map_texts(
 
 
 def with_text_bytes(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and ``text`` as bytes that are never null, which is what ``text_slices`` reads."""
+    """The ``keep`` columns and ``text`` as bytes that are never null, which is what ``text_slices`` reads.
+
+    A session that has no limit of its own for the bytes of an Arrow batch is given one.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return documents.select(*keep, F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
 
 

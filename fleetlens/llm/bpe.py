@@ -10,7 +10,6 @@ from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import pairwise
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import SLICE_BYTES, map_texts, sliced
+from fleetlens.llm.bpe_text import TextRules
 from fleetlens.llm.bpe_vocabulary import Vocabulary
 
 BLOCK_CHARACTERS = 1 << 16
@@ -158,7 +158,7 @@ class TextEncoder:
         self._vocabulary = vocabulary
         self._block_characters = block_characters
         self._transducer = WordTransducer(vocabulary)
-        self._word = regex.compile(vocabulary.word_pattern)
+        self._rules = TextRules(vocabulary)
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         # No Unicode normal form joins or swaps such a character with the one before it.
@@ -179,16 +179,13 @@ class TextEncoder:
         while start < end:
             cut = self._safe_cut.search(text, min(start + self._block_characters, end), end)
             block = text[start : (start := cut.start() if cut else end)]
-            for name in self._vocabulary.normalizers:
-                # Tokenizers lower-case each character on its own, so a final sigma gets no special form.
-                block = block.replace("Σ", "σ").lower() if name == "Lowercase" else normalize(name, block)
-            yield block, start == end
+            yield self._rules.normalized(block), start == end
 
     def _encode_blocks(self, blocks: Iterable[tuple[str, bool]]) -> Iterator[bytes]:
         held = ""
         for block, is_last in blocks:
             if is_last:
-                words, begun = self._word.findall(held + block, concurrent=False), ""
+                words, begun = self._rules.words(held + block), ""
             else:
                 words, begun, held = self._split_unfinished(held + block)
             if words and self._transducer.window:
@@ -199,11 +196,11 @@ class TextEncoder:
     def _split_unfinished(self, block: str) -> tuple[list[str], str, str]:
         """The words that surely end in the block, the sure beginning of the next, and the undecided rest."""
         words, undecided = [], max(len(block) - WORD_MARGIN, 0)
-        for word in self._word.finditer(block):
-            if word.end() > undecided:
-                rest = max(word.start(), word.end() - WORD_MARGIN)
-                return words, block[word.start() : rest], block[rest:]
-            words.append(word[0])
+        for start, end in self._rules.word_spans(block):
+            if end > undecided:
+                rest = max(start, end - WORD_MARGIN)
+                return words, block[start:rest], block[rest:]
+            words.append(block[start:end])
         return words, "", block[undecided:]
 
 

@@ -28,6 +28,8 @@ ODD_TEXTS = [
     prose(1, 30_000),
 ]
 FRAGMENTS = [*"ab'sltd !.1\n\tΣé̩́가", "ll", "the", "    ", "!!!!!!!!!", "wordwordword", "<|endoftext|>"]
+# A mark, a capital, a letter and a digit that only some editions of Unicode know, and an emoji.
+FRAGMENTS += "\u1df9\ua7cb\U000323b0\U00011de0\U0001fae0"
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -56,6 +58,15 @@ def test_ids_do_not_depend_on_where_blocks_end(tokenizers, fragments, block):
     assert ids_of(bpe.TextEncoder(vocabulary, block), text) == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_classed_cased_and_ordered_as_in_the_library(tokenizers, plane):
+    vocabulary, library = tokenizers
+    characters = [chr(code) for code in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= code < 0xE000]
+    texts = [f"a{character}\u0323 !\u0301{character}1" for character in characters]
+    encoder, expected = bpe.TextEncoder(vocabulary), library.encode_batch(texts, add_special_tokens=False)
+    assert not [text for text, known in zip(texts, expected, strict=True) if ids_of(encoder, text) != known.ids]
+
+
 @pytest.mark.parametrize("letters", ["a", "ha", "etaoin", "abcdefghijklmnopqrstuvwxyz"])
 def test_tokens_of_an_endless_word_leave_a_window_of_constant_size(tokenizers, letters):
     (vocabulary, library), word = tokenizers, "".join(random.Random(2).choices(letters, k=20_000))

@@ -20,6 +20,12 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(located).getModificationTime()
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder and its subfolders."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the top of its file system, without scheme or host."""
     file_system, located = _locate(spark, path)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,12 @@ from fleetlens.sources.versions import complete_versions, new_version
 
 WHOLE, CHANGES = "table.parquet", "changes.parquet"
 BATCH_MARK = "_BATCH_"
+# Names the version that merged changes apply to; the versions between the two are superseded.
+BASE_MARK = "_BASE_"
 DELETED = "_deleted"
 WEEK = "week"
+# A layer is rewritten only if it is at most this many times as large as the layers above it together.
+MERGE_RATIO = 2
 
 
 def week_of(time: Column | str) -> Column:
@@ -35,9 +40,11 @@ class KeyedTable:
     table to some weeks opens no others.
 
     A batch becomes one atomic version (see ``sources.versions``) that holds only its own rows, so it costs
-    in proportion to the batch and not to the table. Reading merges the changes into the last whole table,
-    which is written anew once ``compact_after`` changes have piled up. Versions that this object wrote
-    are removed when two compactions lie after them, by which time their readers should be done.
+    in proportion to the batch and not to the table. Reading merges these layers of changes into the last
+    whole table. Once ``compact_after`` have piled up, they are compacted into one. That leaves alone any
+    layer, the whole table included, that is much larger than those above it, so a row is rewritten only a
+    logarithmic number of times. A version that this object wrote is removed by the compaction after the one
+    that superseded it, by which time its readers should be done.
     """
 
     path: str
@@ -46,61 +53,96 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     timed_by: str | None = None
     compact_after: int = 16
-    _written: list[str] = field(default_factory=list, init=False)
+    _written: set[str] = field(default_factory=set, init=False)
 
     def read(self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by their keys before they are merged, to spare a full shuffle."""
-        reader = spark.read.schema(StructType([*self.schema]).add(DELETED, "boolean").add(WEEK, "long"))
-        layers = [reader.parquet(path) for path in self._layer_paths(spark)] or [reader.parquet()]
-        if narrow is not None:
-            layers = [narrow(layer) for layer in layers]
-        numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(reversed(layers))]
-        rows = reduce(DataFrame.unionByName, numbered)
-        if len(layers) > 1:
-            rows = newest(rows, per=self.keys, by=[*self.newest_by, "_layer"])
-        return rows.where(~is_true(DELETED)).select(*self.schema.names)
+        return self._without_deleted(self._merged(spark, self._layer_paths(spark), narrow))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch that has at most one row per key. A batch that is replayed is not even read."""
         spark = rows.sparkSession
-        if batch_id == self._last_batch(spark):
+        if str(batch_id) == self._last_batch(spark):
             return
         earlier = self._layer_paths(spark)
-        with new_version(spark, self.path) as folder:
-            self._write(rows, f"{folder}/{CHANGES if earlier else WHOLE}")
-            folders.create_file(spark, f"{folder}/{BATCH_MARK}{batch_id}")
-        self._written.append(folder)
+        layers = [self._add_layer(rows, CHANGES if earlier else WHOLE, {BATCH_MARK: batch_id}), *earlier]
         if len(earlier) >= self.compact_after:
-            self.compact(spark)
+            self._compact(spark, layers, _worth_merging([folders.size(spark, layer) for layer in layers]))
 
     def compact(self, spark: SparkSession) -> str:
         """Write the current rows as one plain Parquet folder, which any tool can read, and return it."""
-        superseded = self._layer_paths(spark)
-        current = self.read(spark).sortWithinPartitions(*self.keys)
-        with new_version(spark, self.path) as folder:
-            self._write(current, f"{folder}/{WHOLE}")
-        while self._written and f"{self._written[0]}/{WHOLE}" < superseded[-1]:
-            folders.remove(spark, self._written.pop(0))
-        self._written.append(folder)
-        return f"{folder}/{WHOLE}"
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if self.timed_by:
-            rows.withColumn(WEEK, week_of(self.timed_by)).write.partitionBy(WEEK).parquet(path)
+        layers = self._layer_paths(spark)
+        return self._compact(spark, layers, len(layers))
+
+    def _compact(self, spark: SparkSession, layers: list[str], count: int) -> str:
+        """Merge the newest ``count`` layers. Deletions are kept for as long as there is a layer below."""
+        superseded = self._written - set(map(dirname, layers))
+        rows = self._merged(spark, layers[:count]).sortWithinPartitions(*self.keys)
+        marks = {BATCH_MARK: self._last_batch(spark)}
+        if count < len(layers):
+            merged = self._add_layer(rows, CHANGES, marks | {BASE_MARK: basename(dirname(layers[count]))})
         else:
-            rows.write.parquet(path)
+            merged = self._add_layer(self._without_deleted(rows), WHOLE, marks)
+        for folder in superseded:
+            folders.remove(spark, folder)
+        self._written -= superseded
+        return merged
+
+    def _merged(
+        self, spark: SparkSession, paths: list[str], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The winning row or deletion of each key in the given layers."""
+        reader = spark.read.schema(StructType([*self.schema]).add(DELETED, "boolean").add(WEEK, "long"))
+        layers = [reader.parquet(path) for path in paths] or [reader.parquet()]
+        if narrow is not None:
+            layers = [narrow(layer) for layer in layers]
+        numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(reversed(layers))]
+        rows = reduce(DataFrame.unionByName, numbered)
+        if len(layers) > 1:
+            rows = newest(rows, per=self.keys, by=[*self.newest_by, "_layer"])
+        return rows.select(*self.schema.names, DELETED)
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~is_true(DELETED)).drop(DELETED)
+
+    def _add_layer(self, rows: DataFrame, name: str, marks: dict[str, object]) -> str:
+        spark = rows.sparkSession
+        with new_version(spark, self.path) as folder:
+            if self.timed_by:
+                rows.withColumn(WEEK, week_of(self.timed_by)).write.partitionBy(WEEK).parquet(f"{folder}/{name}")
+            else:
+                rows.write.parquet(f"{folder}/{name}")
+            for mark, value in marks.items():
+                if value is not None:
+                    folders.create_file(spark, f"{folder}/{mark}{value}")
+        self._written.add(folder)
+        return f"{folder}/{name}"
 
     def _layer_paths(self, spark: SparkSession) -> list[str]:
-        """The changes since the last whole table and then that table, newest first."""
-        paths = []
+        """The changes that are in force since the last whole table and then that table, newest first."""
+        paths, base = [], None
         for folder in complete_versions(spark, self.path):
+            if base not in (None, basename(folder)):
+                continue
             if folders.exists(spark, f"{folder}/{WHOLE}"):
                 return [*paths, f"{folder}/{WHOLE}"]
             paths.append(f"{folder}/{CHANGES}")
+            base = _marked(spark, folder, BASE_MARK)
         if paths:
             raise FileNotFoundError(f"{self.path} has changes but not the table that they apply to")
         return paths
 
-    def _last_batch(self, spark: SparkSession) -> int | None:
-        names = (name for folder in complete_versions(spark, self.path) for name in folders.entry_names(spark, folder))
-        return next((int(name.removeprefix(BATCH_MARK)) for name in names if name.startswith(BATCH_MARK)), None)
+    def _last_batch(self, spark: SparkSession) -> str | None:
+        batches = (_marked(spark, folder, BATCH_MARK) for folder in complete_versions(spark, self.path))
+        return next(filter(None, batches), None)
+
+
+def _worth_merging(sizes: list[int]) -> int:
+    """How many layers of these sizes, newest first, to merge: two, or down to the last that is small enough."""
+    small_enough = (place + 1 for place, size in enumerate(sizes) if size <= MERGE_RATIO * sum(sizes[:place]))
+    return max([2, *small_enough])
+
+
+def _marked(spark: SparkSession, folder: str, mark: str) -> str | None:
+    """The value of a version's mark, if it has one."""
+    return next((name.removeprefix(mark) for name in folders.entry_names(spark, folder) if name.startswith(mark)), None)

@@ -7,7 +7,7 @@ import pytest
 from fleetlens.sources.parameters import literal_table
 from fleetlens.sources.tables import read_table_stream
 from fleetlens.streaming import jobs, monitors
-from fleetlens.streaming.keyed_table import KeyedTable
+from fleetlens.streaming.keyed_table import KeyedTable, _worth_merging
 from tests.support import assert_same_rows, at, defined, rows, stored_rows, write_fleet
 
 STREAMS = {
@@ -120,3 +120,51 @@ def test_keyed_table_replaces_deletes_skips_replays_and_compacts(spark, tmp_path
     # Of the versions before the first compaction, only the one that another run wrote is left.
     assert sorted(int(folder.name[1:]) for folder in tmp_path.iterdir()) == [1, 4, 5, 6, 7]
     assert rows(spark.read.parquet(table.compact(spark))) == rows(table.read(spark))
+
+
+def test_compaction_leaves_a_large_table_alone_until_the_changes_rival_it(spark, tmp_path):
+    def many(seed: int):
+        return spark.range(20_000).selectExpr("id AS key", f"xxhash64(id, {seed}) AS value")
+
+    def batch(*entries):
+        return literal_table(spark, entries, "key BIGINT, value BIGINT, _deleted BOOLEAN")
+
+    def open_table() -> KeyedTable:
+        return KeyedTable(str(tmp_path), many(0).schema, keys=["key"], compact_after=2)
+
+    def whole_tables() -> list[str]:
+        return sorted(path.parent.name for path in tmp_path.glob("*/table.parquet"))
+
+    table = open_table()
+    changes = [batch((0, None, True), (1, None, True)), batch((1, 10, None), (2, 20, None)), batch((2, 21, None))]
+    for batch_id, change in enumerate([many(0), *changes]):
+        table.upsert(change, batch_id)
+    resumed = open_table()
+    resumed.upsert(batch((2, 99, None)), len(changes))
+    assert whole_tables() == ["v00000001"]
+    assert rows(resumed.read(spark).where("key < 3")) == [(1, 10), (2, 21)] and resumed.read(spark).count() == 19_999
+
+    resumed.upsert(many(1).where("key >= 3"), len(changes) + 1)
+    assert len(whole_tables()) == 2
+    assert set(rows(resumed.read(spark))) == {(1, 10), (2, 21), *rows(many(1).where("key >= 3"))}
+
+
+def test_a_replay_is_still_skipped_after_repeated_compaction(spark, tmp_path):
+    first, replayed = (literal_table(spark, [(1, value)], "key INT, value INT") for value in (1, 2))
+    table = KeyedTable(str(tmp_path), first.schema, keys=["key"])
+    table.upsert(first, 0)
+    table.compact(spark)
+    table.compact(spark)
+    table.upsert(replayed, 0)
+    assert rows(table.read(spark)) == [(1, 1)]
+
+
+def test_a_row_of_a_long_stream_is_rewritten_only_a_few_times():
+    batches, sizes, rewritten = 100_000, [], 0
+    for _ in range(batches):
+        sizes.insert(0, 1)
+        if len(sizes) > KeyedTable.compact_after:
+            count = _worth_merging(sizes)
+            sizes[:count] = [sum(sizes[:count])]
+            rewritten += sizes[0]
+    assert rewritten < 15 * batches

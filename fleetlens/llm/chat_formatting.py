@@ -5,8 +5,10 @@ they were logged. Each result then moves directly behind the message that called
 a message and their results are sorted by their dependencies. As a call may depend only on calls of its
 own or an earlier message, that is a topological order of all calls and results.
 
-Linking works on ids alone and never groups a whole conversation. Texts are gathered per record, and a
-record covers a bounded range of turns, so one conversation may hold any share of the table.
+The join is partitioned by record, so a text is normally shuffled once. A record covers a bounded range of
+turns, and one conversation may hold any share of the table. Ids that occur in several records of such a
+conversation are joined first, without texts: their result is sent to the record of their call, and every
+record that mentions them is told where they were first made and answered.
 """
 
 from collections.abc import Iterator, Mapping
@@ -20,7 +22,7 @@ from pyspark.sql.types import DataType, StructType
 
 from fleetlens.llm import json_values
 from fleetlens.llm.batches import sliced
-from fleetlens.llm.chat_record import Record
+from fleetlens.llm.chat_record import ANSWERED, MADE, MESSAGE, RESULT, Record
 from fleetlens.operators.joins import spread_join
 from fleetlens.sources.scratch import staged
 
@@ -60,24 +62,25 @@ def format_chats(
     tools = dict(tools or {})
     for schema in tools.values():
         json_values.require_supported(schema)
-    rows = _normalized(messages, turns_per_record)
-    called = F.array_distinct(F.array_compact("tool_calls.id"))
-    needed = F.array_except(F.flatten("tool_calls.depends_on"), called)
-    outline = staged(
-        rows.select("conv_id", "turn", "place", "answers", called.alias("called"), needed.alias("needed")).distinct()
-    )
-    links = staged(_links(outline))
+    rows, max_messages = _normalized(messages, turns_per_record), 2 * turns_per_record
+    outline = staged(_outline_of_long_conversations(rows, max_messages))
+    pieces = F.ceil(F.count("*") / max_messages).alias("pieces")
+    crowded = staged(outline.groupBy(_span("place")).agg(pieces).where("pieces > 1"))
+    mentions = outline.select("conv_id", "place", F.inline("mentions")).dropna(subset="tool_call_id")
+    links = staged(_links_across_records(_with_record(mentions, "place", crowded)))
     entries = (
-        rows.where(~F.col("is_result"))
-        .withColumn("kind", F.lit("message"))
-        .unionByName(_moved_results(rows.where("is_result"), links), allowMissingColumns=True)
-        .unionByName(_findings(outline, links), allowMissingColumns=True)
+        rows.where(F.col("kind") == MESSAGE)
+        .withColumn("home", F.col("place"))
+        .unionByName(_sent_home(rows.where(F.col("kind") == RESULT), links, "left"), allowMissingColumns=True)
+        .unionByName(_notices(mentions, links), allowMissingColumns=True)
     )
-    return _written(_gathered(entries, outline, 2 * turns_per_record), tools)
+    entry = F.struct("place", "kind", "turn", "role", "text", "tool_calls", "tool_call_id")
+    records = _with_record(entries, "home", crowded).groupBy("conv_id", "first_turn", "piece")
+    return _written(records.agg(F.collect_set(entry).alias("entries")), tools)
 
 
 def _normalized(messages: DataFrame, turns_per_record: int) -> DataFrame:
-    """The messages with all optional parts, a ``place`` that orders and identifies them, and what each ``answers``."""
+    """The messages with all optional parts, a ``place`` that orders and identifies them, and their ``kind``."""
     calls, call_id = F.array(), F.lit(None)
     if "tool_call_id" in messages.columns:
         call_id = F.col("tool_call_id")
@@ -105,59 +108,68 @@ def _normalized(messages: DataFrame, turns_per_record: int) -> DataFrame:
         F.xxhash64("turn", F.to_json("tool_calls"), *content).alias("tie"),
     )
     is_result = (F.size("tool_calls") == 0) & (F.col("tool_call_id").isNotNull() | F.col("role").eqNullSafe("tool"))
-    return rows.withColumns({"place": place, "is_result": is_result, "answers": F.when(is_result, rows.tool_call_id)})
+    return rows.withColumns({"place": place, "kind": F.when(is_result, RESULT).otherwise(MESSAGE)})
 
 
-def _call_key(call_id: str) -> Column:
-    """A join key in which a null ``conv_id`` equals itself."""
-    return F.struct("conv_id", F.col(call_id).alias("id")).alias("call")
+def _outline_of_long_conversations(rows: DataFrame, max_messages: int) -> DataFrame:
+    """The distinct messages of conversations that may take several records, each as the ids that it ``mentions``."""
+    rows = rows.withColumn("conversation", F.struct("conv_id"))
+    is_long = (F.count("*") > max_messages) | (F.min("place.first_turn") < F.max("place.first_turn"))
+    long = staged(rows.groupBy("conversation").agg(is_long.alias("is_long")).where("is_long"))
 
+    def mentioned(kind: str, ids: Column) -> Column:
+        return F.transform(ids, lambda one: F.struct(F.lit(kind).alias("kind"), one.alias("tool_call_id")))
 
-def _links(outline: DataFrame) -> DataFrame:
-    """For each ``call``, the places at which it is first made and first answered. Both sides have unique keys."""
-    calls = outline.withColumn("id", F.explode("called")).groupBy(_call_key("id")).agg(F.min("place").alias("made_at"))
-    results = outline.dropna(subset="answers").groupBy(_call_key("answers")).agg(F.min("place").alias("answered_at"))
-    return calls.join(results.hint("shuffle_hash"), "call", "left")
+    answered = mentioned(RESULT, F.array("tool_call_id"))
+    called, needed = mentioned(MADE, F.col("tool_calls.id")), mentioned(MESSAGE, F.flatten("tool_calls.depends_on"))
+    mentions = F.when(F.col("kind") == RESULT, answered).otherwise(F.array_union(called, needed)).alias("mentions")
+    outline = rows.select("conversation", "conv_id", "place", mentions)
+    return spread_join(outline, long, "conversation", "semi").drop("conversation").distinct()
 
 
-def _moved_results(results: DataFrame, links: DataFrame) -> DataFrame:
-    is_linked = F.col("place").eqNullSafe(F.col("answered_at"))
-    return spread_join(results.select("*", _call_key("answers")), links, "call", "left").withColumns(
-        {
-            "kind": F.when(is_linked, "result").otherwise("message"),
-            "place": F.when(is_linked, F.col("made_at")).otherwise(F.col("place")),
-            "problem": F.when(F.isnull("made_at"), "ORPHAN_RESULT").when(~is_linked, "REPEATED_RESULT"),
-        }
-    )
+def _span(place: str) -> Column:
+    """A conversation's range of turns, as a join key in which a null ``conv_id`` equals itself."""
+    return F.struct("conv_id", f"{place}.first_turn").alias("span")
 
 
-def _findings(outline: DataFrame, links: DataFrame) -> DataFrame:
-    """The problems of calls that show only against the rest of the conversation."""
-    calls, needs = (
-        outline.withColumn("tool_call_id", F.explode(ids)).withColumn("is_call", F.lit(ids == "called"))
-        for ids in ("called", "needed")
-    )
-    mentions = calls.unionByName(needs).drop("called", "needed").select("*", _call_key("tool_call_id"))
-    place, made_at = F.col("place"), F.col("made_at")
-    of_call = F.when(made_at < place, "REPEATED_CALL_ID").when(F.isnull("answered_at"), "UNANSWERED_CALL")
-    of_need = F.when(made_at.isNull(), "UNKNOWN_DEPENDENCY").when(made_at > place, "LATER_DEPENDENCY")
+def _call() -> Column:
+    """A conversation's call id, as such a key."""
+    return F.struct("conv_id", "tool_call_id").alias("call")
+
+
+def _with_record(rows: DataFrame, place: str, crowded: DataFrame) -> DataFrame:
+    """The rows with the ``first_turn`` and ``piece`` of the record that the place in the named column lies in."""
+    piece = F.pmod(f"{place}.tie", F.coalesce("pieces", F.lit(1)))
+    located = spread_join(rows.select("*", _span(place)), crowded, "span", "left")
+    return located.withColumns({"first_turn": F.col(f"{place}.first_turn"), "piece": piece})
+
+
+def _links_across_records(mentions: DataFrame) -> DataFrame:
+    """For each ``call`` that several records mention, the places at which it is first made and first answered."""
+    made_at, answered_at = (F.min(F.when(F.col("kind") == kind, F.col("place"))) for kind in (MADE, RESULT))
+    record = F.struct("first_turn", "piece")
     return (
-        spread_join(mentions, links, "call", "left")
-        .withColumns({"kind": F.lit("finding"), "problem": F.when(F.col("is_call"), of_call).otherwise(of_need)})
-        .dropna(subset="problem")
+        mentions.groupBy(_call())
+        .agg(made_at.alias("made_at"), answered_at.alias("answered_at"), (F.min(record) < F.max(record)).alias("apart"))
+        .where("apart")
+        .drop("apart")
     )
 
 
-def _gathered(entries: DataFrame, outline: DataFrame, max_messages: int) -> DataFrame:
-    """The distinct ``entries`` of each record."""
-    span = F.struct("conv_id", "place.first_turn").alias("span")
-    crowded = staged(outline.groupBy(span).agg(F.ceil(F.count("*") / max_messages).alias("pieces")).where("pieces > 1"))
-    piece = F.pmod("place.tie", F.coalesce("pieces", F.lit(1))).alias("piece")
-    entry = F.struct("place", "kind", "turn", "role", "text", "tool_calls", "tool_call_id", "problem")
+def _sent_home(rows: DataFrame, links: DataFrame, how: str) -> DataFrame:
+    """The rows with their links and ``home``: the place of its call for a linked result, or else their own."""
+    is_first_result = (F.col("kind") == RESULT) & (F.col("place") == F.col("answered_at"))
+    home = F.coalesce(F.when(is_first_result, F.col("made_at")), "place")
+    return spread_join(rows.select("*", _call()), links, "call", how).withColumn("home", home)
+
+
+def _notices(mentions: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries that tell a record where an id that it shares with others was first made and answered."""
+    firsts = F.create_map(F.lit(MADE), "made_at", F.lit(ANSWERED), "answered_at")
     return (
-        spread_join(entries.select("*", span), crowded, "span", "left")
-        .groupBy("conv_id", F.col("place.first_turn").alias("first_turn"), piece)
-        .agg(F.collect_set(entry).alias("entries"))
+        _sent_home(mentions, links, "inner")
+        .select("conv_id", "home", "tool_call_id", F.explode(firsts).alias("kind", "place"))
+        .where(F.col("place").isNotNull())
     )
 
 

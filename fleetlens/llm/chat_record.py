@@ -1,4 +1,4 @@
-"""Writing the linked messages of one record in order, and noting what is wrong with them."""
+"""Joining the calls and results of one record, writing its messages in order and noting what is wrong with them."""
 
 import heapq
 from collections import defaultdict
@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from fleetlens.llm import json_values
 
 ROLES = ("system", "developer", "user", "assistant", "tool")
+# The kinds of entries. The last two only give the place at which a call is first made or answered.
+MESSAGE, RESULT, MADE, ANSWERED = "message", "result", "made", "answered"
 
 
 def dependency_order(calls: list[dict]) -> tuple[list[dict], list[dict]]:
@@ -32,29 +34,43 @@ def dependency_order(calls: list[dict]) -> tuple[list[dict], list[dict]]:
 
 
 class Record:
-    """Built from a record's entries: messages in their own place, results moved to their call's, and findings."""
+    """Built from a record's entries. Its calls are hashed by id, and its results look their calls up."""
 
     def __init__(self, entries: list[dict], tools: Mapping[str, json_values.Schema]):
         self._tools = tools
         self._messages: list[dict] = []
         self._problems: list[tuple[int | None, str, str | None]] = []
         self._call_count = 0
-        self._results = {(_place(row), row["tool_call_id"]): row for row in entries if row["kind"] == "result"}
+        entries = sorted(entries, key=_place)
+        self._made_at, self._answered_at = _first_places(entries)
+        self._results, staying = {}, []
+        for entry in entries:
+            call_id = entry["tool_call_id"]
+            if entry["kind"] == RESULT and call_id in self._made_at and self._answered_at[call_id] == _place(entry):
+                self._results[self._made_at[call_id], call_id] = entry
+            elif entry["kind"] in (MESSAGE, RESULT):
+                staying.append(entry)
         self._linked_count = len(self._results)
         previous_turn = None
-        for entry in sorted(entries, key=lambda row: (_place(row), row["problem"] or "", row["tool_call_id"] or "")):
-            self._note(entry, entry["problem"], entry["problem"], entry["tool_call_id"])
-            if entry["kind"] == "message":
-                self._note(entry, entry["turn"] is None, "MISSING_TURN")
-                self._note(entry, previous_turn is not None and entry["turn"] == previous_turn, "TIED_TURN")
-                self._add_calls(entry, self._add_message(entry))
-                previous_turn = entry["turn"]
+        for entry in staying:
+            self._add_in_place(entry, previous_turn)
+            previous_turn = entry["turn"]
 
     def summary(self) -> tuple:
         """The numbers of messages, calls and linked results, the problems and the JSON."""
         text = json_values.canonical({"messages": self._messages})
         return len(self._messages), self._call_count, self._linked_count, self._problems, text
 
+    def _add_in_place(self, entry: dict, previous_turn: int | None) -> None:
+        unlinked = "REPEATED_RESULT" if entry["tool_call_id"] in self._made_at else "ORPHAN_RESULT"
+        self._note(entry, entry["kind"] == RESULT, unlinked, entry["tool_call_id"])
+        self._note(entry, entry["turn"] is None, "MISSING_TURN")
+        self._note(entry, previous_turn is not None and entry["turn"] == previous_turn, "TIED_TURN")
+        message = self._add_message(entry)
+        if entry["tool_calls"]:
+            self._add_calls(entry, message)
+            self._check_links(entry)
+
     def _add_message(self, entry: dict) -> dict:
         self._note(entry, entry["role"] not in ROLES, "UNKNOWN_ROLE", entry["role"])
         self._note(entry, entry["text"] is None and not entry["tool_calls"], "MISSING_TEXT")
@@ -81,6 +97,20 @@ class Record:
             if result := self._results.pop((_place(entry), call["id"]), None):
                 self._add_message(result)["name"] = call["name"]
 
+    def _check_links(self, entry: dict) -> None:
+        """Note the problems of a message's calls that show only against the rest of the conversation."""
+        place, made_at = _place(entry), self._made_at
+        called = {call["id"] for call in entry["tool_calls"]} - {None}
+        needed = {one for call in entry["tool_calls"] for one in call["depends_on"]} - called
+        repeated = {one for one in called if made_at[one] < place}
+        findings = {
+            "LATER_DEPENDENCY": {one for one in needed if made_at.get(one, place) > place},
+            "REPEATED_CALL_ID": repeated,
+            "UNANSWERED_CALL": {one for one in called - repeated if one not in self._answered_at},
+            "UNKNOWN_DEPENDENCY": {one for one in needed if one not in made_at},
+        }
+        self._problems += [(entry["turn"], code, one) for code, ids in findings.items() for one in sorted(ids)]
+
     def _arguments(self, entry: dict, call: dict) -> object:
         """The parsed arguments, or their text if it is no JSON. None at all are an empty object."""
         self._note(entry, call["name"] not in self._tools, "UNKNOWN_TOOL", call["name"])
@@ -98,5 +128,18 @@ class Record:
             self._problems.append((entry["turn"], code, detail))
 
 
+def _first_places(entries: list[dict]) -> tuple[dict[str, tuple], dict[str, tuple]]:
+    """Where each call id is first made and where it is first answered, given the entries in order."""
+    made_at, answered_at = {}, {}
+    for entry in entries:
+        if entry["kind"] == MESSAGE:
+            for call in entry["tool_calls"]:
+                made_at.setdefault(call["id"], _place(entry))
+        else:
+            (made_at if entry["kind"] == MADE else answered_at).setdefault(entry["tool_call_id"], _place(entry))
+    made_at.pop(None, None)
+    return made_at, answered_at
+
+
 def _place(entry: dict) -> tuple:
     return tuple(entry["place"].values())

@@ -42,8 +42,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, with_decoded: bool = Fa
         encoder, decoder = TextEncoder(vocabulary), TextDecoder(vocabulary)
 
         def step(texts: list[str]) -> list:
-            ids = [np.frombuffer(b"".join(encoder.encode(text)), np.intc) for text in texts]
-            return [ids, [decoder.decode(row) for row in ids]] if with_decoded else [ids]
+            # The repeats of a training mix lie side by side, and are encoded once.
+            ids = {text: np.frombuffer(b"".join(encoder.encode(text)), np.intc) for text in dict.fromkeys(texts)}
+            columns = [ids, {text: decoder.decode(own) for text, own in ids.items()}] if with_decoded else [ids]
+            return [[column[text] for text in texts] for column in columns]
 
         return step
 

@@ -67,3 +67,10 @@ def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all that is in it. Only for folders that the caller made in this run."""
     file_system, located = _locate(spark, folder)
     file_system.delete(located, True)
+    file_system.cancelDeleteOnExit(located)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have an existing folder removed when the application exits. Only for folders that the caller made in this run."""
+    file_system, located = _locate(spark, folder)
+    file_system.deleteOnExit(located)

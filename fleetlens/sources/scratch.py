@@ -4,6 +4,8 @@ Both kinds outlive the executors that made them and cut the lineage of iterative
 is Parquet: it has a measured size, so Spark broadcasts it only if it is really small, and later steps
 read just the columns they need. A *checkpoint* is quicker to take but inherits its size estimate, so it
 suits loops that only ever narrow a table down.
+
+A staged table is removed when its ``staging_scope`` ends, and at the latest when the application exits.
 """
 
 import atexit
@@ -67,6 +69,7 @@ class StagedTable:
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute and store the rows, and return all rows stored so far."""
         rows.write.mode("append").parquet(self._folder, partitionBy=self._divided_by or None)
+        folders.remove_at_exit(self._spark, self._folder)
         return self._spark.read.schema(rows.schema).parquet(self._folder)
 
 

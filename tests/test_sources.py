@@ -1,5 +1,7 @@
 import codecs
 import gzip
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -189,6 +191,20 @@ def test_staging_uses_the_shared_folder_and_a_scope_removes_only_its_own_tables(
     assert outside.is_relative_to(tmp_path) and outside.is_dir() and not inside.exists()
 
 
+def test_staged_tables_go_when_the_application_exits_and_outputs_stay(tmp_path):
+    application = f"""
+from fleetlens.session import build_session
+from fleetlens.sources.scratch import output_folder, staged
+
+spark = build_session("exits", "local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+staged(spark.range(3)).write.parquet(output_folder(spark, None, "report"))
+spark.stop()
+"""
+    # The JVM shares the captured streams, so this also waits for its exit.
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert list(tmp_path.glob("*/output-*/report/*.parquet")) and not list(tmp_path.glob("*/stage-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -48,6 +48,11 @@ def quality_model(documents: DataFrame, data_dir: DataDir) -> quality.QualityMod
     return quality.train(documents, labels.where(~in_fold(*QUALITY_HOLD_OUT)))
 
 
+def mixing_rates(sized: DataFrame, weights: mixing.Weights = SOURCE_WEIGHTS, seed: int = 0) -> DataFrame:
+    """Each source's target, rate and best seed, from the stored ``doc_id``, ``source`` and ``size`` of documents."""
+    return mixing.with_closest_seeds(mixing.source_rates(sized, F.col("size"), weights), sized, F.col("size"), seed)
+
+
 def token_digests(spark: SparkSession, data_dir: DataDir, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its token count with digests of the ids and the decoded text."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -74,8 +79,8 @@ def source_mix(
     documents = read_corpus_table(spark, data_dir, "documents")
     size, row = mixing.word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")
     sized = staged(documents.select("doc_id", "source", size, row))
-    rates = mixing.source_rates(sized, F.col("size"), weights)
-    mixed = mixing.mix(sized, rates, seed)
+    rates = mixing_rates(sized, weights, seed)
+    mixed = mixing.mix(sized, rates)
     emitted = mixed.groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     return (
         sized.join(rates.withColumnRenamed("source", "rated_source"), F.expr("source <=> rated_source"))

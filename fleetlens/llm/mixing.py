@@ -3,6 +3,9 @@
 Sizes are summed per source and turned into a repetition rate. Each document is then emitted floor(rate)
 times, and once more if a hash of its id falls below the fraction. Documents are never shuffled or ranked,
 so a source with most of the corpus is no hot key. Only Spark's own functions are used.
+
+Independent draws can miss the target of a source that has few documents or some very long ones. So each
+source may take, out of several seeds, the one whose draws come closest.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +20,8 @@ from fleetlens.sources.scratch import staged
 WORD = r"[^\x20\x09-\x0D]+"
 # The bits of a hash that a double holds exactly.
 DRAW_BITS = 53
+# The best of so many seeds misses a target by about a twentieth of what a single seed does.
+SEEDS_TRIED = 32
 
 # A weight by source name, or weights that are dealt in turn to the sources by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -47,24 +52,56 @@ def source_rates(
     return sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
 
 
+def with_closest_seeds(
+    rates: DataFrame, documents: DataFrame, size: Column, seed: int = 0, seeds_tried: int = SEEDS_TRIED
+) -> DataFrame:
+    """The rates with a ``seed`` per source: of those derived from ``seed``, the one that comes closest to its target.
+
+    Every document's ``size`` counts, null as 0, and only a sum per source and seed is shuffled. Of seeds
+    that come equally close the least is taken, and a source without documents gets a null seed.
+    """
+    if seeds_tried < 1:
+        raise ValueError("try at least one seed")
+    rates = rates.drop("seed")
+    same_source = F.col("source").eqNullSafe(F.col("drawn_source"))
+    seeds = F.array(*(F.xxhash64(F.lit(seed), F.lit(attempt)) for attempt in range(seeds_tried)))
+    taken = F.sum(F.col("size") * _copies(F.col("doc_id"), F.col("rate"), F.col("seed")))
+    closest = (
+        documents.select("doc_id", F.col("source").alias("drawn_source"), size.alias("size"))
+        .join(rates.select("source", "target", "rate"), same_source)
+        .withColumn("seed", F.explode(seeds))
+        .groupBy("drawn_source", "target", "seed")
+        .agg(F.abs(taken - F.col("target")).alias("miss"))
+        .groupBy("drawn_source")
+        .agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed"))
+    )
+    return staged(rates.join(closest, same_source, "left").drop("drawn_source"))
+
+
 def mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The documents with all their columns, each repeated as the ``rate`` of its ``source`` says.
 
-    The draw depends on ``doc_id`` and ``seed`` alone, so reruns and recomputed tasks agree, and rows with
-    equal or null ids share their luck. A source that ``rates`` lacks is left out. Spark broadcasts the
-    rates if their stored size allows, and otherwise splits the join on a hot source.
+    The draw depends only on ``doc_id`` and the ``seed`` that ``rates`` has for the source, or else the
+    given one. So reruns and recomputed tasks agree, and rows with equal or null ids share their luck. A
+    source that ``rates`` lacks is left out. Spark broadcasts the rates if their stored size allows, and
+    otherwise splits the join on a hot source.
     """
-    rate = F.col("rates.rate")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "documents.doc_id"), 64 - DRAW_BITS) / 2.0**DRAW_BITS
-    copies = F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+    source_seed = F.coalesce("seed", F.lit(seed)) if "seed" in rates.columns else F.lit(seed)
+    rates = rates.select("source", "rate", source_seed.alias("seed"))
+    copies = _copies(F.col("documents.doc_id"), F.col("rates.rate"), F.col("rates.seed"))
     return (
         documents.alias("documents")
-        .join(rates.select("source", "rate").alias("rates"), F.expr("documents.source <=> rates.source"))
+        .join(rates.alias("rates"), F.expr("documents.source <=> rates.source"))
         .select(F.struct("documents.*").alias("document"), F.explode(F.array_repeat(F.lit(True), copies)))
         .select("document.*")
     )
 
 
+def _copies(doc_id: Column, rate: Column, seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, doc_id), 64 - DRAW_BITS) / 2.0**DRAW_BITS
+    return F.floor(rate).cast("int") + (draw < rate - F.floor(rate)).cast("int")
+
+
 def _with_weights(totals: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         matches = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]

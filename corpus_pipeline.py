@@ -36,7 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents until the sources have their weights. A repeat keeps its ``doc_id``."""
-    return mixing.mix(docs, mixing.source_rates(docs, mixing.word_count("text"), jobs.SOURCE_WEIGHTS))
+    sized = staged(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    return mixing.mix(docs, jobs.mixing_rates(sized))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

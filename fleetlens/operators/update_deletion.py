@@ -96,7 +96,7 @@ def purge_updates(catalog: Catalog, targets: DataFrame) -> Purge:
         listed, list_length = store_and_count(staged, _pooled_list(remaining, touched))
         if deleted is not None and not list_length:
             return Purge(deleted, remaining.where("is_target").select("local_update_id").distinct())
-        deleted = _delete_listed(remaining, listed, table, pass_no)
+        deleted = table.add(_not_kept(listed).withColumn("round_no", F.lit(pass_no)))
         remaining = graph
         for end in ("revision_id", "referrer"):
             remaining = spread_join(remaining, deleted.select(F.col("revision_id").alias(end)), end, "anti")
@@ -105,28 +105,17 @@ def purge_updates(catalog: Catalog, targets: DataFrame) -> Purge:
         touched = remaining.join(ends.join(just_deleted, "end", "semi"), "local_update_id", "semi")
 
 
-def _delete_listed(graph: DataFrame, listed: DataFrame, table: StagedTable, pass_no: int) -> DataFrame:
-    """Add the verdicts on a pass's list to the table, and return all revisions deleted so far.
+def _not_kept(listed: DataFrame) -> DataFrame:
+    """The revisions that a pass deletes, settled by the stored rows of its list without a look at the graph.
 
-    Most are settled by their own referrers. Only if one is *chained* to a higher referrer that might be kept
-    does it take a search.
+    Keeping seldom spreads further than one link, so the search starts with that link already taken.
     """
-    referrers = listed.selectExpr("revision_id AS referrer", "is_own AS referrer_is_own")
-    incoming = graph.join(listed.select("revision_id"), "revision_id", "semi").join(referrers, "referrer", "left")
-    is_chain = (F.col("referrer") > F.col("revision_id")) & ~F.col("referrer_is_own")
-    verdict = F.when(F.bool_or(F.isnull("referrer_is_own")), "held").when(F.bool_or(is_chain), "chained")
-    verdicts = incoming.groupBy("revision_id", "local_update_id").agg(verdict.otherwise("deleted").alias("verdict"))
-    is_chained = F.col("verdict") == "chained"
-    stored, chained = store_and_count(table.add, verdicts.withColumn("round_no", F.lit(pass_no)), is_chained)
-    if chained:
-        verdicts = stored.where(F.col("round_no") == pass_no)
-        kept = reachable(
-            verdicts.where(F.col("verdict") == "held").selectExpr("revision_id AS node"),
-            staged(incoming.where(is_chain).selectExpr("referrer AS source", "revision_id AS target")),
-        )
-        released = verdicts.where(is_chained).join(kept.toDF("revision_id"), "revision_id", "anti")
-        stored = table.add(released.withColumn("verdict", F.lit("deleted")))
-    return stored.where(F.col("verdict") == "deleted").drop("verdict")
+    revisions, links = listed.where(~F.col("is_link")), listed.where("is_link")
+    held = links.join(revisions.select("referrer"), "referrer", "anti").selectExpr("revision_id AS node").distinct()
+    descending = links.where("referrer > revision_id").selectExpr("referrer AS source", "revision_id AS target")
+    below_held = descending.join(held.toDF("source"), "source", "semi").selectExpr("target AS node")
+    kept = reachable(held.unionByName(below_held), descending)
+    return revisions.join(kept.toDF("revision_id"), "revision_id", "anti").select("revision_id", "local_update_id")
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -240,10 +229,7 @@ def _deletable_graph(catalog: Catalog, targets: DataFrame) -> DataFrame:
 
 
 def _pooled_list(graph: DataFrame, touched: DataFrame) -> DataFrame:
-    """The revisions on the list of any unblocked target among the ``touched`` rows of the graph.
-
-    A revision that ``is_own`` to such a target has no referrers and is sure to go.
-    """
+    """The revisions, with the links to them, on the list of any unblocked target among the ``touched`` rows."""
     own_name = F.col("local_update_id").cast("string")
     names = F.array(own_name, F.when(F.bool_or("is_local"), ANY_LOCAL_TARGET))
     unblocked = (
@@ -253,5 +239,6 @@ def _pooled_list(graph: DataFrame, touched: DataFrame) -> DataFrame:
         .select(F.explode("names").alias("listed_by"))
         .distinct()
     )
-    listing_rows = spread_join(graph, unblocked, "listed_by", "semi")
-    return listing_rows.groupBy("revision_id").agg(F.bool_or(~F.col("is_link")).alias("is_own"))
+    listed = spread_join(graph, unblocked, "listed_by", "semi").select("revision_id").distinct()
+    entries = graph.select("revision_id", "local_update_id", "referrer", "is_link")
+    return spread_join(entries, listed, "revision_id", "semi")

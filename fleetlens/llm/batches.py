@@ -1,6 +1,6 @@
 """Running Python over documents a few megabytes at a time, whatever the session's Arrow batch size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,7 @@ SLICE_BYTES = 2 << 20
 # A batch is held several times over, outside the heap and in Python, which adds up at Spark's own limit of 64 MB.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8_000_000
+ROW_BYTES = 100
 
 # Turns texts into columns that have one value per text.
 TextStep = Callable[[list[str]], Sequence]
@@ -66,5 +67,42 @@ def sliced(batch: pa.RecordBatch, sizes: pa.Array, limit: int = SLICE_BYTES) ->
         yield batch.slice(start, end - start)
 
 
+def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
+    """Stream each partition through a step from tuples to tuples. For rows that each stand for much work."""
+    schema = to_arrow_schema(DataType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(step(rows_of(batches))):
+            yield pa.record_batch(list(zip(*portion, strict=True)), schema=schema)
+
+    return rows.mapInArrow(run, columns)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the batches as tuples."""
+    for batch in batches:
+        step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns), strict=True)
+
+
+def portions(rows: Iterable[tuple], limit: int = SLICE_BYTES) -> Iterator[list[tuple]]:
+    """The rows in non-empty lists whose values of type ``bytes`` add up to at most ``limit`` plus one row."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += ROW_BYTES + sum(len(value) for value in row if isinstance(value, bytes))
+        if size > limit:
+            yield pending
+            pending, size = [], 0
+    if pending:
+        yield pending
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks the session of the rows spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _as_array(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -14,6 +14,9 @@ JOBS = (
     jobs.token_digests,
     jobs.document_shards,
     jobs.chat_records,
+    jobs.shared_prefixes,
+    jobs.strongest_phrases,
+    jobs.repeated_passages,
 )
 
 if __name__ == "__main__":

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from fleetlens.llm import (
     bpe,
     chat_formatting,
+    collocations,
     embedding_dedup,
     exact_dedup,
     language_id,
     mixing,
+    prefix_trie,
     quality,
     sharding,
     simhash,
+    substring_dedup,
     toxicity,
 )
 from fleetlens.llm.bpe_vocabulary import Vocabulary, load_vocabulary
@@ -135,3 +138,35 @@ def simhash_duplicates(
 def chat_records(spark: SparkSession, data_dir: DataDir, tools: Mapping[str, Mapping] | None = None) -> DataFrame:
     """Link, order and check the messages and tool calls of every conversation, and write each as canonical JSON."""
     return chat_formatting.format_chats(read_corpus_table(spark, data_dir, "conversations"), tools)
+
+
+def shared_prefixes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List every run of turns that a conversation begins with, and how much text sharing it would save."""
+    return trie_report(prefix_trie.build_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: prefix_trie.PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each named by its least member and depth, with a digest of the members that end there."""
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    nodes = trie.nodes.join(prefix_trie.ending_digests(trie.endings), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", *prefix_trie.FIGURES, ends)
+
+
+def strongest_phrases(
+    spark: SparkSession, data_dir: DataDir, min_count: int = 30, per_language: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how firmly their words belong together.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut and ``n`` all words of the language.
+    """
+    phrases = collocations.mine_phrases(on_all_cores(read_corpus_table(spark, data_dir, "documents")), min_count)
+    return collocations.strongest(phrases, per_language).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "total_words AS n", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: DataDir, min_words: int = 50) -> DataFrame:
+    """Cut the passages that an earlier document holds out of every document, and report them and what is left."""
+    remaining = substring_dedup.remove_repeats(on_all_cores(read_corpus_table(spark, data_dir, "documents")), min_words)
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    return remaining.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "spans")

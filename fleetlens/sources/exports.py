@@ -40,7 +40,9 @@ def export_csv(rows: DataFrame, output: str) -> str:
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``export_csv`` wrote, checking its header. CSV does not tell empty text from null."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", enforceSchema="false").csv(folder)
+    # Left unset, the character that escapes the escape is NUL, and a NUL beside a quote would be lost.
+    options = {"multiLine": "true", "enforceSchema": "false", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **options).csv(folder)
 
 
 def export_json(rows: DataFrame, output: str) -> str:

@@ -60,6 +60,7 @@ AWKWARD_TEXT = st.text(st.sampled_from(list(',"\\\n\r\t #\'\0é開a\ufeff')) | s
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(AWKWARD_TEXT, st.none() | AWKWARD_TEXT), min_size=60, max_size=100))
 @example([("a\r\nb", "\r"), ('"', '\\"'), ("#a", " "), ("a\\", '""'), ("\n", "null"), ("", None)])
+@example([('"\0', 'x"\0"y'), ('\0"', "\0\0")])
 def test_text_survives_a_csv_export(spark, tmp_path_factory, pairs):
     table = literal_table(spark, [(a, n, b) for n, (a, b) in enumerate(pairs)], "a STRING, n INT, b STRING")
     folder = export_csv(table, str(tmp_path_factory.mktemp("csv")))

@@ -7,7 +7,6 @@ library's own normalizers and splitter; all others take the much faster function
 
 import re
 from collections.abc import Iterator
-from functools import cache
 from unicodedata import normalize, ucd_3_2_0
 
 import regex
@@ -27,10 +26,11 @@ class TextRules:
         self._word = regex.compile(vocabulary.word_pattern)
         self._normalizer = normalizers.Sequence([getattr(normalizers, name)() for name in self._steps])
         self._splitter = pre_tokenizers.Split(Regex(vocabulary.word_pattern), "removed", invert=True)
+        self._recent_character = _recent_character()
 
     def normalized(self, block: str) -> str:
         """The block after all normalizers."""
-        if _has_recent_character(block):
+        if self._has_recent_character(block):
             return self._normalizer.normalize_str(block)
         for name in self._steps:
             # Tokenizers lower-case each character on its own, so a final sigma gets no special form.
@@ -39,22 +39,20 @@ class TextRules:
 
     def words(self, block: str) -> list[str]:
         """The words of a normalized block."""
-        if _has_recent_character(block):
+        if self._has_recent_character(block):
             return [word for word, _ in self._splitter.pre_tokenize_str(block)]
         return self._word.findall(block, concurrent=False)
 
     def word_spans(self, block: str) -> Iterator[tuple[int, int]]:
         """Where each of the ``words`` starts and ends."""
-        if _has_recent_character(block):
+        if self._has_recent_character(block):
             return (span for _, span in self._splitter.pre_tokenize_str(block))
         return (word.span() for word in self._word.finditer(block, concurrent=False))
 
+    def _has_recent_character(self, block: str) -> bool:
+        return not block.isascii() and self._recent_character.search(block) is not None
 
-def _has_recent_character(block: str) -> bool:
-    return not block.isascii() and _recent_character().search(block) is not None
 
-
-@cache
 def _recent_character() -> re.Pattern:
     """Matches all but the pictographs and the basic plane of Unicode 3.2, on which the editions agree."""
     settled = "".join(known for known in map(chr, range(1 << 16)) if ucd_3_2_0.category(known) != "Cn")

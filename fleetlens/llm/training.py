@@ -18,12 +18,14 @@ def in_fold(fold: int, folds: int) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, size: int, balanced: bool = False) -> DataFrame:
     """``doc_id``, ``label``, ``weight`` and ``text`` of at most ``size`` labelled documents, chosen by hash.
 
-    ``labels`` has ``doc_id`` and ``label``; rows in which either is null are not used. A ``balanced``
-    sample gives every label an equal part, as far as it has documents. ``weight`` is proportional to the
-    number of documents that a sampled one stands for. Only ids are ranked, and at most ``size`` of them
-    are broadcast to pick out their texts. Of several texts under one id, the least is taken.
+    ``labels`` has ``doc_id`` and ``label``; rows in which either is null are not used. A repeated label counts
+    once, and a document whose labels contradict each other has none. A ``balanced`` sample gives every label an
+    equal part, as far as it has documents. ``weight`` is proportional to the number of documents that a sampled
+    one stands for. Only ids are ranked, and at most ``size`` of them are broadcast to pick out their texts. Of
+    several texts under one id, the least is taken.
     """
-    labels = labels.select("doc_id", "label").dropna()
+    given = labels.select("doc_id", "label").dropna().groupBy("doc_id")
+    labels = given.agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")).dropna()
     labels = labels.join(staged(labels.groupBy("label").agg(F.count("*").alias("peers"))), "label")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double")
     chosen = staged(labels.orderBy(draw * F.col("peers") if balanced else draw, "doc_id", "label").limit(size))

@@ -20,6 +20,12 @@ def test_a_sample_is_bounded_and_can_favour_rare_labels(spark):
     assert rows(labelled_sample(corpus.repartition(5), corpus.repartition(3), 300)) == plain
 
 
+def test_a_repeated_label_counts_once_and_contradicting_labels_not_at_all(spark):
+    corpus = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    marks = spark.createDataFrame([(0, 1), (0, 1), (0, None), (1, 0), (1, 1), (2, 0)], "doc_id long, label int")
+    assert rows(labelled_sample(corpus, marks, 2)) == [(0, 1, 1, "0"), (2, 0, 1, "2")]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("aÉß語𝒜 1.\n\x00"), min_size=1))
 def test_words_are_found_with_their_places(texts):

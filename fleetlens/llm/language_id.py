@@ -39,12 +39,11 @@ class LanguageModel:
     frequencies: pa.Table
 
 
-def train(documents: DataFrame, max_documents: int = 20_000, max_features: int = 300_000) -> LanguageModel:
+def train(documents: DataFrame, max_documents: int = 20_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``max_documents`` documents, shared evenly by the languages.
 
-    Documents with a null ``doc_id`` or ``lang``, or without words, teach nothing. Counting is done by
-    Spark. The model keeps the ``max_features`` entries of highest frequency within their language, which
-    bounds what is read back and sent to the tasks.
+    Documents with a null ``doc_id`` or ``lang``, with several languages under one id, or without words teach
+    nothing. Counting is done by Spark, and the model has every word and n-gram of the whole sampled texts.
     """
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(documents, labels, max_documents, balanced=True)
@@ -52,47 +51,48 @@ def train(documents: DataFrame, max_documents: int = 20_000, max_features: int =
     words = _summed(with_text_bytes(sample, ["label"]).mapInArrow(_count_words, schema))
     counts = staged(_summed(words.mapInArrow(_count_features, schema)))
     totals = staged(counts.groupBy("length", "lang").agg(F.sum("n").alias("total")))
-    kept = (
-        counts.join(totals, ["length", "lang"])
-        .select("length", "feature", "lang", (F.col("n") / F.col("total")).alias("frequency"), "total")
-        .orderBy(F.desc("frequency"), "length", "feature", "lang")
-        .limit(max_features)
-        .toArrow()
-    )
-    sizes = kept.group_by("lang").aggregate([("total", "max")])
-    languages = sizes.sort_by([("total_max", "descending"), ("lang", "ascending")])["lang"].to_pylist()
-    return LanguageModel(languages, kept.drop_columns("total").combine_chunks())
+    frequency = (F.col("n") / F.col("total")).cast("float").alias("frequency")
+    entries = counts.join(totals, ["length", "lang"]).select(F.col("length").cast("byte"), "feature", "lang", frequency)
+    by_size = totals.where(F.col("length") == WHOLE_WORD).orderBy(F.desc("total"), "lang").limit(max_documents)
+    return LanguageModel([row["lang"] for row in by_size.collect()], entries.toArrow())
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` alone.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if no language was
-    learned. A tie goes to the language with more training text, then to the lesser name. Every input row
-    gives one row, other columns are ignored and nothing is shuffled.
+    learned. A tie goes to the language with more training text, then to the lesser name. A text of any length
+    is read to its end. Every input row gives one row, so an empty table gives none. Other columns are ignored
+    and nothing is shuffled.
     """
-    return map_texts(documents, lambda: _Scorer(model).score, "lang_pred string, score double")
+    gains = _Gains(model)
+    return map_texts(documents, lambda: _Scorer(gains).score, "lang_pred string, score double")
 
 
-class _Scorer:
+class _Gains:
+    """A model as tasks get it. Features of all lengths are numbered in one sequence, and a language lists its own."""
+
     def __init__(self, model: LanguageModel):
-        self._languages = model.languages
-        self._splitter = WordSplitter(WORD_CHARACTER)
-        self._letter = regex.compile(r"\p{L}")
-        # Features of all lengths are numbered in one sequence. A language lists only those that it has.
-        self._known: dict[int, tuple[pa.Array, int]] = {}
-        self._feature_count = 0
+        self.languages, self.feature_count = model.languages, 0
+        self.known: dict[int, tuple[pa.Array, int]] = {}
         entries = model.frequencies
-        number = np.zeros(len(entries), np.int64)
+        number = np.zeros(len(entries), np.int32)
         for length in BACKOFF:
             chosen = entries["length"].to_numpy() == length
             encoded = entries["feature"].filter(chosen).combine_chunks().dictionary_encode()
-            self._known[length] = encoded.dictionary, self._feature_count
-            number[chosen] = self._feature_count + encoded.indices.to_numpy()
-            self._feature_count += len(encoded.dictionary)
+            self.known[length] = encoded.dictionary, self.feature_count
+            number[chosen] = self.feature_count + encoded.indices.to_numpy()
+            self.feature_count += len(encoded.dictionary)
         gain = np.maximum(np.log(entries["frequency"].to_numpy()) - math.log(UNSEEN_FREQUENCY), 0)
         language = positions_in(entries["lang"], pa.array(model.languages, pa.string()))
-        self._gains = [(number[language == place], gain[language == place]) for place in range(len(model.languages))]
+        self.by_language = [(number[language == own], gain[language == own]) for own in range(len(model.languages))]
+
+
+class _Scorer:
+    def __init__(self, gains: _Gains):
+        self._gains, self._languages = gains, gains.languages
+        self._splitter = WordSplitter(WORD_CHARACTER)
+        self._letter = regex.compile(r"\p{L}")
 
     def score(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         if not self._languages:
@@ -109,8 +109,8 @@ class _Scorer:
         word, feature = self._back_off(words.vocabulary)
         features_per_word = np.maximum(np.bincount(word, minlength=len(words.vocabulary)), 1)
         totals = []
-        for numbers, gains in self._gains:
-            gain = np.zeros(self._feature_count)
+        for numbers, gains in self._gains.by_language:
+            gain = np.zeros(self._gains.feature_count)
             gain[numbers] = gains
             word_gain = np.bincount(word, gain[feature], len(words.vocabulary)) / features_per_word
             totals.append(np.bincount(words.owner, word_gain[words.code], len(texts)))
@@ -120,15 +120,24 @@ class _Scorer:
         """Pairs of a word and a known feature of it, all from the first length at which the word has any."""
         pairs, unscored = [np.zeros((2, 0), np.int32)], np.ones(len(vocabulary), bool)
         for length in BACKOFF:
-            known, first_number = self._known[length]
+            known, first_number = self._gains.known[length]
             pending = np.flatnonzero(unscored)
             for owner, features in _features(vocabulary.take(pending), length):
-                place = positions_in(features, known)
+                place = _positions_among_many(features, known)
                 pairs.append(np.array([pending[owner[place >= 0]], first_number + place[place >= 0]], np.int32))
                 unscored[pairs[-1][0]] = False
         return tuple(np.concatenate(pairs, axis=1))
 
 
+def _positions_among_many(values: pa.Array, known: pa.Array) -> np.ndarray:
+    """``positions_in``, with the hash table built on the values because the known ones are far more."""
+    encoded = values.dictionary_encode()
+    asked = positions_in(known, encoded.dictionary)
+    places = np.full(len(encoded.dictionary), -1, np.int32)
+    places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+    return places[encoded.indices.to_numpy()]
+
+
 def _features(words: pa.Array, length: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The words' features of one length, in blocks, with the word that each is from. Spaces mark word ends."""
     if length == WHOLE_WORD:

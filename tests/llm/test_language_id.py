@@ -1,8 +1,11 @@
 import math
+from collections import Counter, defaultdict
+from statistics import fmean
 from zlib import crc32
 
 import pyarrow as pa
 import pytest
+import regex
 
 from fleetlens.llm import jobs, language_id
 from tests.llm.corpora import by_id, documents, prose
@@ -42,8 +45,8 @@ def test_odd_rows_in_training_and_in_prediction(spark):
     languages = [*SYLLABLES] * 8
     texts = [prose(seed, 40, SYLLABLES[language]) for seed, language in enumerate(languages)]
     corpus = documents(spark, [*texts, None, "123", "qqq", "ka" * 600_000], lang=[*languages, "dd", "ee", None, "aa"])
-    model = language_id.train(corpus.union(corpus), max_features=2000)
-    assert sorted(model.languages) == [*SYLLABLES] and len(model.frequencies) <= 2000
+    model = language_id.train(corpus.union(corpus))
+    assert sorted(model.languages) == [*SYLLABLES]
 
     late_switch = prose(1, 50, SYLLABLES["aa"]) + prose(2, 150_000, SYLLABLES["bb"])
     odd = [None, "", "12 ?! ́", "Скорамитьмира", "kalo" * 300_000, late_switch]
@@ -53,6 +56,36 @@ def test_odd_rows_in_training_and_in_prediction(spark):
     assert not rows(language_id.identify(documents(spark, []), model))
 
 
+def test_training_and_scoring_match_a_plain_version_that_keeps_every_feature(spark):
+    def features(word: str, length: int) -> list[str]:
+        return [f" {word} "[start : start + length] for start in range(len(word) + 3 - length)] if length else [word]
+
+    def log_likelihood(word: str, language: str) -> float:
+        for length in (0, 5, 4, 3, 2, 1):
+            own = counts[language, length]
+            if known := [one for one in features(word, length) if any(one in counts[lang, length] for lang in shares)]:
+                return fmean(math.log(own[one] / own.total() or 1e-8) for one in known)
+        return 0.0
+
+    shares = {"aa": ("ka", "lo", "mi", "ö"), "bb": ("ka", "lo", "ren", "ö", "ö"), "cc": ("lo", "mi", "ren")}
+    languages, counts = [*shares] * 6, defaultdict(Counter)
+    texts = [prose(seed, 30, shares[language]) for seed, language in enumerate(languages)]
+    for language, text in zip(languages, texts, strict=True):
+        for word in regex.findall(r"\p{L}+", text.lower()):
+            for length in range(6):
+                counts[language, length].update(features(word, length))
+    model = language_id.train(documents(spark, texts, lang=languages))
+    assert len(model.frequencies) == sum(map(len, counts.values()))
+
+    asked, expected = [prose(seed, 1 + seed % 3, ("ka", "lo", "miren", "öx", "ak")) for seed in range(100, 160)], []
+    for number, text in enumerate(asked):
+        words = regex.findall(r"\p{L}+", text.lower())
+        odds = {language: math.exp(sum(log_likelihood(word, language) for word in words)) for language in shares}
+        best = max(odds, key=odds.get)
+        expected.append((number, best, pytest.approx(odds[best] / sum(odds.values()), abs=1e-5)))
+    assert rows(language_id.identify(documents(spark, asked), model)) == expected
+
+
 def test_nothing_is_identified_without_training_text(spark):
     model = language_id.train(documents(spark, [], lang=[]))
     assert rows(language_id.identify(documents(spark, ["word"]), model)) == [(0, "und", 0)]

@@ -31,34 +31,34 @@ class QualityModel:
     field: ChainCrf
 
 
-def train(documents: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 24) -> QualityModel:
-    """Fit the field to at most ``max_lines`` consecutive lines each of at most ``max_documents`` documents.
+def train(documents: DataFrame, labels: DataFrame, max_documents: int = 4000) -> QualityModel:
+    """Fit the field to all lines of at most ``max_documents`` documents.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; anything else is no label). A line inherits
-    the label of its document. Real documents then never change label, so two of every three are spliced
-    into pairs, which shows the field what a change looks like. Executors compute the features, and the
-    two bounds limit what is read back. Without any labelled line, all lines are even odds.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; anything else, or both for one id, is no label).
+    A line inherits the label of its document. Real documents then never change label, so two of every three
+    are spliced into pairs, which shows the field what a change looks like. Executors compute the features.
+    Without any labelled line, all lines are even odds.
     """
     labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
 
     def prepare():
         describer = LineDescriber()
 
-        def middle_lines(texts: list[str]) -> list:
+        def all_lines(texts: list[str]) -> list:
             lines = describer.describe(texts)
             by_text = np.split(lines.features, np.searchsorted(lines.owner, range(1, len(texts))))
-            return [[own[max(len(own) - max_lines, 0) // 2 :][:max_lines].ravel() for own in by_text]]
+            return [[own.ravel() for own in by_text]]
 
-        return middle_lines
+        return all_lines
 
     sample = labelled_sample(documents, labels, max_documents).withColumn("draw", F.xxhash64("label", "doc_id"))
-    excerpts = map_texts(sample, prepare, "features array<double>", keep=("draw", "label")).toArrow().sort_by("draw")
-    features = pc.list_flatten(excerpts["features"]).to_numpy().reshape(-1, FEATURE_COUNT)
-    line_counts = pc.list_value_length(excerpts["features"]).to_numpy() // FEATURE_COUNT
-    chain_lengths = np.bincount(2 * np.arange(len(excerpts)) // 3, line_counts).astype(np.int64)
+    examples = map_texts(sample, prepare, "features array<double>", keep=("draw", "label")).toArrow().sort_by("draw")
+    features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, FEATURE_COUNT)
+    line_counts = pc.list_value_length(examples["features"]).to_numpy() // FEATURE_COUNT
+    chain_lengths = np.bincount(2 * np.arange(len(examples)) // 3, line_counts).astype(np.int64)
     seen = features if len(features) else np.zeros((1, FEATURE_COUNT))
     mean, spread = seen.mean(axis=0), np.maximum(seen.std(axis=0), LEAST_SPREAD)
-    line_labels = np.repeat(excerpts["label"].to_numpy(), line_counts)
+    line_labels = np.repeat(examples["label"].to_numpy(), line_counts)
     return QualityModel(mean, spread, fit_chain_crf((features - mean) / spread, line_labels, chain_lengths))
 
 
@@ -66,7 +66,8 @@ def score(documents: DataFrame, model: QualityModel, threshold: float = 0.5) ->
     """``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and the numbers of ``bad_lines``.
 
     Only the whole ``text`` is looked at. Blank lines are skipped, and a text that is null or has no other
-    lines scores 0. Every input row gives one row, other columns are ignored and nothing is shuffled.
+    lines scores 0. A text of any length is read to its end. Every input row gives one row, so an empty table
+    gives none. Other columns are ignored and nothing is shuffled.
     """
 
     def prepare():

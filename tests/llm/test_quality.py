@@ -1,12 +1,14 @@
+from dataclasses import replace
 from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
 import pytest
+import regex
 
 from fleetlens.llm import jobs, quality
 from fleetlens.llm.chain_crf import ChainCrf, fit_chain_crf
-from fleetlens.llm.line_features import LineDescriber
+from fleetlens.llm.line_features import CHARACTER_KINDS, LineDescriber
 from tests.llm.corpora import by_id, documents, labels, prose
 from tests.support import rows, stored_rows
 
@@ -27,6 +29,28 @@ def labelling_odds(field: ChainCrf, features: np.ndarray) -> dict[tuple, float]:
     return {labelling: value / sum(odds.values()) for labelling, value in odds.items()}
 
 
+def plain_features(text: str) -> tuple[list[str], np.ndarray]:
+    """The lines of a text that are not blank, and their features worked out one by one."""
+    lines, phrases, features = [line.strip() for line in text.split("\n") if line.strip()], set(), []
+    for number, line in enumerate(lines):
+        named = [[name for name, pattern in CHARACTER_KINDS.items() if regex.match(pattern, one)] for one in line]
+        kinds, words = [names[-1] if names else "symbol" for names in named], line.split()
+        known = len(phrases)
+        phrases.update(zip([None, None, *words], [None, *words], words, strict=False))
+        by_word = [
+            sum(one == other for one, other in pairwise(words)),
+            len(words) - len(set(words)),
+            len(words) - (len(phrases) - known),
+            sum(1 < len(word) <= 3 for word in words),
+            sum(len(word) == 1 for word in words),
+        ]
+        shares = [kinds.count(kind) / len(line) for kind in ("symbol", *CHARACTER_KINDS)]
+        shares += [count / len(words) for count in by_word]
+        marks = kinds[0] == "capital", kinds[-1] in ("exclamation", "full_stop"), line in lines[:number]
+        features.append([*shares, *np.sqrt(shares), *np.log([len(line), len(line) / len(words)]), *marks])
+    return lines, np.array(features)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [*(junk(seed) if seed % 3 == 0 else prose(seed) for seed in range(90)), None, "", "unlabelled"]
@@ -74,6 +98,22 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, model):
     assert found[2]["score"] == pytest.approx(len(good) / len(good + bad), abs=0.05)
 
 
+def test_scores_match_plain_features_and_all_labellings(spark, model):
+    texts = [f"{prose(seed, 9)}\nka ka 12 €! a\n {junk(seed, 5)}\n\n{prose(seed, 9)}\n(lo) MI" for seed in range(8)]
+    doubtful = replace(model, field=ChainCrf(model.field.weights / 10, 0.1, 0.8))
+    for number, found in by_id(quality.score(documents(spark, texts), doubtful)).items():
+        lines, features = plain_features(texts[number])
+        odds = labelling_odds(doubtful.field, (features - model.mean) / model.spread)
+        good = sum(np.array(labelling) * chance for labelling, chance in odds.items())
+        assert found["score"] == pytest.approx(np.average(good, weights=list(map(len, lines))))
+
+
+def test_every_line_of_a_long_text_is_learned_from(spark):
+    texts = [f"{junk(1, 300)}\n{prose(2, 3000)}", junk(3)]
+    learned = quality.train(documents(spark, texts), labels(spark, "quality", [1, 0]))
+    assert learned.mean == pytest.approx(np.concatenate([plain_features(text)[1] for text in texts]).mean(axis=0))
+
+
 def test_odd_rows(spark, model):
     late_junk = prose(1, 200) + "\n" + junk(2, 100_000)
     corpus = documents(spark, [None, "", " \n\t", late_junk, "x" * 10**6], [None, 1, 1, 2, 3])

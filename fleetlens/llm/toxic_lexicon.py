@@ -19,6 +19,7 @@ WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 STEM_LENGTH = 6
 STEM_MARK = "*"
 FOLDS = 5
+CELLS = [f"n_{fold}_{label}" for fold in range(FOLDS) for label in (0, 1)]
 # The Dirichlet prior: imagined sightings of each token, shared by the two classes in proportion to their sizes.
 PRIOR_COUNT = 1.0
 # A token is told apart from the rest if its G statistic and its log-odds reach these values.
@@ -51,47 +52,64 @@ class TokenCounts:
 
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
         """The posterior log-odds under the Dirichlet prior (Monroe, Colaresi and Quinn, 2008)."""
-        used = np.arange(FOLDS) != without_fold
-        counts, totals = self.counts[:, used].sum(axis=1), self.totals[used].sum(axis=0) + 1
-        class_share = totals / totals.sum()
-        clean_rate, toxic_rate = ((counts + PRIOR_COUNT * class_share) / totals).T
-        log_odds = np.log(toxic_rate / clean_rate)
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * class_share
-        significance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        telling = (significance >= LEAST_SIGNIFICANCE) & (log_odds >= LEAST_LOG_ODDS)
+        counts, totals = self._summed(without_fold)
+        log_odds, telling = _judged(counts, totals)
         is_word = ~pc.ends_with(self.tokens, STEM_MARK).to_numpy(zero_copy_only=False)
         clean_rest, toxic_rest = 1 - counts[telling & is_word].sum(axis=0) / totals
         return Lexicon(self.tokens.filter(telling), log_odds[telling], min(math.log(toxic_rest / clean_rest), 0.0))
 
+    def ever_telling(self) -> np.ndarray:
+        """Whether each token is in the lexicon of all folds or in one that leaves a fold out."""
+        return np.any([_judged(*self._summed(fold))[1] for fold in (None, *range(FOLDS))], axis=0)
+
+    def _summed(self, without_fold: int | None) -> tuple[np.ndarray, np.ndarray]:
+        used = np.arange(FOLDS) != without_fold
+        return self.counts[:, used].sum(axis=1), self.totals[used].sum(axis=0) + 1
+
 
-def count_tokens(sample: DataFrame, max_tokens: int) -> TokenCounts:
-    """Count words and stems in the ``text`` of a sample by ``fold`` and ``label``.
+def count_tokens(sample: DataFrame) -> TokenCounts:
+    """Count words and stems in the ``text`` of a sample by ``fold`` and ``label``, each document by its ``share``.
 
-    Only the ``max_tokens`` tokens that lean most clearly to the toxic side are read back.
+    Tasks test every token, and all that are ever telling are read back.
     """
-    cells = [f"n_{fold}_{label}" for fold in range(FOLDS) for label in (0, 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(WORD_CHARACTER)
         for kept, texts in text_slices(batches):
             words = splitter.split(texts)
             word, owner = np.divmod(pc.unique(words.code.astype(np.int64) * len(texts) + words.owner), len(texts))
-            cell = (2 * kept["fold"].to_numpy() + kept["label"].to_numpy())[owner]
-            counts = [np.bincount(word[cell == number], minlength=len(words.vocabulary)) for number in range(2 * FOLDS)]
-            by_word = pa.table([words.vocabulary, *counts], ["token", *cells])
+            cell, share = (2 * kept["fold"].to_numpy() + kept["label"].to_numpy())[owner], kept["share"].to_numpy()
+            counts = np.zeros((len(CELLS), len(words.vocabulary)))
+            np.add.at(counts, (cell, word), share[owner])
+            by_word = pa.table([words.vocabulary, *counts], ["token", *CELLS])
             by_stem = by_word.set_column(0, "token", _stems(words.vocabulary)).drop_null()
-            by_stem = by_stem.group_by("token", use_threads=False).aggregate([(name, "sum") for name in cells])
+            by_stem = by_stem.group_by("token", use_threads=False).aggregate([(name, "sum") for name in CELLS])
             yield from [*by_word.to_batches(), *by_stem.rename_columns(by_word.column_names).to_batches()]
 
-    schema = ", ".join(["token string", *(f"{name} long" for name in cells)])
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in cells]
-    counted = staged(with_text_bytes(sample, ["fold", "label"]).mapInArrow(count, schema).groupBy("token").agg(*sums))
+    def as_counts(rows: pa.RecordBatch | pa.Table) -> TokenCounts:
+        counts = np.column_stack([rows[name].to_numpy() for name in CELLS]).reshape(-1, FOLDS, 2)
+        return TokenCounts(pa.table(rows)["token"].combine_chunks(), counts, totals)
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(as_counts(batch).ever_telling()) for batch in batches)
+
+    schema = ", ".join(["token string", *(f"{name} double" for name in CELLS)])
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in CELLS]
+    by_text = with_text_bytes(sample, ["fold", "label", "share"]).mapInArrow(count, schema)
+    counted = staged(by_text.groupBy("token").agg(*sums))
     totals = np.array(counted.where(~F.col("token").endswith(STEM_MARK)).agg(*sums).first()).reshape(FOLDS, 2)
-    toxic, both = sum(map(F.col, cells[1::2])), sum(map(F.col, cells))
-    lean = (toxic - both * float(totals[:, 1].sum() / max(totals.sum(), 1))) / F.sqrt(both)
-    best = counted.where((toxic > 1) & (lean > 0)).orderBy(lean.desc(), "token").limit(max_tokens).toArrow()
-    counts = np.column_stack([best[name].to_numpy() for name in cells]).reshape(-1, FOLDS, 2)
-    return TokenCounts(best["token"].combine_chunks(), counts, totals)
+    return as_counts(counted.mapInArrow(telling, schema).toArrow().sort_by("token"))
+
+
+def _judged(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of tokens that have these counts by label, and whether each is telling."""
+    class_share = totals / totals.sum()
+    clean_rate, toxic_rate = ((counts + PRIOR_COUNT * class_share) / totals).T
+    log_odds = np.log(toxic_rate / clean_rate)
+    expected = counts.sum(axis=1, keepdims=True) * class_share
+    excess = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
+    significance = 2 * (counts * np.log(excess)).sum(axis=1)
+    return log_odds, (significance >= LEAST_SIGNIFICANCE) & (log_odds >= LEAST_LOG_ODDS)
 
 
 def _stems(words: pa.Array) -> pa.Array:

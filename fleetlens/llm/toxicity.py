@@ -21,9 +21,12 @@ from fleetlens.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from fleetlens.llm.toxic_lexicon import FOLDS, WORD_CHARACTER, Lexicon, count_tokens
 from fleetlens.llm.training import labelled_sample, minimize, sigmoid
 from fleetlens.llm.words import Words, WordSplitter
+from fleetlens.operators.joins import spread_join
 from fleetlens.sources.scratch import staged
 
 PASSAGES = "array<struct<start: long, end: long, log_odds: double, p_value: double>>"
+# Two texts are near copies from this Jaccard similarity of their shingles of so many words.
+COPY_SIMILARITY, SHINGLE_WORDS = 0.8, 5
 
 
 @dataclass(frozen=True)
@@ -38,32 +41,30 @@ class ToxicityModel:
 
 
 def train(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 12_000,
-    max_tokens: int = 100_000,
-    max_expected: float = 0.01,
+    documents: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_expected: float = 0.01
 ) -> ToxicityModel:
-    """Learn at most ``max_tokens`` tokens from at most ``max_documents`` documents, half of them toxic if possible.
+    """Learn every telling token of at most ``max_documents`` whole documents, half of them toxic if possible.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; anything else is no label). A passage is significant
-    if a clean text of the same length would hold at most ``max_expected`` (below 1) as good. Calibration
-    scores each fold of the sample with the lexicon of the other folds. Without any toxic example, or any
-    clean one, nothing is found; without labels, every score is near 0.
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; anything else, or both for one id, is no label). Near
+    copies of one text together weigh as much as one document. A passage is significant if a clean text of the
+    same length would hold at most ``max_expected`` (below 1) as good. Calibration scores each fold of the
+    sample with the lexicon of the other folds. Without any toxic example, or any clean one, nothing is found;
+    without labels, every score is near 0.
     """
     if not 0 < max_expected < 1:
         raise ValueError("max_expected must lie between 0 and 1")
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
-    sample = staged(_without_near_copies(labelled_sample(documents, labels, max_documents, balanced=True)))
-    counts = count_tokens(sample, max_tokens)
+    sample = staged(_with_shares(labelled_sample(documents, labels, max_documents, balanced=True)))
+    counts = count_tokens(sample)
     scanned = staged(_scan_folds(sample, [counts.lexicon(without_fold=fold) for fold in range(FOLDS)]))
 
-    clean = scanned.where("label = 0").agg(F.sum("tokens"), F.sum(F.size("scores")), F.sum(_total(F.col("scores"))))
+    figures = F.col("tokens"), F.size("scores"), _total(F.col("scores"))
+    clean = scanned.where("label = 0").agg(*(F.sum(F.col("share") * figure) for figure in figures))
     chance = ExtremeValueLaw.fitted(*(total or 0 for total in clean.first()))
     surprises = F.transform("scores", lambda score: chance.decay * score - F.log(chance.rate * F.col("tokens")))
     evidence = _total(F.filter(surprises, lambda surprise: surprise >= -math.log(max_expected)))
-    examples = scanned.select(evidence.alias("evidence"), "label", "weight").toArrow()
-    examples = examples.sort_by([("evidence", "ascending"), ("label", "ascending")])
+    examples = scanned.select(evidence.alias("evidence"), "label", F.expr("weight * share AS weight")).toArrow()
+    examples = examples.sort_by([(name, "ascending") for name in examples.column_names])
     curve = _fit_curve(*(column.to_numpy() for column in examples.columns))
     return ToxicityModel(counts.lexicon(), chance, max_expected, *curve)
 
@@ -73,8 +74,9 @@ def score(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
     A passage is the characters ``start:end`` of the text, with its summed ``log_odds`` and the ``p_value``
     of finding one as good in a clean text. Only the whole ``text`` is looked at. One without a significant
-    passage, such as a null or empty one, gets the model's lowest score. Every input row gives one row,
-    other columns are ignored and nothing is shuffled.
+    passage, such as a null or empty one, gets the model's lowest score. A text of any length is scanned to
+    its end. Every input row gives one row, so an empty table gives none. Other columns are ignored and nothing
+    is shuffled.
     """
 
     def prepare():
@@ -108,16 +110,29 @@ def _passage(words: Words, segment: Segment, surprise: float) -> tuple:
     return words.start[segment.first], words.end[segment.last], segment.score, -math.expm1(-math.exp(-surprise))
 
 
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One document per label and least shingle hash, with a ``fold``. Copies would make all their words telling."""
-    shingle_hashes = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, 5)))
-    whole_shingles = F.slice(shingle_hashes, 1, F.greatest(F.size("words") - 4, F.lit(1)))
-    return (
+def _with_shares(sample: DataFrame) -> DataFrame:
+    """All documents, each with its ``share`` and ``fold``. At full weight, copies would make all their words telling.
+
+    A document is compared with one text among those of its label and least shingle hash. If they are near
+    copies it joins that text's family. A family lies in one fold, and its shares add up to 1.
+    """
+    hashes = F.transform("words", lambda _, place: F.hash(F.slice("words", place + 1, SHINGLE_WORDS)))
+    shingles = F.array_distinct(F.slice(hashes, 1, F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))))
+    signed = staged(
         sample.withColumn("words", F.split(F.coalesce("text", F.lit("")), " "))
-        .groupBy("label", "weight", F.array_min(whole_shingles).alias("signature"))
-        .agg(F.min("text").alias("text"))
-        .select("label", "weight", F.pmod("signature", F.lit(FOLDS)).cast("int").alias("fold"), "text")
+        .select("label", "weight", "text", F.xxhash64("label", "text").alias("own"), shingles.alias("shingles"))
+        .withColumn("signature", F.xxhash64("label", F.array_min("shingles")))
     )
+    leaders = signed.groupBy("signature").agg(F.min("own").alias("leader"), F.max("own").alias("last"))
+    led_by = signed.selectExpr("own AS leader", "shingles AS theirs").distinct()
+    common = F.size(F.array_intersect("shingles", "theirs"))
+    is_copy = F.isnotnull("theirs") & (common >= COPY_SIMILARITY * (F.size("shingles") + F.size("theirs") - common))
+    compared = spread_join(signed, leaders.where("leader < last").join(led_by, "leader"), "signature", "left")
+    family = F.when(is_copy, F.col("leader")).otherwise(F.col("own"))
+    families = staged(compared.groupBy("own", family.alias("family")).count())
+    shares = spread_join(families, families.groupBy("family").agg((1 / F.sum("count")).alias("share")), "family")
+    fold = F.pmod("family", F.lit(FOLDS)).cast("int").alias("fold")
+    return spread_join(signed, shares, "own").select("label", "weight", "share", fold, "text")
 
 
 def _scan_folds(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
@@ -137,8 +152,8 @@ def _scan_folds(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
                     .append_column("scores", pa.array(scores, pa.list_(pa.float64())))
                 )
 
-    return with_text_bytes(sample, ["label", "weight", "fold"]).mapInArrow(
-        scan, "label int, weight double, fold int, tokens long, scores array<double>"
+    return with_text_bytes(sample, ["label", "weight", "share", "fold"]).mapInArrow(
+        scan, "label int, weight double, share double, fold int, tokens long, scores array<double>"
     )
 
 

@@ -1,4 +1,8 @@
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 from zlib import crc32
 
 import pytest
@@ -7,6 +11,7 @@ from hypothesis import strategies as st
 
 from fleetlens.llm import jobs, toxicity
 from fleetlens.llm.segments import ExtremeValueLaw, maximal_segments
+from fleetlens.llm.toxic_lexicon import LEAST_LOG_ODDS, LEAST_SIGNIFICANCE, STEM_LENGTH
 from tests.llm.corpora import by_id, documents, labels, prose
 from tests.support import rows, stored_rows
 
@@ -63,6 +68,42 @@ def test_inflections_count_but_the_words_of_a_much_copied_document_do_not(spark,
     assert rows(toxicity.score(documents(spark, texts), model), "doc_id", "predicted") == [(0, 1), (1, 0), (2, 0)]
 
 
+def test_lexicon_and_scores_match_a_plain_version_though_all_texts_share_a_footer(spark):
+    def stem(word: str) -> str | None:
+        return f"{word[:STEM_LENGTH]}*" if len(word) >= STEM_LENGTH else None
+
+    marks = [int(seed % 3 == 0) for seed in range(150)]
+    texts = [f"{insulting(seed) if mark else prose(seed, 100)} {prose(999, 400)}" for seed, mark in enumerate(marks)]
+    counts, totals = (Counter(), Counter()), [1, 1]
+    for text, mark in zip(texts, marks, strict=True):
+        words = set(re.findall(r"\w+", text.lower()))
+        counts[mark].update([*words, *filter(None, map(stem, words))])
+        totals[mark] += len(words)
+    shares, log_odds = [total / sum(totals) for total in totals], {}
+    for token in counts[1]:
+        seen = [own[token] for own in counts]
+        clean, toxic = ((seen[mark] + shares[mark]) / totals[mark] for mark in (0, 1))
+        statistic = 2 * sum(n * math.log(n / sum(seen) / share) for n, share in zip(seen, shares, strict=True) if n)
+        if statistic >= LEAST_SIGNIFICANCE and math.log(toxic / clean) >= LEAST_LOG_ODDS:
+            log_odds[token] = math.log(toxic / clean)
+    rest = [1 - sum(counts[mark][word] for word in log_odds if "*" not in word) / totals[mark] for mark in (0, 1)]
+    drift = math.log(rest[1] / rest[0])
+    learned = toxicity.train(documents(spark, texts), labels(spark, "toxic", marks))
+    assert dict(zip(learned.lexicon.tokens.tolist(), learned.lexicon.log_odds, strict=True)) == pytest.approx(log_odds)
+
+    asked = [insulting(seed)[: 40 * (seed % 8)] for seed in range(200, 224)]
+    gentle = replace(learned, intercept=-1.0, slope=0.1)
+    for number, found in by_id(toxicity.score(documents(spark, asked), gentle)).items():
+        words = re.findall(r"\w+", asked[number].lower())
+        scores = [log_odds.get(word, log_odds.get(stem(word), drift)) for word in words]
+        expected = [
+            learned.chance.rate * len(words) * math.exp(-learned.chance.decay * score)
+            for _, _, score in segments_by_definition(scores, 0, len(words))
+        ]
+        evidence = -sum(math.log(count) for count in expected if count <= learned.max_expected)
+        assert found["score"] == pytest.approx(1 / (1 + math.exp(1 - evidence / 10)))
+
+
 def test_odd_rows(spark, model):
     found = rows(toxicity.score(documents(spark, [None, "", "?!", "x" * 10**6], [None, 1, 1, 2]), model))
     assert [row[0] for row in found] == [None, 1, 1, 2]

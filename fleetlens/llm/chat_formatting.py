@@ -5,10 +5,10 @@ they were logged. Each result then moves directly behind the message that called
 a message and their results are sorted by their dependencies. As a call may depend only on calls of its
 own or an earlier message, that is a topological order of all calls and results.
 
-The join is partitioned by record, so a text is normally shuffled once. A record covers a bounded range of
-turns, and one conversation may hold any share of the table. Ids that occur in several records of such a
-conversation are joined first, without texts: their result is sent to the record of their call, and every
-record that mentions them is told where they were first made and answered.
+The join is partitioned by record, so a text is normally shuffled once. One conversation may hold any share of
+the table, so a very long one is cut into several records. Ids that occur in several of those are joined first,
+without texts: their result is sent to the record of their call, and every record that mentions them is told
+where they were first made and answered.
 """
 
 from collections.abc import Iterator, Mapping
@@ -24,7 +24,8 @@ from fleetlens.llm import json_values
 from fleetlens.llm.batches import sliced
 from fleetlens.llm.chat_record import ANSWERED, MADE, MESSAGE, RESULT, Record
 from fleetlens.operators.joins import spread_join
-from fleetlens.sources.scratch import staged
+from fleetlens.operators.numbering import numbered
+from fleetlens.sources.scratch import staged, store_and_count
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 SUMMARY = (
@@ -36,15 +37,15 @@ MESSAGES_PER_SLICE = 4096
 
 
 def format_chats(
-    messages: DataFrame, tools: Mapping[str, json_values.Schema] | None = None, turns_per_record: int = 4096
+    messages: DataFrame, tools: Mapping[str, json_values.Schema] | None = None, max_messages: int = 8192
 ) -> DataFrame:
-    """One record per conversation, or per ``turns_per_record`` turn numbers of a longer one.
+    """One record per conversation, or several for one that has more than ``max_messages``.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``, and may have ``tool_calls`` (a list of
     ``id``, ``name``, ``arguments`` as JSON text and, optionally, the ids that it ``depends_on``) and a
     result's ``tool_call_id``. Other columns are ignored. ``tools`` has the JSON Schema of each tool's arguments.
 
-    A record has ``conv_id``, ``first_turn``, ``piece``, ``n_messages``, ``n_calls``, ``n_linked``, its
+    A record has ``conv_id``, ``part``, ``is_split``, ``n_messages``, ``n_calls``, ``n_linked``, its
     ``problems``, its ``json`` and whether it is ``valid``, which is having no problems. Repeated rows count
     once, and a null ``conv_id`` is a conversation like any other. Nothing else is dropped:
 
@@ -56,30 +57,38 @@ def format_chats(
       MALFORMED_ARGUMENTS).
     - Calls on a cycle come last in their message (DEPENDENCY_CYCLE, UNKNOWN_DEPENDENCY, LATER_DEPENDENCY).
 
-    ``piece`` is 0 unless a range holds more than twice as many messages as turn numbers. Their order is
-    then mostly unknown, and they are dealt over several pieces.
+    The records of a long conversation have ``is_split`` and ascending ``part`` numbers. Each starts at a user's
+    message if one is near, and has at most ``max_messages`` besides the results that move to its calls. Turn
+    numbers never cause a split, a text of any length is written whole, and an empty table gives no records.
     """
     tools = dict(tools or {})
     for schema in tools.values():
         json_values.require_supported(schema)
-    rows, max_messages = _normalized(messages, turns_per_record), 2 * turns_per_record
-    outline = staged(_outline_of_long_conversations(rows, max_messages))
-    pieces = F.ceil(F.count("*") / max_messages).alias("pieces")
-    crowded = staged(outline.groupBy(_span("place")).agg(pieces).where("pieces > 1"))
-    mentions = outline.select("conv_id", "place", F.inline("mentions")).dropna(subset="tool_call_id")
-    links = staged(_links_across_records(_with_record(mentions, "place", crowded)))
+    rows = _normalized(messages)
+    long, count = store_and_count(staged, rows.groupBy("conversation").count().where(F.col("count") > max_messages))
+    entries = _in_parts(rows, long, max_messages) if count else rows.withColumn("part", F.lit(None).cast("long"))
+    entry = F.struct("place", "kind", "turn", "role", "text", "tool_calls", "tool_call_id")
+    records = entries.groupBy("conv_id", F.zeroifnull("part").alias("part"), F.isnotnull("part").alias("is_split"))
+    return _written(records.agg(F.collect_set(entry).alias("entries")), tools)
+
+
+def _in_parts(rows: DataFrame, long: DataFrame, max_messages: int) -> DataFrame:
+    """The messages and the notices about them, with the ``part`` that they go to if their conversation is split."""
+    outline = staged(_outline(rows, long))
+    parts = staged(_parts(outline, max_messages))
+    mentions = outline.join(parts, ["conversation", "place"]).select("*", F.inline("mentions")).drop("mentions")
+    mentions = mentions.dropna(subset="tool_call_id")
+    links = staged(_links_across_records(mentions))
     entries = (
         rows.where(F.col("kind") == MESSAGE)
         .withColumn("home", F.col("place"))
         .unionByName(_sent_home(rows.where(F.col("kind") == RESULT), links, "left"), allowMissingColumns=True)
         .unionByName(_notices(mentions, links), allowMissingColumns=True)
     )
-    entry = F.struct("place", "kind", "turn", "role", "text", "tool_calls", "tool_call_id")
-    records = _with_record(entries, "home", crowded).groupBy("conv_id", "first_turn", "piece")
-    return _written(records.agg(F.collect_set(entry).alias("entries")), tools)
+    return spread_join(entries, parts.withColumnRenamed("place", "home"), ["conversation", "home"], "left")
 
 
-def _normalized(messages: DataFrame, turns_per_record: int) -> DataFrame:
+def _normalized(messages: DataFrame) -> DataFrame:
     """The messages with all optional parts, a ``place`` that orders and identifies them, and their ``kind``."""
     calls, call_id = F.array(), F.lit(None)
     if "tool_call_id" in messages.columns:
@@ -100,22 +109,19 @@ def _normalized(messages: DataFrame, turns_per_record: int) -> DataFrame:
         calls.cast(TOOL_CALLS).alias("tool_calls"),
         call_id.cast("string").alias("tool_call_id"),
     )
-    turn = F.greatest("turn", F.lit(0))
     content = [part for name in ("role", "text", "tool_call_id") for part in (F.col(name), F.isnull(name))]
     place = F.struct(
-        (turn - turn % turns_per_record).alias("first_turn"),
         F.coalesce("turn", F.lit(AFTER_ALL_TURNS)).alias("turn"),
         F.xxhash64("turn", F.to_json("tool_calls"), *content).alias("tie"),
     )
     is_result = (F.size("tool_calls") == 0) & (F.col("tool_call_id").isNotNull() | F.col("role").eqNullSafe("tool"))
-    return rows.withColumns({"place": place, "kind": F.when(is_result, RESULT).otherwise(MESSAGE)})
+    kind = F.when(is_result, RESULT).otherwise(MESSAGE)
+    # As a join key, the struct of a null ``conv_id`` equals itself.
+    return rows.withColumns({"conversation": F.struct("conv_id"), "place": place, "kind": kind})
 
 
-def _outline_of_long_conversations(rows: DataFrame, max_messages: int) -> DataFrame:
-    """The distinct messages of conversations that may take several records, each as the ids that it ``mentions``."""
-    rows = rows.withColumn("conversation", F.struct("conv_id"))
-    is_long = (F.count("*") > max_messages) | (F.min("place.first_turn") < F.max("place.first_turn"))
-    long = staged(rows.groupBy("conversation").agg(is_long.alias("is_long")).where("is_long"))
+def _outline(rows: DataFrame, long: DataFrame) -> DataFrame:
+    """The distinct messages of the long conversations, each as the ids that it ``mentions``."""
 
     def mentioned(kind: str, ids: Column) -> Column:
         return F.transform(ids, lambda one: F.struct(F.lit(kind).alias("kind"), one.alias("tool_call_id")))
@@ -123,34 +129,35 @@ def _outline_of_long_conversations(rows: DataFrame, max_messages: int) -> DataFr
     answered = mentioned(RESULT, F.array("tool_call_id"))
     called, needed = mentioned(MADE, F.col("tool_calls.id")), mentioned(MESSAGE, F.flatten("tool_calls.depends_on"))
     mentions = F.when(F.col("kind") == RESULT, answered).otherwise(F.array_union(called, needed)).alias("mentions")
-    outline = rows.select("conversation", "conv_id", "place", mentions)
-    return spread_join(outline, long, "conversation", "semi").drop("conversation").distinct()
+    outline = rows.select("conversation", "conv_id", "place", F.expr("role <=> 'user' AS opens_exchange"), mentions)
+    return spread_join(outline, long, "conversation", "semi").distinct()
+
 
+def _parts(outline: DataFrame, max_messages: int) -> DataFrame:
+    """The ``part`` of each place in the conversations that have too many distinct messages.
 
-def _span(place: str) -> Column:
-    """A conversation's range of turns, as a join key in which a null ``conv_id`` equals itself."""
-    return F.struct("conv_id", f"{place}.first_turn").alias("span")
+    Messages are counted off in slots of half the limit. A part starts with the first exchange of each slot.
+    """
+    ranked = numbered(outline.drop("mentions"), "rank", "conversation", "place")
+    sizes = ranked.groupBy("conversation").agg(F.min("rank").alias("first_rank"), F.count("*").alias("messages"))
+    slotted = spread_join(ranked, sizes.where(F.col("messages") > max_messages), "conversation")
+    slotted = slotted.withColumn("slot", F.expr(f"(rank - first_rank) div {max(max_messages // 2, 1):d}"))
+    openings = slotted.where("opens_exchange AND slot > 0").groupBy("conversation", "slot")
+    started = spread_join(slotted, openings.agg(F.min("rank").alias("start")), ["conversation", "slot"], "left")
+    return started.selectExpr("conversation", "place", "if(rank < start, slot - 1, slot) AS part")
 
 
 def _call() -> Column:
-    """A conversation's call id, as such a key."""
+    """A conversation's call id, as a join key."""
     return F.struct("conv_id", "tool_call_id").alias("call")
 
 
-def _with_record(rows: DataFrame, place: str, crowded: DataFrame) -> DataFrame:
-    """The rows with the ``first_turn`` and ``piece`` of the record that the place in the named column lies in."""
-    piece = F.pmod(f"{place}.tie", F.coalesce("pieces", F.lit(1)))
-    located = spread_join(rows.select("*", _span(place)), crowded, "span", "left")
-    return located.withColumns({"first_turn": F.col(f"{place}.first_turn"), "piece": piece})
-
-
 def _links_across_records(mentions: DataFrame) -> DataFrame:
     """For each ``call`` that several records mention, the places at which it is first made and first answered."""
     made_at, answered_at = (F.min(F.when(F.col("kind") == kind, F.col("place"))) for kind in (MADE, RESULT))
-    record = F.struct("first_turn", "piece")
     return (
         mentions.groupBy(_call())
-        .agg(made_at.alias("made_at"), answered_at.alias("answered_at"), (F.min(record) < F.max(record)).alias("apart"))
+        .agg(made_at.alias("made_at"), answered_at.alias("answered_at"), (F.min("part") < F.max("part")).alias("apart"))
         .where("apart")
         .drop("apart")
     )
@@ -168,7 +175,7 @@ def _notices(mentions: DataFrame, links: DataFrame) -> DataFrame:
     firsts = F.create_map(F.lit(MADE), "made_at", F.lit(ANSWERED), "answered_at")
     return (
         _sent_home(mentions, links, "inner")
-        .select("conv_id", "home", "tool_call_id", F.explode(firsts).alias("kind", "place"))
+        .select("conv_id", "conversation", "home", "tool_call_id", F.explode(firsts).alias("kind", "place"))
         .where(F.col("place").isNotNull())
     )
 

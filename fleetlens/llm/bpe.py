@@ -35,7 +35,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, with_decoded: bool = Fa
     """``doc_id`` and the token ``ids`` of the whole ``text``, one row per input row, without a shuffle.
 
     A null or empty text has no ids. The strings of special tokens become those tokens, and none is added.
-    Other columns are ignored. ``with_decoded`` adds what ``decode`` gives for the ids, in the same pass.
+    A text of any length is encoded to its end, other columns are ignored, and an empty table gives no rows.
+    ``with_decoded`` adds what ``decode`` gives for the ids, in the same pass.
     """
 
     def prepare():

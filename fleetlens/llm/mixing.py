@@ -84,7 +84,7 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     The draw depends only on ``doc_id`` and the ``seed`` that ``rates`` has for the source, or else the
     given one. So reruns and recomputed tasks agree, and rows with equal or null ids share their luck. A
     source that ``rates`` lacks is left out. Spark broadcasts the rates if their stored size allows, and
-    otherwise splits the join on a hot source.
+    otherwise splits the join on a hot source. An empty table gives no rows.
     """
     source_seed = F.coalesce("seed", F.lit(seed)) if "seed" in rates.columns else F.lit(seed)
     rates = rates.select("source", "rate", source_seed.alias("seed"))

@@ -42,7 +42,7 @@ def build_directory(documents: DataFrame, max_bytes: int, seed: int = 0) -> Dire
 
     Rows with one ``doc_id``, null included, always stay together. If they alone are above the limit, as a
     very long document is, they get a shard of their own that is marked ``oversized``. Texts are read once
-    and only sums are shuffled.
+    and only sums are shuffled. An empty table gives an empty directory.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

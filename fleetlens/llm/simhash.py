@@ -55,7 +55,8 @@ def near_duplicates(
 
     Documents link if their ``fingerprints`` differ in at most ``radius`` bits; 0 links like any other.
     ``component_id`` is the smallest ``doc_id`` reachable by links, and null only if all of those are null.
-    Repeated rows each come back and other columns are ignored. ``crowded_above`` does not affect the result.
+    Repeated rows each come back, a text of any length is hashed whole, other columns are ignored, and an empty
+    table gives no rows. ``crowded_above`` does not affect the result.
     """
     prints = staged(fingerprints(documents, shingle_words)).withColumnRenamed("fingerprint", "node")
     nodes = staged(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))

@@ -18,7 +18,8 @@ SHOUTED_COPY, LONG, NEAR_COPY, NULL_TEXT, EMPTY_TEXT = range(80, 85)
 def corpus(tmp_path_factory) -> str:
     # Made-up prose, some of it spoiled on purpose.
     texts = [*map(prose, CLEAN), *(prose(number).replace(" ", "### ") for number in JUNK)]
-    texts += [texts[0][:2].upper() + texts[0][2:], prose(LONG, 5000), prose(LONG, 5000) + " Ka.", None, "", prose(99)]
+    long = prose(LONG, 100_000)
+    texts += [texts[0][:2].upper() + texts[0][2:], long, f"{long} Ka.", None, "", prose(99)]
     sources = [("web", "web", "books", None)[number % 4] for number in range(len(texts))]
     marks = pa.table({"doc_id": CLEAN + JUNK, "quality": [1] * len(CLEAN) + [0] * len(JUNK)})
     table = document_table(texts, [*range(len(texts) - 1), None], source=sources)

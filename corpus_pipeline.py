@@ -5,7 +5,8 @@ result is stored as Parquet in the shared folder and read again, so losing an ex
 part of one stage. All stages but the last return the columns that they were given.
 
 Decisions are made per ``doc_id``: rows with a null id cannot be told apart and go in the first stage, and
-repeated rows stay or go together. A null text counts as empty, and an empty table passes through empty.
+repeated rows stay or go together. A null text counts as empty, and a text of any length is judged and encoded
+whole. Extra columns pass through whatever their names, and an empty table passes through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents until the sources have their weights. A repeat keeps its ``doc_id``."""
-    sized = staged(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
-    return mixing.mix(docs, jobs.mixing_rates(sized))
+    return mixing.mix(docs, mixing.source_rates(docs, mixing.word_count("text"), jobs.SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Slow, obvious versions of the graph jobs, in plain Python over lists of rows."""
+"""Slow, obvious versions of the graph jobs and log parsers, in plain Python over lists of rows."""
 
+import re
 from collections import defaultdict
+from datetime import datetime
 from functools import cache
 
 
@@ -98,6 +100,38 @@ def distances(edges: set[tuple], start) -> dict:
     return found
 
 
+def web_verdicts(lines: list[str]) -> list[bool]:
+    """For each data line of a web log, whether it is a request."""
+    verdicts, names = [], []
+    for line in filter(None, lines):
+        if line.startswith("#Fields: "):
+            names = line.split(" ")[1:]
+        elif not line.startswith("#"):
+            values = line.split(" ")
+            fields = dict(zip(reversed(names), reversed(values), strict=True)) if len(values) == len(names) else {}
+            verdicts.append(_is_time(f"{fields.get('date')} {fields.get('time')}"))
+    return verdicts
+
+
+def trace_messages(lines: list[str]) -> list[str | None]:
+    """For each record of a trace log, its message, or None if it is invalid."""
+    tag = r'<time="(.{8})\.\d{3}[+-]?\d{1,4}" date="(.{5})-(.{4})"'
+    tag += "".join(f' {name}="[^"]*"' for name in ("component", "context", "type", "thread", "file")) + ">"
+    messages = []
+    for record in "\n".join(["", *lines]).split("\n<![LOG[")[1:]:
+        message, _, rest = record.partition("]LOG]!>")
+        found = re.match(tag, rest)
+        messages.append(message if found and _is_time(found.expand(r"\3-\2 \1")) else None)
+    return messages
+
+
+def _is_time(text: str) -> bool:
+    try:
+        return str(datetime.fromisoformat(text)) == text and len(text) == 19
+    except ValueError:
+        return False
+
+
 def _catalog(revision_rows: list[dict], edge_rows: list[dict]) -> tuple[dict[int, dict], set[tuple]]:
     edges = {(row["revision_id"], row["target_revision_id"], row["edge_type"]) for row in edge_rows}
     return {row["revision_id"]: {"update_type": None, **row} for row in revision_rows}, edges

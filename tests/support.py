@@ -1,11 +1,14 @@
 """Building small tables and comparing results."""
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
+from io import BytesIO
 from pathlib import Path
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +71,30 @@ def write_fleet(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, contents: dict[str, bytes]) -> str:
+    """Write raw files under a root."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
+def zipped(contents: dict[str, bytes], compression: int = ZIP_DEFLATED) -> bytes:
+    """A zip archive of the files."""
+    with ZipFile(packed := BytesIO(), "w", compression) as archive:
+        for name, content in contents.items():
+            archive.writestr(name, content)
+    return packed.getvalue()
+
+
+def spoil(file: Path, start: int = 0, end: int | None = None) -> None:
+    """Overwrite bytes of a file but keep its size and time, to show that they are not read again."""
+    before, content = file.stat(), bytearray(file.read_bytes())
+    content[start:end] = b"\n" * len(content[start:end])
+    file.write_bytes(content)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of a table on disk."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -14,9 +14,11 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,11 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return folder
 
 
+def output_root(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """The same for a job that writes several outputs side by side: ``output_dir`` itself, if it is given."""
+    return output_dir.rstrip("/") if output_dir else output_folder(spark, None, job)
+
+
 class StagedTable:
     """A table in a fresh folder that can grow step by step, divided into folders by the given columns."""
 
@@ -96,6 +103,20 @@ def store_and_count(
     return store(rows.observe(counter, counted.alias("rows"))), counter.get["rows"]
 
 
+def store_and_tally(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Stage the rows, and in the same pass count those that meet each of the named conditions."""
+    counter = Observation()
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return staged(rows.observe(counter, *counts)), counter.get
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, in the caller's scope, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that were staged in it. Use results that rest on them inside it."""

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import is_true
 from fleetlens.functions.times import instant
-from fleetlens.operators.joins import left_join_many, salted_join, spread_join
+from fleetlens.operators.joins import left_join_many, spread_join
 from fleetlens.operators.messages import messages_of
 
 GRACE_DAYS = 30
-# Most updates require one of a few categories. The edges to each are split over this many tasks at least.
-CATEGORY_SALTS = 16
 # The namespace and the ids of the events that record synchronizations with the upstream server.
 SYNC_NAMESPACE = 2
 SYNC_EVENTS = (381, 382, 384, 386, 387, 389)
@@ -96,8 +94,9 @@ def removal_report(removed: DataFrame, edges: DataFrame) -> DataFrame:
 def remove_revisions(catalog: Catalog, removed: DataFrame) -> Catalog:
     """The catalog without the removed ``revision_id``s and without any edge from or to them."""
     ids = removed.select("revision_id")
-    edges, targets = catalog.edges.join(ids, "revision_id", "anti"), ids.toDF("target_revision_id")
-    edges = salted_join(edges, targets, ["target_revision_id"], "revision_id", "anti", CATEGORY_SALTS)
+    edges = catalog.edges
+    for end in ("revision_id", "target_revision_id"):
+        edges = spread_join(edges, ids.toDF(end), end, "anti")
     return Catalog(catalog.revisions.join(ids, "revision_id", "anti"), edges.select(*catalog.edges.columns))
 
 

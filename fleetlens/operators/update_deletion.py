@@ -11,20 +11,20 @@ a referrer that was never listed, or a kept referrer with a higher id. That is a
 """
 
 from functools import reduce
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import is_true
 from fleetlens.operators.graphs import reachable
 from fleetlens.operators.joins import salted_join, spread_join
 from fleetlens.operators.update_catalog import Catalog
-from fleetlens.sources.scratch import StagedTable, staged, store_and_count
+from fleetlens.sources.scratch import staged, store_and_count, store_and_tally
 
 # Every local target lists every shared category; this many join keys spread that work over tasks.
 CATEGORY_SALTS = 256
-ANY_LOCAL_TARGET = "any local target"
+LINKS_PER_ROW = 8192
 
 
 class Purge(NamedTuple):
@@ -87,35 +87,24 @@ def purge_updates(catalog: Catalog, targets: DataFrame) -> Purge:
 
     Each pass, numbered in ``round_no``, pools the lists of all unblocked targets, so a child shared only
     among them goes too. That frees further targets for the next pass. Targets on a cycle stay blocked.
-    The graph is stored once. A pass stores only its own list and looks again only at the targets that the
-    pass before it touched.
-    """
-    graph = staged(_deletable_graph(catalog, targets))
-    table, remaining, touched, deleted = StagedTable(graph.sparkSession), graph, graph, None
-    for pass_no in count(1):
-        listed, list_length = store_and_count(staged, _pooled_list(remaining, touched))
-        if deleted is not None and not list_length:
-            return Purge(deleted, remaining.where("is_target").select("local_update_id").distinct())
-        deleted = table.add(_not_kept(listed).withColumn("round_no", F.lit(pass_no)))
-        remaining = graph
-        for end in ("revision_id", "referrer"):
-            remaining = spread_join(remaining, deleted.select(F.col("revision_id").alias(end)), end, "anti")
-        ends = graph.where("is_target AND is_link").withColumn("end", F.explode(F.array("revision_id", "referrer")))
-        just_deleted = deleted.where(F.col("round_no") == pass_no).selectExpr("revision_id AS end")
-        touched = remaining.join(ends.join(just_deleted, "end", "semi"), "local_update_id", "semi")
-
-
-def _not_kept(listed: DataFrame) -> DataFrame:
-    """The revisions that a pass deletes, settled by the stored rows of its list without a look at the graph.
 
-    Keeping seldom spreads further than one link, so the search starts with that link already taken.
+    The catalog is read once, to count the referrers of the revisions that could go. A pass sees only those that
+    are still waiting, and takes the links of what it deletes off their counts.
     """
-    revisions, links = listed.where(~F.col("is_link")), listed.where("is_link")
-    held = links.join(revisions.select("referrer"), "referrer", "anti").selectExpr("revision_id AS node").distinct()
-    descending = links.where("referrer > revision_id").selectExpr("referrer AS source", "revision_id AS target")
-    below_held = descending.join(held.toDF("source"), "source", "semi").selectExpr("target AS node")
-    kept = reachable(held.unionByName(below_held), descending)
-    return revisions.join(kept.toDF("revision_id"), "revision_id", "anti").select("revision_id", "local_update_id")
+    targets = targets.select("local_update_id").distinct()
+    states, waiting = [], _counted_candidates(catalog, targets)
+    while True:
+        is_free = F.col("is_free")
+        state, counts = store_and_tally(_with_free_targets(waiting), free=is_free, local=is_free & F.col("is_local"))
+        states.append(state)
+        if not counts["free"]:
+            break
+        waiting = state.where("round_no IS NULL")
+        waiting = _after_deleting(waiting, _not_kept(_pooled_list(waiting, counts["local"] > 0)), len(states))
+    gone = reduce(DataFrame.unionByName, states).where("round_no IS NOT NULL AND part = 0")
+    deleted = gone.select("revision_id", "local_update_id", "round_no")
+    left = spread_join(catalog.revisions, targets, "local_update_id", "semi").join(deleted, "revision_id", "anti")
+    return Purge(deleted, left.select("local_update_id").distinct())
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -188,57 +177,97 @@ def _links_within_lists(links: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _deletable_graph(catalog: Catalog, targets: DataFrame) -> DataFrame:
-    """The part of the catalog that a purge can touch, as one table that all passes work on.
+def _counted_candidates(catalog: Catalog, targets: DataFrame) -> DataFrame:
+    """The revisions that a purge could ever list, with their ``referrers`` and, of those, their ``requirers``.
 
-    Each revision that could ever be listed has a row of its own and one row (``is_link``) per link to it.
-    ``listed_by`` names the target whose list the row puts the revision on, which may be any local one.
-    Referrers that can never be deleted all have the same effect, so each revision keeps only one of
-    them; that spares the busiest categories most of their links.
+    ``refers_to`` holds a revision's own links to candidates; very many take several rows, each a ``part``. A
+    target that a revision refers to which is no candidate stays blocked for good, and is left out at once.
     """
-    marks = targets.select("local_update_id", F.lit(True).alias("is_target")).distinct()
     nodes = staged(
-        spread_join(catalog.revisions, marks, "local_update_id", "left")
+        spread_join(catalog.revisions, targets.withColumn("is_target", F.lit(True)), "local_update_id", "left")
         .select(
             "revision_id",
             "local_update_id",
-            "is_target",
+            is_true("is_target").alias("is_target"),
             F.col("is_locally_published").alias("is_local"),
             _is_dependent_child().alias("is_child"),
             _is_local_category().alias("is_category"),
         )
         .where("is_target OR is_child OR is_category")
     )
-    owning_target = F.when(F.col("is_target"), F.col("local_update_id").cast("string"))
-    own_rows = nodes.withColumns(
-        {"referrer": F.col("revision_id"), "is_link": F.lit(False), "listed_by": owning_target}
+    inward = spread_join(_links(catalog.edges).distinct(), nodes, "revision_id", "semi")
+    senders = nodes.selectExpr("revision_id AS referrer", "is_target AS from_target")
+    links = staged(spread_join(inward, senders, "referrer", "left"))
+    counts = links.groupBy("revision_id").agg(
+        F.count("*").alias("referrers"),
+        F.count_if(F.expr("edge_type = 'prerequisite'")).alias("requirers"),
+        F.bool_or(F.expr("from_target AND edge_type = 'bundle'")).alias("is_bundled"),
     )
-    deletable = own_rows.selectExpr("referrer", "referrer AS deletable", "listed_by AS parent")
-    incoming = (
-        _links(catalog.edges.distinct())
-        .join(deletable, "referrer", "left")
-        .groupBy("revision_id", "edge_type", "deletable", "parent")
-        .agg(F.min("referrer").alias("referrer"))
+    pinned = nodes.join(links.where("from_target IS NULL").select("revision_id").distinct(), "revision_id", "semi")
+    stuck = pinned.select("local_update_id", F.lit(True).alias("is_stuck")).distinct()
+    return (
+        spread_join(nodes.join(counts, "revision_id", "left"), stuck, "local_update_id", "left")
+        .withColumn("is_target", F.expr("is_target AND is_stuck IS NULL"))
+        .withColumn("is_child", F.expr("is_child AND is_bundled"))
+        .where("is_target OR is_child OR is_category")
+        .join(_own_links(links.where("from_target IS NOT NULL")), "revision_id", "left")
+        .fillna(0, ["referrers", "requirers", "part"])
+        .withColumn("round_no", F.lit(None).cast("int"))
+        .drop("is_stuck", "is_bundled")
     )
-    is_bundled_child = F.col("is_child") & (F.col("edge_type") == "bundle")
-    is_required_category = F.col("is_category") & (F.col("edge_type") == "prerequisite")
-    listed_by = F.when(is_bundled_child, F.col("parent")).when(is_required_category, ANY_LOCAL_TARGET)
-    link_rows = incoming.join(nodes, "revision_id").withColumns({"is_link": F.lit(True), "listed_by": listed_by})
-    columns = ["revision_id", "local_update_id", "is_target", "is_local", "referrer", "is_link", "listed_by"]
-    return own_rows.select(*columns).unionByName(link_rows.select(*columns))
-
-
-def _pooled_list(graph: DataFrame, touched: DataFrame) -> DataFrame:
-    """The revisions, with the links to them, on the list of any unblocked target among the ``touched`` rows."""
-    own_name = F.col("local_update_id").cast("string")
-    names = F.array(own_name, F.when(F.bool_or("is_local"), ANY_LOCAL_TARGET))
-    unblocked = (
-        touched.where("is_target")
-        .groupBy("local_update_id")
-        .agg(F.when(~F.bool_or("is_link"), names).alias("names"))
-        .select(F.explode("names").alias("listed_by"))
-        .distinct()
+
+
+def _own_links(links: DataFrame) -> DataFrame:
+    """Each referrer's links in parts. Its least link is always in part 0."""
+    size = F.ceil(F.count("*") / LINKS_PER_ROW).alias("parts")
+    parts = links.groupBy("referrer").agg(size, F.min("revision_id").alias("least"))
+    part = F.pmod(F.hash("revision_id").cast("long") - F.hash("least"), "parts").alias("part")
+    own = spread_join(links, parts, "referrer").groupBy("referrer", part)
+    return own.agg(F.collect_list(F.struct("revision_id", "edge_type"))).toDF("revision_id", "part", "refers_to")
+
+
+def _with_free_targets(revisions: DataFrame) -> DataFrame:
+    """Mark as ``is_free`` the remaining revisions of each target to which nothing refers any more."""
+    remains = F.expr("is_target AND round_no IS NULL")
+    verdicts = revisions.groupBy("local_update_id").agg(F.max(F.when(remains, F.col("referrers"))).alias("most"))
+    marked = spread_join(revisions, verdicts, "local_update_id", "left")
+    return marked.withColumn("is_free", remains & (F.col("most") == 0)).drop("most")
+
+
+def _pooled_list(waiting: DataFrame, has_local_target: bool) -> DataFrame:
+    """The revisions on the list of any free target. One ``is_held`` if not all its referrers are on the list."""
+    bundled = waiting.where("is_free").select(F.inline("refers_to")).where("edge_type = 'bundle'").distinct()
+    is_shared = F.expr("is_category AND requirers > 0") & F.lit(has_local_target)
+    is_listed = F.expr("is_free OR is_child AND edge_type IS NOT NULL") | is_shared
+    listed = waiting.join(bundled, "revision_id", "left").where(is_listed)
+    from_list = listed.select(F.inline("refers_to")).groupBy("revision_id").count()
+    is_held = F.col("referrers") > F.zeroifnull("count")
+    return listed.join(from_list, "revision_id", "left").select("revision_id", "refers_to", is_held.alias("is_held"))
+
+
+def _not_kept(listed: DataFrame) -> DataFrame:
+    """The listed revisions that are neither held nor reached from a held one by links to ever lower ids."""
+    descends = F.exists("refers_to", lambda link: link["revision_id"] < F.col("revision_id"))
+    listed, spreading = store_and_count(staged, listed, F.col("is_held") & descends)
+    loose = listed.where("NOT is_held")
+    if not spreading:
+        return loose
+    links = listed.select(F.col("revision_id").alias("source"), "is_held", F.inline("refers_to"))
+    descending = links.where("source > revision_id").join(loose.select("revision_id"), "revision_id", "semi")
+    seeds = descending.where("is_held").selectExpr("revision_id AS node")
+    kept = reachable(seeds, descending.where("NOT is_held").selectExpr("source", "revision_id AS target"))
+    return loose.join(kept.toDF("revision_id"), "revision_id", "anti")
+
+
+def _after_deleting(waiting: DataFrame, deleted: DataFrame, pass_no: int) -> DataFrame:
+    """The waiting revisions with the pass as ``round_no`` of the deleted ones, whose links no longer count."""
+    itself = F.array(F.struct("revision_id", F.lit(None).cast("string").alias("edge_type")))
+    effects = deleted.select(F.inline(F.flatten(F.array_compact(F.array(itself, "refers_to"))))).groupBy("revision_id")
+    losses = F.struct(
+        F.count("edge_type").alias("referrers"),
+        F.count_if(F.expr("edge_type = 'prerequisite'")).alias("requirers"),
+        F.bool_or(F.isnull("edge_type")).alias("itself"),
     )
-    listed = spread_join(graph, unblocked, "listed_by", "semi").select("revision_id").distinct()
-    entries = graph.select("revision_id", "local_update_id", "referrer", "is_link")
-    return spread_join(entries, listed, "revision_id", "semi")
+    lowered = {name: F.col(name) - F.zeroifnull(f"lost.{name}") for name in ("referrers", "requirers")}
+    changed = waiting.join(effects.agg(losses.alias("lost")), "revision_id", "left")
+    return changed.withColumns(lowered | {"round_no": F.when(F.col("lost.itself"), pass_no)}).drop("lost")

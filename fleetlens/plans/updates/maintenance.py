@@ -16,11 +16,24 @@ from fleetlens.sources.versions import publish_tables
 
 
 class Tables(NamedTuple):
-    """All that a cleanup can change, under the names it is stored by."""
+    """All that a cleanup can change. The edges of the ``removed`` revisions go only when the tables are stored."""
 
     update_revisions: DataFrame
     revision_edges: DataFrame
     catalog_events: DataFrame
+    removed: DataFrame | None = None
+
+    def without(self, revisions: DataFrame) -> "Tables":
+        """The tables after the given revisions are removed."""
+        ids = revisions.select("revision_id")
+        removed = ids if self.removed is None else self.removed.union(ids)
+        return self._replace(update_revisions=self.update_revisions.join(ids, "revision_id", "anti"), removed=removed)
+
+    def catalog(self) -> Catalog:
+        """The remaining revisions and edges."""
+        whole = Catalog(self.update_revisions, self.revision_edges)
+        edges = whole.edges if self.removed is None else update_catalog.remove_revisions(whole, self.removed).edges
+        return Catalog(whole.revisions, edges)
 
 
 Step = Callable[[Tables], Tables]
@@ -51,7 +64,8 @@ def run(tables: Tables, steps: dict[str, Step], output: str, log: RunLog) -> Dat
         with log.step(name):
             tables = step(tables)
     with log.step("publish"):
-        tables = Tables(**publish_tables(spark, output, **tables._asdict()))
+        outcome = dict(zip(Tables._fields, [*tables.catalog(), tables.catalog_events], strict=False))
+        tables = Tables(**publish_tables(spark, output, **outcome))
     return before.unionByName(_count(tables, "after", log))
 
 
@@ -74,12 +88,9 @@ def _decline_superseded(tables: Tables, as_of: datetime, days: int) -> Tables:
 
 
 def _purge_obsolete(tables: Tables) -> Tables:
-    catalog = Catalog(tables.update_revisions, tables.revision_edges)
-    purge = update_deletion.purge_updates(catalog, update_deletion.obsolete_updates(catalog.revisions))
-    return Tables(*update_catalog.remove_revisions(catalog, purge.deleted), tables.catalog_events)
+    targets = update_deletion.obsolete_updates(tables.update_revisions)
+    return tables.without(update_deletion.purge_updates(tables.catalog(), targets).deleted)
 
 
 def _purge_declined(tables: Tables) -> Tables:
-    catalog = Catalog(tables.update_revisions, tables.revision_edges)
-    removed = staged(update_catalog.declined_revisions(catalog.revisions).select("revision_id"))
-    return Tables(*update_catalog.remove_revisions(catalog, removed), tables.catalog_events)
+    return tables.without(staged(update_catalog.declined_revisions(tables.update_revisions).select("revision_id")))

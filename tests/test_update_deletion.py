@@ -3,11 +3,13 @@ import re
 
 import pytest
 
+from fleetlens.operators import update_deletion
 from fleetlens.operators.update_catalog import Catalog
 from fleetlens.operators.update_deletion import obsolete_updates, plan_deletion, purge_updates
 from fleetlens.plans.updates import jobs
+from fleetlens.sources.scratch import store_and_tally
 from tests import models
-from tests.support import published, rows, stored_rows, table
+from tests.support import plan_of, published, rows, stored_rows, table
 
 EDGE_TYPES = {">": "bundle", "~": "prerequisite"}
 
@@ -118,3 +120,21 @@ def test_jobs_equal_the_walk_on_a_whole_fleet(spark, request, tmp_path, fleet):
     assert rows(published(spark, output, "blocked_updates")) == sorted(
         (update,) for update in targets & {row["local_update_id"] for row in left}
     )
+
+
+def test_passes_read_only_what_is_still_waiting(spark, monkeypatch):
+    def recording(state, **conditions):
+        stored, counts = store_and_tally(state, **conditions)
+        sizes.append(stored.where("round_no IS NULL").select("revision_id").distinct().count())
+        sources.append(plan_of(state))
+        return stored, counts
+
+    sizes, sources = [], []
+    monkeypatch.setattr(update_deletion, "store_and_tally", recording)
+    monkeypatch.setattr(update_deletion, "LINKS_PER_ROW", 1)
+    pinned = " ".join(f"999~{number} 999>{number + 200}" for number in range(100, 200))
+    catalog = sketch(spark, f"1~2 2~3 1>7 1>8 1>9 3>9 {pinned}", (1, 2, 3, *range(100, 200)), deployable=[999])
+    purge = purge_updates(catalog, obsolete_updates(catalog.revisions))
+    assert rows(purge.deleted, "revision_id", "round_no") == [(1, 1), (2, 2), (3, 3), (7, 1), (8, 1), (9, 3)]
+    assert sizes == [6, 3, 2, 0] and purge.blocked.count() == 100
+    assert not any("LocalTableScan" in plan or "target_revision_id" in plan for plan in sources)

@@ -5,10 +5,10 @@ rest is learned from word frequencies, in the manner of Vaarandi's SLCT (IPOM 20
 first word and number of words have the same *shape*. At each place of a shape, a word is kept if
 
 - it fills a large share of the records, or
-- it occurs at least as often as there are different words at that place, and is not one device's own, or
-- it recurs, and few other words ever stand in for it between the same other words.
+- it mostly stands in messages that several devices log, and fills a fair share of the records that have the same
+  other words.
 
-Anything else, such as a user name, is a parameter. No limit is fixed, so more data never merges messages.
+Anything else, such as a user name, is a parameter. Only shares decide, so repeating the input changes nothing.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -28,6 +28,7 @@ VARIABLE_PATTERNS = {
 # Hex codes, and numbers with their inner punctuation, as in addresses and times.
 NUMBER_PATTERN = r"[0-9](?:[xX]\p{XDigit}++|[0-9.:,/-]*[0-9])?"
 COMMON_WORD_SHARE = 0.3
+CONTEXT_SHARE = 0.08
 
 
 def mask_values(records: DataFrame) -> DataFrame:
@@ -53,23 +54,26 @@ def learn_templates(messages: DataFrame) -> DataFrame:
         .drop("masked", "words", "whole")
     )
     machines = [F.min("first_machine").alias("first_machine"), F.max("last_machine").alias("last_machine")]
+    contexts = words.groupBy("context").agg(F.sum("records").alias("in_context"))
+    fits = F.col("records") / F.col("in_context") >= CONTEXT_SHARE
+    is_shared = F.col("first_machine") != F.col("last_machine")
     frequencies = (
-        spread_join(words, words.groupBy("context").agg(F.count("*").alias("rivals")), "context")
+        spread_join(words, contexts, "context")
         .groupBy("shape", "place", "word")
-        .agg(F.sum("records").alias("records"), F.max("rivals").alias("rivals"), *machines)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum(F.when(fits, F.col("records"))).alias("fitting"),
+            F.sum(F.when(fits & is_shared, F.col("records"))).alias("shared"),
+            *machines,
+        )
     )
     places = frequencies.groupBy("shape", "place").agg(
-        F.count("*").alias("variants"),
-        F.sum("records").alias("total"),
-        (F.min("first_machine") == F.max("last_machine")).alias("has_one_machine"),
+        F.sum("records").alias("total"), (F.min("first_machine") == F.max("last_machine")).alias("has_one_machine")
     )
-    records, variants = F.col("records"), F.col("variants")
-    is_common = records >= COMMON_WORD_SHARE * F.col("total")
-    is_frequent = (records >= variants) & F.expr("first_machine != last_machine OR has_one_machine")
-    is_bound = (records >= F.sqrt(variants)) & (F.col("rivals") <= F.sqrt(variants))
+    is_common = F.col("records") / F.col("total") >= COMMON_WORD_SHARE
     fixed_words = (
         spread_join(frequencies, places, ["shape", "place"])
-        .where(is_common | is_frequent | is_bound)
+        .where(is_common | F.expr("2 * if(has_one_machine, fitting, shared) >= records"))
         .select("shape", "place", "word", F.col("word").alias("fixed"))
     )
     part = F.struct("place", F.coalesce("fixed", F.lit(WILDCARD)).alias("word"))

@@ -305,6 +305,17 @@ def test_many_frequent_messages_stay_apart_while_names_are_masked(spark):
     )
 
 
+@pytest.mark.parametrize("repeats", [1, 50])
+def test_repeating_the_records_leaves_the_templates_unchanged(spark, repeats):
+    records = spark.range(1000 * repeats).selectExpr(
+        "concat('pc', id % 1000 div 200) AS host",
+        "concat('Logon failed for user ', translate(id % 200, '0123456789', 'abcdefghij')) AS message",
+        "3 AS severity",
+        "current_timestamp() AS local_ts",
+    )
+    assert rows(message_templates.rank_templates(records), "template") == [("Logon failed for user <*>",)]
+
+
 @pytest.mark.parametrize("fleet", ["small_fleet", "damaged_fleet", "empty_fleet"])
 def test_few_templates_account_for_every_record(spark, request, fleet):
     data_dir = request.getfixturevalue(fleet)

@@ -45,11 +45,14 @@ def latest_bios(hardware: DataFrame, devices: DataFrame) -> DataFrame:
     return current_bios(hardware).join(board_ids, "machine_id", "left")
 
 
-def inventory_export(devices: DataFrame, hardware: DataFrame, site_rules: SiteRules, default_domain: str) -> DataFrame:
+def inventory_export(
+    devices: DataFrame, hardware: DataFrame, site_rules: SiteRules, default_domain: str, colocated: bool = False
+) -> DataFrame:
     """One asset row per active workstation and distinct computer, enclosure and operating system report.
 
     Every other kind of component is reduced to one row per machine first. The three kinds that can
     repeat are made distinct in their exported form, so the wide result needs no shuffle to be distinct.
+    Inputs that are ``colocated`` by ``machine_id`` are not shuffled at all, and a hot machine is then not split.
     """
     workstations = active_workstations(devices).select(
         "machine_id",
@@ -73,7 +76,8 @@ def inventory_export(devices: DataFrame, hardware: DataFrame, site_rules: SiteRu
         .join(enclosures.distinct(), "machine_id", "left")
         .join(systems.distinct(), "machine_id", "left")
     )
-    assets = spread_join(computers.distinct(), machines, "machine_id")
+    join = DataFrame.join if colocated else spread_join
+    assets = join(computers.distinct(), machines, "machine_id")
     return assets.withColumns(
         {
             "site": site_of(F.col("name"), site_rules),

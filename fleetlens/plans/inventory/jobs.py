@@ -1,12 +1,17 @@
 """Jobs over the device records and the hardware inventory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens import defaults
 from fleetlens.operators import duplicates, hardware, inventory
+from fleetlens.sources.buckets import Layout, write_bucketed
 from fleetlens.sources.exports import export_csv
 from fleetlens.sources.scratch import output_folder, staged
-from fleetlens.sources.tables import DataDir, read_table
+from fleetlens.sources.tables import DataDir, are_colocated, read_table
+from fleetlens.sources.versions import new_version
+
+INVENTORY_TABLES = ("devices", "hardware_inventory")
 
 
 def inventory_export(
@@ -22,11 +27,31 @@ def inventory_export(
     Writes ``inventory_export`` as CSV with a header, ordered by machine id, replacing the last export.
     """
     devices, components = read_table(spark, data_dir, "devices"), read_table(spark, data_dir, "hardware_inventory")
-    assets = staged(inventory.inventory_export(devices, components, site_rules, default_domain))
+    colocated = are_colocated(spark, data_dir, *INVENTORY_TABLES)
+    assets = staged(inventory.inventory_export(devices, components, site_rules, default_domain, colocated))
     export_csv(assets.orderBy("machine_id", "name", "owner"), output_folder(spark, output_dir, "inventory_export"))
     return assets
 
 
+def inventory_colocation(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Store the devices and their hardware in the same buckets of machines, and report the rows in each.
+
+    Writes a version of ``colocated_inventory``. Give it to the inventory jobs as their first folder, and they
+    join and group by machine without a shuffle. By default there is a bucket per shuffle partition.
+    """
+    layout = Layout("machine_id", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with new_version(spark, output_folder(spark, output_dir, "colocated_inventory")) as folder:
+        for table in INVENTORY_TABLES:
+            write_bucketed(read_table(spark, data_dir, table), f"{folder}/{table}.parquet", layout)
+    devices, components = (
+        read_table(spark, folder, table).groupBy(layout.bucket().alias("bucket")).agg(F.count("*").alias(table))
+        for table in INVENTORY_TABLES
+    )
+    return devices.join(components, "bucket", "full").fillna(0)
+
+
 def active_workstations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the workstations in service, whether or not they have reported their hardware yet."""
     workstations = inventory.active_workstations(read_table(spark, data_dir, "devices"))

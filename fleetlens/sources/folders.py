@@ -32,6 +32,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, unescaped."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path as a full, escaped URI."""
     file_system, located = _locate(spark, path)

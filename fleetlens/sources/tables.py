@@ -6,7 +6,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from fleetlens.sources import folders
+from fleetlens.sources import buckets, folders
 from fleetlens.sources.schemas import TABLES
 
 # A folder of ``<table>.parquet`` files or folders. With several folders the first that holds a table
@@ -28,9 +28,17 @@ def find_table(spark: SparkSession, data_dir: DataDir, table: str) -> str | None
 def read_table(spark: SparkSession, data_dir: DataDir, table: str) -> DataFrame:
     """Read a table with its declared schema, stopping if the stored table lacks a declared column."""
     path = _checked_path(spark, data_dir, table)
+    if layout := buckets.layout_of(spark, path):
+        return buckets.read_bucketed(spark, path, TABLES[table], layout)
     return spark.read.schema(TABLES[table]).parquet(path)
 
 
+def are_colocated(spark: SparkSession, data_dir: DataDir, *tables: str) -> bool:
+    """Whether the tables are stored in the same buckets."""
+    layouts = {buckets.layout_of(spark, _checked_path(spark, data_dir, table)) for table in tables}
+    return len(layouts) == 1 and None not in layouts
+
+
 def read_table_stream(
     spark: SparkSession, data_dir: DataDir, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import matches, mentions, whole_number
 from fleetlens.functions.times import utc_text, utc_time
+from fleetlens.operators.joins import spread_join
 from fleetlens.operators.lines import block_of_line, computed_once, tail
 from fleetlens.sources.scratch import staged
 
@@ -40,12 +41,26 @@ def parse_trace_lines(lines: DataFrame, mentioning: Sequence[str] | None = None)
     Most records are whole on one line and need no context. The few others are pieced together in a pass
     of their own, which is staged.
     """
-    trace = lines.where(F.col("log_type") == "trace").select("path", "line_no", "host", F.col("line").alias("text"))
+    trace = _trace_lines(lines)
     broken = _join_across_blocks(staged(_join_within_blocks(_pieces(trace))))
     is_wanted = F.lit(True) if mentioning is None else mentions("text", *mentioning)
     return parse_records(trace.where(is_wanted & _is_whole_record()).distinct().unionByName(broken.where(is_wanted)))
 
 
+def unfinished_records(lines: DataFrame) -> DataFrame:
+    """``path``, ``line_no`` and the text so far, as one ``line``, of each log's last record unless that is valid."""
+    trace = _trace_lines(lines)
+    last = trace.where(F.col("text").startswith(OPENING)).groupBy("path").agg(F.max("line_no").alias("opened_at"))
+    records = (
+        spread_join(trace.where(~_is_whole_record()), last, "path")
+        .where("line_no >= opened_at")
+        .groupBy("path", "opened_at")
+        .agg(F.min("line_no").alias("line_no"), _joined_text().alias("text"))
+        .where("line_no = opened_at")
+    )
+    return parse_records(records).where("NOT valid").selectExpr("path", "line_no", "raw_text AS line")
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Replace the column ``text``, which holds whole records, by the parsed columns."""
     own_columns = [column for column in records.columns if column != "text"]
@@ -65,7 +80,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     local_ts = utc_time(F.concat(year, F.lit("-"), month_and_day, F.lit(" "), clock))
     records = computed_once(records, "local_ts", F.when(is_well_formed, local_ts))
 
-    valid = F.col("local_ts").isNotNull()
+    valid, after_tag = F.col("local_ts").isNotNull(), F.length(F.get("parts", len(layout))) - len(tag_end)
     parsed = {
         "message": F.substring("text", len(OPENING) + 1, F.col("closed_at") - len(OPENING) - 1),
         "local_ts": F.col("local_ts"),
@@ -81,7 +96,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         valid.alias("valid"),
         *[F.when(valid, column).alias(name) for name, column in parsed.items()],
         F.when(~valid, F.col("text")).alias("raw_text"),
-        F.length("text").alias("raw_length"),
+        (F.length("text") - F.when(valid, after_tag).otherwise(0)).alias("raw_length"),
     )
 
 
@@ -118,6 +133,10 @@ def record_text() -> Column:
     return F.concat(*[values[part] if place % 2 else F.lit(part) for place, part in enumerate(parts)])
 
 
+def _trace_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("log_type") == "trace").select("path", "line_no", "host", F.col("line").alias("text"))
+
+
 def _is_whole_record() -> Column:
     """Whether a line is surely a valid record by itself, so that the lines after it are of no concern."""
     values = dict.fromkeys(ATTRIBUTES, '[^"]*+') | {"time": PLAIN_TIME_PATTERN, "date": PLAIN_DATE_PATTERN}

@@ -82,6 +82,17 @@ def parse_web_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def headers_in_force(lines: DataFrame) -> DataFrame:
+    """The ``path``, ``line_no`` and ``line`` of the last field header of each web log."""
+    headers = lines.where((F.col("log_type") == "web") & is_header()).select("path", "line_no", "line")
+    return tail(headers, 1)
+
+
+def is_header() -> Column:
+    """Whether a line names the fields of those after it."""
+    return F.col("line").startswith(FIELDS_DIRECTIVE)
+
+
 def valid_requests(entries: DataFrame) -> DataFrame:
     """The requests: the rows of ``parse_web_lines`` that have no error."""
     return entries.where(F.col("ts").isNotNull()).drop("error", "raw_text", "raw_length")
@@ -172,10 +183,9 @@ def _server() -> Column:
 
 def _layouts(web: DataFrame) -> DataFrame:
     """One row per block and header in force in it, if any: the lines it governs and the place of each field."""
-    is_header = F.col("line").startswith(FIELDS_DIRECTIVE)
     header = F.when(F.col("line").isNotNull(), F.struct("line_no", "line"))
     blocks = (
-        web.select("path", block_of_line(), *[F.when(is_header, F.col(c)).alias(c) for c in ("line_no", "line")])
+        web.select("path", block_of_line(), *[F.when(is_header(), F.col(c)).alias(c) for c in ("line_no", "line")])
         .distinct()
         .groupBy("path", "block")
         .agg(F.sort_array(F.collect_list(header)).alias("headers"))

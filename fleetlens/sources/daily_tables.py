@@ -12,6 +12,8 @@ from fleetlens.sources.scratch import staged
 DAY = "day"
 # The folder, within a table, that lists the rows which a fuller version has replaced.
 SUPERSEDED = "_superseded/rows.parquet"
+# The folder that lists whole groups of rows which no longer count, such as those of a file that was replaced.
+RETIRED = "_superseded/groups.parquet"
 
 
 def append_new(
@@ -21,6 +23,8 @@ def append_new(
     sections: Sequence[str] = (),
     grows_by: str | None = None,
     period: str = DAY,
+    may_repeat: bool = True,
+    retiring: DataFrame | None = None,
 ) -> DataFrame:
     """Append the rows that the table does not have yet, and return the whole table.
 
@@ -28,10 +32,13 @@ def append_new(
     periods that the offered rows have and among the rows without one. A row with a known key is skipped,
     unless it is greater in the column ``grows_by``, as a line is that was half written when it was first
     loaded: then it supersedes the stored row. Since the table itself is the record of what was loaded, a
-    load that stopped half way is completed by running it again.
+    load that stopped half way is completed by running it again. A caller that knows all its rows to be new
+    spares the lookup with ``may_repeat``. Rows that agree with a row of ``retiring`` no longer count.
     """
     spark, divisions, schema = rows.sparkSession, [*sections, period], rows.schema
-    if any("=" in name for name in folders.entry_names(spark, path)):
+    if retiring is not None:
+        retiring.hint("rebalance").write.mode("append").parquet(f"{path}/{RETIRED}")
+    if may_repeat and any("=" in name for name in folders.entry_names(spark, path)):
         rows = staged(rows)
         periods = [value for (value,) in rows.select(period).dropna().distinct().collect()]
         stored = read_current(spark, path, schema).where(F.col(period).isin(periods) | F.col(period).isNull())
@@ -47,10 +54,13 @@ def append_new(
     return read_current(spark, path, schema)
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a table, without those that were superseded."""
-    rows = spark.read.schema(schema).parquet(path)
-    if any(name.startswith("part-") for name in folders.entry_names(spark, f"{path}/{SUPERSEDED}")):
-        superseded = spark.read.parquet(f"{path}/{SUPERSEDED}")
-        rows = rows.join(superseded, superseded.columns, "anti")
+def read_current(spark: SparkSession, path: str, schema: StructType, files: Sequence[str] | None = None) -> DataFrame:
+    """The rows of a table, or of some of its ``files``, that are neither superseded nor retired; if any."""
+    if files is None:
+        files = [path] if folders.exists(spark, path) else []
+    rows = spark.read.schema(schema).options(**{"basePath": path} if files else {}).parquet(*files)
+    for listing in (f"{path}/{SUPERSEDED}", f"{path}/{RETIRED}"):
+        if any(name.startswith("part-") for name in folders.entry_names(spark, listing)):
+            outdated = spark.read.parquet(listing)
+            rows = rows.join(outdated, outdated.columns, "anti")
     return rows.select(*schema.names)

@@ -1,6 +1,6 @@
 """Diagnostic bundles: folders of text files collected from one device at one time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_time
@@ -20,18 +20,22 @@ def bundle_lines(lines: DataFrame) -> DataFrame:
     in_bundle = lines.where(F.col("path").startswith(f"{BUNDLES_FOLDER}/")).select("path", "line_no", "line")
     parts = computed_once(in_bundle.distinct(), "parts", F.split("path", "/", 3))
     folder, file = F.get("parts", 1), F.get("parts", 2)
+    dated = with_origin(parts, folder).where((folder != "") & (file != ""))
+    return dated.select("path", "line_no", "machine", "collected_at", file.alias("file"), "line")
+
+
+def with_origin(rows: DataFrame, folder: Column) -> DataFrame:
+    """The rows with the upper-cased ``machine`` and ``collected_at`` that a bundle's folder names, or nulls."""
     day, hour, minute = folder.substr(-16, 10), folder.substr(-5, 2), folder.substr(-2, 2)
     named_time = utc_time(F.concat(day, F.lit(" "), hour, F.lit(":"), minute, F.lit(":00")))
-    dated = computed_once(parts, "collected_at", F.when(folder.rlike(rf"(?s).{FOLDER_SUFFIX_PATTERN}\z"), named_time))
+    dated = computed_once(rows, "collected_at", F.when(folder.rlike(rf"(?s).{FOLDER_SUFFIX_PATTERN}\z"), named_time))
     name = F.left(folder, F.length(folder) - len(FOLDER_SUFFIX))
-    return dated.where((folder != "") & (file != "")).select(
-        "path",
-        "line_no",
-        F.when(F.col("collected_at").isNotNull(), F.upper(name)).alias("machine"),
-        "collected_at",
-        file.alias("file"),
-        "line",
-    )
+    return dated.withColumn("machine", F.when(F.col("collected_at").isNotNull(), F.upper(name)))
+
+
+def within_bundles(name: str) -> Column:
+    """A file's name without the folder ``bundles`` at its start."""
+    return F.regexp_replace(name, rf"\A{BUNDLES_FOLDER}/", "")
 
 
 def badly_named_folders(bundle: DataFrame) -> DataFrame:

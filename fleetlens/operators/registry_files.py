@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import matches
 from fleetlens.functions.times import utc_date, utc_text
+from fleetlens.operators.bundles import within_bundles
 from fleetlens.operators.diagnostics import REPORT_TIME_FORMAT
 from fleetlens.operators.joins import spread_join
 from fleetlens.operators.lines import computed_once
@@ -91,14 +92,25 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def is_export(head: Column) -> Column:
+    """Whether the first bytes of a file, in any of the encodings, are the title on a line of its own."""
+    encodings = {b"": "utf-8", UTF8_MARK: "utf-8"} | {mark: encoding for mark, (encoding, _) in UTF16_FORMS.items()}
+    title, line_feed, carriage_return = (
+        {mark: text.encode(encoding).hex() for mark, encoding in encodings.items()} for text in (TITLE, "\n", "\r")
+    )
+    forms = [rf"{mark.hex()}{title[mark]}(?:(?:{carriage_return[mark]})?{line_feed[mark]}|\z)" for mark in encodings]
+    return F.coalesce(F.lower(F.hex(head)).rlike(rf"\A(?:{'|'.join(forms)})"), F.lit(False))
+
+
 def collected_exports(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Files whose ``name`` is ``<device>-yyyy-MM-dd-HH-mm/...`` as a ``registry_exports`` table.
 
-    The folder tells the snapshot, which is null if there is none of that device and minute. The id is a
-    hash of name and content, and negative so that it meets none of the site's own.
+    The name may start with ``bundles/``. The folder tells the snapshot, which is null if there is none of that
+    device and minute. The id is a hash of name and content, and negative so that it meets none of the site's own.
     """
     folder = F.lower(F.concat_ws("-", "machine_name", utc_text("collected_at", REPORT_TIME_FORMAT)))
     known = snapshots.groupBy(folder.alias("folder")).agg(F.max("snapshot_id").alias("snapshot_id"))
+    files = files.withColumn("name", within_bundles("name"))
     located = files.withColumn("folder", F.lower(F.substring_index("name", "/", 1)))
     return spread_join(located, known, "folder", "left").select(
         F.bitwise_not(F.shiftrightunsigned(F.xxhash64("name", "content"), 1)).alias("export_id"),

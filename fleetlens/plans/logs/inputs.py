@@ -1,43 +1,27 @@
-"""The three forms in which jobs can be given logs, and the tables that logs are loaded into."""
+"""The three forms in which jobs can be given logs, and loading them into tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from fleetlens.functions.times import utc_date
-from fleetlens.operators import trace_logs, update_scans, web_logs
+from fleetlens.operators import tails, trace_logs, update_scans, web_logs
 from fleetlens.operators.bundles import BUNDLES_FOLDER
-from fleetlens.sources import folders
-from fleetlens.sources.daily_tables import DAY, append_new, read_current
+from fleetlens.sources import folders, ngram_index
+from fleetlens.sources.growing_logs import GrowingLogs
+from fleetlens.sources.log_tables import TRACE_TABLE, WEB_TABLE, LogTable
 from fleetlens.sources.scratch import staged
 from fleetlens.sources.tables import DataDir, read_table
-from fleetlens.sources.text_files import WEB_FOLDER, LogFiles, read_log_files
-
-LINE_KEY = ("path", "line_no")
-WEB_TABLE, TRACE_TABLE = "web_log", "trace_log"
-ENTRY_COLUMNS = {
-    WEB_TABLE: """
-        path STRING, line_no BIGINT, host STRING, ts TIMESTAMP, client_ip STRING, method STRING, uri STRING,
-        status INT, time_taken BIGINT, fields MAP<STRING, STRING>, error STRING, raw_text STRING, raw_length INT
-    """,
-    TRACE_TABLE: """
-        path STRING, line_no BIGINT, host STRING, valid BOOLEAN, message STRING, local_ts TIMESTAMP, bias INT,
-        component STRING, context STRING, severity INT, thread STRING, source_file STRING, raw_text STRING,
-        raw_length INT
-    """,
-}
+from fleetlens.sources.text_files import WEB_FOLDER, LogFiles, read_log_files, unreadable
+from fleetlens.sources.versions import publish_tables
 
 
 @dataclass
 class Logs:
-    """The tables under ``ingested`` if that is given, else the files under ``log_root``, else ``log_lines``.
+    """The tables under ``ingested`` if that is given, else all files under ``log_root``, else ``log_lines``.
 
-    A root holds the folders ``web`` and ``bundles``. For a job that needs only the ``top_folder``, a root that
-    has neither stands for that folder.
+    A root usually holds the folders ``web`` and ``bundles``. One that has neither stands for the ``top_folder``.
     """
 
     spark: SparkSession
@@ -49,6 +33,8 @@ class Logs:
     def __post_init__(self):
         if self.log_root and self.ingested:
             raise ValueError("give either a folder of raw logs or one of ingested tables, not both")
+        if self.ingested and not folders.exists(self.spark, self.ingested):
+            raise FileNotFoundError(self.ingested)
 
     def lines(self) -> DataFrame:
         """The unparsed lines."""
@@ -60,36 +46,52 @@ class Logs:
 
     def web_entries(self) -> DataFrame:
         """The rows of ``web_logs.parse_web_lines``."""
-        return self._stored(WEB_TABLE) if self.ingested else web_logs.parse_web_lines(self.lines())
+        return WEB_TABLE.read(self.spark, self.ingested) if self.ingested else web_logs.parse_web_lines(self.lines())
 
     def trace_entries(self, mentioning: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``trace_logs.parse_trace_lines``. Those without any phrase in ``mentioning`` may be left out."""
-        return self._stored(TRACE_TABLE) if self.ingested else trace_logs.parse_trace_lines(self.lines(), mentioning)
+        if self.ingested:
+            files = ngram_index.candidate_files(self.spark, f"{self.ingested}/{TRACE_TABLE.name}", mentioning)
+            return TRACE_TABLE.read(self.spark, self.ingested, files=files)
+        return trace_logs.parse_trace_lines(self.lines(), mentioning)
+
+    def requests(self, last: int | None = None) -> DataFrame:
+        """The valid requests. All but the ``last`` so many of each log may be left out."""
+        if last is None or self.ingested:
+            return web_logs.valid_requests(self.web_entries())
+        return tails.last_requests(self.lines(), last)
+
+    def records(self, last: int | None = None) -> DataFrame:
+        """The valid trace records. All but the ``last`` so many of each log may be left out."""
+        if last is None or self.ingested:
+            return trace_logs.valid_records(self.trace_entries())
+        return tails.last_records(self.lines(), last)
 
     def matches(self, *phrases: str) -> DataFrame:
         """Where the phrases occur in the trace logs; staged, so that the logs are searched only once."""
         records = trace_logs.valid_records(self.trace_entries(mentioning=phrases))
         return staged(update_scans.phrase_matches(records, phrases).drop("message"))
 
-    @cached_property
-    def _files(self) -> LogFiles:
-        held = [name for name in (WEB_FOLDER, BUNDLES_FOLDER) if folders.exists(self.spark, f"{self.log_root}/{name}")]
-        if self.top_folder in held:
-            return read_log_files(self.spark, f"{self.log_root}/{self.top_folder}", prefix=f"{self.top_folder}/")
-        prefix = f"{self.top_folder}/" if self.top_folder and not held else ""
-        return read_log_files(self.spark, self.log_root, prefix=prefix)
-
-    def _stored(self, table: str) -> DataFrame:
-        return read_current(self.spark, f"{self.ingested}/{table}", DataType.fromDDL(ENTRY_COLUMNS[table]))
-
+    def load_into(
+        self, table: LogTable, folder: str, parse: Callable[[DataFrame], DataFrame], prefix: str | None = None
+    ) -> DataFrame:
+        """Add the parsed lines to a table in the folder and return it. Of raw files, only what is new is read."""
+        if not self.log_root:
+            table.add(parse(self.lines()), folder)
+            return table.read(self.spark, folder)
+        logs = GrowingLogs(self.spark, self.log_root, f"{folder}/{table.name}_ledger", prefix or self.prefix)
+        with logs.next_load(final=True) as load:
+            if load:
+                table.add(load.due(parse(load.lines)), folder, retiring=load.replaced())
+                publish_tables(self.spark, f"{folder}/{table.name}_unreadable", unreadable_files=unreadable(load.files))
+        return table.read(self.spark, folder)
 
-def load_entries(entries: DataFrame, time: str, path: str) -> DataFrame:
-    """Add parsed entries to their table and return it. Those without a ``time`` go to its quarantine.
+    @cached_property
+    def prefix(self) -> str:
+        """What comes before the names of the raw files in their paths."""
+        is_divided = any(folders.exists(self.spark, f"{self.log_root}/{name}") for name in (WEB_FOLDER, BUNDLES_FOLDER))
+        return f"{self.top_folder}/" if self.top_folder and not is_divided else ""
 
-    A bad entry is filed under the last day of its file's good ones, where a later load of that file looks.
-    """
-    entries = staged(entries.withColumn(DAY, utc_date(time)))
-    good, bad = entries.dropna(subset=DAY), entries.where(F.isnull(DAY)).drop(DAY)
-    filed = bad.join(good.groupBy("path").agg(F.max(DAY).alias(DAY)), "path", "left")
-    divided = good.unionByName(filed).withColumn("section", F.when(F.isnull(time), "quarantine").otherwise("accepted"))
-    return append_new(divided, path, LINE_KEY, sections=["section"], grows_by="raw_length").drop("section", DAY)
+    @cached_property
+    def _files(self) -> LogFiles:
+        return read_log_files(self.spark, self.log_root, prefix=self.prefix)

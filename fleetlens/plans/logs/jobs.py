@@ -1,9 +1,10 @@
 """Jobs that load and search logs.
 
-Every job reads the ``log_lines`` table or, given ``log_root``, a tree of raw files: web logs in a folder
-per host, trace logs and other text in a folder per bundle. The ingest jobs add to a table divided by day
-and return that table. Loading a file again adds nothing, and one that has grown counts as it now stands.
-Raw files that are not readable text are reported in ``<table>_unreadable``.
+Every job reads the ``log_lines`` table or, given ``log_root``, a tree of raw files, which may be compressed or
+zipped: web logs in a folder per host, trace logs and other text in a folder per bundle. The ingest jobs add to
+a table divided by day and return that table. Loading a file again adds nothing, and one that has grown or was
+replaced counts as it now stands. They keep their place in each raw file in ``<table>_ledger``, so they open no
+unchanged file and read a grown one from its last whole line. What they cannot read is in ``<table>_unreadable``.
 
 The searching jobs also take ``ingested``, the ``output_dir`` of the ingest jobs, and then parse nothing.
 """
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import defaults
-from fleetlens.functions.times import utc_date
 from fleetlens.operators import bundles, log_index, message_templates, trace_logs, update_scans, web_logs
 from fleetlens.operators.bundles import BUNDLES_FOLDER
 from fleetlens.operators.diagnostics import current_snapshots
 from fleetlens.operators.update_scans import SCAN_ERROR_CODES, SCAN_STARTED, SCAN_SUCCEEDED
-from fleetlens.plans.logs.inputs import LINE_KEY, TRACE_TABLE, WEB_TABLE, Logs, load_entries
-from fleetlens.sources.daily_tables import DAY, append_new
-from fleetlens.sources.scratch import output_folder, staged
+from fleetlens.plans.logs.archives import load_bundles
+from fleetlens.plans.logs.inputs import Logs
+from fleetlens.sources import ngram_index
+from fleetlens.sources.daily_tables import DAY
+from fleetlens.sources.log_tables import BUNDLE_TABLE, LINE_KEY, TRACE_TABLE, WEB_TABLE
+from fleetlens.sources.scratch import output_folder, output_root, staged
 from fleetlens.sources.tables import DataDir, read_table
 from fleetlens.sources.text_files import WEB_FOLDER
 from fleetlens.sources.trace_files import append_records
@@ -38,22 +41,29 @@ def web_log_ingest(
     Adds the requests, with all their named fields, to ``web_log/section=accepted`` and the bad lines,
     with their raw text and error, to ``web_log/section=quarantine``.
     """
-    logs, output = Logs(spark, data_dir, log_root, top_folder=WEB_FOLDER), output_folder(spark, output_dir, WEB_TABLE)
-    _report_unreadable(logs, output)
-    return load_entries(logs.web_entries(), "ts", output).drop("fields", "raw_text", "raw_length")
+    logs, folder = _web(spark, data_dir, log_root), output_root(spark, output_dir, "web_log_ingest")
+    return logs.load_into(WEB_TABLE, folder, web_logs.parse_web_lines).drop("fields", "raw_text", "raw_length")
 
 
 def trace_log_ingest(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, log_root: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    *,
+    log_root: str | None = None,
+    indexed: bool = False,
 ) -> DataFrame:
     """Load the trace logs of management agents, one row per record.
 
     Adds the valid records to ``trace_log/section=accepted`` and the others, with their raw text, to
-    ``trace_log/section=quarantine``.
+    ``trace_log/section=quarantine``. ``indexed`` also indexes the messages of all stored files that are not
+    indexed yet, so that a search opens only the files that may hold its phrases.
     """
-    logs, output = _bundles(spark, data_dir, log_root), output_folder(spark, output_dir, TRACE_TABLE)
-    _report_unreadable(logs, output)
-    return load_entries(logs.trace_entries(), "local_ts", output).drop("raw_text", "raw_length")
+    logs, folder = _bundles(spark, data_dir, log_root), output_root(spark, output_dir, "trace_log_ingest")
+    table = logs.load_into(TRACE_TABLE, folder, trace_logs.parse_trace_lines)
+    if indexed:
+        ngram_index.index_new_files(spark, f"{folder}/{TRACE_TABLE.name}", "message")
+    return table.drop("raw_text", "raw_length")
 
 
 def diagnostic_bundle_ingest(
@@ -63,13 +73,32 @@ def diagnostic_bundle_ingest(
 
     Adds to ``bundle_lines`` and writes ``badly_named_bundles``, the folders that name no machine and time.
     """
-    logs, output = _bundles(spark, data_dir, log_root), output_folder(spark, output_dir, "bundle_lines")
-    _report_unreadable(logs, output)
-    filing = {DAY: utc_date("collected_at"), "raw_length": F.length("line")}
-    table = append_new(bundles.bundle_lines(logs.lines()).withColumns(filing), output, LINE_KEY, grows_by="raw_length")
-    badly_named = bundles.badly_named_folders(table.where(F.col(DAY).isNull()))
-    publish_tables(spark, output_folder(spark, output_dir, "badly_named_bundles"), folders=badly_named)
-    return table.drop(*filing)
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return bundles.bundle_lines(lines).withColumn("raw_length", F.length("line"))
+
+    folder = output_root(spark, output_dir, "diagnostic_bundle_ingest")
+    table = _bundles(spark, data_dir, log_root).load_into(BUNDLE_TABLE, folder, parse, prefix=f"{BUNDLES_FOLDER}/")
+    badly_named = bundles.badly_named_folders(BUNDLE_TABLE.read(spark, folder, where=F.isnull(DAY)))
+    publish_tables(spark, f"{folder}/badly_named_bundles", folders=badly_named)
+    return table.drop("raw_length")
+
+
+def bundle_archive_run(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, bundle_root: str
+) -> DataFrame:
+    """Load a folder of diagnostic bundles, zipped or unpacked, and return an index of what they held.
+
+    Each file is known by its content as a registry export, a trace log or other text. Its rows are added, with
+    machine, collection time and file, to ``bundle_registry_values``, ``bundle_trace_records`` or
+    ``bundle_text_lines``, and its bad rows to ``bundle_quarantine``. Writes ``bundle_report`` with the ``index``
+    and the ``damaged`` archives and members. A bundle counts once, however often and in whichever form it comes.
+    """
+    folder = output_root(spark, output_dir, "bundle_archive_run")
+    report = load_bundles(spark, bundle_root, folder)
+    with replacement(spark, f"{folder}/bundle_report") as draft:
+        write_tables(spark, draft, report)
+    return report["index"]
 
 
 def log_troubleshooting_run(
@@ -119,7 +148,7 @@ def web_log_tail(
     ingested: str | None = None,
 ) -> DataFrame:
     """Show the last requests of each web log."""
-    return web_logs.latest_requests(_requests(spark, data_dir, log_root, ingested), count)
+    return web_logs.latest_requests(_web(spark, data_dir, log_root, ingested).requests(last=count), count)
 
 
 def client_requests(
@@ -132,7 +161,7 @@ def client_requests(
     ingested: str | None = None,
 ) -> DataFrame:
     """Show what one client has asked for within the last ``count`` requests of each web log."""
-    return web_logs.client_requests(_requests(spark, data_dir, log_root, ingested), client_ip, count)
+    return web_logs.client_requests(_web(spark, data_dir, log_root, ingested).requests(last=count), client_ip, count)
 
 
 def policy_storm_clients(
@@ -178,7 +207,7 @@ def trace_log_tail(
     ingested: str | None = None,
 ) -> DataFrame:
     """Show the last records of each trace log."""
-    return trace_logs.latest_records(_records(spark, data_dir, log_root, ingested), count)
+    return trace_logs.latest_records(_bundles(spark, data_dir, log_root, ingested).records(last=count), count)
 
 
 def trace_log_write(
@@ -241,14 +270,13 @@ def _bundles(spark: SparkSession, data_dir: DataDir, log_root: str | None, inges
     return Logs(spark, data_dir, log_root, ingested, BUNDLES_FOLDER)
 
 
-def _requests(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None) -> DataFrame:
-    return web_logs.valid_requests(Logs(spark, data_dir, log_root, ingested, WEB_FOLDER).web_entries())
+def _web(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None = None) -> Logs:
+    return Logs(spark, data_dir, log_root, ingested, WEB_FOLDER)
 
 
-def _records(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None) -> DataFrame:
-    return trace_logs.valid_records(_bundles(spark, data_dir, log_root, ingested).trace_entries())
+def _requests(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None) -> DataFrame:
+    return _web(spark, data_dir, log_root, ingested).requests()
 
 
-def _report_unreadable(logs: Logs, table: str) -> None:
-    if report := logs.unreadable_files():
-        publish_tables(logs.spark, f"{table}_unreadable", **report)
+def _records(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None) -> DataFrame:
+    return _bundles(spark, data_dir, log_root, ingested).records()

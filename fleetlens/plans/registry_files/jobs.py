@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import registry_files
-from fleetlens.operators.bundles import BUNDLES_FOLDER
-from fleetlens.sources import folders
 from fleetlens.sources.daily_tables import append_new
-from fleetlens.sources.raw_files import whole_files
+from fleetlens.sources.raw_files import FileTree
 from fleetlens.sources.scratch import output_folder
 from fleetlens.sources.tables import DataDir, read_table
 
-EXPORT_FILE_PATTERN = r"(?i)\.reg\z"
+# An export is known by its title, whatever its name. Files with these names count even if the title is damaged.
+EXPORT_FILE_PATTERN = r"(?i)(?:\.reg|(?:\A|/)RegKey_[^/]*\.txt)\z"
 # Runs of this many neighbouring snapshot ids are stored together, so a load looks into few divisions.
 SNAPSHOT_RUN_BITS = 16
 DIVISIONS = 1024
@@ -44,6 +43,7 @@ def registry_changes(spark: SparkSession, data_dir: DataDir, *, bundle_root: str
 def _exports(spark: SparkSession, data_dir: DataDir, bundle_root: str | None) -> DataFrame:
     if bundle_root is None:
         return read_table(spark, data_dir, "registry_exports")
-    inner = f"{bundle_root}/{BUNDLES_FOLDER}"
-    files = whole_files(spark, inner if folders.exists(spark, inner) else bundle_root, EXPORT_FILE_PATTERN)
+    tree = FileTree(spark, bundle_root)
+    is_export = registry_files.is_export(F.col("head")) | F.col("name").rlike(EXPORT_FILE_PATTERN)
+    files = tree.contents(tree.files().where(is_export | F.isnotnull("reason")))
     return registry_files.collected_exports(files, read_table(spark, data_dir, "device_snapshots"))

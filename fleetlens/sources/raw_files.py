@@ -1,140 +1,222 @@
-"""Listing and reading every file of a folder tree on the executors.
+"""Listing and reading every file of a folder tree on the executors, the members of zip archives included.
 
-Spark's own readers skip names that start with '_' or '.' and take all text for UTF-8, and collected
-folders have both such names and UTF-16. So tasks open the files through PyArrow, which reaches local and
-mounted folders, HDFS, S3, Google Cloud Storage and Azure.
+A tree is read in steps that each give a DataFrame, so a job can drop what it has seen or does not want
+before the next and dearer step: the stored files, the files that those are or hold, and their content.
 """
 
-import codecs
+import posixpath
 import re
 import sys
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
+from fleetlens.operators.bundles import FOLDER_SUFFIX_PATTERN
+from fleetlens.operators.ranking import newest
 from fleetlens.sources import folders
+from fleetlens.sources.file_access import READ_ERRORS, Opener, TextReader, compression_of
+from fleetlens.sources.scratch import staged, store_and_count
 
 SPLIT_BYTES = 16 << 20
-LINE_SEARCH_BYTES = 1 << 16
-ENCODINGS = {codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be", codecs.BOM_UTF8: "utf-8", b"": "utf-8"}
-COMPRESSED_NAME = r"\.(gz|bz2|zst)$"
-
-TIME = pa.timestamp("us", "UTC")
-FILES = pa.schema({"name": pa.string(), "modified_at": TIME, "size": pa.int64()})
-LINES = pa.schema(
-    {
-        "name": pa.string(),
-        "modified_at": TIME,
-        "split": pa.int64(),
-        "reason": pa.string(),
-        "place": pa.int64(),
-        "line": pa.string(),
-    }
-)
-CONTENTS = pa.schema({"name": pa.string(), "content": pa.binary()})
+BLOCK_BYTES = 1 << 20
+HEAD_BYTES = 256
+# Beyond the folders that it was dealt, a task lists this many of their subfolders and hands the others back.
+FURTHER_FOLDERS = 1024
+ARCHIVE_PATTERN = r"(?i)\.zip\Z"
+
+STORED_FILES = "stored_as STRING, stored_size BIGINT, modified_at TIMESTAMP"
+FILES = """
+    name STRING, stored_as STRING, modified_at TIMESTAMP, member INT, portion BIGINT, size BIGINT,
+    is_compressed BOOLEAN, head BINARY, reason STRING
+"""
+BLOCKS = "name STRING, start BIGINT, end BIGINT, n_lines INT, text STRING, unended STRING, reason STRING"
+CONTENTS = "name STRING, content BINARY, reason STRING"
 
 # Tasks carry this module's code, so executors need PyArrow but not this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def split_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``line`` of every file ``name``, with its ``place`` (from 1) in the ``split`` of bytes that it starts in.
-
-    Files are UTF-8, or UTF-16 after a byte order mark, and may be compressed. A split that cannot be read
-    gives one row with the ``reason``. A character cut off by the end of a file that is still being written
-    becomes U+FFFD.
-    """
-    tree = _locate(spark, root)
-    length = F.when(~F.col("name").rlike(COMPRESSED_NAME), F.lit(SPLIT_BYTES).cast("long"))
-    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.coalesce(length, "size"))
-    splits = _list_files(spark, *tree).where("size > 0").withColumns({"length": length, "start": F.explode(starts)})
-    return splits.repartition(_task_count(spark), "name", "start").mapInArrow(
-        partial(_read_splits, *tree), from_arrow_schema(LINES)
-    )
-
-
-def whole_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
-    """The ``name`` and ``content`` of the files whose names hold the pattern; null if one cannot be opened."""
-    tree = _locate(spark, root)
-    files = _list_files(spark, *tree).where(F.col("name").rlike(name_pattern)).repartition(_task_count(spark), "name")
-    return files.mapInArrow(partial(_read_contents, *tree), from_arrow_schema(CONTENTS))
-
-
-def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    store, top = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folders.uri(spark, root)))
-    return store, top.rstrip("/") + "/"
-
-
-def _task_count(spark: SparkSession) -> int:
-    """Rows that stand for whole files are tiny, so Spark must not choose the number of tasks by their size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _list_files(spark: SparkSession, store: fs.FileSystem, top: str) -> DataFrame:
-    """Only the top folder is listed here. Tasks list what lies under its entries."""
-    entries = pa.array([entry.path for entry in store.get_file_info(fs.FileSelector(top))], pa.string())
-    dealt = spark.createDataFrame(pa.table({"entry": entries})).repartition(_task_count(spark), "entry")
-    return dealt.mapInArrow(partial(_list_entries, store, top), from_arrow_schema(FILES))
-
+class FileTree:
+    """The files under ``root``, which may be a single file. Those whose names hold ``archives`` are zip archives."""
+
+    def __init__(self, spark: SparkSession, root: str, archives: str = ARCHIVE_PATTERN):
+        self._spark, self._archives = spark, archives
+        self._store, path = locate(spark, root)
+        kind = self._store.get_file_info(path).type
+        if kind == fs.FileType.NotFound:
+            raise FileNotFoundError(root)
+        top, self._only_file = posixpath.split(path) if kind == fs.FileType.File else (path, "")
+        self._top = top.rstrip("/") + "/"
+
+    def stored_files(self) -> DataFrame:
+        """``stored_as`` (the path within the root), ``stored_size`` and ``modified_at``. No file is opened.
+
+        Tasks list the tree level by level, so a root with few entries and much below them is shared out too.
+        """
+        pending, found = self._spark.range(0, 1, 1, 1).select(F.lit(self._only_file).alias("stored_as")), None
+        is_folder = F.isnull("stored_size")
+        while True:
+            entries = self._mapped(pending, partial(_listed, FURTHER_FOLDERS), STORED_FILES)
+            entries, unlisted = store_and_count(staged, entries, is_folder)
+            found = entries if found is None else found.union(entries)
+            if not unlisted:
+                return found.where(~is_folder)
+            pending = self._dealt(entries.where(is_folder), "stored_as")
+
+    def files(self, stored: DataFrame | None = None, name: Column | None = None) -> DataFrame:
+        """The files that the given or all stored files are or hold, each with its ``size`` and its ``head`` of bytes.
+
+        A member has the ``name`` that it would have if its archive were unpacked, and counts once if it is there
+        unpacked as well; also under an expression for another ``name``. What cannot be opened has a ``reason``.
+        """
+        stored = self._dealt(self.stored_files() if stored is None else stored, "stored_as")
+        files = self._mapped(stored, partial(_opened, self._archives, SPLIT_BYTES), FILES)
+        files = files if name is None else files.withColumn("name", name)
+        merit = F.struct(F.isnull("reason"), "size", F.isnull("member"), "stored_as", "member")
+        return newest(files.withColumn("merit", merit), per=["name"], by=["merit"]).drop("merit")
+
+    def blocks(self, files: DataFrame, may_grow: bool = False) -> DataFrame:
+        """The text of the files as rows of ``file_access.Block``; from their byte ``offset`` on, if they have one.
+
+        A plain file is read up to its listed size, by a task per split. A member or a compressed file is
+        unpacked by one task as it is read. Whatever cannot be read gives a row with the ``reason``.
+        """
+        files = files if "offset" in files.columns else files.withColumn("offset", F.lit(0).cast("long"))
+        last = F.when(F.isnull("member") & ~F.col("is_compressed"), F.col("size") - 1).otherwise(F.col("offset"))
+        splits = files.where("reason IS NULL AND (offset < size OR is_compressed)").select(
+            *DataType.fromDDL(FILES).names,
+            "offset",
+            F.explode(F.sequence("offset", last, F.lit(SPLIT_BYTES).cast("long"))).alias("split"),
+        )
+        read = partial(_read_blocks, SPLIT_BYTES, BLOCK_BYTES, may_grow)
+        return self._mapped(self._dealt(splits, "stored_as", "portion", "split"), read, BLOCKS)
+
+    def contents(self, files: DataFrame) -> DataFrame:
+        """The ``name`` and the whole ``content`` of small files, or the ``reason`` why there is none."""
+        return self._mapped(self._dealt(files, "stored_as", "portion"), _read_contents, CONTENTS)
+
+    def _dealt(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Rows that stand for whole files are tiny, so Spark must not choose the number of tasks by their size."""
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+    def _mapped(self, rows: DataFrame, step: Callable, columns: str) -> DataFrame:
+        schema = to_arrow_schema(DataType.fromDDL(columns))
+        return rows.mapInArrow(partial(_run, step, self._store, self._top, schema), columns)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system in which tasks find a path of the session, and the path there."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folders.uri(spark, path)))
+
+
+def _run(
+    step: Callable, store: fs.FileSystem, top: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream rows through a step, packing its results into batches of a few blocks."""
+    pending, size = [], 0
+    with Opener(store, top) as opener:
+        for row in step(opener, (row for batch in batches for row in batch.to_pylist())):
+            pending.append(row)
+            size += HEAD_BYTES + len(row.get("text") or row.get("unended") or row.get("content") or "")
+            if size > 4 * BLOCK_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, schema)
+                pending, size = [], 0
+    yield pa.RecordBatch.from_pylist(pending, schema)
+
+
+def _listed(further_folders: int, opener: Opener, rows: Iterator[dict]) -> Iterator[dict]:
+    pending = deque(opener.store.get_file_info([opener.top + row["stored_as"] for row in rows]))
+    for _ in range(len(pending) + further_folders):
+        if not pending:
+            break
+        place = pending.popleft()
+        selector = fs.FileSelector(place.path, allow_not_found=True)
+        for entry in [place] if place.is_file else opener.store.get_file_info(selector):
+            if entry.is_file:
+                stored_as = entry.path.removeprefix(opener.top)
+                yield {"stored_as": stored_as, "stored_size": entry.size, "modified_at": entry.mtime}
+            elif entry.type == fs.FileType.Directory:
+                pending.append(entry)
+    yield from ({"stored_as": folder.path.removeprefix(opener.top)} for folder in pending)
+
+
+def _opened(archives: str, portion_bytes: int, opener: Opener, rows: Iterator[dict]) -> Iterator[dict]:
+    def with_head(file: dict) -> dict:
+        file["is_compressed"] = compression_of(file["name"]) is not None
+        try:
+            with opener.open(file["stored_as"], file.get("member")) as stream:
+                head = stream.read(HEAD_BYTES)
+        except READ_ERRORS as error:
+            return file | _failure(error)
+        return file | {"head": head if file["is_compressed"] else head[: file["size"]]}
+
+    for stored in rows:
+        itself = stored | {"name": stored["stored_as"], "size": stored["stored_size"]}
+        try:
+            is_archive = re.search(archives, stored["stored_as"])
+            held = _members(opener, stored["stored_as"], portion_bytes) if is_archive else [itself]
+        except READ_ERRORS as error:
+            yield itself | _failure(error)
+        else:
+            yield from (with_head(stored | file) for file in held)
 
-def _list_entries(store: fs.FileSystem, top: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for entry in store.get_file_info(batch["entry"].to_pylist()):
-            is_folder = entry.type == fs.FileType.Directory
-            found = store.get_file_info(fs.FileSelector(entry.path, recursive=True)) if is_folder else [entry]
-            files = [(file.path[len(top) :], file.mtime, file.size) for file in found if file.is_file]
-            yield pa.RecordBatch.from_struct_array(pa.array(files, pa.struct(FILES)))
 
+def _members(opener: Opener, stored_as: str, portion_bytes: int) -> list[dict]:
+    """An archive's files. Small neighbours share a ``portion``, and so a task; a large one has its own.
 
-def _read_contents(store: fs.FileSystem, top: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+    They lie beside the archive if it includes their bundle's folder, and else in a folder of the archive's name.
+    """
+    entries = dict(enumerate(opener.archive(stored_as).infolist()))
+    entries = {number: entry for number, entry in entries.items() if entry.file_size or not entry.is_dir()}
+    # Some Windows tools separate folders by backslashes.
+    names = [one.filename.replace("\\", "/") if one.create_system == 0 else one.filename for one in entries.values()]
+    parent, own_name = posixpath.split(re.sub(ARCHIVE_PATTERN, "", stored_as))
+    tops = {name.partition("/")[0] if "/" in name else None for name in names}
+    are_bundles = all(top == own_name or re.search(FOLDER_SUFFIX_PATTERN, top or "") for top in tops)
+    is_renamed = len(tops) == 1 and None not in tops and not re.search(FOLDER_SUFFIX_PATTERN, own_name)
+    folder = posixpath.join(parent, "" if are_bundles or is_renamed else f"{own_name}/")
+    ends = accumulate(entry.file_size for entry in entries.values())
+    return [
+        {"name": folder + name, "member": number, "size": entry.file_size, "portion": end // portion_bytes}
+        for name, (number, entry), end in zip(names, entries.items(), ends, strict=True)
+    ]
+
+
+def _read_blocks(
+    split_bytes: int, block_bytes: int, may_grow: bool, opener: Opener, rows: Iterator[dict]
+) -> Iterator[dict]:
+    for file in rows:
+        reader, split, size = TextReader(file["head"], may_grow), file["split"], file["size"]
+        start, end = max(file["offset"], len(reader.mark)), sys.maxsize
         try:
-            with store.open_input_stream(top + name) as stream:
-                content = stream.read()
-        except (FileNotFoundError, PermissionError):
-            content = None
-        yield pa.record_batch([[name], [content]], schema=CONTENTS)
+            with opener.open(file["stored_as"], file["member"]) as stream:
+                if file["member"] is None and not file["is_compressed"]:
+                    start = start if split == file["offset"] else reader.line_start(stream, split, size)
+                    end = reader.line_start(stream, split + split_bytes, size)
+                for block in reader.blocks(stream, start, end, block_bytes):
+                    yield {"name": file["name"], **block._asdict()}
+        except READ_ERRORS as error:
+            yield {"name": file["name"], **_failure(error)}
+
+
+def _read_contents(opener: Opener, rows: Iterator[dict]) -> Iterator[dict]:
+    for file in rows:
+        try:
+            with opener.open(file["stored_as"], file["member"]) as stream:
+                yield file if file["reason"] else file | {"content": stream.read()}
+        except READ_ERRORS as error:
+            yield file | _failure(error)
 
 
-def _read_splits(store: fs.FileSystem, top: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, modified_at, _, length, start in (row.values() for batch in batches for row in batch.to_pylist()):
-        try:
-            *lines, unended = re.split(r"\r?\n", _split_text(store, top + name, start, length))
-            lines, reason = [*lines, unended] if unended else lines, None
-        except UnicodeDecodeError as error:
-            lines, reason = [None], f"BAD_ENCODING: {error.reason} in {error.encoding}"
-        except OSError as error:
-            lines, reason = [None], f"CANNOT_READ: {error}"
-        shared = zip((name, modified_at, start, reason), LINES.types)
-        columns = [pa.repeat(pa.scalar(value, kind), len(lines)) for value, kind in shared]
-        yield pa.record_batch([*columns, range(1, len(lines) + 1), lines], schema=LINES)
-
-
-def _split_text(store: fs.FileSystem, path: str, start: int, length: int | None) -> str:
-    """The text of the lines that start within a range of bytes; of all lines if the file is compressed."""
-    with store.open_input_file(path) if length else store.open_input_stream(path) as opened:
-        file = opened if length else pa.BufferReader(opened.read_buffer())
-        head = file.read_at(len(codecs.BOM_UTF8), 0)
-        mark = next(mark for mark in ENCODINGS if head.startswith(mark))
-        line_feed = "\n".encode(ENCODINGS[mark])
-        first = _line_start(file, start, line_feed) if start else len(mark)
-        end = _line_start(file, start + length, line_feed) if length else file.size()
-        decoder = codecs.getincrementaldecoder(ENCODINGS[mark])()
-        text = decoder.decode(file.read_at(end - first, first))
-    return text + "\N{REPLACEMENT CHARACTER}" * bool(decoder.getstate()[0])
-
-
-def _line_start(file: pa.NativeFile, position: int, line_feed: bytes) -> int:
-    """The first position, from this one on, that follows a line feed; the end of the file if there is none."""
-    width = len(line_feed)
-    through_line_feed = re.compile(b"(?s)(?:.{%d})*?%s" % (width, re.escape(line_feed)))
-    for offset in range(position - width, file.size(), LINE_SEARCH_BYTES):
-        if found := through_line_feed.match(file.read_at(LINE_SEARCH_BYTES, offset)):
-            return offset + found.end()
-    return file.size()
+def _failure(error: Exception) -> dict:
+    return {"reason": f"CANNOT_READ: {str(error) or type(error).__name__}"}

@@ -1,27 +1,24 @@
-"""Reading raw log files and device lists, with the position of every line.
+"""Raw log files as numbered lines.
 
-Rows are numbered within their split of a file, and each split is offset by the row counts of the splits
+Lines are numbered within their block of a file, and each block is offset by the line counts of the blocks
 before it, so no file has to fit in one task.
 """
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.bundles import BUNDLES_FOLDER, FOLDER_SUFFIX_PATTERN
 from fleetlens.operators.trace_logs import OPENING
 from fleetlens.operators.web_logs import FIELDS_DIRECTIVE
-from fleetlens.sources import folders
-from fleetlens.sources.raw_files import split_lines
+from fleetlens.sources.raw_files import FileTree
 from fleetlens.sources.scratch import staged, store_and_count
-from fleetlens.sources.tables import require_columns
 
 WEB_FOLDER = "web"
 # Agents rename a full log from '.log' to '.lo_'.
 TRACE_FILE_PATTERN = r"(?i)\.lo[g_](\.gz)?\z"
-REPORT_FILE_PATTERN = r"(?i)\.txt(\.gz)?\z"
 
 
 class LogFiles(NamedTuple):
@@ -31,77 +28,109 @@ class LogFiles(NamedTuple):
     unreadable: DataFrame
 
 
-def read_log_files(spark: SparkSession, root: str, log_type: str | None = None, prefix: str = "") -> LogFiles:
-    """All files under ``root``, whatever their names and those of their folders, in UTF-8 or marked UTF-16.
+class Reading(NamedTuple):
+    """The stored ``blocks`` of some ``files``, and those files with what was found in them.
 
-    A path is ``prefix`` followed by the file's path within ``root``. It should come to ``web/<host>/...``
-    or ``bundles/<device>-yyyy-MM-dd-HH-mm/...``; otherwise its first folder is taken as the host. Unless
-    ``log_type`` is given, web logs are the files under ``web`` and those outside bundles that have a field
-    header. Trace logs are other '.log' files and, '.txt' reports apart, all that hold trace records.
+    That is ``new_lines``, the whole lines; ``end_offset``, the byte after them; the ``unended`` last line; the
+    ``first_sign`` of a 'web' or 'trace' log; and whether any line opens a trace record (``has_record``).
+    A file that has a ``reason`` gives no lines at all.
     """
-    rows, failures = store_and_count(staged, split_lines(spark, root), F.col("reason").isNotNull())
-    if failures:
-        logging.getLogger(__name__).warning("Some files under %s are not readable text and were set aside", root)
-    rows = rows.withColumn("path", F.concat(F.lit(prefix), "name"))
-
-    signs = {
-        "is_unreadable": F.col("reason").isNotNull(),
-        "has_header": F.col("line").startswith(FIELDS_DIRECTIVE),
-        "has_record": F.col("line").startswith(OPENING),
-    }
-    path, file = F.col("path"), Window.partitionBy("path")
-    inferred_type = (
-        F.when(path.startswith(f"{WEB_FOLDER}/") | F.col("has_header") & ~path.startswith(f"{BUNDLES_FOLDER}/"), "web")
-        .when(path.rlike(TRACE_FILE_PATTERN) | F.col("has_record") & ~path.rlike(REPORT_FILE_PATTERN), "trace")
-        .otherwise("text")
-    )
-    host_folder = F.regexp_extract(path, rf"\A(?:{WEB_FOLDER}/|{BUNDLES_FOLDER}/)?([^/]*)/", 1)
-    splits = staged(
-        rows.groupBy("path", "split")
-        .agg(F.count("*").alias("rows"), *[F.bool_or(sign).alias(name) for name, sign in signs.items()])
-        .withColumns({name: F.bool_or(name).over(file) for name in signs})
-        .where(~F.col("is_unreadable"))
-        .select(
-            "path",
-            "split",
-            (F.sum("rows").over(file.orderBy("split")) - F.col("rows")).alias("offset"),
-            F.regexp_replace(host_folder, f"{FOLDER_SUFFIX_PATTERN}(?!-[0-9]).*", "").alias("host"),
-            (F.lit(log_type) if log_type else inferred_type).alias("log_type"),
+
+    blocks: DataFrame
+    files: DataFrame
+
+    def whole_lines(self, *columns: Column | str) -> DataFrame:
+        """``line_no`` and ``line`` of the lines that have their line feed, with the given columns of their file."""
+        outline = self.files.where("reason IS NULL").select("*", F.inline("outline"))
+        lines = F.slice(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), 1, F.col("n_lines"))
+        return (
+            self.blocks.select("name", "start", "n_lines", "text")
+            .join(outline, ["name", "start"])
+            .select("*", F.posexplode(lines).alias("place", "line"))
+            .select(*columns, F.expr("line_count + lines_before + place + 1 AS line_no"), "line")
         )
-    )
-    lines = rows.join(splits, ["path", "split"]).selectExpr(
-        "path", "offset + place AS line_no", "host", "log_type", "modified_at AS shipped_at", "line"
-    )
-    return LogFiles(lines, rows.dropna(subset="reason").groupBy("path").agg(F.min("reason").alias("reason")))
 
+    def last_lines(self, *columns: Column | str) -> DataFrame:
+        """The same for the lines that lack it."""
+        line_no = F.col("line_count") + F.col("new_lines") + 1
+        unended = self.files.where("reason IS NULL AND unended IS NOT NULL")
+        return unended.select(*columns, line_no.alias("line_no"), F.col("unended").alias("line"))
 
-def read_device_csv(spark: SparkSession, path: str, collection_name: str) -> DataFrame:
-    """CSV files with the columns ``ComputerName`` and ``MAC`` as ``import_rows`` for one collection.
 
-    Rows are numbered by file name and then position. Other columns are ignored. All files must have
-    the same header; one that differs fails the read rather than having its columns mixed up. So does a
-    list whose name starts with '_' or '.', which Spark would skip.
-    """
-    names = folders.entry_names(spark, path)
-    if hidden := [name for name in names if name.startswith(("_", ".")) and name.lower().endswith(".csv")]:
-        raise ValueError(f"{path} holds lists that cannot be read under their names: {', '.join(hidden)}")
-    files = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    require_columns(files.schema, "ComputerName STRING, MAC STRING", path)
-    rows = staged(
-        files.select(
-            F.col("ComputerName").alias("name"),
-            F.col("MAC").alias("mac"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
+def read_files(tree: FileTree, files: DataFrame, may_grow: bool = False) -> Reading:
+    """Read staged rows of ``tree.files``. Those with an ``offset`` go on from there, after ``line_count`` lines."""
+    files = files if "line_count" in files.columns else files.withColumn("line_count", F.lit(0).cast("long"))
+    header_at, record_at = (_first_line_starting(start) for start in (FIELDS_DIRECTIVE, OPENING))
+    blocks = staged(tree.blocks(files, may_grow).withColumns({"header_at": header_at, "record_at": record_at}))
+    sign = F.expr("CASE least(header_at, record_at) WHEN header_at THEN 'web' WHEN record_at THEN 'trace' END")
+    lines_before = F.sum("n_lines").over(Window.partitionBy("name").orderBy("start")) - F.col("n_lines")
+    findings = (
+        blocks.withColumn("lines_before", lines_before)
+        .groupBy("name")
+        .agg(
+            F.collect_list(F.struct("start", "lines_before")).alias("outline"),
+            F.sum("n_lines").alias("new_lines"),
+            F.max(F.when(F.col("n_lines") > 0, F.col("end"))).alias("end_offset"),
+            F.max("unended").alias("unended"),
+            F.min_by(sign, F.when(sign.isNotNull(), F.col("start"))).alias("first_sign"),
+            F.bool_or(F.isnotnull("record_at")).alias("has_record"),
+            F.min("reason").alias("failure"),
         )
     )
-    splits = rows.groupBy("file", "split").agg(F.count("*").alias("rows"), F.min("read_order").alias("first"))
-    rows_before = F.sum("rows").over(Window.orderBy("file", "split")) - F.col("rows")
-    offsets = splits.select("file", "split", (rows_before - F.col("first") + 1).alias("offset"))
-    return rows.join(offsets, ["file", "split"]).select(
-        (F.col("read_order") + F.col("offset")).alias("row_no"),
-        "name",
-        "mac",
-        F.lit(collection_name).cast("string").alias("collection_name"),
-    )
+    read = files.join(findings, "name", "left").fillna({"new_lines": 0})
+    read = read.withColumn("reason", F.coalesce("reason", "failure")).drop("failure")
+    read, failures = store_and_count(staged, read, F.isnotnull("reason"))
+    if failures:
+        logging.getLogger(__name__).warning("%d files could not be read and were set aside", failures)
+    return Reading(blocks, read)
+
+
+def read_log_files(spark: SparkSession, root: str, log_type: str | None = None, prefix: str = "") -> LogFiles:
+    """All files under ``root``, plain, compressed or zipped, whatever their names and those of their folders.
+
+    Paths are made by ``log_path``. Unless ``log_type`` is given, each file has its ``inferred_type``.
+    """
+    tree = FileTree(spark, root)
+    reading = read_files(tree, staged(tree.files().withColumn("path", log_path(prefix))), may_grow=True)
+    columns = file_columns(F.lit(log_type) if log_type else inferred_type())
+    lines = reading.whole_lines(*columns).union(reading.last_lines(*columns))
+    lines = lines.select("path", "line_no", "host", "log_type", "shipped_at", "line")
+    return LogFiles(lines, unreadable(reading.files))
+
+
+def unreadable(files: DataFrame) -> DataFrame:
+    """The ``path`` and ``reason`` of the log files that were set aside."""
+    return files.dropna(subset="reason").select("path", "reason")
+
+
+def is_placed(path: str) -> Column:
+    """Whether a path lies in one of the usual folders: ``web/<host>`` or ``bundles/<device>-yyyy-MM-dd-HH-mm``."""
+    return F.col(path).rlike(rf"\A(?:{WEB_FOLDER}|{BUNDLES_FOLDER})/")
+
+
+def log_path(prefix: str) -> Column:
+    """A file's ``name``, after ``prefix`` unless it lies in one of the usual folders already."""
+    return F.when(is_placed("name"), F.col("name")).otherwise(F.concat(F.lit(prefix), "name"))
+
+
+def file_columns(log_type: Column) -> list[Column]:
+    """The columns of ``log_lines`` that describe the file. Outside the usual folders, its first folder is the host."""
+    folder = F.regexp_extract("path", rf"\A(?:{WEB_FOLDER}/|{BUNDLES_FOLDER}/)?([^/]*)/", 1)
+    host = F.regexp_replace(folder, f"{FOLDER_SUFFIX_PATTERN}(?!-[0-9]).*", "")
+    return [F.col("path"), host.alias("host"), log_type.alias("log_type"), F.col("modified_at").alias("shipped_at")]
+
+
+def inferred_type() -> Column:
+    """The type of a file that was read.
+
+    Web logs are the files under ``web``, and those outside bundles in which a field header comes before any
+    trace record. Trace logs are other '.log' files and all that hold a record.
+    """
+    path = F.col("path")
+    is_web = path.startswith(f"{WEB_FOLDER}/") | (F.col("first_sign") == "web") & ~path.startswith(f"{BUNDLES_FOLDER}/")
+    return F.when(is_web, "web").when(path.rlike(TRACE_FILE_PATTERN) | F.col("has_record"), "trace").otherwise("text")
+
+
+def _first_line_starting(start: str) -> Column:
+    """Where in a block's text the first such line is, or null."""
+    return F.nullif(F.instr(F.concat_ws("", F.lit("\n"), "text", "unended"), f"\n{start}"), F.lit(0))

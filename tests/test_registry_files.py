@@ -9,7 +9,7 @@ import pytest
 
 from fleetlens.operators.registry_files import TITLE, parse_exports
 from fleetlens.plans.registry_files import jobs
-from tests.support import at, rows, stored_rows, table, write_fleet
+from tests.support import at, rows, stored_rows, table, write_files, write_fleet, zipped
 
 STRING = r'"((?:[^"\\]|\\["\\])*)"'
 HEX = "[0-9a-fA-F]"
@@ -128,3 +128,12 @@ def test_collected_files_find_their_snapshot_are_quarantined_and_load_once(spark
     ]
     quarantine = spark.read.parquet(f"{tmp_path}/out/registry_values/section=quarantine")
     assert rows(quarantine, "raw_text", "raw_content") == [(None, b"\xff"), ("stray,\\\n  line", None)]
+
+
+def test_an_export_is_known_by_its_title_whatever_its_name_and_also_when_zipped(spark, tiny_fleet, tmp_path):
+    text = f'{TITLE}\r\n[Key]\r\n"n"="v"\r\n'
+    files = {"RegKey_Agent.txt": text.encode("utf-16"), "Saved/copy": text.encode(), "notes.txt": f"On {text}".encode()}
+    tree = {f"bundles/PC1-2025-02-01-10-30/{name}": content for name, content in files.items()}
+    root = write_files(tmp_path, tree | {"PC2-2025-02-01-10-30.zip": zipped(files)})
+    loaded = jobs.registry_export_ingest(spark, tiny_fleet, bundle_root=root)
+    assert rows(loaded, "file_name", "value") == [("RegKey_Agent.txt", "v")] * 2 + [("copy", "v")] * 2

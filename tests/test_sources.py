@@ -2,6 +2,7 @@ import codecs
 import gzip
 import subprocess
 import sys
+import tracemalloc
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,16 +11,18 @@ from urllib.parse import urlparse
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from fleetlens.sources import raw_files, scratch
 from fleetlens.sources.daily_tables import append_new
 from fleetlens.sources.exports import export_csv, read_csv_export
+from fleetlens.sources.file_access import Opener, TextReader
 from fleetlens.sources.parameters import literal_table, values_table
 from fleetlens.sources.tables import MissingColumnsError, read_table
-from fleetlens.sources.text_files import read_device_csv, read_log_files
+from fleetlens.sources.text_files import read_log_files
 from fleetlens.sources.versions import current_version, publish_tables
-from tests.support import configured, published, rows, write_fleet
+from tests.support import configured, published, rows, write_fleet, write_files, zipped
 
 
 def test_a_missing_column_or_nested_field_stops_the_read(spark, tiny_fleet, tmp_path):
@@ -141,36 +144,39 @@ def test_every_file_is_read_or_reported_whatever_its_name_and_encoding(spark, tm
         ".sub/x.gz": gzip.compress(text.encode("utf-16")),
         "x._COPYING_": text.encode("utf-8-sig"),
     }
-    # Made-up damage: a stray byte, a false archive, and a last character that is still being written.
-    others = {"binary": b"fine\nstill fine\n\xff\n", "false.gz": b"plain", "live": "é".encode()[:1], "empty": b""}
+    # Made-up damage: stray bytes, a false archive, and a last character that is still being written.
+    others = {"mixed": "é\n".encode() + b"\x80\xe9\n", "marked": codecs.BOM_UTF8 + b"\xe9\nfine\n"}
+    others |= {"false.gz": b"plain", "live": "é".encode()[:1], "empty": b""}
     for name, content in (readable | others).items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     files = read_log_files(spark, str(tmp_path))
     expected = [(name, number, line) for name in readable for number, line in enumerate(lines, start=1)]
+    expected += [("mixed", 1, "é"), ("mixed", 2, "€é")]
+    expected += [("marked", 1, "\N{REPLACEMENT CHARACTER}"), ("marked", 2, "fine")]
     assert rows(files.lines, "path", "line_no", "line") == sorted([*expected, ("live", 1, "\ufffd")])
     reasons = [(name, reason.split(":")[0]) for name, reason in rows(files.unreadable)]
-    assert reasons == [("binary", "BAD_ENCODING"), ("false.gz", "CANNOT_READ")]
-
-
-def test_a_device_list_that_spark_would_skip_is_named(spark, tmp_path):
-    (tmp_path / "_pilot.csv").write_text("ComputerName,MAC\npc1,m1\n")
-    with pytest.raises(ValueError, match="_pilot.csv"):
-        read_device_csv(spark, str(tmp_path), "Pilot")
-
-
-def test_device_lists_are_read_by_header_and_numbered_across_files(spark, tmp_path):
-    (tmp_path / "b.csv").write_text("MAC,Note,ComputerName\nm3,,pc3\n")
-    (tmp_path / "a.csv").write_text('MAC,Note,ComputerName\nm1,"one, ""two""",pc1\n,x, pc2\n')
-    assert rows(read_device_csv(spark, str(tmp_path), "Pilot")) == [
-        (1, "pc1", "m1", "Pilot"), (2, " pc2", None, "Pilot"), (3, "pc3", "m3", "Pilot"),
-    ]
-
-
-def test_a_device_list_without_its_columns_is_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Name,MAC\npc1,m1\n")
-    with pytest.raises(MissingColumnsError, match="ComputerName"):
-        read_device_csv(spark, str(tmp_path), "Pilot")
+    assert reasons == [("false.gz", "CANNOT_READ")]
+
+
+def test_a_deep_tree_is_listed_level_by_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "FURTHER_FOLDERS", 1)
+    names = ["top", *(f"only/{site}/{device}/Logs/a.log" for site in "ab" for device in "xyz")]
+    write_files(tmp_path, dict.fromkeys(names, b"line"))
+    assert rows(raw_files.FileTree(spark, str(tmp_path)).stored_files(), "stored_as") == [*zip(sorted(names))]
+
+
+@pytest.mark.parametrize("member", [None, 0])
+def test_a_packed_file_is_read_in_a_fraction_of_its_size(tmp_path, member):
+    content = b"a line that packs very well\r\n" * 2_000_000
+    write_files(tmp_path, {"a.gz": gzip.compress(content, 1), "a.zip": zipped({"a": content})})
+    tracemalloc.start()
+    with Opener(fs.LocalFileSystem(), f"{tmp_path}/") as opener:
+        stream = opener.open("a.gz" if member is None else "a.zip", member)
+        lines = sum(block.n_lines for block in TextReader(b"", False).blocks(stream, 0, sys.maxsize, 1 << 18))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lines == 2_000_000 and peak < len(content) / 20
 
 
 def test_one_text_is_not_taken_for_a_list_of_letters(spark):

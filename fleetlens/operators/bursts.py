@@ -7,7 +7,7 @@ machine has at most 48 half-hour slots a day, however many messages it sends.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import period_number
@@ -25,18 +25,19 @@ def message_slots(messages: DataFrame, pause: timedelta = MAX_PAUSE) -> DataFram
     )
 
 
-def merge_runs(pieces: DataFrame, pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """Join the slots or runs of each machine that overlap or lie at most ``pause`` apart."""
-    in_time = Window.partitionBy("machine_id").orderBy("first_ts")
+def merge_runs(pieces: DataFrame, pause: timedelta = MAX_PAUSE, within: Column | None = None) -> DataFrame:
+    """Join the slots or runs of each machine that overlap or lie at most ``pause`` apart, and agree in ``within``."""
+    pieces = pieces.withColumn("period", F.lit(0) if within is None else within)
+    in_time = Window.partitionBy("machine_id", "period").orderBy("first_ts")
     ended = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("starts_anew", F.unix_micros("first_ts") - F.unix_micros(ended) > _micros(pause))
         .withColumn("run", F.count_if("starts_anew").over(in_time))
-        .groupBy("machine_id", "run")
+        .groupBy("machine_id", "period", "run")
         .agg(
             F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("messages").alias("messages")
         )
-        .drop("run")
+        .drop("period", "run")
     )
 
 

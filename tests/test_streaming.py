@@ -4,11 +4,13 @@ from datetime import timedelta
 
 import pytest
 
+from fleetlens.sources.log_tables import LogTable
 from fleetlens.sources.parameters import literal_table
 from fleetlens.sources.tables import read_table_stream
 from fleetlens.streaming import jobs, monitors
 from fleetlens.streaming.keyed_table import KeyedTable, _worth_merging
-from tests.support import assert_same_rows, at, defined, rows, stored_rows, write_fleet
+from fleetlens.streaming.seen_ids import SeenIds
+from tests.support import assert_same_rows, at, defined, rows, spoil, stored_rows, write_fleet
 
 STREAMS = {
     jobs.stream_backlog: "server_polls",
@@ -47,7 +49,7 @@ def test_stream_equals_batch_across_a_restart_and_a_replayed_batch(
     write_fleet(tmp_path / "in", **{name: second})
     with monkeypatch.context() as stopped, pytest.raises(Exception, match="before the batch was confirmed"):
         stopped.setattr(KeyedTable, "upsert", stop_after(KeyedTable.upsert))
-        stopped.setattr(monitors, "append_new", stop_after(monitors.append_new))
+        stopped.setattr(LogTable, "add", stop_after(LogTable.add))
         job(spark, data_dir, output)
 
     write_fleet(tmp_path / "in", **{name: third})
@@ -100,6 +102,37 @@ def test_a_poll_dated_ahead_shuts_none_out_and_its_week_is_not_read_again(spark,
     assert rows(on_time, "hour", "polls") == [(at("2025-02-01"), 2)]
 
 
+def test_seen_ids_are_exact_and_take_a_row_per_range(spark, tmp_path):
+    def admitted(batch_id: int, ids) -> list[int]:
+        with seen.admitting(ids, batch_id) as unseen:
+            return [number for (number,) in rows(unseen)]
+
+    seen, scattered = SeenIds(str(tmp_path), "id"), [-(2**63), -65, -1, 2**63 - 1]
+    odd = literal_table(spark, [(number,) for number in scattered * 2], "id BIGINT")
+    assert admitted(0, spark.range(0, 200_000, 2).union(odd)) == sorted([*scattered, *range(0, 200_000, 2)])
+    assert admitted(1, spark.range(0)) == []
+    assert admitted(2, spark.range(-2, 131).union(odd)) == [-2, *range(1, 131, 2)]
+    assert seen.table.read(spark).count() == 4 + 3
+
+
+def test_a_batch_of_storms_reads_only_its_own_weeks_and_a_burst_may_span_two(spark, tmp_path):
+    def deliver(*times: str) -> None:
+        common = {"kind": "status", "machine_id": 1, "received_at": at("2025-03-01")}
+        sent = [{**common, "record_id": int(at(time).timestamp()), "ts": at(time)} for time in times]
+        messages = read_table_stream(spark, write_fleet(tmp_path / "in", site_messages=sent), "site_messages")
+        followed.append(monitors.follow_message_storms(messages, str(tmp_path / "out")))
+        followed[-1].query.awaitTermination()
+
+    followed = []
+    deliver("2025-01-15 12:00", "2025-02-05 23:50")
+    between = min((tmp_path / "out").rglob("week=*/*.parquet"))
+    content = between.read_bytes()
+    spoil(between)
+    deliver("2019-01-01 00:00", "2025-02-05 23:59", "2025-02-06 00:20")
+    between.write_bytes(content)
+    assert rows(followed[-1].read(), "first_ts", "messages") == [(at("2025-02-05 23:50"), 3)]
+
+
 def test_keyed_table_replaces_deletes_skips_replays_and_compacts(spark, tmp_path):
     def batch(*entries):
         return literal_table(spark, entries, "key INT, value INT, _deleted BOOLEAN")

@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 AS_OF = datetime(2025, 3, 1, 0, 30, tzinfo=UTC)
 RUN_DATE = AS_OF.date()
+MONTH_START, MONTH_END = datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 4, 1, tzinfo=UTC)
 MESSAGES_SINCE = date(2025, 2, 14)
 FAILURE_MODEL_CUTOFF = datetime(2025, 2, 18, tzinfo=UTC)
 FORECAST_START = datetime(2025, 2, 22, tzinfo=UTC)

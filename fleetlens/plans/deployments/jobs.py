@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import defaults
-from fleetlens.operators import deployments, device_collections
+from fleetlens.operators import coverage, deployments, device_collections
+from fleetlens.operators.membership import ROOT_COLLECTION, effective_members
 from fleetlens.sources.scratch import output_folder, staged
 from fleetlens.sources.tables import DataDir, read_table
 from fleetlens.sources.versions import publish_tables
@@ -48,6 +49,21 @@ def app_targeting_review(
     )["dependencies"]
 
 
+def deployment_coverage_run(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, *, root: str = ROOT_COLLECTION
+) -> DataFrame:
+    """Count how the devices that each deployment targets have fared, and the devices that report on it unasked.
+
+    Writes ``deployment_coverage`` with the table ``exceptions``: the silent, failed and untargeted devices.
+    """
+    collections, devices = read_table(spark, data_dir, "device_collections"), read_table(spark, data_dir, "devices")
+    results = read_table(spark, data_dir, "deployment_results")
+    found = coverage.deployment_coverage(collections, effective_members(collections, devices, root), devices, results)
+    exceptions = found.devices.where(F.col("standing").isin(*coverage.NEEDING_ATTENTION))
+    publish_tables(spark, output_folder(spark, output_dir, "deployment_coverage"), exceptions=exceptions)
+    return found.counts
+
+
 def metered_usage(
     spark: SparkSession,
     data_dir: DataDir,

@@ -1,8 +1,11 @@
 """Jobs that report from the newest diagnostic snapshot of every device."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import compliance, diagnostics, schedules
+from fleetlens import defaults
+from fleetlens.operators import calendars, compliance, diagnostics, schedules
 from fleetlens.sources.scratch import output_folder, staged
 from fleetlens.sources.tables import DataDir, read_table
 from fleetlens.sources.versions import replacement, write_tables
@@ -90,6 +93,17 @@ def maintenance_windows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return schedules.maintenance_windows(_snapshots(spark, data_dir))
 
 
+def maintenance_calendar(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    start: datetime = defaults.MONTH_START,
+    end: datetime = defaults.MONTH_END,
+) -> DataFrame:
+    """Work out when each device is open for each type of servicing, from ``start`` to just before ``end``."""
+    return calendars.open_spans(maintenance_windows(spark, data_dir), start, end)
+
+
 def maintenance_window_text(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put each device's maintenance windows into words."""
     return schedules.describe_windows(maintenance_windows(spark, data_dir))

@@ -34,6 +34,8 @@ STRETCHES = pa.schema(
         "wording": pa.int64(),
     }
 )
+# Single windows that a task has matched among its own texts have their home already.
+WINDOWS = pa.schema([*STRETCHES, ("home", pa.int64()), ("is_reference", pa.bool_())])
 # An anchor that stands in more wordings than this is replaced by the hashes of its whole windows, and a long
 # document is a new home every so many words. Together they bound the reference text of one home.
 MAX_WORDINGS = 32
@@ -50,15 +52,20 @@ def with_shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     anchor, and ``is_reference`` if a later one has and it is the first of its wording. So every window that
     repeats an earlier document lies in a probe, and its first occurrence in a reference of the same home.
     """
-    schema = from_arrow_schema(STRETCHES)
-    anchored = texts.dropna(subset="doc_id").mapInArrow(partial(_least_hash_stretches, window), schema)
+    named = texts.dropna(subset="doc_id")
+    anchored = staged(named.mapInArrow(partial(_least_hash_stretches, window), from_arrow_schema(STRETCHES)))
     stretches, crowded = store_and_count(staged, _with_homes(anchored), F.col("is_crowded"))
     suspects = texts.join(staged(stretches.select(*DOCUMENT).distinct()), DOCUMENT, "semi")
     if crowded:
         suspects = staged(suspects)
         crowds = _attached(suspects, stretches.where("is_crowded"), "start", "end", "anchor")
-        windows = crowds.mapInArrow(partial(_single_windows, window), schema)
-        stretches = stretches.where("NOT is_crowded").unionByName(_with_homes(windows))
+        windows = staged(crowds.mapInArrow(partial(_single_windows, window), from_arrow_schema(WINDOWS)))
+        settled = windows.dropna().withColumns({"home": F.xxhash64("home"), "is_probe": ~F.col("is_reference")})
+        stretches = (
+            stretches.where("NOT is_crowded")
+            .unionByName(_with_homes(windows.where("home IS NULL").select(*STRETCHES.names)))
+            .unionByName(settled, allowMissingColumns=True)
+        )
     return _attached(suspects, stretches, "home", "start", "end", "is_reference", "is_probe")
 
 
@@ -68,7 +75,7 @@ def _attached(texts: DataFrame, stretches: DataFrame, *columns: str) -> DataFram
 
 def _with_homes(anchored: DataFrame) -> DataFrame:
     """The stretches whose anchor is in several documents, with their home and roles."""
-    anchored, place = staged(anchored), F.struct(*DOCUMENT, "start")
+    place = F.struct(*DOCUMENT, "start")
     holders = anchored.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = staged(spread_join(anchored, staged(holders.where("first_id < last_id")), "anchor"))
     wordings = shared.groupBy("anchor", "wording").agg(F.min(place).alias("earliest"))
@@ -97,7 +104,11 @@ def _least_hash_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _single_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window of the given stretches under its own hash. Its former anchor is a second check on its wording."""
+    """Each window of the given stretches under its own hash. Its former anchor is a second check on its wording.
+
+    Windows that an earlier text of the same portion holds are sent to meet that text, as whole runs. So a
+    passage that is everywhere takes one row per window and portion, not per window and document.
+    """
     for rows in portions(rows_of(batches), PORTION_BYTES):
         words = _HashedWords(rows)
         runs = [
@@ -107,7 +118,34 @@ def _single_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         ]
         first, count, anchor = np.array(runs, np.int64).T
         starts = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
-        yield words.stretches(starts, starts + window, words.hash_of(starts, starts + window), anchor.repeat(count))
+        hashes, anchors, doc_ids = words.hash_of(starts, starts + window), anchor.repeat(count), words.doc_id(starts)
+        order = np.lexsort((starts, doc_ids, anchors, hashes))
+        starts, hashes, anchors, doc_ids = starts[order], hashes[order], anchors[order], doc_ids[order]
+        is_first = np.r_[True, (np.diff(hashes) != 0) | (np.diff(anchors) != 0)]
+        earliest = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+        is_open = doc_ids == doc_ids[earliest]
+        yield _with_home(words.stretches(starts, starts + window, hashes, anchors).filter(is_open), None, None)
+        if not is_open.all():
+            originals = starts[earliest[~is_open]]
+            homes = words.doc_id(originals) * np.int64(BASE >> 2 | 1) + originals // HOME_WORDS
+            yield _runs(words, starts[~is_open], homes, window, is_reference=False)
+            yield _runs(words, originals, homes, window, is_reference=True)
+
+
+def _runs(
+    words: "_HashedWords", starts: np.ndarray, homes: np.ndarray, window: int, is_reference: bool
+) -> pa.RecordBatch:
+    """The windows at the given places, with neighbours of one text and home joined into a stretch."""
+    starts, place = np.unique(starts, return_index=True)
+    homes = homes[place]
+    breaks = (np.diff(starts) != 1) | (np.diff(homes) != 0) | (np.diff(words.owner[starts]) != 0)
+    first, end, homes = starts[np.r_[True, breaks]], starts[np.r_[breaks, True]] + window, homes[np.r_[True, breaks]]
+    return _with_home(words.stretches(first, end, homes, homes), homes, np.full(len(homes), is_reference))
+
+
+def _with_home(stretches: pa.RecordBatch, home: np.ndarray | None, is_reference: np.ndarray | None) -> pa.RecordBatch:
+    added = [pa.nulls(len(stretches)) if values is None else values for values in (home, is_reference)]
+    return pa.record_batch([*stretches.columns, *added], names=WINDOWS.names).cast(WINDOWS)
 
 
 class _HashedWords:
@@ -126,9 +164,12 @@ class _HashedWords:
     def hash_of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return ((self._sums[end] - self._sums[start]) * self._inverse_powers[start]).view(np.int64)
 
+    def doc_id(self, places: np.ndarray) -> np.ndarray:
+        return np.array(self._doc_ids, np.int64)[self.owner[places]]
+
     def stretches(self, start: np.ndarray, end: np.ndarray, anchor: np.ndarray, wording: np.ndarray) -> pa.RecordBatch:
         owner = self.owner[start]
-        document, offset = [np.array(self._doc_ids)[owner], np.array(self._editions)[owner]], self.offsets[owner]
+        document, offset = [self.doc_id(start), np.array(self._editions)[owner]], self.offsets[owner]
         return pa.record_batch([*document, start - offset, end - offset, anchor, wording], schema=STRETCHES)
 
 

@@ -69,8 +69,9 @@ def _matches(passages: DataFrame, min_words: int, shard_words: int, broadcast_by
     automata = staged(map_rows(in_order, _compiled, "shard long, n_bytes long, automaton binary"))
 
     # A lane is one task's share of the passages of a shard.
-    probes, lane_words = passages.where("NOT is_reference"), shard_words * STREAMED_PER_COMPILED
-    lanes = probes.groupBy("shard").agg(F.ceil(F.sum("n_words") / lane_words).alias("lanes"))
+    probes = passages.where("NOT is_reference")
+    lane_words = min(shard_words * STREAMED_PER_COMPILED, 1 + words.get(False, 0) // shuffle_tasks(passages))
+    lanes = staged(probes.groupBy("shard").agg(F.ceil(F.sum("n_words") / lane_words).alias("lanes")))
     work = spread_join(probes, lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), "lanes"))
     if (automata.agg(F.sum("n_bytes")).first()[0] or 0) <= broadcast_bytes:
         everywhere = passages.sparkSession.sparkContext.broadcast(dict(automata.drop("n_bytes").collect()))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlens.llm import anchors, jobs
+from fleetlens.llm.batches import shuffle_tasks
 from fleetlens.llm.substring_dedup import remove_repeats
 from fleetlens.llm.suffix_automaton import SuffixAutomaton, compile_automaton
 from tests.llm.corpora import by_id, documents, prose
@@ -68,11 +69,12 @@ def test_crowds_of_copies_and_a_common_footer_without_any_broadcast(spark):
         assert_as_brute_force(remove_repeats(documents(spark, texts), shard_words=1000, broadcast_bytes=0), texts, 50)
 
 
-def test_a_passage_in_many_surroundings_is_a_reference_only_once(spark):
+def test_a_passage_in_many_surroundings_is_a_reference_only_once_per_task(spark):
     texts = [f"before{number} {prose(3, 70)} after{number}" for number in range(200)]
     stored = documents(spark, texts).select("doc_id", F.hash("text").alias("edition"), F.col("text").cast("binary"))
     stretches = anchors.with_shared_stretches(stored, 50).select("doc_id", F.inline("stretches"))
-    assert rows(stretches.where("is_reference").select("doc_id").distinct()) == [(0,)]
+    references = rows(stretches.where("is_reference").select("doc_id").distinct())
+    assert references[0] == (0,) and len(references) <= shuffle_tasks(stored)
 
 
 def test_the_threshold_is_exact_and_white_space_around_a_cut_stays(spark):

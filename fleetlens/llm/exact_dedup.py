@@ -43,7 +43,8 @@ def find_copies(
     Of equal texts the smallest ``doc_id`` stays, or the largest. ``fold_case`` lower-cases A-Z before
     texts are compared and hashed. A null text counts as empty. Repeated rows each count and each come back.
     A row with a null id counts but never stays, so a group of only such rows has a null ``keep_id``. Other
-    columns are ignored. ``trie_bytes`` bounds the memory of a trie and does not affect the result.
+    columns are ignored, a text of any length is compared whole, and an empty table gives no rows.
+    ``trie_bytes`` bounds the memory of a trie and does not affect the result.
     """
     # Tries keep the smallest rank. Flipping all bits reverses the order of ids and cannot overflow.
     as_rank = F.bitwise_not if keep_largest_id else lambda identifier: identifier

@@ -28,7 +28,7 @@ def brute_force(langs, texts, min_count: int, per_language: int) -> list[tuple]:
     for lang, f in sorted(counts.items()):
         total = sum(count for words, count in f.items() if len(words) == 1)
         frequent = {words for words, count in f.items() if len(words) > 1 and count >= min_count}
-        inside = ((long, long[at : at + n]) for long in frequent for n in range(2, len(long)) for at in range(len(long)))
+        inside = ((one, one[at : at + n]) for one in frequent for n in range(2, len(one)) for at in range(len(one)))
         scored = []
         for words in frequent - {part for long, part in inside if 100 * f[long] >= 80 * f[part]}:
             cuts = [(f[words[:cut]], f[words[cut:]]) for cut in range(1, len(words))]

@@ -79,8 +79,8 @@ def test_odd_rows(spark):
     long = "word " * 400_000
     turns = [(1, 5, "user", long), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", long), (2, 1, "user", long)]
     turns += [(3, -4, "", None), (3, 9, "user", f"{long}!"), (None, 0, "user", "nobody's")]
-    blank = ("", "")
-    expected = {1: [blank, ("user", long)], 2: [blank, ("user", long), ("user", long)], 3: [blank, ("user", f"{long}!")]}
+    blank, said = ("", ""), ("user", long)
+    expected = {1: [blank, said], 2: [blank, said, said], 3: [blank, ("user", f"{long}!")]}
     assert rows(trie_report(build_trie(spark.createDataFrame(turns, TURNS)))) == brute_force(expected)
 
 

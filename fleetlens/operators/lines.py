@@ -23,6 +23,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def written_length(text: str) -> Column:
+    """The length of a line without a last character that is cut in two, so that the finished line is longer."""
+    return F.length(F.rtrim(text, F.lit("\N{REPLACEMENT CHARACTER}")))
+
+
 def tail(entries: DataFrame, count: int) -> DataFrame:
     """The last ``count`` entries of each file."""
     return newest(entries, per=["path"], by=["line_no"], count=count)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import matches, mentions, whole_number
 from fleetlens.functions.times import utc_text, utc_time
 from fleetlens.operators.joins import spread_join
-from fleetlens.operators.lines import block_of_line, computed_once, tail
+from fleetlens.operators.lines import block_of_line, computed_once, tail, written_length
 from fleetlens.sources.scratch import staged
 
 OPENING, CLOSING = "<![LOG[", "]LOG]!>"
@@ -96,7 +96,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         valid.alias("valid"),
         *[F.when(valid, column).alias(name) for name, column in parsed.items()],
         F.when(~valid, F.col("text")).alias("raw_text"),
-        (F.length("text") - F.when(valid, after_tag).otherwise(0)).alias("raw_length"),
+        F.when(valid, F.length("text") - after_tag).otherwise(written_length("text")).alias("raw_length"),
     )
 
 

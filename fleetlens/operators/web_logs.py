@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import matches, whole_number
 from fleetlens.functions.times import MINUTE, period_start, utc_date, utc_time
 from fleetlens.operators.joins import spread_join
-from fleetlens.operators.lines import block_of_line, computed_once, tail
+from fleetlens.operators.lines import block_of_line, computed_once, tail, written_length
 from fleetlens.operators.totals import with_grand_total
 from fleetlens.sources.scratch import staged
 
@@ -78,7 +78,7 @@ def parse_web_lines(lines: DataFrame) -> DataFrame:
         *[F.when(is_request, column).alias(name) for name, column in parsed.items()],
         error.when(~is_request, "BAD_TIME").alias("error"),
         F.when(~is_request, F.col("line")).alias("raw_text"),
-        F.length("line").alias("raw_length"),
+        written_length("line").alias("raw_length"),
     )
 
 

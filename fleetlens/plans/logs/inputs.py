@@ -7,13 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import tails, trace_logs, update_scans, web_logs
-from fleetlens.operators.bundles import BUNDLES_FOLDER
 from fleetlens.sources import folders, ngram_index
 from fleetlens.sources.growing_logs import GrowingLogs
 from fleetlens.sources.log_tables import TRACE_TABLE, WEB_TABLE, LogTable
 from fleetlens.sources.scratch import staged
 from fleetlens.sources.tables import DataDir, read_table
-from fleetlens.sources.text_files import WEB_FOLDER, LogFiles, read_log_files, unreadable
+from fleetlens.sources.text_files import LogFiles, read_log_files, root_prefix, unreadable
 from fleetlens.sources.versions import publish_tables
 
 
@@ -82,15 +81,14 @@ class Logs:
         logs = GrowingLogs(self.spark, self.log_root, f"{folder}/{table.name}_ledger", prefix or self.prefix)
         with logs.next_load(final=True) as load:
             if load:
-                table.add(load.due(parse(load.lines)), folder, retiring=load.replaced())
+                table.add(load.with_generation(parse(load.lines)), folder, retiring=load.replaced())
                 publish_tables(self.spark, f"{folder}/{table.name}_unreadable", unreadable_files=unreadable(load.files))
         return table.read(self.spark, folder)
 
     @cached_property
     def prefix(self) -> str:
         """What comes before the names of the raw files in their paths."""
-        is_divided = any(folders.exists(self.spark, f"{self.log_root}/{name}") for name in (WEB_FOLDER, BUNDLES_FOLDER))
-        return f"{self.top_folder}/" if self.top_folder and not is_divided else ""
+        return root_prefix(self.spark, self.log_root, self.top_folder) if self.top_folder else ""
 
     @cached_property
     def _files(self) -> LogFiles:

@@ -18,6 +18,7 @@ from fleetlens import defaults
 from fleetlens.operators import bundles, log_index, message_templates, trace_logs, update_scans, web_logs
 from fleetlens.operators.bundles import BUNDLES_FOLDER
 from fleetlens.operators.diagnostics import current_snapshots
+from fleetlens.operators.lines import written_length
 from fleetlens.operators.update_scans import SCAN_ERROR_CODES, SCAN_STARTED, SCAN_SUCCEEDED
 from fleetlens.plans.logs.archives import load_bundles
 from fleetlens.plans.logs.inputs import Logs
@@ -75,7 +76,7 @@ def diagnostic_bundle_ingest(
     """
 
     def parse(lines: DataFrame) -> DataFrame:
-        return bundles.bundle_lines(lines).withColumn("raw_length", F.length("line"))
+        return bundles.bundle_lines(lines).withColumn("raw_length", written_length("line"))
 
     folder = output_root(spark, output_dir, "diagnostic_bundle_ingest")
     table = _bundles(spark, data_dir, log_root).load_into(BUNDLE_TABLE, folder, parse, prefix=f"{BUNDLES_FOLDER}/")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,13 +25,14 @@ def append_new(
     period: str = DAY,
     may_repeat: bool = True,
     retiring: DataFrame | None = None,
+    also_sought_in: Column | None = None,
 ) -> DataFrame:
     """Append the rows that the table does not have yet, and return the whole table.
 
-    The table is divided by the ``sections`` columns and then by ``period``. Keys are looked up only in the
-    periods that the offered rows have and among the rows without one. A row with a known key is skipped,
-    unless it is greater in the column ``grows_by``, as a line is that was half written when it was first
-    loaded: then it supersedes the stored row. Since the table itself is the record of what was loaded, a
+    The table is divided by the ``sections`` columns and then by ``period``. Keys are looked up only among the rows
+    without a period and in the periods that the offered rows have or are ``also_sought_in``. A row with a known
+    key is skipped, unless it is greater in the column ``grows_by``, as a line is that was half written when it was
+    first loaded: then it supersedes the stored row. Since the table itself is the record of what was loaded, a
     load that stopped half way is completed by running it again. A caller that knows all its rows to be new
     spares the lookup with ``may_repeat``. Rows that agree with a row of ``retiring`` no longer count.
     """
@@ -40,7 +41,8 @@ def append_new(
         retiring.hint("rebalance").write.mode("append").parquet(f"{path}/{RETIRED}")
     if may_repeat and any("=" in name for name in folders.entry_names(spark, path)):
         rows = staged(rows)
-        periods = [value for (value,) in rows.select(period).dropna().distinct().collect()]
+        sought = period if also_sought_in is None else F.explode(F.array(period, also_sought_in))
+        periods = [value for (value,) in rows.select(sought).dropna().distinct().collect()]
         stored = read_current(spark, path, schema).where(F.col(period).isin(periods) | F.col(period).isNull())
         offered, stored = rows.alias("offered"), stored.alias("stored")
         same_key = [F.col(f"offered.{key}") == F.col(f"stored.{key}") for key in keys]

@@ -40,12 +40,17 @@ class LogLoad:
     may_repeat: bool
     has_later_generations: bool
 
-    def due(self, entries: DataFrame) -> DataFrame:
-        """The rows parsed from the lines, with their file's ``generation``, but for records that are held back."""
-        waiting = F.when(F.col("is_held_back"), F.col("carried_no")).alias("waiting_no")
-        special = self.files.select("path", "generation", waiting).where("generation > 0 OR waiting_no IS NOT NULL")
-        entries = spread_join(entries, special, "path", "left").where("NOT line_no <=> waiting_no")
-        return entries.drop("waiting_no").fillna({"generation": 0})
+    def without_held_back(self, records: DataFrame) -> DataFrame:
+        """The trace records parsed from the lines, but for those that further lines may still mend."""
+        held_back = self.files.where("is_held_back").selectExpr("path", "carried_no AS line_no").dropna()
+        return records.join(held_back, held_back.columns, "anti")
+
+    def with_generation(self, rows: DataFrame) -> DataFrame:
+        """Rows parsed from the lines, with the ``generation`` of their file."""
+        if not self.has_later_generations:
+            return rows.withColumn("generation", F.lit(0))
+        later = self.files.where("generation > 0").select("path", "generation")
+        return spread_join(rows, later, "path", "left").fillna({"generation": 0})
 
     def replaced(self) -> DataFrame | None:
         """The ``path`` and ``generation`` of content that these files no longer have, if there is any."""

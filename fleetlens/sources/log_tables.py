@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from fleetlens.functions.times import utc_date
+from fleetlens.operators.joins import spread_join
 from fleetlens.sources.daily_tables import DAY, append_new, read_current
 from fleetlens.sources.scratch import staged
 
@@ -36,17 +37,12 @@ class LogTable:
     def add(
         self, rows: DataFrame, folder: str, may_repeat: bool = True, retiring: DataFrame | None = None
     ) -> DataFrame:
-        """Offer rows to the table in the folder, as to ``append_new``, and return the offered rows.
-
-        A bad row is filed under the last day of its file's good ones, where a later load of that file looks.
-        """
+        """Offer rows to the table in the folder, as to ``append_new``, and return the offered rows."""
         rows = rows if "generation" in rows.columns else rows.withColumn("generation", F.lit(0))
         filed = rows = rows.withColumn(DAY, utc_date(self.time))
         if self.has_quarantine:
             rows = staged(rows)
-            good, bad = rows.dropna(subset=DAY), rows.where(F.isnull(DAY)).drop(DAY)
-            filed = good.unionByName(bad.join(good.groupBy("path").agg(F.max(DAY).alias(DAY)), "path", "left"))
-            filed = filed.withColumn("section", F.when(F.isnull(self.time), "quarantine").otherwise("accepted"))
+            filed = _with_sections(rows)
         append_new(
             filed,
             f"{folder}/{self.name}",
@@ -55,6 +51,7 @@ class LogTable:
             grows_by="raw_length" if "raw_length" in rows.columns else None,
             may_repeat=may_repeat,
             retiring=retiring,
+            also_sought_in=_named_day() if self.has_quarantine else None,
         )
         return rows
 
@@ -70,6 +67,23 @@ class LogTable:
         return (rows if where is None else rows.where(where)).select(*self.names)
 
 
+def _with_sections(rows: DataFrame) -> DataFrame:
+    """File a bad row where a later load will look for it.
+
+    That is under the day of its file's last good row, which any load that repeats it holds too. A bad row after
+    that one may be half written and come again among rows of other days, so it stays without a day.
+    """
+    good, bad = rows.dropna(subset=DAY), rows.where(F.isnull(DAY))
+    last = good.groupBy("path").agg(F.max("line_no").alias("last_no"), F.max_by(DAY, "line_no").alias("last_day"))
+    filed = spread_join(bad, last, "path", "left").withColumn(DAY, F.expr("if(line_no < last_no, last_day, NULL)"))
+    return good.withColumn("section", F.lit("accepted")).union(filed.select(*good.columns, F.lit("quarantine")))
+
+
+def _named_day() -> Column:
+    """The day in a bad line, under which its beginning may have been filed as a good one."""
+    return F.regexp_extract("raw_text", r"(?<!\S)[1-9]\d{3}-\d\d-\d\d", 0).try_cast("date")
+
+
 WEB_TABLE = LogTable(
     "web_log",
     "ts",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.bundles import BUNDLES_FOLDER, FOLDER_SUFFIX_PATTERN
 from fleetlens.operators.trace_logs import OPENING
 from fleetlens.operators.web_logs import FIELDS_DIRECTIVE
+from fleetlens.sources import folders
 from fleetlens.sources.raw_files import FileTree
 from fleetlens.sources.scratch import staged, store_and_count
 
@@ -108,6 +109,12 @@ def is_placed(path: str) -> Column:
     return F.col(path).rlike(rf"\A(?:{WEB_FOLDER}|{BUNDLES_FOLDER})/")
 
 
+def root_prefix(spark: SparkSession, root: str, top_folder: str) -> str:
+    """The prefix by which a root that has neither of the usual folders stands for the given one."""
+    is_divided = any(folders.exists(spark, f"{root}/{name}") for name in (WEB_FOLDER, BUNDLES_FOLDER))
+    return "" if is_divided else f"{top_folder}/"
+
+
 def log_path(prefix: str) -> Column:
     """A file's ``name``, after ``prefix`` unless it lies in one of the usual folders already."""
     return F.when(is_placed("name"), F.col("name")).otherwise(F.concat(F.lit(prefix), "name"))

@@ -81,6 +81,18 @@ def test_a_reload_skips_unchanged_files_resumes_grown_ones_and_rereads_replaced_
     assert load() == [(f"web/{name}", n, str(ip)) for name, own in clients.items() for n, ip in enumerate(own, start=2)]
 
 
+def test_a_half_written_line_is_superseded_though_the_log_goes_on_on_another_day(spark, tmp_path):
+    lines = {"a": (request(1), 12), "b": (f"{request(2)} one field too many", 21), "c": (request("é"), 21)}
+    days = {"a": "02-11", "b": "02-12", "c": "02-13"}
+    for is_whole in (False, True):
+        for name, (line, cut) in lines.items():
+            rest = text(line, "2025-02-27 00:00:00 later") if is_whole else line.encode()[:cut]
+            content = text(HEADER, "2025-02-01 00:00:00 first") + rest.replace(b"02-25", days[name].encode())
+            root = write_files(tmp_path / "logs", {name: content})
+        loaded = jobs.web_log_ingest(spark, "unused", str(tmp_path), log_root=root)
+    assert rows(loaded.where("line_no = 3"), "path", "client_ip") == [("web/a", "1"), ("web/b", None), ("web/c", "é")]
+
+
 def test_no_log_is_lost_to_its_name_its_folder_or_a_stray_byte(spark, tmp_path):
     files = {"web/a.log": text(HEADER, request(1))}
     files |= {"mp01/a.log": text(HEADER, request("é"), request(3), encoding="cp1252")}

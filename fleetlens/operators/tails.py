@@ -47,14 +47,18 @@ def last_entries(
         if not longer_logs:
             return reduce(DataFrame.unionByName, found, tail(parse(lines), count))
         entries = staged(tail(parse(_ends(lines, starts, longer_logs, is_context)), count))
-        satisfied = entries.groupBy("path").count().where(F.col("count") >= count)
-        extents, lacking = store_and_count(staged, starts.join(satisfied, "path", "anti"))
+        extents, lacking = store_and_count(staged, short_of_entries(starts, entries, count))
         if not lacking:
             return reduce(DataFrame.unionByName, found, entries)
         found.append(entries.join(extents, "path", "anti"))
         lines, reach = spread_join(lines, extents, "path", "semi"), reach * WIDENING
 
 
+def short_of_entries(logs: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """Those logs whose ``path`` has fewer than ``count`` of the entries."""
+    return logs.join(entries.groupBy("path").count().where(F.col("count") >= count), "path", "anti")
+
+
 def _ends(lines: DataFrame, starts: DataFrame, logs: int, is_context: Column) -> DataFrame:
     """The lines without those before their log's start.
 

@@ -12,7 +12,7 @@ from fleetlens.sources.growing_logs import GrowingLogs
 from fleetlens.sources.log_tables import TRACE_TABLE, WEB_TABLE, LogTable
 from fleetlens.sources.scratch import staged
 from fleetlens.sources.tables import DataDir, read_table
-from fleetlens.sources.text_files import LogFiles, read_log_files, root_prefix, unreadable
+from fleetlens.sources.text_files import LogFiles, read_log_files, read_log_tails, root_prefix, unreadable
 from fleetlens.sources.versions import publish_tables
 
 
@@ -58,13 +58,13 @@ class Logs:
         """The valid requests. All but the ``last`` so many of each log may be left out."""
         if last is None or self.ingested:
             return web_logs.valid_requests(self.web_entries())
-        return tails.last_requests(self.lines(), last)
+        return self._tails("web", tails.last_requests, last)
 
     def records(self, last: int | None = None) -> DataFrame:
         """The valid trace records. All but the ``last`` so many of each log may be left out."""
         if last is None or self.ingested:
             return trace_logs.valid_records(self.trace_entries())
-        return tails.last_records(self.lines(), last)
+        return self._tails("trace", tails.last_records, last)
 
     def matches(self, *phrases: str) -> DataFrame:
         """Where the phrases occur in the trace logs; staged, so that the logs are searched only once."""
@@ -90,6 +90,11 @@ class Logs:
         """What comes before the names of the raw files in their paths."""
         return root_prefix(self.spark, self.log_root, self.top_folder) if self.top_folder else ""
 
+    def _tails(self, log_type: str, last: Callable[[DataFrame, int], DataFrame], count: int) -> DataFrame:
+        if self.log_root:
+            return read_log_tails(self.spark, self.log_root, log_type, last, count, self.prefix)
+        return last(self.lines(), count)
+
     @cached_property
     def _files(self) -> LogFiles:
         return read_log_files(self.spark, self.log_root, prefix=self.prefix)

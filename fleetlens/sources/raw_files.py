@@ -38,7 +38,7 @@ FILES = """
     name STRING, stored_as STRING, modified_at TIMESTAMP, member INT, portion BIGINT, size BIGINT,
     is_compressed BOOLEAN, head BINARY, reason STRING
 """
-BLOCKS = "name STRING, start BIGINT, end BIGINT, n_lines INT, text STRING, unended STRING, reason STRING"
+BLOCKS = "name STRING, start BIGINT, end BIGINT, rest BIGINT, n_lines INT, text STRING, unended STRING, reason STRING"
 CONTENTS = "name STRING, content BINARY, reason STRING"
 
 # Tasks carry this module's code, so executors need PyArrow but not this library.
@@ -88,7 +88,8 @@ class FileTree:
         """The text of the files as rows of ``file_access.Block``; from their byte ``offset`` on, if they have one.
 
         A plain file is read up to its listed size, by a task per split. A member or a compressed file is
-        unpacked by one task as it is read. Whatever cannot be read gives a row with the ``reason``.
+        unpacked by one task as it is read. ``rest`` counts the bytes after a block, if that is known.
+        Whatever cannot be read gives a row with the ``reason``.
         """
         files = files if "offset" in files.columns else files.withColumn("offset", F.lit(0).cast("long"))
         last = F.when(F.isnull("member") & ~F.col("is_compressed"), F.col("size") - 1).otherwise(F.col("offset"))
@@ -204,7 +205,8 @@ def _read_blocks(
                     start = start if split == file["offset"] else reader.line_start(stream, split, size)
                     end = reader.line_start(stream, split + split_bytes, size)
                 for block in reader.blocks(stream, start, end, block_bytes):
-                    yield {"name": file["name"], **block._asdict()}
+                    rest = None if file["is_compressed"] else size - block.end
+                    yield {"name": file["name"], "rest": rest, **block._asdict()}
         except READ_ERRORS as error:
             yield {"name": file["name"], **_failure(error)}
 

@@ -5,12 +5,15 @@ before it, so no file has to fit in one task.
 """
 
 import logging
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.bundles import BUNDLES_FOLDER, FOLDER_SUFFIX_PATTERN
+from fleetlens.operators.tails import WIDENING, short_of_entries
 from fleetlens.operators.trace_logs import OPENING
 from fleetlens.operators.web_logs import FIELDS_DIRECTIVE
 from fleetlens.sources import folders
@@ -20,6 +23,8 @@ from fleetlens.sources.scratch import staged, store_and_count
 WEB_FOLDER = "web"
 # Agents rename a full log from '.log' to '.lo_'.
 TRACE_FILE_PATTERN = r"(?i)\.lo[g_](\.gz)?\z"
+# A tail is first looked for in so many bytes per wanted entry.
+BYTES_PER_ENTRY = 2048
 
 
 class LogFiles(NamedTuple):
@@ -58,11 +63,18 @@ class Reading(NamedTuple):
         return unended.select(*columns, line_no.alias("line_no"), F.col("unended").alias("line"))
 
 
-def read_files(tree: FileTree, files: DataFrame, may_grow: bool = False) -> Reading:
-    """Read staged rows of ``tree.files``. Those with an ``offset`` go on from there, after ``line_count`` lines."""
+def read_files(tree: FileTree, files: DataFrame, may_grow: bool = False, last_bytes: int | None = None) -> Reading:
+    """Read staged rows of ``tree.files``. Those with an ``offset`` go on from there, after ``line_count`` lines.
+
+    Of a block before a file's ``last_bytes``, only the number of lines and the last field header are kept. Such
+    a file ``is_skimmed``.
+    """
     files = files if "line_count" in files.columns else files.withColumn("line_count", F.lit(0).cast("long"))
     header_at, record_at = (_first_line_starting(start) for start in (FIELDS_DIRECTIVE, OPENING))
-    blocks = staged(tree.blocks(files, may_grow).withColumns({"header_at": header_at, "record_at": record_at}))
+    is_skimmed = F.col("rest") >= F.lit(last_bytes)
+    text = F.when(is_skimmed, F.when(header_at.isNotNull(), _last_header())).otherwise(F.col("text"))
+    notes = {"header_at": header_at, "record_at": record_at, "is_skimmed": is_skimmed, "text": text}
+    blocks = staged(tree.blocks(files, may_grow).withColumns(notes))
     sign = F.expr("CASE least(header_at, record_at) WHEN header_at THEN 'web' WHEN record_at THEN 'trace' END")
     lines_before = F.sum("n_lines").over(Window.partitionBy("name").orderBy("start")) - F.col("n_lines")
     findings = (
@@ -75,6 +87,7 @@ def read_files(tree: FileTree, files: DataFrame, may_grow: bool = False) -> Read
             F.max("unended").alias("unended"),
             F.min_by(sign, F.when(sign.isNotNull(), F.col("start"))).alias("first_sign"),
             F.bool_or(F.isnotnull("record_at")).alias("has_record"),
+            F.bool_or("is_skimmed").alias("is_skimmed"),
             F.min("reason").alias("failure"),
         )
     )
@@ -93,10 +106,28 @@ def read_log_files(spark: SparkSession, root: str, log_type: str | None = None,
     """
     tree = FileTree(spark, root)
     reading = read_files(tree, staged(tree.files().withColumn("path", log_path(prefix))), may_grow=True)
-    columns = file_columns(F.lit(log_type) if log_type else inferred_type())
-    lines = reading.whole_lines(*columns).union(reading.last_lines(*columns))
-    lines = lines.select("path", "line_no", "host", "log_type", "shipped_at", "line")
-    return LogFiles(lines, unreadable(reading.files))
+    return LogFiles(_log_lines(reading, F.lit(log_type) if log_type else inferred_type()), unreadable(reading.files))
+
+
+def read_log_tails(
+    spark: SparkSession, root: str, log_type: str, last: Callable[[DataFrame, int], DataFrame], count: int, prefix: str
+) -> DataFrame:
+    """``last(lines, count)`` for the logs of one type under ``root``, from the blocks at their ends.
+
+    The lines of earlier blocks are counted as they are read, but not stored. Only a log whose last blocks hold
+    too few entries is read again, further back.
+    """
+    tree, reach, found = FileTree(spark, root), BYTES_PER_ENTRY * max(count, 1), []
+    files = staged(tree.files().withColumn("path", log_path(prefix)))
+    while True:
+        reading = read_files(tree, files, may_grow=True, last_bytes=reach)
+        entries = staged(last(_log_lines(reading, inferred_type()), count))
+        skimmed = reading.files.where(F.col("is_skimmed") & F.isnull("reason") & (inferred_type() == log_type))
+        files, lacking = store_and_count(staged, short_of_entries(skimmed, entries, count).select(*files.columns))
+        if not lacking:
+            return reduce(DataFrame.unionByName, found, entries)
+        found.append(entries.join(files, "path", "anti"))
+        reach *= WIDENING
 
 
 def unreadable(files: DataFrame) -> DataFrame:
@@ -138,6 +169,16 @@ def inferred_type() -> Column:
     return F.when(is_web, "web").when(path.rlike(TRACE_FILE_PATTERN) | F.col("has_record"), "trace").otherwise("text")
 
 
+def _log_lines(reading: Reading, log_type: Column) -> DataFrame:
+    lines = reading.whole_lines(*file_columns(log_type)).union(reading.last_lines(*file_columns(log_type)))
+    return lines.select("path", "line_no", "host", "log_type", "shipped_at", "line")
+
+
+def _last_header() -> Column:
+    names = F.substring_index(F.concat(F.lit("\n"), "text"), f"\n{FIELDS_DIRECTIVE}", -1)
+    return F.concat(F.lit(FIELDS_DIRECTIVE), F.substring_index(names, "\n", 1), F.lit("\n"))
+
+
 def _first_line_starting(start: str) -> Column:
     """Where in a block's text the first such line is, or null."""
     return F.nullif(F.instr(F.concat_ws("", F.lit("\n"), "text", "unended"), f"\n{start}"), F.lit(0))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import tails, trace_logs, web_logs
 from fleetlens.operators.lines import tail
 from fleetlens.plans.logs import jobs
-from fleetlens.sources import ngram_index
-from tests.support import assert_same_rows, defined, log_lines, rows, spoil, table, trace_line, write_fleet
+from fleetlens.sources import ngram_index, raw_files, text_files
+from tests.support import assert_same_rows, defined, log_lines, rows, spoil, table, trace_line, write_files, write_fleet
 
 
 @pytest.mark.parametrize("longest_logs", [2, 100])
@@ -42,6 +42,23 @@ def test_early_lines_are_neither_shuffled_nor_parsed(spark):
     assert lines == 2 * 10 * tails.LINES_PER_ENTRY and "Exchange hashpartitioning" not in plan
 
 
+def test_the_tail_of_a_raw_log_stores_only_its_last_blocks(spark, tmp_path, monkeypatch):
+    def recording(*arguments, **options):
+        reading = read_files(*arguments, **options)
+        stored.append(dict(rows(reading.blocks.groupBy("name").agg(F.sum(F.length("text"))))))
+        return reading
+
+    read_files, stored = text_files.read_files, []
+    monkeypatch.setattr(text_files, "read_files", recording)
+    monkeypatch.setattr(raw_files, "BLOCK_BYTES", 1000)
+    early = b"#Fields: date time\r\n" + b"2025-02-25 10:00:00\r\n" * 5000 + b"#Fields: c-ip time date\r\n"
+    log = early + b"a 10:00:00 2025-02-26\r\n" * 5000
+    root = write_files(tmp_path, {"busy": log, "noisy": log + b"stray\n" * 2000})
+    found = rows(jobs.web_log_tail(spark, "unused", count=2, log_root=root), "path", "line_no", "client_ip")
+    assert found == [(f"web/{name}", number, "a") for name in ("busy", "noisy") for number in (10_001, 10_002)]
+    assert [sorted(step) for step in stored] == [["busy", "noisy"], ["noisy"]] and stored[0]["busy"] < len(log) / 40
+
+
 def test_an_indexed_table_gives_the_same_results(spark, small_fleet, tmp_path):
     jobs.trace_log_ingest(spark, small_fleet, str(tmp_path), indexed=True)
     for job in (jobs.successful_scans, jobs.errors_after_scan):

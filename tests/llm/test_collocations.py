@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from fleetlens.llm import jobs
 from fleetlens.llm.collocations import mine_phrases, score_phrases, strongest
+from fleetlens.llm.definitions import STRONGEST_PHRASES
 from fleetlens.llm.misra_gries import Summary, merged, summarize
 from tests.llm.corpora import documents, prose
-from tests.support import rows
+from tests.support import assert_same_rows, database, rows
 
 REPORT = ("lang", "rank", "phrase", "count", "left_count", "right_count", "total_words", "score")
 STREAMS = st.lists(st.lists(st.integers(0, 3) | st.integers(0, 60), max_size=40), min_size=1, max_size=12)
@@ -87,4 +88,6 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_matches_brute_force_on_the_sample_corpus(spark, small_fleet):
     stored = pq.read_table(f"{small_fleet}/documents.parquet").to_pydict()
     expected = brute_force(stored["lang"], stored["text"], 30, 2000)
-    assert expected and rows(jobs.strongest_phrases(spark, small_fleet)) == expected
+    found = jobs.strongest_phrases(spark, small_fleet)
+    assert expected and rows(found) == expected
+    assert_same_rows(found, database(small_fleet).sql(STRONGEST_PHRASES).to_arrow_table())

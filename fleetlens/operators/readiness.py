@@ -62,7 +62,8 @@ def cpu_support(snapshots: DataFrame) -> DataFrame:
 def cpu_refusal_reasons(snapshots: DataFrame) -> DataFrame:
     """For each processor that was probed, why its family is refused, if it is, and its ``details`` as in the log."""
     probed = _with_checks(snapshots, DEFAULT_THRESHOLDS).where(F.col("processor") != UNDETERMINED)
-    return probed.select("machine_id", _refusal()["reason"].alias("reason"), _cpu_details().alias("details"))
+    explained = probed.withColumn("refusal", _refusal())
+    return explained.select("machine_id", "refusal.reason", _cpu_details().alias("details"))
 
 
 def readiness_checks(snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -73,7 +74,8 @@ def readiness_checks(snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRE
 def hardware_readiness(snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each device's verdict: its code and wording, the failed checks, and log text that explains each check."""
     failed = [F.when(F.col(check) == FAIL, f"{name}, ") for check, name in CHECKS.items()]
-    return _with_return_code(snapshots, thresholds).select(
+    judged = _with_return_code(snapshots, thresholds).withColumn("refusal", _refusal())
+    return judged.select(
         "machine_id",
         "return_code",
         label(F.col("return_code"), RETURN_RESULTS).alias("return_result"),
@@ -229,7 +231,7 @@ def _cpu_details() -> Column:
         "{AddressWidth=%s; MaxClockSpeed=%s; NumberOfLogicalCores=%s; Manufacturer=%s; Caption=%s; ",
         *("address_width", "clock_mhz", "logical_cores", "cpu_vendor", "cpu_caption"),
     )
-    return F.concat(facts, _refusal()["note"], F.lit("}"))
+    return F.concat(facts, "refusal.note", F.lit("}"))
 
 
 def _log_text() -> Column:
@@ -238,7 +240,7 @@ def _log_text() -> Column:
     def size(attribute: str, gigabytes: Column, absent: str) -> Column:
         return F.when(gigabytes.isNull(), absent).otherwise(F.format_string(f"{attribute}=%.0fGB", gigabytes))
 
-    refusal = F.concat(F.lit("Not supported, because "), label(_refusal()["reason"], REFUSALS))
+    refusal = F.concat(F.lit("Not supported, because "), label(F.col("refusal.reason"), REFUSALS))
     tpm = (
         F.when(_fact("tpm_present"), F.format_string("TPMVersion=%s", _fact("tpm_version")))
         .when(~_fact("tpm_present"), "TPMVersion=False")

@@ -15,11 +15,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "8",
     # Iterative jobs leave a checkpoint per step; Spark removes those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every id they have seen, which belongs on disk rather than on the heap.
+    # A stream with a maximum delay remembers the rows within it, which belong on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An Arrow batch is held several times over, outside the heap and in Python, which adds up at the usual 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
     # Recording a Python call site for every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -41,7 +41,7 @@ class ToxicityModel:
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_expected: float = 0.01
+    documents: DataFrame, labels: DataFrame, max_documents: int = 12_000, max_expected: float = 0.003
 ) -> ToxicityModel:
     """Learn every telling token of at most ``max_documents`` whole documents, half of them toxic if possible.
 

@@ -43,34 +43,38 @@ HOME_WORDS = 4096
 # Any odd number will do as the base of the rolling hash.
 BASE = 0x9E3779B97F4A7C15
 PORTION_BYTES = 1 << 20
+# Up to this many ids are broadcast to pick out their texts, which spares the other texts a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 
-def with_shared_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Those ``texts`` (``doc_id``, ``edition``, ``text`` as bytes) that may share a window, with their ``stretches``.
+def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The stretches of the ``texts`` (``doc_id``, ``edition``, ``text`` as bytes) that may share a window.
 
     A stretch covers the words ``start:end`` and has a ``home``. It ``is_probe`` if an earlier document has its
     anchor, and ``is_reference`` if a later one has and it is the first of its wording. So every window that
-    repeats an earlier document lies in a probe, and its first occurrence in a reference of the same home.
+    repeats an earlier document lies in a probe, and an earlier occurrence in a reference of the same home.
     """
-    named = texts.dropna(subset="doc_id")
-    anchored = staged(named.mapInArrow(partial(_least_hash_stretches, window), from_arrow_schema(STRETCHES)))
-    stretches, crowded = store_and_count(staged, _with_homes(anchored), F.col("is_crowded"))
-    suspects = texts.join(staged(stretches.select(*DOCUMENT).distinct()), DOCUMENT, "semi")
+    anchored = staged(texts.mapInArrow(partial(_least_hash_stretches, window), from_arrow_schema(STRETCHES)))
+    stretches = staged(_with_homes(anchored))
+    in_crowds, crowded = store_and_count(staged, stretches.where("is_crowded").select("doc_id").distinct())
     if crowded:
-        suspects = staged(suspects)
-        crowds = _attached(suspects, stretches.where("is_crowded"), "start", "end", "anchor")
+        if crowded <= MAX_BROADCAST_IDS:
+            texts = texts.join(F.broadcast(in_crowds), "doc_id", "semi")
+        crowds = with_stretches(texts, stretches.where("is_crowded").select(*DOCUMENT, "start", "end", "anchor"))
         windows = staged(crowds.mapInArrow(partial(_single_windows, window), from_arrow_schema(WINDOWS)))
         settled = windows.dropna().withColumns({"home": F.xxhash64("home"), "is_probe": ~F.col("is_reference")})
         stretches = (
             stretches.where("NOT is_crowded")
-            .unionByName(_with_homes(windows.where("home IS NULL").select(*STRETCHES.names)))
+            .unionByName(staged(_with_homes(windows.where("home IS NULL").select(*STRETCHES.names))))
             .unionByName(settled, allowMissingColumns=True)
         )
-    return _attached(suspects, stretches, "home", "start", "end", "is_reference", "is_probe")
+    return stretches.select(*DOCUMENT, "home", "start", "end", "is_reference", "is_probe")
 
 
-def _attached(texts: DataFrame, stretches: DataFrame, *columns: str) -> DataFrame:
-    return texts.join(stretches.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*columns)).alias("stretches")), DOCUMENT)
+def with_stretches(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Those texts that have any of the stretches, each with the list of its ``stretches``."""
+    own = F.collect_list(F.struct(*stretches.drop(*DOCUMENT).columns)).alias("stretches")
+    return texts.join(stretches.groupBy(*DOCUMENT).agg(own), DOCUMENT)
 
 
 def _with_homes(anchored: DataFrame) -> DataFrame:

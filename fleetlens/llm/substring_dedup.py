@@ -5,9 +5,9 @@ into a suffix automaton. Documents are streamed through the automata for their m
 every maximal match that reaches the threshold is cut out.
 
 Streaming every document through every shard would take the square of the corpus. ``anchors`` tells which
-passages can match at all and in which shard, so each is streamed only there. The automata are broadcast if
-their measured size allows it. Otherwise each is sent to just the tasks that stream its passages, and a shard
-in great demand to many of them.
+passages can match at all and in which shard, so each is streamed only there. The automata are broadcast if a
+bound on their size allows it. Otherwise a shard goes to just the tasks that stream its passages, and a shard
+in great demand to many of them. It then travels as words, which are a fifth of its automaton.
 """
 
 import math
@@ -16,27 +16,39 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.anchors import DOCUMENT, with_shared_stretches
+from fleetlens.llm.anchors import DOCUMENT, shared_stretches, with_stretches
 from fleetlens.llm.batches import map_rows, shuffle_tasks, with_text_bytes
-from fleetlens.llm.suffix_automaton import SuffixAutomaton, compile_automaton
+from fleetlens.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton
 from fleetlens.operators.joins import spread_join
 from fleetlens.sources.scratch import staged
 
-PASSAGES = "doc_id long, edition int, home long, is_reference boolean, start int, n_words int, words binary"
+PASSAGES = "shard long, is_reference boolean, doc_id long, edition int, start int, words binary"
 MATCHES = "doc_id long, edition int, start int, end int"
 RESULT = "doc_id long, text binary, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
 # Streaming a word takes about a tenth of the time that compiling one does.
 STREAMED_PER_COMPILED = 10
 
 
+class Passage(NamedTuple):
+    """The ``words`` of a document from ``start`` on, to be compiled into a shard or else streamed through it."""
+
+    shard: int
+    is_reference: bool
+    doc_id: int
+    edition: int
+    start: int
+    words: bytes
+
+
 def remove_repeats(
-    documents: DataFrame, min_words: int = 50, shard_words: int = 150_000, broadcast_bytes: int = 16 << 20
+    documents: DataFrame, min_words: int = 50, shard_words: int = 400_000, broadcast_bytes: int = 64 << 20
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and the removed ``spans`` of every row.
 
@@ -46,73 +58,92 @@ def remove_repeats(
 
     A null text counts as empty, and a text of any length is matched whole. Rows with one id are not earlier
     than each other, and each comes back. A row with a null id is left alone and removes nothing. Other columns
-    are ignored, and an empty table gives no rows. ``shard_words`` is the average size of a shard and
+    are ignored, and an empty table gives no rows. ``shard_words`` bounds the average size of a shard and
     ``broadcast_bytes`` the most that is broadcast; neither affects the result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = with_text_bytes(documents, ["doc_id"])
     texts = texts.select(F.col("doc_id").cast("long"), F.hash("text").alias("edition"), "text")
-    passages = staged(map_rows(with_shared_stretches(texts, min_words), _passages, PASSAGES))
-    matches = _matches(passages, min_words, shard_words, broadcast_bytes)
-    found = staged(matches.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("matches")))
-    remaining = map_rows(texts.join(found, DOCUMENT, "left"), _without_matches, RESULT)
-    return remaining.withColumn("text", F.col("text").cast("string"))
-
-
-def _matches(passages: DataFrame, min_words: int, shard_words: int, broadcast_bytes: int) -> DataFrame:
-    words = dict(passages.groupBy("is_reference").sum("n_words").collect())
-    shards = max(math.ceil(words.get(True, 0) / shard_words), shuffle_tasks(passages))
-    passages = passages.withColumn("shard", F.pmod("home", F.lit(shards)))
-    references = passages.where("is_reference").select("shard", "doc_id", "words").distinct()
-    in_order = references.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id")
-    automata = staged(map_rows(in_order, _compiled, "shard long, n_bytes long, automaton binary"))
-
-    # A lane is one task's share of the passages of a shard.
-    probes = passages.where("NOT is_reference")
-    lane_words = min(shard_words * STREAMED_PER_COMPILED, 1 + words.get(False, 0) // shuffle_tasks(passages))
-    lanes = staged(probes.groupBy("shard").agg(F.ceil(F.sum("n_words") / lane_words).alias("lanes")))
-    work = spread_join(probes, lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), "lanes"))
-    if (automata.agg(F.sum("n_bytes")).first()[0] or 0) <= broadcast_bytes:
-        everywhere = passages.sparkSession.sparkContext.broadcast(dict(automata.drop("n_bytes").collect()))
-        work = work.withColumn("automaton", F.lit(None).cast("binary"))
-    else:
-        everywhere = None
-        copies = automata.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        work = work.unionByName(copies, allowMissingColumns=True)
-    in_lanes = (
-        work.repartition(shards + words.get(False, 0) // lane_words, "shard", "lane")
-        .sortWithinPartitions("shard", F.asc_nulls_first("doc_id"))
-        .select("shard", "automaton", *DOCUMENT, "start", "words")
+    named = texts.dropna(subset="doc_id")
+    matches = _matches(named, shared_stretches(named, min_words), min_words, shard_words, broadcast_bytes)
+    found = matches.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("matches"))
+    # Nothing is stored from the passages on, so that cutting them and cutting out the matches share one shuffle.
+    marked = named.join(found, DOCUMENT, "left").unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
+    return map_rows(marked, _without_matches, RESULT).withColumn("text", F.col("text").cast("string"))
+
+
+def _matches(
+    texts: DataFrame, stretches: DataFrame, min_words: int, shard_words: int, broadcast_bytes: int
+) -> DataFrame:
+    def words_of(role: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col(role), F.col("end") - F.col("start"))))
+
+    compiled, streamed = stretches.agg(words_of("is_reference"), words_of("is_probe")).first()
+    shards = max(math.ceil(compiled / shard_words), shuffle_tasks(texts))
+    stretches = stretches.withColumn("shard", F.pmod("home", F.lit(shards))).drop("home")
+    everywhere = None
+    if compiled * MAX_BYTES_PER_WORD <= broadcast_bytes:
+        everywhere = _broadcast_automata(texts, stretches, broadcast_bytes)
+    if everywhere:
+        stretches = stretches.where("is_probe").drop("is_reference")
+
+    # A lane is one task's share of the passages that are streamed through a shard.
+    lane_words = min(shard_words * STREAMED_PER_COMPILED, 1 + streamed // shuffle_tasks(texts))
+    lanes = staged(stretches.groupBy("shard").agg(F.ceil(words_of("is_probe") / lane_words).alias("lanes")))
+    own_lanes = "if(is_reference, sequence(0, lanes - 1), array(pmod(xxhash64(doc_id, start), lanes)))"
+    work = (
+        spread_join(map_rows(with_stretches(texts, stretches), _passages, PASSAGES), lanes.where("lanes > 0"), "shard")
+        .withColumn("lane", F.explode(F.expr(own_lanes)))
+        .repartition(shards + streamed // lane_words, "shard", "lane")
+        .sortWithinPartitions("shard", F.desc("is_reference"), "doc_id")
     )
-    return map_rows(in_lanes, partial(_streamed, everywhere, min_words), MATCHES)
+    return map_rows(work.select(*Passage._fields), partial(_streamed, everywhere, min_words), MATCHES)
+
+
+def _broadcast_automata(texts: DataFrame, stretches: DataFrame, max_bytes: int) -> Broadcast | None:
+    """The packed automaton of every shard, unless very long words make them too large after all."""
+
+    def packed(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for shard, references in groupby(map(Passage._make, rows), attrgetter("shard")):
+            yield shard, _compiled(references).packed()
+
+    references = map_rows(with_stretches(texts, stretches.where("is_reference").drop("is_probe")), _passages, PASSAGES)
+    in_order = references.repartition(shuffle_tasks(texts), "shard").sortWithinPartitions("shard", "doc_id")
+    automata = staged(map_rows(in_order, packed, "shard long, automaton binary"))
+    if (automata.agg(F.sum(F.length("automaton"))).first()[0] or 0) > max_bytes:
+        return None
+    return texts.sparkSession.sparkContext.broadcast(dict(automata.collect()))
 
 
 def _passages(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The words of each document's stretches, joined where they overlap and have the same home and role."""
+    """The words of each document's stretches, joined where they overlap and have the same shard and role."""
     for doc_id, edition, text, stretches in rows:
         words, spans = text.split(), defaultdict(list)
         for stretch in stretches:
             for role in filter(stretch.get, ("is_reference", "is_probe")):
-                spans[stretch["home"], role == "is_reference"].append((stretch["start"], stretch["end"]))
-        for (home, is_reference), own in spans.items():
+                spans[stretch["shard"], role == "is_reference"].append((stretch["start"], stretch["end"]))
+        for (shard, is_reference), own in spans.items():
             for start, end in _merged(own):
-                yield doc_id, edition, home, is_reference, start, end - start, b" ".join(words[start:end])
+                yield shard, is_reference, doc_id, edition, start, b" ".join(words[start:end])
 
 
-def _compiled(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for shard, references in groupby(rows, itemgetter(0)):
-        packed = compile_automaton((doc_id, words.split()) for _, doc_id, words in references)
-        yield shard, len(packed), packed
+def _compiled(references: Iterable[Passage]) -> SuffixAutomaton:
+    distinct = dict.fromkeys((reference.doc_id, reference.words) for reference in references)
+    return SuffixAutomaton.compiled((doc_id, words.split()) for doc_id, words in distinct)
 
 
 def _streamed(everywhere: Broadcast | None, min_words: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The maximal matches of each passage. An automaton that is not broadcast comes in its shard's first row."""
-    for shard, own in groupby(rows, itemgetter(0)):
-        automaton = SuffixAutomaton(everywhere.value[shard] if everywhere else next(own)[1])
-        for _, _, doc_id, edition, offset, words in filter(itemgetter(-1), own):
-            for start, end in automaton.maximal_matches(words.split(), doc_id, min_words):
-                yield doc_id, edition, offset + start, offset + end
+    """The maximal matches of each probe. Unless the automata are broadcast, a shard's references come first."""
+    for (shard, is_reference), passages in groupby(map(Passage._make, rows), attrgetter("shard", "is_reference")):
+        if is_reference:
+            automaton = _compiled(passages)
+            continue
+        if everywhere:
+            automaton = SuffixAutomaton.unpacked(everywhere.value[shard])
+        for probe in passages:
+            for start, end in automaton.maximal_matches(probe.words.split(), probe.doc_id, min_words):
+                yield probe.doc_id, probe.edition, probe.start + start, probe.start + end
 
 
 def _without_matches(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -1,79 +1,75 @@
 """A suffix automaton over words (Blumer et al., 1985) that knows the first document to hold each substring."""
 
+import pickle
+import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 # Stands between passages. No word is empty, so no match runs from one passage into the next.
 SEPARATOR = b""
+# A word adds at most two states and three moves, which take this much when packed, besides the word itself.
+MAX_BYTES_PER_WORD = 80
 
 
-def compile_automaton(passages: Iterable[tuple[int, list[bytes]]]) -> bytes:
-    """The packed automaton of the passages, which are pairs of a document id and words, by ascending id.
+class SuffixAutomaton(NamedTuple):
+    """Per state: its ``moves`` by word, the ``length`` of its longest substring, its suffix ``link`` and ``first``.
 
-    All substrings of a state end at the same places, so they share their ``first`` document.
+    All substrings of a state end at the same places, so they share their first document.
     """
-    codes: dict[bytes, int] = {}
-    moves: list[dict[int, int]] = [{}]
-    length, link, first, last = [0], [-1], [0], 0
-    for doc_id, words in passages:
-        for word in (*words, SEPARATOR):
-            code = codes.setdefault(word, len(codes))
-            state, last = last, len(moves)
-            moves.append({})
-            length.append(length[state] + 1)
-            link.append(0)
-            first.append(doc_id)
-            while state >= 0 and (target := moves[state].setdefault(code, last)) == last:
-                state = link[state]
-            if state < 0:
-                continue
-            if length[target] == length[state] + 1:
-                link[last] = target
-                continue
-            clone = len(moves)
-            moves.append(moves[target].copy())
-            length.append(length[state] + 1)
-            link.append(link[target])
-            first.append(first[target])
-            link[target] = link[last] = clone
-            while state >= 0 and moves[state][code] == target:
-                moves[state][code] = clone
-                state = link[state]
-    return _packed(
-        words=pa.array(list(codes), pa.binary()),
-        degree=np.fromiter(map(len, moves), np.int32),
-        code=np.fromiter(chain.from_iterable(moves), np.int32),
-        target=np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32),
-        length=np.array(length, np.int32),
-        link=np.array(link, np.int32),
-        first=np.array(first, np.int64),
-    )
 
+    moves: list[dict[bytes, int]]
+    length: list[int]
+    link: list[int]
+    first: list[int]
+
+    @classmethod
+    def compiled(cls, passages: Iterable[tuple[int, list[bytes]]]) -> "SuffixAutomaton":
+        """The automaton of the passages, which are pairs of a document id and words, by ascending id."""
+        moves, length, link, first = automaton = cls([{}], [0], [-1], [0])
+        spellings, last = {}, 0
+        for doc_id, words in passages:
+            for word in (*map(spellings.setdefault, words, words), SEPARATOR):
+                state, last = last, len(moves)
+                moves.append({})
+                length.append(length[state] + 1)
+                link.append(0)
+                first.append(doc_id)
+                while state >= 0 and (target := moves[state].setdefault(word, last)) == last:
+                    state = link[state]
+                if state < 0:
+                    continue
+                if length[target] == length[state] + 1:
+                    link[last] = target
+                    continue
+                clone = len(moves)
+                moves.append(moves[target].copy())
+                length.append(length[state] + 1)
+                link.append(link[target])
+                first.append(first[target])
+                link[target] = link[last] = clone
+                while state >= 0 and moves[state][word] == target:
+                    moves[state][word] = clone
+                    state = link[state]
+        return automaton
 
-class SuffixAutomaton:
-    """The result of ``compile_automaton``, ready to have texts streamed through it."""
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "SuffixAutomaton":
+        """The inverse of ``packed``."""
+        return cls(*pickle.loads(zlib.decompress(packed)))
 
-    def __init__(self, packed: bytes):
-        row = pa.ipc.open_stream(packed).read_next_batch()
-        arrays = {name: row[name].values for name in row.column_names}
-        states = len(arrays["link"])
-        # A move is filed under the sum of its state and the number of its word.
-        self._numbers = {word: code * states for code, word in enumerate(arrays["words"].to_pylist())}
-        origins = np.repeat(np.arange(states), arrays["degree"].to_numpy())
-        filed_under = origins + arrays["code"].to_numpy().astype(np.int64) * states
-        self._moves = dict(zip(filed_under.tolist(), arrays["target"].to_numpy().tolist(), strict=True))
-        self._states = [arrays[name].to_numpy().tolist() for name in ("length", "link", "first")]
+    def packed(self) -> bytes:
+        """The automaton in a form that can be sent to other tasks of the same application."""
+        return zlib.compress(pickle.dumps(tuple(self)), level=1)
 
     def matching_statistics(self, words: Iterable[bytes], before: int) -> Iterator[int]:
         """For each word, the length of the longest run ending in it that a document below ``before`` holds."""
-        move, (length, link, first) = self._moves.get, self._states
+        moves, length, link, first = self
         state = matched = 0
-        for number in map(self._numbers.get, words):
-            while number is not None and state >= 0:
-                target = move(number + state)
+        for word in words:
+            while state >= 0:
+                target = moves[state].get(word)
                 if target is not None and first[target] < before:
                     state, matched = target, matched + 1
                     break
@@ -88,11 +84,3 @@ class SuffixAutomaton:
         matched = np.fromiter(self.matching_statistics(words, before), np.int64, len(words))
         last = np.flatnonzero((matched >= min_words) & (np.diff(matched, append=0) <= 0))
         return list(zip((last + 1 - matched[last]).tolist(), (last + 1).tolist(), strict=True))
-
-
-def _packed(**arrays) -> bytes:
-    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, row.schema, options=options) as stream:
-        stream.write_batch(row)
-    return sink.getvalue().to_pybytes()

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import anchors, jobs
 from fleetlens.llm.batches import shuffle_tasks
+from fleetlens.llm.definitions import REPEATED_PASSAGES
 from fleetlens.llm.substring_dedup import remove_repeats
-from fleetlens.llm.suffix_automaton import SuffixAutomaton, compile_automaton
+from fleetlens.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton
 from tests.llm.corpora import by_id, documents, prose
-from tests.support import configured, rows
+from tests.support import assert_same_rows, configured, database, rows, tuples
 
 FEW_WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
 
@@ -45,7 +46,9 @@ def near_copies(count: int, words: int = 120) -> list[str]:
 
 @given(st.lists(FEW_WORDS, max_size=5), FEW_WORDS, st.integers(0, 5))
 def test_matching_statistics_count_only_earlier_documents(passages, words, before):
-    automaton = SuffixAutomaton(compile_automaton(enumerate(passages)))
+    packed = SuffixAutomaton.compiled(enumerate(passages)).packed()
+    assert len(packed) <= MAX_BYTES_PER_WORD * (1 + len(passages) + sum(map(len, passages)))
+    automaton = SuffixAutomaton.unpacked(packed)
     earlier = [b"", *(b"".join(passage) for passage in passages[:before])]
     longest = [
         max(length for length in range(end + 1) if any(b"".join(words[end - length : end]) in one for one in earlier))
@@ -72,7 +75,7 @@ def test_crowds_of_copies_and_a_common_footer_without_any_broadcast(spark):
 def test_a_passage_in_many_surroundings_is_a_reference_only_once_per_task(spark):
     texts = [f"before{number} {prose(3, 70)} after{number}" for number in range(200)]
     stored = documents(spark, texts).select("doc_id", F.hash("text").alias("edition"), F.col("text").cast("binary"))
-    stretches = anchors.with_shared_stretches(stored, 50).select("doc_id", F.inline("stretches"))
+    stretches = anchors.shared_stretches(stored, 50)
     references = rows(stretches.where("is_reference").select("doc_id").distinct())
     assert references[0] == (0,) and len(references) <= shuffle_tasks(stored)
 
@@ -105,4 +108,6 @@ def test_the_job_matches_brute_force_on_the_sample_corpus(spark, small_fleet):
         for doc_id, (n_words, kept) in kept_words(dict(zip(stored["doc_id"], stored["text"], strict=True)), 50).items()
     ]
     assert any(removed for _, _, removed, _ in expected)
-    assert rows(jobs.repeated_passages(spark, small_fleet).drop("spans")) == expected
+    found = jobs.repeated_passages(spark, small_fleet).toArrow()
+    assert sorted(tuples(found.drop_columns("spans"))) == expected
+    assert_same_rows(found, database(small_fleet).sql(REPEATED_PASSAGES).to_arrow_table())

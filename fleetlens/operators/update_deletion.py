@@ -92,17 +92,16 @@ def purge_updates(catalog: Catalog, targets: DataFrame) -> Purge:
     are still waiting, and takes the links of what it deletes off their counts.
     """
     targets = targets.select("local_update_id").distinct()
-    states, waiting = [], _counted_candidates(catalog, targets)
+    states, waiting, is_free = [], _counted_candidates(catalog, targets), _is_free()
     while True:
-        is_free = F.col("is_free")
-        state, counts = store_and_tally(_with_free_targets(waiting), free=is_free, local=is_free & F.col("is_local"))
+        state, counts = store_and_tally(waiting, free=is_free, local=is_free & F.col("is_local"))
         states.append(state)
         if not counts["free"]:
             break
         waiting = state.where("round_no IS NULL")
         waiting = _after_deleting(waiting, _not_kept(_pooled_list(waiting, counts["local"] > 0)), len(states))
     gone = reduce(DataFrame.unionByName, states).where("round_no IS NOT NULL AND part = 0")
-    deleted = gone.select("revision_id", "local_update_id", "round_no")
+    deleted = staged(gone.select("revision_id", "local_update_id", "round_no"))
     left = spread_join(catalog.revisions, targets, "local_update_id", "semi").join(deleted, "revision_id", "anti")
     return Purge(deleted, left.select("local_update_id").distinct())
 
@@ -180,8 +179,9 @@ def _links_within_lists(links: DataFrame, listed: DataFrame) -> DataFrame:
 def _counted_candidates(catalog: Catalog, targets: DataFrame) -> DataFrame:
     """The revisions that a purge could ever list, with their ``referrers`` and, of those, their ``requirers``.
 
-    ``refers_to`` holds a revision's own links to candidates; very many take several rows, each a ``part``. A
-    target that a revision refers to which is no candidate stays blocked for good, and is left out at once.
+    A target's revisions also have its ``blockers``, the referrers of all of them. ``refers_to`` holds a revision's
+    own links to candidates; very many take several rows, each a ``part``. A target with a referrer that is no
+    candidate stays blocked for good, and is left out at once.
     """
     nodes = staged(
         spread_join(catalog.revisions, targets.withColumn("is_target", F.lit(True)), "local_update_id", "left")
@@ -195,25 +195,28 @@ def _counted_candidates(catalog: Catalog, targets: DataFrame) -> DataFrame:
         )
         .where("is_target OR is_child OR is_category")
     )
-    inward = spread_join(_links(catalog.edges).distinct(), nodes, "revision_id", "semi")
-    senders = nodes.selectExpr("revision_id AS referrer", "is_target AS from_target")
-    links = staged(spread_join(inward, senders, "referrer", "left"))
+    inward = _links(catalog.edges).distinct().join(nodes.select("revision_id", "local_update_id"), "revision_id")
+    referrers = nodes.selectExpr("revision_id AS referrer", "is_target AS by_target")
+    links = staged(inward.join(referrers, "referrer", "left"))
     counts = links.groupBy("revision_id").agg(
-        F.count("*").alias("referrers"),
-        F.count_if(F.expr("edge_type = 'prerequisite'")).alias("requirers"),
-        F.bool_or(F.expr("from_target AND edge_type = 'bundle'")).alias("is_bundled"),
+        F.expr("count(*) AS referrers"),
+        F.expr("count_if(edge_type = 'prerequisite') AS requirers"),
+        F.expr("bool_or(by_target AND edge_type = 'bundle') AS is_bundled"),
+    )
+    updates = links.groupBy("local_update_id").agg(
+        F.expr("count(*) AS blockers"), F.expr("bool_or(by_target IS NULL) AS is_stuck")
     )
-    pinned = nodes.join(links.where("from_target IS NULL").select("revision_id").distinct(), "revision_id", "semi")
-    stuck = pinned.select("local_update_id", F.lit(True).alias("is_stuck")).distinct()
     return (
-        spread_join(nodes.join(counts, "revision_id", "left"), stuck, "local_update_id", "left")
-        .withColumn("is_target", F.expr("is_target AND is_stuck IS NULL"))
-        .withColumn("is_child", F.expr("is_child AND is_bundled"))
-        .where("is_target OR is_child OR is_category")
-        .join(_own_links(links.where("from_target IS NOT NULL")), "revision_id", "left")
-        .fillna(0, ["referrers", "requirers", "part"])
-        .withColumn("round_no", F.lit(None).cast("int"))
-        .drop("is_stuck", "is_bundled")
+        spread_join(nodes.join(counts, "revision_id", "left"), updates, "local_update_id", "left")
+        .join(_own_links(links.where("by_target IS NOT NULL")), "revision_id", "left")
+        .selectExpr(
+            *("revision_id", "local_update_id", "is_local", "is_category", "refers_to"),
+            *(f"zeroifnull({name}) AS {name}" for name in ("referrers", "requirers", "part")),
+            "is_child AND is_bundled AS is_child",
+            "CASE WHEN is_target AND is_stuck IS NOT TRUE THEN zeroifnull(blockers) END AS blockers",
+            "int(NULL) AS round_no",
+        )
+        .where("blockers IS NOT NULL OR is_child OR is_category")
     )
 
 
@@ -222,52 +225,62 @@ def _own_links(links: DataFrame) -> DataFrame:
     size = F.ceil(F.count("*") / LINKS_PER_ROW).alias("parts")
     parts = links.groupBy("referrer").agg(size, F.min("revision_id").alias("least"))
     part = F.pmod(F.hash("revision_id").cast("long") - F.hash("least"), "parts").alias("part")
-    own = spread_join(links, parts, "referrer").groupBy("referrer", part)
-    return own.agg(F.collect_list(F.struct("revision_id", "edge_type"))).toDF("revision_id", "part", "refers_to")
+    own = F.collect_list(F.struct("revision_id", "edge_type"))
+    in_parts = spread_join(links, parts, "referrer").groupBy("referrer", part)
+    return in_parts.agg(own).toDF("revision_id", "part", "refers_to")
 
 
-def _with_free_targets(revisions: DataFrame) -> DataFrame:
-    """Mark as ``is_free`` the remaining revisions of each target to which nothing refers any more."""
-    remains = F.expr("is_target AND round_no IS NULL")
-    verdicts = revisions.groupBy("local_update_id").agg(F.max(F.when(remains, F.col("referrers"))).alias("most"))
-    marked = spread_join(revisions, verdicts, "local_update_id", "left")
-    return marked.withColumn("is_free", remains & (F.col("most") == 0)).drop("most")
+def _is_free() -> Column:
+    """Whether a revision belongs to a target that nothing refers to any more."""
+    return F.expr("blockers = 0 AND round_no IS NULL")
 
 
 def _pooled_list(waiting: DataFrame, has_local_target: bool) -> DataFrame:
     """The revisions on the list of any free target. One ``is_held`` if not all its referrers are on the list."""
-    bundled = waiting.where("is_free").select(F.inline("refers_to")).where("edge_type = 'bundle'").distinct()
+    bundled = waiting.where(_is_free()).select(F.inline("refers_to")).where("edge_type = 'bundle'")
     is_shared = F.expr("is_category AND requirers > 0") & F.lit(has_local_target)
-    is_listed = F.expr("is_free OR is_child AND edge_type IS NOT NULL") | is_shared
-    listed = waiting.join(bundled, "revision_id", "left").where(is_listed)
+    is_listed = _is_free() | F.expr("is_child AND edge_type IS NOT NULL") | is_shared
+    listed = waiting.join(bundled.distinct(), "revision_id", "left").where(is_listed)
     from_list = listed.select(F.inline("refers_to")).groupBy("revision_id").count()
-    is_held = F.col("referrers") > F.zeroifnull("count")
-    return listed.join(from_list, "revision_id", "left").select("revision_id", "refers_to", is_held.alias("is_held"))
+    is_held = "referrers > zeroifnull(count) AS is_held"
+    return listed.join(from_list, "revision_id", "left").selectExpr("revision_id", "refers_to", is_held)
 
 
 def _not_kept(listed: DataFrame) -> DataFrame:
-    """The listed revisions that are neither held nor reached from a held one by links to ever lower ids."""
-    descends = F.exists("refers_to", lambda link: link["revision_id"] < F.col("revision_id"))
-    listed, spreading = store_and_count(staged, listed, F.col("is_held") & descends)
-    loose = listed.where("NOT is_held")
+    """The listed revisions that are neither held nor reached from a held one by links to ever lower ids.
+
+    Keeping seldom spreads further than one link, so the search starts only if it could.
+    """
+    spreads = F.col("is_held") & F.exists("refers_to", lambda link: link["revision_id"] < F.col("revision_id"))
+
+    def descending(rows: DataFrame) -> DataFrame:
+        links = rows.selectExpr("revision_id AS source", "explode(refers_to.revision_id) AS target")
+        return links.where("source > target")
+
+    listed, spreading = store_and_count(staged, listed, spreads)
+    if spreading:
+        below = descending(listed.where("is_held")).selectExpr("target AS revision_id", "true AS is_held").distinct()
+        others = listed.where("NOT is_held").drop("is_held").join(below, "revision_id", "left")
+        listed, spreading = store_and_count(staged, others.fillna({"is_held": False}), spreads)
     if not spreading:
-        return loose
-    links = listed.select(F.col("revision_id").alias("source"), "is_held", F.inline("refers_to"))
-    descending = links.where("source > revision_id").join(loose.select("revision_id"), "revision_id", "semi")
-    seeds = descending.where("is_held").selectExpr("revision_id AS node")
-    kept = reachable(seeds, descending.where("NOT is_held").selectExpr("source", "revision_id AS target"))
-    return loose.join(kept.toDF("revision_id"), "revision_id", "anti")
+        return listed.where("NOT is_held")
+    kept = reachable(listed.where("is_held").selectExpr("revision_id AS node"), descending(listed))
+    return listed.join(kept.toDF("revision_id"), "revision_id", "anti")
 
 
 def _after_deleting(waiting: DataFrame, deleted: DataFrame, pass_no: int) -> DataFrame:
-    """The waiting revisions with the pass as ``round_no`` of the deleted ones, whose links no longer count."""
-    itself = F.array(F.struct("revision_id", F.lit(None).cast("string").alias("edge_type")))
-    effects = deleted.select(F.inline(F.flatten(F.array_compact(F.array(itself, "refers_to"))))).groupBy("revision_id")
-    losses = F.struct(
-        F.count("edge_type").alias("referrers"),
-        F.count_if(F.expr("edge_type = 'prerequisite'")).alias("requirers"),
-        F.bool_or(F.isnull("edge_type")).alias("itself"),
+    """The waiting revisions with the pass as ``round_no`` of the deleted ones. Links from and to those are void."""
+    losses = F.expr(
+        "struct(count(edge_type) AS referrers, count_if(edge_type = 'prerequisite') AS requirers,"
+        " bool_or(edge_type IS NULL) AS itself) AS lost"
     )
+    effects = deleted.select(F.inline("refers_to")).unionByName(deleted.select("revision_id"), allowMissingColumns=True)
+    affected = waiting.join(effects.groupBy("revision_id").agg(losses), "revision_id", "left")
+    freed = F.expr("sum(if(part > 0, 0, if(lost.itself, referrers, lost.referrers))) AS freed")
     lowered = {name: F.col(name) - F.zeroifnull(f"lost.{name}") for name in ("referrers", "requirers")}
-    changed = waiting.join(effects.agg(losses.alias("lost")), "revision_id", "left")
-    return changed.withColumns(lowered | {"round_no": F.when(F.col("lost.itself"), pass_no)}).drop("lost")
+    lowered["blockers"] = F.col("blockers") - F.zeroifnull("freed")
+    return (
+        spread_join(affected, affected.groupBy("local_update_id").agg(freed).dropna(), "local_update_id", "left")
+        .withColumns(lowered | {"round_no": F.when(F.col("lost.itself"), pass_no)})
+        .drop("lost", "freed")
+    )

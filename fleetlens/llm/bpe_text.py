@@ -16,6 +16,10 @@ from fleetlens.llm.bpe_vocabulary import Vocabulary
 
 # The blocks of flags and emoji, which no edition of Unicode treats as letters, numbers or marks.
 PICTOGRAPHS = "\U0001f1e6-\U0001f1ff\U0001f300-\U0001faff"
+# The editions also agree on the basic plane of Unicode 3.2, here as ranges.
+_IS_ASSIGNED = bytes(ucd_3_2_0.category(chr(point)) != "Cn" for point in range(1 << 16))
+_SETTLED = "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in re.finditer(b"\1+", _IS_ASSIGNED))
+RECENT_CHARACTER = re.compile(f"[^{_SETTLED}{PICTOGRAPHS}]")
 
 
 class TextRules:
@@ -26,11 +30,10 @@ class TextRules:
         self._word = regex.compile(vocabulary.word_pattern)
         self._normalizer = normalizers.Sequence([getattr(normalizers, name)() for name in self._steps])
         self._splitter = pre_tokenizers.Split(Regex(vocabulary.word_pattern), "removed", invert=True)
-        self._recent_character = _recent_character()
 
     def normalized(self, block: str) -> str:
         """The block after all normalizers."""
-        if self._has_recent_character(block):
+        if _has_recent_character(block):
             return self._normalizer.normalize_str(block)
         for name in self._steps:
             # Tokenizers lower-case each character on its own, so a final sigma gets no special form.
@@ -39,21 +42,16 @@ class TextRules:
 
     def words(self, block: str) -> list[str]:
         """The words of a normalized block."""
-        if self._has_recent_character(block):
+        if _has_recent_character(block):
             return [word for word, _ in self._splitter.pre_tokenize_str(block)]
         return self._word.findall(block, concurrent=False)
 
     def word_spans(self, block: str) -> Iterator[tuple[int, int]]:
         """Where each of the ``words`` starts and ends."""
-        if self._has_recent_character(block):
+        if _has_recent_character(block):
             return (span for _, span in self._splitter.pre_tokenize_str(block))
         return (word.span() for word in self._word.finditer(block, concurrent=False))
 
-    def _has_recent_character(self, block: str) -> bool:
-        return not block.isascii() and self._recent_character.search(block) is not None
 
-
-def _recent_character() -> re.Pattern:
-    """Matches all but the pictographs and the basic plane of Unicode 3.2, on which the editions agree."""
-    settled = "".join(known for known in map(chr, range(1 << 16)) if ucd_3_2_0.category(known) != "Cn")
-    return re.compile(f"[^{re.escape(settled)}{PICTOGRAPHS}]")
+def _has_recent_character(block: str) -> bool:
+    return not block.isascii() and RECENT_CHARACTER.search(block) is not None

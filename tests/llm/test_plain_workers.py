@@ -28,4 +28,4 @@ def test_every_job_runs_on_workers_that_cannot_import_the_library(tiny_fleet, tm
     command = [sys.executable, "-c", APPLICATION, str(library), tiny_fleet]
     environment = os.environ | {"PYTHONPATH": os.pathsep.join(others)}
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900)
-    assert run.returncode == 0, run.stderr[-3000:]
+    assert run.returncode == 0, "\n".join(line for line in run.stderr.splitlines() if not line.startswith("\t"))

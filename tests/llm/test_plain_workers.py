@@ -15,8 +15,12 @@ import corpus_pipeline
 from fleetlens.llm.__main__ import JOBS
 from fleetlens.session import build_session
 
-settings = {"spark.sql.shuffle.partitions": "2", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}
-spark = build_session(master="local[4]", settings=settings | {"spark.checkpoint.dir": "shared"})
+settings = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.checkpoint.dir": "shared",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+spark = build_session(master="local[4]", settings=settings)
 with ThreadPoolExecutor(4) as pool:
     assert all(pool.map(lambda job: job(spark, sys.argv[2]).toArrow().num_rows, [corpus_pipeline.run, *JOBS]))
 """

@@ -10,6 +10,7 @@ block asks the partitions which of its own n-grams survived.
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -32,8 +33,9 @@ from fleetlens.sources.scratch import staged
 BREAKS = b".,;:!?\n\v\f\r"
 AS_FULL_STOP = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 UNKNOWN_LANGUAGE = "und"
-# There is a hash partition for every so many bytes of text, which bounds the mass of each.
-PARTITION_BYTES = 8 << 20
+# There is a hash partition for every so many bytes of text, which bounds the mass of each. A portion of text
+# sends a row to each partition, so once there are many, they grow to the larger size before there are more.
+PARTITION_BYTES, MANY_PARTITIONS, MAX_PARTITION_BYTES = 8 << 20, 8192, 64 << 20
 PARTITIONS_PER_TASK = 2
 PORTION_BYTES = 4 << 20
 # Any odd number will do as the base of the hash of an n-gram.
@@ -51,7 +53,8 @@ def count_frequent(documents: DataFrame, min_count: int, max_words: int, broadca
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     texts = with_text_bytes(documents.select("doc_id", language, "text"), ["doc_id", "lang"])
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = max(math.ceil(text_bytes / PARTITION_BYTES / PARTITIONS_PER_TASK), shuffle_tasks(texts))
+    partitions = max(min(text_bytes / PARTITION_BYTES, MANY_PARTITIONS), text_bytes / MAX_PARTITION_BYTES)
+    tasks = max(math.ceil(partitions / PARTITIONS_PER_TASK), shuffle_tasks(texts))
     scanner = _Scanner(min_count, max_words, tasks * PARTITIONS_PER_TASK)
 
     tallies = (
@@ -107,7 +110,7 @@ class _Scanner:
 
         Those come first. Counts stop at the threshold, so a hot n-gram adds little to its partition's mass.
         """
-        for portion in portions(rows, PORTION_BYTES):
+        for portion in portions(_cut_at_breaks(rows), PORTION_BYTES):
             keys = np.concatenate([keys for words in _by_language(portion) for _, keys in self._ngrams(words)])
             keys, counts = np.unique(keys, return_counts=True)
             fingerprints, counts = keys.astype(np.uint32), np.minimum(counts, self._min_count).astype(np.uint32)
@@ -117,7 +120,7 @@ class _Scanner:
                 yield partition, int(n.sum()), own[n > 1].tobytes() + own[n == 1].tobytes(), n[n > 1].tobytes()
 
     def exact_counts(self, rows: Iterable[tuple], survivors: pd.Index) -> Iterator[pa.RecordBatch]:
-        for portion in portions(rows, PORTION_BYTES):
+        for portion in portions(_cut_at_breaks(rows), PORTION_BYTES):
             for words in _by_language(portion):
                 yield from words.as_rows(0, [b""], [np.count_nonzero(words.codes)]).to_batches()
                 for n_words, (starts, _) in enumerate(self._ngrams(words, survivors), start=1):
@@ -137,6 +140,17 @@ class _Scanner:
             yield starts, keys[goes_on]
 
 
+def _cut_at_breaks(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """The rows, with a text that is longer than a portion cut where no n-gram reaches across."""
+    any_break = re.compile(b"[%s]" % re.escape(BREAKS))
+    for lang, text in rows:
+        start = 0
+        while found := any_break.search(text, start + PORTION_BYTES):
+            yield lang, text[start : found.start()]
+            start = found.end()
+        yield lang, text[start:]
+
+
 def _by_language(rows: list[tuple]) -> Iterator[_Words]:
     for lang, own in groupby(sorted(rows, key=itemgetter(0)), itemgetter(0)):
         yield _Words(lang, (text for _, text in own))

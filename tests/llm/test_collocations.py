@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetlens.llm import jobs
+from fleetlens.llm import frequent_ngrams, jobs
 from fleetlens.llm.collocations import mine_phrases, score_phrases, strongest
 from fleetlens.llm.definitions import STRONGEST_PHRASES
 from fleetlens.llm.misra_gries import Summary, merged, summarize
@@ -56,7 +56,8 @@ def test_every_frequent_key_survives_any_merging(streams, others, threshold):
 
 
 @pytest.mark.parametrize("settings", [{}, {"broadcast_bytes": 0}])
-def test_odd_rows_match_brute_force(spark, settings):
+def test_odd_rows_match_brute_force(spark, monkeypatch, settings):
+    monkeypatch.setattr(frequent_ngrams, "PORTION_BYTES", 50_000)
     texts = [prose(seed, 300, ("ka", "lo", "É", "𝔵")) for seed in range(40)]
     texts += [None, "", " .\t", "Ha ha HA ha\tha ha ha ha ha", "no break here\vnow " * 9, prose(50, 100_000)]
     texts += ["New York City! New York, new\rYork"] * 14

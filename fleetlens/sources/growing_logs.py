@@ -19,7 +19,15 @@ from fleetlens.operators.web_logs import headers_in_force
 from fleetlens.sources.ledger import Ledger
 from fleetlens.sources.raw_files import FileTree
 from fleetlens.sources.scratch import staged, store_and_tally
-from fleetlens.sources.text_files import Reading, file_columns, inferred_type, is_placed, log_path, read_files
+from fleetlens.sources.text_files import (
+    Reading,
+    file_columns,
+    inferred_type,
+    is_placed,
+    log_path,
+    read_files,
+    without_binaries,
+)
 
 NOTES = """
     path STRING, log_type STRING, modified_at TIMESTAMP, end_offset BIGINT, line_count BIGINT, unended STRING,
@@ -78,7 +86,7 @@ class GrowingLogs:
             return
         conditions = {"provisional": is_true("before.is_provisional"), "later": F.col("generation") > 0}
         files, counts = store_and_tally(self._resumed(stored, final), **conditions)
-        reading = _typed(read_files(self._tree, files, may_grow=True))
+        reading = _typed(without_binaries(read_files(self._tree, files, may_grow=True)))
         columns = file_columns(F.col("log_type"))
         carried = reading.files.where("reason IS NULL AND before.carried IS NOT NULL")
         lines = reading.whole_lines(*columns).union(carried.select(*columns, "before.carried_no", "before.carried"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources import folders
-from fleetlens.sources.raw_files import STORED_FILES, FileTree
+from fleetlens.sources.raw_files import CANNOT_READ, STORED_FILES, FileTree
 from fleetlens.sources.scratch import staged, store_and_count
 from fleetlens.sources.versions import COMPLETE_MARK, complete_versions, new_version, write_tables
 
@@ -62,12 +62,12 @@ class Ledger:
     def loading(self, stored: DataFrame) -> Iterator[Callable[[DataFrame], None]]:
         """Frame a load of the ``stored`` files. The block passes the next rows of their files to the yielded function.
 
-        A row with a ``reason`` is not recorded, and what it is stored in stays unseen, so it is tried again.
+        A row with a ``reason`` is not recorded. If it could not be read, its stored file stays unseen for a retry.
         """
 
         def record(files: DataFrame) -> None:
             failed = files.dropna(subset="reason").select("name", "stored_as", "reason")
-            loaded = stored.join(failed, "stored_as", "anti")
+            loaded = stored.join(failed.where(F.col("reason").startswith(CANNOT_READ)), "stored_as", "anti")
             tables = {
                 "unreadable": failed,
                 "seen": _overlaid(self._table("seen", STORED_FILES), loaded, "stored_as"),

@@ -32,6 +32,7 @@ HEAD_BYTES = 256
 # Beyond the folders that it was dealt, a task lists this many of their subfolders and hands the others back.
 FURTHER_FOLDERS = 1024
 ARCHIVE_PATTERN = r"(?i)\.zip\Z"
+CANNOT_READ = "CANNOT_READ"
 
 STORED_FILES = "stored_as STRING, stored_size BIGINT, modified_at TIMESTAMP"
 FILES = """
@@ -221,4 +222,4 @@ def _read_contents(opener: Opener, rows: Iterator[dict]) -> Iterator[dict]:
 
 
 def _failure(error: Exception) -> dict:
-    return {"reason": f"CANNOT_READ: {str(error) or type(error).__name__}"}
+    return {"reason": f"{CANNOT_READ}: {str(error) or type(error).__name__}"}

@@ -99,13 +99,23 @@ def read_files(tree: FileTree, files: DataFrame, may_grow: bool = False, last_by
     return Reading(blocks, read)
 
 
+def without_binaries(reading: Reading) -> Reading:
+    """Set aside, as 'NOT_TEXT', the files that begin with many control characters and hold no sign of a log."""
+    head = F.decode("head", "ISO-8859-1")
+    controls = F.regexp_count(head, F.lit(r"[\x00-\x08\x0E-\x1A]"))
+    is_binary = ~head.rlike(r"\A(?:\xFF\xFE|\xFE\xFF)") & (controls > F.greatest(F.length(head) / 20, F.lit(1)))
+    reason = F.when(is_binary & F.isnull("first_sign") & (F.col("line_count") == 0), "NOT_TEXT")
+    return Reading(reading.blocks, reading.files.withColumn("reason", F.coalesce("reason", reason)))
+
+
 def read_log_files(spark: SparkSession, root: str, log_type: str | None = None, prefix: str = "") -> LogFiles:
     """All files under ``root``, plain, compressed or zipped, whatever their names and those of their folders.
 
     Paths are made by ``log_path``. Unless ``log_type`` is given, each file has its ``inferred_type``.
     """
     tree = FileTree(spark, root)
-    reading = read_files(tree, staged(tree.files().withColumn("path", log_path(prefix))), may_grow=True)
+    files = staged(tree.files().withColumn("path", log_path(prefix)))
+    reading = without_binaries(read_files(tree, files, may_grow=True))
     return LogFiles(_log_lines(reading, F.lit(log_type) if log_type else inferred_type()), unreadable(reading.files))
 
 

@@ -156,8 +156,10 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def defined(name: str, data_dir: str) -> pa.Table:
-    """The result of a SQL definition."""
-    return database(data_dir).sql(definition(name)).to_arrow_table()
+    """The result of a SQL definition. A cursor of its own lets several threads ask at once."""
+    with database(data_dir).cursor() as cursor:
+        cursor.execute("SET TimeZone = 'UTC'")
+        return cursor.sql(definition(name)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -178,9 +178,9 @@ def _members(opener: Opener, stored_as: str, portion_bytes: int) -> list[dict]:
 
     They lie beside the archive if it includes their bundle's folder, and else in a folder of the archive's name.
     """
-    entries = dict(enumerate(opener.archive(stored_as).infolist()))
-    entries = {number: entry for number, entry in entries.items() if entry.file_size or not entry.is_dir()}
     # Some Windows tools separate folders by backslashes.
+    listed = enumerate(opener.archive(stored_as).infolist())
+    entries = {number: one for number, one in listed if one.file_size or not one.filename.endswith(("/", "\\"))}
     names = [one.filename.replace("\\", "/") if one.create_system == 0 else one.filename for one in entries.values()]
     parent, own_name = posixpath.split(re.sub(ARCHIVE_PATTERN, "", stored_as))
     tops = {name.partition("/")[0] if "/" in name else None for name in names}

@@ -1,9 +1,10 @@
 """All bundles here, including the damaged ones, are made up for the tests."""
 
-from zipfile import ZIP_STORED
+from zipfile import ZIP_STORED, ZipFile, ZipInfo
 
 from fleetlens.operators.registry_files import TITLE
 from fleetlens.plans.logs import archives, jobs
+from fleetlens.sources.raw_files import FileTree
 from tests.support import at, published, rows, spoil, trace_line, write_files, zipped
 
 EXPORT = f'{TITLE}\r\n\r\n[HKEY_LOCAL_MACHINE\\Soft]\r\n"Level"=dword:00000010\r\nstray\r\n'
@@ -69,3 +70,12 @@ def test_the_lines_of_a_zipped_bundle_are_those_of_its_folder(spark, tmp_path):
         for name, files in {"a": bundle(1), "b": {f"{folder(1)}.zip": zipped(bundle(1))}}.items()
     )
     assert len(unpacked) == 16 and packed == unpacked
+
+
+def test_folders_in_an_archive_from_windows_may_be_separated_by_backslashes(spark, tmp_path):
+    with ZipFile(tmp_path / "upload.zip", "w") as archive:
+        for name, content in {"Logs\\": b"", "Logs\\a.log": b"line"}.items():
+            entry = ZipInfo(f"{folder(1)}\\{name}")
+            entry.create_system = 0
+            archive.writestr(entry, content)
+    assert rows(FileTree(spark, str(tmp_path)).files(), "name", "head") == [(f"{folder(1)}/Logs/a.log", b"line")]

@@ -52,7 +52,8 @@ def near_duplicates(
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero or has a null
     or non-finite component. One with a null id has a null component and is not kept. Repeated rows link with
-    each other and each come back. Other columns are ignored, and ``block_size`` does not affect the result.
+    each other and each come back. Other columns are ignored, an empty table gives no rows, and ``block_size``
+    does not affect the result.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")

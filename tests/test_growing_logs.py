@@ -9,6 +9,7 @@ import pytest
 from fleetlens.plans.logs import jobs
 from fleetlens.sources import raw_files
 from fleetlens.sources.log_tables import MATCH_TABLE, TRACE_TABLE, WEB_TABLE, LogTable
+from fleetlens.sources.ngram_index import candidate_files
 from fleetlens.streaming.jobs import log_follow_run, stream_log_matches
 from fleetlens.streaming.log_follower import LogFollower
 from tests.support import assert_same_rows, published, rows, spoil, trace_line, write_files, zipped
@@ -53,8 +54,9 @@ def test_files_that_grow_by_any_bytes_end_up_as_after_one_load(spark, tmp_path,
 
 def test_half_written_lines_and_records_wait_and_a_final_load_takes_them_from_the_ledger(spark, tmp_path):
     files = {"web/mp1/a": text(HEADER, request(1)) + request(2).encode(), TRACE: text(FAILED, "<![LOG[cut", "off")}
-    follower = LogFollower(spark, write_files(tmp_path / "logs", files), str(tmp_path))
+    follower = LogFollower(spark, write_files(tmp_path / "logs", files), str(tmp_path), indexed=True)
     first = follower.load()
+    assert [len(candidate_files(spark, f"{tmp_path}/trace_log", [word])) for word in ("failed", "absent")] == [1, 0]
     assert rows(first, *REPORT) == [(TRACE, 3, 1, 0, 1), ("web/mp1/a", 2, 1, 0, 0)]
     assert rows(first, "end_offset", "load_no") == [(len(text(HEADER, request(1))), 1), (len(files[TRACE]), 1)]
     for name in files:

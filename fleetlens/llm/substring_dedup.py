@@ -7,7 +7,7 @@ every maximal match that reaches the threshold is cut out.
 Streaming every document through every shard would take the square of the corpus. ``anchors`` tells which
 passages can match at all and in which shard, so each is streamed only there. The automata are broadcast if a
 bound on their size allows it. Otherwise a shard goes to just the tasks that stream its passages, and a shard
-in great demand to many of them. It then travels as words, which are a fifth of its automaton.
+in great demand to many of them. It then travels as words, which are far smaller than its automaton.
 """
 
 import math
@@ -64,8 +64,10 @@ def remove_repeats(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = with_text_bytes(documents, ["doc_id"])
-    texts = texts.select(F.col("doc_id").cast("long"), F.hash("text").alias("edition"), "text")
-    named = texts.dropna(subset="doc_id")
+    if texts.dtypes[0][1] != "bigint":
+        texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = texts.select("doc_id", F.hash("text").alias("edition"), "text")
+    named = texts.where("doc_id IS NOT NULL")
     matches = _matches(named, shared_stretches(named, min_words), min_words, shard_words, broadcast_bytes)
     found = matches.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("matches"))
     # Nothing is stored from the passages on, so that cutting them and cutting out the matches share one shuffle.

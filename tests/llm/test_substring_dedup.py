@@ -1,4 +1,5 @@
 import random
+import re
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from fleetlens.llm.definitions import REPEATED_PASSAGES
 from fleetlens.llm.substring_dedup import remove_repeats
 from fleetlens.llm.suffix_automaton import MAX_BYTES_PER_WORD, SuffixAutomaton
 from tests.llm.corpora import by_id, documents, prose
-from tests.support import assert_same_rows, configured, database, rows, tuples
+from tests.support import assert_same_rows, configured, database, plan_of, rows, tuples
 
 FEW_WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
 
@@ -97,6 +98,12 @@ def test_odd_rows(spark):
     ]
 
 
+def test_whole_texts_are_shuffled_only_once(spark, tiny_fleet):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(remove_repeats(spark.read.parquet(f"{tiny_fleet}/documents.parquet")))
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, edition#\d+, text#\d+]", plan)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 

@@ -101,10 +101,12 @@ def test_no_log_is_lost_to_its_name_its_folder_or_a_stray_byte(spark, tmp_path):
     files |= {"mp02/old.zip": zipped({"a": text(HEADER, request(4))}), "pc1/setup.txt": text(FAILED), "cut.zip": b"PK"}
     files |= {"web/dump": bytes(range(256)), "web/padded": bytes(300) + text("", HEADER, request(5))}
     root = write_files(tmp_path / "logs", files)
-    assert rows(jobs.web_log_ingest(spark, "unused", str(tmp_path), log_root=root), "client_ip") == [*zip("1345é")]
+    loaded = jobs.web_log_ingest(spark, "unused", str(tmp_path), log_root=root)
+    assert rows(loaded.where("error IS NULL"), "client_ip") == [*zip("1345é")]
+    assert rows(loaded.dropna(subset="error"), "path", "line_no") == [("web/padded", 1)]
     set_aside = published(spark, tmp_path / "web_log_unreadable", "unreadable_files")
     assert rows(set_aside, "path") == [("cut.zip",), ("web/dump",)]
-    assert jobs.log_troubleshooting_run(spark, "unused", ingested=str(tmp_path)).count() == 3
+    assert jobs.log_troubleshooting_run(spark, "unused", ingested=str(tmp_path)).count() == 4
     assert rows(jobs.trace_log_ingest(spark, "unused", log_root=root), "path", "valid") == [("pc1/setup.txt", True)]
 
 

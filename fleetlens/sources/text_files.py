@@ -47,13 +47,14 @@ class Reading(NamedTuple):
 
     def whole_lines(self, *columns: Column | str) -> DataFrame:
         """``line_no`` and ``line`` of the lines that have their line feed, with the given columns of their file."""
-        outline = self.files.where("reason IS NULL").select("*", F.inline("outline"))
+        of_file = F.struct(*columns).alias("of_file")
+        outline = self.files.where("reason IS NULL").select("name", "line_count", of_file, F.inline("outline"))
         lines = F.slice(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), 1, F.col("n_lines"))
         return (
             self.blocks.select("name", "start", "n_lines", "text")
             .join(outline, ["name", "start"])
             .select("*", F.posexplode(lines).alias("place", "line"))
-            .select(*columns, F.expr("line_count + lines_before + place + 1 AS line_no"), "line")
+            .select("of_file.*", F.expr("line_count + lines_before + place + 1 AS line_no"), "line")
         )
 
     def last_lines(self, *columns: Column | str) -> DataFrame:

@@ -14,9 +14,10 @@ import numpy as np
 
 # Half the window, in units of the greatest distance sought. About here near and far pairs differ most.
 WINDOW_SCALE = 1.6
-# Counters are bytes, and this many queries are counted together so that their counters stay in the cache.
+# Counters and ranks are bytes, and so many comparisons are made together, which keeps them in the cache.
 MAX_PROJECTIONS = 255
-QUERY_STRIP = 128
+RANKS = 256
+STRIP_COMPARISONS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -41,22 +42,39 @@ class CollisionTest:
         least = sum(at_most <= miss_rate for at_most in accumulate(exactly))
         return cls(projections, WINDOW_SCALE * math.sqrt(2 - 2 * min_cosine), least, seed)
 
-    def candidates(self, queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of the pairs of a query and a point that pass, strip by strip. Both are unit vectors."""
-        directions = np.random.default_rng([self.seed, 0]).standard_normal((self.projections, points.shape[1]))
-        rank_type = np.min_scalar_type(len(points))
-        ranks = np.empty((self.projections, len(points)), rank_type)
-        lows, highs = np.empty((2, self.projections, len(queries)), rank_type)
-        for line, (values, centres) in enumerate(zip(directions @ points.T, directions @ queries.T, strict=True)):
+    def windows(self, units: np.ndarray) -> "Windows":
+        """Sort the projections of these unit vectors and find the window around each."""
+        directions = np.random.default_rng([self.seed, 0]).standard_normal((self.projections, units.shape[1]))
+        bounds = np.empty((3, self.projections, len(units)), np.uint8)
+        for line, direction in enumerate(directions):
+            values = units @ direction
             order = np.argsort(values)
-            ranks[line, order] = np.arange(len(points))
-            lows[line] = np.searchsorted(values[order], centres - self.half_window, "left")
-            highs[line] = np.searchsorted(values[order], centres + self.half_window, "right")
-        for start in range(0, len(queries), QUERY_STRIP):
-            strip = slice(start, start + QUERY_STRIP)
-            collisions = np.zeros((len(queries[strip]), len(points)), np.uint8)
-            for rank, low, high in zip(ranks, lows[:, strip, None], highs[:, strip, None], strict=True):
-                # Ranks are unsigned, so one below the window wraps around to one far above it.
-                collisions += (rank - low < high - low).view(np.uint8)
-            query, point = np.nonzero(collisions >= self.least_collisions)
-            yield start + query, point
+            values = values[order]
+            first = np.searchsorted(values, values - self.half_window, "left")
+            last = np.searchsorted(values, values + self.half_window, "right") - 1
+            rank, first, last = np.array([np.arange(len(units)), first, last]) * RANKS // len(units)
+            bounds[:, line, order] = rank, first, last - first
+        return Windows(np.ascontiguousarray(bounds.transpose(2, 0, 1)), self.least_collisions)
+
+
+@dataclass(frozen=True)
+class Windows:
+    """``bounds`` has for each vector its rank, its window's first rank and that window's width on every projection.
+
+    Neighbours share a rank so that it fits in a byte, which can only widen a window.
+    """
+
+    bounds: np.ndarray
+    least_collisions: int
+
+    def candidates(self, members: np.ndarray) -> Iterator[np.ndarray]:
+        """The pairs among the vectors at these positions that pass, each once, as two rows per strip."""
+        ranks, firsts, widths = np.ascontiguousarray(self.bounds[members].transpose(1, 2, 0))
+        step = 1 + STRIP_COMPARISONS // ranks.size
+        for start in range(0, len(members) - 1, step):
+            strip = slice(start, start + step)
+            # Ranks are unsigned, so one below the window wraps around to one far above it.
+            collides = ranks[:, None, start:] - firsts[:, strip, None] <= widths[:, strip, None]
+            query, point = np.nonzero(collides.view(np.uint8).sum(axis=0, dtype=np.uint8) >= self.least_collisions)
+            if (is_ahead := query < point).any():
+                yield members[start + np.array([query[is_ahead], point[is_ahead]])]

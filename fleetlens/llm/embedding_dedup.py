@@ -4,9 +4,10 @@ Equal vectors are folded into one, which remembers its copies. Collisions are co
 size, and a tile returns link counts and a spanning forest, never pairs.
 
 A window holds a fixed share of all vectors, so counting alone would cost the square of a label's size.
-A label is therefore dealt into cells by the signs of a few more projections, several times over, with as
-many bits as make it cheapest and as many tables as keep the recall. A cell that is still large, such as a
-crowd of near copies, is cut into blocks, and every two blocks make a tile, so nothing is capped.
+A label that outgrows a tile is therefore dealt into ``regions``, which costs a few copies of each vector in the
+shuffle. The finer work needs no shuffle: a tile deals its vectors into cells by the signs of more projections,
+in as many tables as keep the recall, and counts within cells. A region that is still too large, or holds a crowd
+of near copies, is cut into blocks, and every two blocks make a tile, so nothing is capped.
 """
 
 import math
@@ -18,18 +19,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from fleetlens.llm.batches import sliced
 from fleetlens.llm.collision_counting import CollisionTest
 from fleetlens.llm.components import join_trees, with_component_id
+from fleetlens.llm.regions import Regions, calibrated_regions, met_earlier
 from fleetlens.operators.joins import spread_join
 from fleetlens.sources.scratch import staged
 
-# Of the pairs that may be missed, the collision test gets this share and the cells get the rest.
+# Of the pairs that may be missed, the collision test gets this share. Regions and cells halve the rest.
 TEST_SHARE_OF_MISSES = 0.01
-# Sending a vector to one more table costs about as much as testing it against this many others.
-PAIRS_PER_SHUFFLED_VECTOR = 1000
+# A tile holds about so many numbers at most. A short vector counts for more, because of its windows and cells.
+TILE_VALUES = 1 << 23
+LEAST_VALUES_PER_VECTOR = 64
+# Vectors that agree in so many signs are taken for a crowd when the work of a region is estimated.
+CROWD_BITS = 16
+# Putting a vector in one more table costs about as much as testing it against this many others.
+PAIRS_PER_TABLE_ENTRY = 300
 MAX_CELL_BITS = 30
 # So many numbers are gathered at a time for dot products.
 CHUNK_VALUES = 1 << 18
@@ -52,22 +59,26 @@ def near_duplicates(
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero or has a null
     or non-finite component. One with a null id has a null component and is not kept. Repeated rows link with
-    each other and each come back. Other columns are ignored, an empty table gives no rows, and ``block_size``
-    does not affect the result.
+    each other and each come back. Other columns are ignored, an empty table gives no rows, and a vector
+    may have any length. ``block_size`` is about how many vectors of one crowd a block holds.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
     test = CollisionTest.calibrated(min_cosine, (1 - recall) * TEST_SHARE_OF_MISSES, projections, seed)
-    search = _Search(min_cosine, (1 - recall) * (1 - TEST_SHARE_OF_MISSES), test)
+    miss_rate = (1 - recall) * (1 - TEST_SHARE_OF_MISSES) / 2
+    search = _Search(min_cosine, miss_rate, test, calibrated_regions(min_cosine, miss_rate))
 
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 224))
-    rows = staged(vectors.select("vec_id", "label", "embedding", F.when(_can_link(), digest).alias("node")))
+    node, row = F.when(_can_link(), digest).alias("node"), F.monotonically_increasing_id().alias("row")
+    rows = staged(vectors.select("vec_id", "label", "embedding", node, row))
     usable = rows.where(F.col("node").isNotNull())
-    equal = usable.groupBy("node", "label", "embedding")
-    nodes = staged(equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-    found = staged(_tile_results(nodes, search, block_size))
+    copies = F.min("vec_id").alias("first_id"), F.min("row").alias("first_row"), F.count("*").alias("copies")
+    nodes = staged(usable.groupBy("node").agg(*copies))
+    repeated = staged(nodes.where("copies > 1").drop("first_id"))
+    distinct = spread_join(usable, repeated, "node", "left").where("copies IS NULL OR row = first_row")
+    found = staged(_tile_results(distinct.fillna({"copies": 1}), search, block_size))
     links = found.select(F.col("node").alias("source"), F.col("root").alias("target"))
-    grouped = with_component_id(nodes.drop("label", "embedding"), links).join(
+    grouped = with_component_id(nodes.drop("first_row"), links).join(
         found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
     )
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -82,7 +93,14 @@ def cell_plan(size: int, min_cosine: float, miss_rate: float) -> tuple[int, int]
     plans = [(0, 1)] + [
         (bits, math.ceil(math.log(miss_rate) / math.log1p(-(same_side**bits)))) for bits in range(1, MAX_CELL_BITS + 1)
     ]
-    return min(plans, key=lambda plan: plan[1] * (size / 2 ** plan[0] + PAIRS_PER_SHUFFLED_VECTOR))
+    return min(plans, key=lambda plan: plan[1] * (size / 2 ** plan[0] + PAIRS_PER_TABLE_ENTRY))
+
+
+def region_plan(size: int, length: int, choices: list[Regions]) -> Regions:
+    """The choice that sends each of ``size`` vectors to the fewest tiles, among those whose axes fit in a task."""
+    tiles = size * max(length, LEAST_VALUES_PER_VECTOR) / TILE_VALUES
+    fitting = [plan for plan in choices if plan.levels * plan.directions * length <= TILE_VALUES]
+    return min(fitting, key=lambda plan: plan.per_vector * max(1, math.ceil(2 * tiles * plan.share) - 1))
 
 
 def _can_link() -> Column:
@@ -93,24 +111,29 @@ def _can_link() -> Column:
 
 def _tile_results(nodes: DataFrame, search: "_Search", block_size: int) -> DataFrame:
     """Per tile and ``node`` with links there: the rows that they reach (``links``) and its ``root``."""
-    nodes = nodes.select("node", "copies", "embedding", F.struct("label", F.size("embedding")).alias("family"))
+    family = F.struct("label", F.size("embedding").alias("length")).alias("family")
+    nodes = nodes.select("node", "copies", "embedding", family)
     sizes = staged(nodes.groupBy("family").agg(F.count("*").alias("peers")).where("peers > 1"))
     sized = spread_join(nodes, sizes, "family")
-    with_cells = sized.mapInArrow(search.add_cells, StructType([*sized.schema]).add("cells", ArrayType(IntegerType())))
-    placed = with_cells.select("*", F.posexplode("cells").alias("table", "cell"))
+    added = DataType.fromDDL("crowd int, region array<long>, earlier array<array<int>>")
+    placed = sized.mapInArrow(search.add_regions, StructType([*sized.schema, *added])).select(
+        *nodes.columns, "crowd", F.inline(F.arrays_zip("region", "earlier"))
+    )
 
-    cell = ["family", "table", "cell"]
-    blocks = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
-    crowded = staged(placed.groupBy(*cell).agg(blocks).where("blocks > 1"))
+    region = ["family", "region"]
+    for_memory = 2 * F.sum("count") * F.greatest("family.length", F.lit(LEAST_VALUES_PER_VECTOR)) / TILE_VALUES
+    for_work = F.sqrt(F.sum(F.pow("count", 2))) / block_size
+    blocks = F.ceil(F.greatest(for_memory, for_work)).cast("int").alias("blocks")
+    crowded = staged(placed.groupBy(*region, "crowd").count().groupBy(*region).agg(blocks).where("blocks > 2"))
     return (
-        spread_join(placed, crowded, cell, "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        spread_join(placed, crowded, region, "left")
+        .fillna({"blocks": 2})
         .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
+        .withColumn("partner", (F.col("block") + F.col("step")) % F.col("blocks"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .withColumn("earlier_cells", F.slice("cells", 1, F.col("table")))
-        .drop("cells", "peers", "blocks", "partner")
-        .groupBy(*cell, "low", "high")
+        .drop("crowd", "blocks", "partner")
+        .groupBy(*region, "low", "high")
         .applyInArrow(lambda tile: search.link_tile(tile), "node binary, links long, root binary")
     )
 
@@ -120,45 +143,90 @@ class _Search:
     min_cosine: float
     cell_miss_rate: float
     test: CollisionTest
+    region_choices: list[Regions]
 
-    def add_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Append each vector's cell in every table. Vectors of like families are projected together."""
+    def add_regions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Append each vector's crowd, regions and earlier picks. Vectors of like families are projected together."""
         for batch in batches:
             shapes = np.column_stack([batch["peers"], pc.list_value_length(batch["embedding"])])
             for peers, length in np.unique(shapes, axis=0).tolist():
-                bits, tables = cell_plan(peers, self.min_cosine, self.cell_miss_rate)
-                planes = np.random.default_rng([self.test.seed, 1]).standard_normal((length, tables * bits))
+                plan = region_plan(peers, length, self.region_choices)
+                axes = plan.axes(length, self.test.seed)
+                planes = np.random.default_rng([self.test.seed, 3]).standard_normal((length, CROWD_BITS))
                 alike = batch.filter((shapes == (peers, length)).all(axis=1))
-                for piece in sliced(alike, pa.repeat(length + tables * bits, len(alike)), CHUNK_VALUES):
-                    sides = (_matrix(piece["embedding"]) @ planes > 0).reshape(len(piece), tables, bits)
-                    cells = pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
-                    yield piece.append_column("cells", cells.cast(pa.list_(pa.int32())))
+                width = length + axes.shape[1] + plan.per_vector * plan.levels * plan.picks
+                for piece in sliced(alike, pa.repeat(width, len(alike)), 8 * CHUNK_VALUES):
+                    matrix = _matrix(piece["embedding"])
+                    regions, earlier = plan.place(matrix @ axes)
+                    added = [pa.array(_signs(matrix, planes)), _nested(regions), _nested(earlier)]
+                    yield pa.record_batch([*piece.columns, *added], [*piece.schema.names, "crowd", "region", "earlier"])
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
-        """Link one block with another, or with itself. A pair counts in the first table that has it in one cell."""
-        tile = tile.sort_by("node")
-        matrix, copies = _matrix(tile["embedding"]), tile["copies"].to_numpy()
-        norms = np.linalg.norm(matrix, axis=1)
-        earlier = pc.list_flatten(tile["earlier_cells"]).to_numpy().reshape(len(tile), -1)
-        queries, points = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
-        within_block = tile["low"][0] == tile["high"][0]
+        """Link two blocks. A pair counts in its first region; one within a block, in the tile with the next block."""
+        matrix = _matrix(tile["embedding"])
+        norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+        copies, block, step = (tile[name].to_numpy() for name in ("copies", "block", "step"))
+        earlier = pc.list_flatten(tile["earlier"]).to_numpy().reshape(len(tile), -1)
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        chunk = 1 + CHUNK_VALUES // (matrix.shape[1] + earlier.shape[1])
-        units = matrix / norms[:, None]
-        for query, point in self.test.candidates(units[queries], units[points]):
-            pairs = np.array([queries[query], points[point]])[:, (query < point) | (not within_block)]
-            for start in range(0, pairs.shape[1], chunk):
-                one, other = pairs[:, start : start + chunk]
-                cosine = np.einsum("ij,ij->i", matrix[one], matrix[other]) / (norms[one] * norms[other])
-                is_link = (cosine >= self.min_cosine) & (earlier[one] != earlier[other]).all(axis=1)
-                one, other = one[is_link], other[is_link]
-                np.add.at(links, one, copies[other])
-                np.add.at(links, other, copies[one])
-                join_trees(roots, one, other)
+        chunk = 1 + CHUNK_VALUES // (matrix.shape[1] + earlier.shape[1] ** 2)
+        for pairs in _regrouped(self._candidates(matrix / norms[:, None]), chunk):
+            one, other = pairs[:, (block[pairs[0]] != block[pairs[1]]) | (step[pairs[0]] == 1)]
+            cosine = np.einsum("ij,ij->i", matrix[one], matrix[other]) / (norms[one] * norms[other])
+            is_link = (cosine >= self.min_cosine) & ~met_earlier(earlier[one], earlier[other])
+            one, other = one[is_link], other[is_link]
+            np.add.at(links, one, copies[other])
+            np.add.at(links, other, copies[one])
+            join_trees(roots, one, other)
         return pa.table({"node": tile["node"], "links": links, "root": tile["node"].take(roots)}).filter(links > 0)
 
+    def _candidates(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """The pairs that share a cell and pass the count, each from the first table that has it in one cell."""
+        windows = self.test.windows(units)
+        bits, tables = cell_plan(len(units), self.min_cosine, self.cell_miss_rate)
+        draw = np.random.default_rng([self.test.seed, 1])
+        cells = np.array([_signs(units, draw.standard_normal((units.shape[1], bits))) for _ in range(tables)])
+        if sum((np.unique(own, return_counts=True)[1] ** 2).sum() for own in cells) >= len(units) ** 2:
+            # A crowd stays together in every table, so it is cheaper to count the whole tile once.
+            cells = np.zeros_like(cells[:1])
+        for table, own in enumerate(cells):
+            order = np.argsort(own, kind="stable")
+            in_cells = np.split(order, np.flatnonzero(np.diff(own[order])) + 1)
+            passed = (pairs for members in in_cells if len(members) > 1 for pairs in windows.candidates(members))
+            for pairs in _regrouped(passed, CHUNK_VALUES):
+                for before in cells[:table]:
+                    pairs = pairs[:, before[pairs[0]] != before[pairs[1]]]
+                yield pairs
+
+
+def _signs(matrix: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """The sides of the planes on which each row lies, as the bits of a number."""
+    return ((matrix @ planes > 0) @ (1 << np.arange(planes.shape[1]))).astype(np.int32)
+
+
+def _regrouped(pieces: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Pairs, given as two rows per piece, in pieces of ``size``. The last may be smaller."""
+    pending, count = [], 0
+    for piece in pieces:
+        pending.append(piece)
+        count += piece.shape[1]
+        if count >= size:
+            *full, rest = np.split(np.hstack(pending), range(size, count + 1, size), axis=1)
+            yield from full
+            pending, count = [rest], rest.shape[1]
+    if count:
+        yield np.hstack(pending)
+
+
+def _nested(values: np.ndarray) -> pa.Array:
+    """An array of several dimensions as a column of nested lists."""
+    if values.ndim == 1:
+        return pa.array(values)
+    rows, length, *inner = values.shape
+    offsets = pa.array(np.arange(rows + 1) * length, pa.int32())
+    return pa.ListArray.from_arrays(offsets, _nested(values.reshape(rows * length, *inner)))
+
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, each scaled by a power of two so that no square overflows."""
     matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)

@@ -7,6 +7,7 @@ import pytest
 from fleetlens.llm import embedding_dedup, jobs
 from fleetlens.llm.collision_counting import CollisionTest
 from fleetlens.llm.definitions import EMBEDDING_DUPLICATES
+from fleetlens.llm.regions import Regions, calibrated_regions, met_earlier, parting_chance
 from tests.llm.corpora import with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, database, rows
 
@@ -33,7 +34,9 @@ def test_collision_count_reaches_its_recall_and_spares_far_pairs(miss_rate):
     draw = np.random.default_rng(1)
     queries = unit(draw.normal(size=(1500, 256)))
     test = CollisionTest.calibrated(0.93, miss_rate, 64, seed=0)
-    query, point = np.concatenate(list(test.candidates(queries, turned(queries, 0.93, draw))), axis=1)
+    windows = test.windows(np.vstack([queries, turned(queries, 0.93, draw)]))
+    pairs = np.hstack(list(windows.candidates(np.arange(3000))))
+    query, point = pairs[:, (pairs[0] < 1500) & (pairs[1] >= 1500)] % 1500
     assert np.count_nonzero(query == point) >= 1500 * (1 - miss_rate)
     assert np.count_nonzero(query != point) < 1e-4 * 1500**2
 
@@ -44,10 +47,44 @@ def test_cells_keep_the_cost_of_a_huge_label_far_below_its_square():
     assert tables / 2**bits < 1e-4 and (1 - (1 - math.acos(0.93) / math.pi) ** bits) ** tables <= 1e-4
 
 
-@pytest.mark.parametrize(("block_size", "shuffle_cost"), [(2048, 1000), (60, 1000), (60, 10)])
-def test_links_equal_those_of_all_pairs_in_tiles_and_cells(spark, tmp_path, monkeypatch, block_size, shuffle_cost):
-    monkeypatch.setattr(embedding_dedup, "PAIRS_PER_SHUFFLED_VECTOR", shuffle_cost)
-    assert (embedding_dedup.cell_plan(300, 0.93, 1e-4)[1] > 1) == (shuffle_cost == 10)
+@pytest.mark.parametrize(
+    ("cosine", "directions", "picks"), [(0.93, 64, 1), (0.93, 512, 3), (0.98, 32, 2), (0.5, 32, 6)]
+)
+def test_parting_chance_equals_that_of_drawn_projections(cosine, directions, picks):
+    one, noise = np.random.default_rng(3).normal(size=(2, 20_000, directions))
+    other = cosine * one + math.sqrt(1 - cosine**2) * noise
+    picked = [values >= np.sort(values)[:, [-picks]] for values in (one, other)]
+    drawn = np.mean(~(picked[0] & picked[1]).any(axis=1))
+    assert parting_chance(cosine)(directions, picks) == pytest.approx(drawn, abs=4 * math.sqrt(drawn / 20_000))
+
+
+@pytest.mark.parametrize("plan", [Regions(), Regions(1, 16, 4), Regions(2, 8, 3)])
+def test_a_pair_counts_in_just_one_of_the_regions_that_it_shares(plan):
+    regions, earlier = plan.place(np.random.default_rng(4).normal(size=(40, 6)) @ plan.axes(6, seed=0))
+    for one, other in zip(*np.triu_indices(40, 1), strict=True):
+        shared, here, there = np.intersect1d(regions[one], regions[other], return_indices=True)
+        assert np.count_nonzero(~met_earlier(earlier[one, here], earlier[other, there])) == min(len(shared), 1)
+
+
+def test_a_huge_label_is_shuffled_far_less_often_than_once_per_table():
+    choices = calibrated_regions(0.93, 5e-5)
+    assert embedding_dedup.region_plan(100_000, 64, choices) == Regions()
+    plan = embedding_dedup.region_plan(10**8, 64, choices)
+    assert 10**8 * 64 * plan.share <= embedding_dedup.TILE_VALUES
+    assert plan.per_vector < embedding_dedup.cell_plan(10**8, 0.93, 1e-4)[1] / 8
+
+
+@pytest.mark.parametrize(
+    ("block_size", "table_cost", "tile_vectors"),
+    [(2048, 1000, 1000), (60, 1000, 1000), (60, 10, 1000), (8, 10, 1000), (2048, 10, 16)],
+)
+def test_links_equal_those_of_all_pairs_in_regions_tiles_and_cells(
+    spark, tmp_path, monkeypatch, block_size, table_cost, tile_vectors
+):
+    monkeypatch.setattr(embedding_dedup, "TILE_VALUES", tile_vectors * 64)
+    assert (embedding_dedup.region_plan(300, 32, calibrated_regions(0.93, 5e-5)).levels > 0) == (tile_vectors == 16)
+    monkeypatch.setattr(embedding_dedup, "PAIRS_PER_TABLE_ENTRY", table_cost)
+    assert (embedding_dedup.cell_plan(300, 0.93, 1e-4)[1] > 1) == (table_cost == 10)
     draw = np.random.default_rng(2)
     spread, chain = unit(draw.normal(size=(60, 32))), [unit(draw.normal(size=32))]
     for _ in range(12):
@@ -59,6 +96,17 @@ def test_links_equal_those_of_all_pairs_in_tiles_and_cells(spark, tmp_path, monk
     assert_same_rows(embedding_dedup.near_duplicates(spark.createDataFrame(table), block_size=block_size), expected)
 
 
+def test_planted_pairs_of_a_label_larger_than_a_tile_are_each_linked_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VALUES", 1500 * 64)
+    monkeypatch.setattr(embedding_dedup, "PAIRS_PER_TABLE_ENTRY", 30)
+    draw = np.random.default_rng(5)
+    originals = unit(draw.normal(size=(5000, 64)))
+    table = embedding_table([*originals, *turned(originals, 0.931, draw)], [1] * 10_000, kind=pa.float64())
+    linked = rows(embedding_dedup.near_duplicates(spark.createDataFrame(table), recall=0.95).where("n_links > 0"))
+    assert len(linked) >= 9500
+    assert all(row == (row[0], 1, row[0] % 5000, row[0] < 5000) for row in linked)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [[1.0, 0.0], [1e300, 1e298], [1e-300, 0.0], [1.0, 0.0, 0.0], *[[1.0, 0.0]] * 3, *[[0.0, 1.0]] * 2]

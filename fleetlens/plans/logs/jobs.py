@@ -22,7 +22,7 @@ from fleetlens.operators.lines import written_length
 from fleetlens.operators.update_scans import SCAN_ERROR_CODES, SCAN_STARTED, SCAN_SUCCEEDED
 from fleetlens.plans.logs.archives import load_bundles
 from fleetlens.plans.logs.inputs import Logs
-from fleetlens.sources import ngram_index
+from fleetlens.sources import folders, ngram_index
 from fleetlens.sources.daily_tables import DAY
 from fleetlens.sources.log_tables import BUNDLE_TABLE, LINE_KEY, TRACE_TABLE, WEB_TABLE
 from fleetlens.sources.scratch import output_folder, output_root, staged
@@ -30,6 +30,7 @@ from fleetlens.sources.tables import DataDir, read_table
 from fleetlens.sources.text_files import WEB_FOLDER
 from fleetlens.sources.trace_files import append_records
 from fleetlens.sources.versions import publish_tables, replacement, write_tables
+from fleetlens.streaming.log_follower import LogFollower
 
 WEB_TAIL, TRACE_TAIL, CLIENT_TAIL = 100, 10, 1000
 
@@ -109,6 +110,7 @@ def log_troubleshooting_run(
     *,
     log_root: str | None = None,
     ingested: str | None = None,
+    incremental: bool = False,
     web_tail: int = WEB_TAIL,
     trace_tail: int = TRACE_TAIL,
     client_tail: int = CLIENT_TAIL,
@@ -119,10 +121,23 @@ def log_troubleshooting_run(
 
     Writes ``log_troubleshooting`` with a table per section, the ``rejected_rows`` with their raw text, the
     ``unreadable_files`` of a raw folder and the ``index``, replacing the last run. Logs are parsed only once.
+
+    An ``incremental`` run on a raw folder keeps the parsed logs in ``output_dir`` as ``log_follow_run`` does. The
+    next one opens no unchanged file and reads a grown one from its last whole line. It still covers logs that
+    have since been removed from the folder.
     """
+    if incremental and not (log_root and output_dir):
+        raise ValueError("an incremental run needs a folder of raw logs and an output folder")
     logs, output = Logs(spark, data_dir, log_root, ingested), output_folder(spark, output_dir, "log_troubleshooting")
+    if incremental:
+        follower = LogFollower(spark, log_root, output_dir)
+        follower.load(final=True)
+        folders.create_folder(spark, output_dir)
+        logs, set_aside = Logs(spark, data_dir, ingested=output_dir), {"unreadable_files": follower.unreadable_files()}
+    else:
+        set_aside = logs.unreadable_files()
     web, trace = logs.web_entries().drop("fields"), logs.trace_entries()
-    if not ingested:
+    if not logs.ingested:
         web, trace = staged(web), staged(trace)
     requests, records = web_logs.valid_requests(web), trace_logs.valid_records(trace)
     matches = staged(update_scans.phrase_matches(records, [SCAN_STARTED, SCAN_SUCCEEDED, *codes]).drop("message"))
@@ -135,7 +150,7 @@ def log_troubleshooting_run(
         "rejected_rows": log_index.rejected_rows(web, trace),
     }
     with replacement(spark, output) as folder:
-        index = log_index.file_index(web, trace, write_tables(spark, folder, sections | logs.unreadable_files()))
+        index = log_index.file_index(web, trace, write_tables(spark, folder, sections | set_aside))
         write_tables(spark, folder, {"index": index})
     return spark.read.schema(index.schema).parquet(f"{output}/index.parquet")
 

@@ -52,6 +52,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. It is an error if the file exists."""
     file_system, located = _locate(spark, path)

@@ -97,6 +97,10 @@ class GrowingLogs:
             yield LogLoad(lines, noted, may_repeat, counts["later"] > 0)
             record(noted)
 
+    def unreadable_files(self) -> DataFrame:
+        """The ``path`` and ``reason`` of the files that are set aside."""
+        return self.ledger.unreadable().select(log_path(self._prefix).alias("path"), "reason")
+
     def _resumed(self, stored: DataFrame, final: bool) -> DataFrame:
         """The changed files with the place to go on from; in a final load also the others that hold something back."""
         files = self.ledger.with_history(self._tree.files(stored))

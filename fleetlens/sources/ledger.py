@@ -37,7 +37,7 @@ class Ledger:
         return self._table("files", f"{IDENTITY}, {self._notes}")
 
     def unreadable(self) -> DataFrame:
-        """The ``name``, ``stored_as`` and ``reason`` of the files and archives that the last load set aside."""
+        """The ``name``, ``stored_as`` and ``reason`` of the files and archives that stand set aside."""
         return self._table("unreadable", "name STRING, stored_as STRING, reason STRING")
 
     def load_number(self) -> int:
@@ -63,13 +63,16 @@ class Ledger:
         """Frame a load of the ``stored`` files. The block passes the next rows of their files to the yielded function.
 
         A row with a ``reason`` is not recorded. If it could not be read, its stored file stays unseen for a retry.
+        For any other reason it stays set aside until its stored file changes.
         """
 
         def record(files: DataFrame) -> None:
             failed = files.dropna(subset="reason").select("name", "stored_as", "reason")
-            loaded = stored.join(failed.where(F.col("reason").startswith(CANNOT_READ)), "stored_as", "anti")
+            is_retried = F.col("reason").startswith(CANNOT_READ)
+            loaded = stored.join(failed.where(is_retried), "stored_as", "anti")
+            still_refused = self.unreadable().where(~is_retried).join(stored, "stored_as", "anti")
             tables = {
-                "unreadable": failed,
+                "unreadable": failed.unionByName(still_refused),
                 "seen": _overlaid(self._table("seen", STORED_FILES), loaded, "stored_as"),
                 "files": _overlaid(self.files(), files.where("reason IS NULL"), "name"),
             }

@@ -6,6 +6,7 @@ import time
 
 import pytest
 
+from fleetlens.operators.log_index import COUNTED_SECTIONS
 from fleetlens.plans.logs import jobs
 from fleetlens.sources import raw_files
 from fleetlens.sources.log_tables import MATCH_TABLE, TRACE_TABLE, WEB_TABLE, LogTable
@@ -110,6 +111,34 @@ def test_no_log_is_lost_to_its_name_its_folder_or_a_stray_byte(spark, tmp_path):
     assert rows(jobs.trace_log_ingest(spark, "unused", log_root=root), "path", "valid") == [("pc1/setup.txt", True)]
 
 
+def test_an_incremental_troubleshooting_run_equals_a_whole_one_and_opens_no_unchanged_file(spark, tmp_path):
+    def run(output: str, **options) -> None:
+        jobs.log_troubleshooting_run(spark, "unused", f"{tmp_path}/{output}", log_root=root, client_ip="23", **options)
+
+    binary, grown = bytes(range(256)), text(HEADER, request(1), "stray", request(23), request(4))
+    files = {TRACE: text(FAILED), "web/mp1/a": grown[:-27], "web/dump": binary, "web/mended": binary, "cut.zip": b"PK"}
+    root = write_files(tmp_path / "logs", files)
+    run("kept", incremental=True)
+    write_files(tmp_path / "logs", {"web/mp1/a": grown, "web/mended": text(HEADER, request(5))})
+    run("whole")
+    spoil(tmp_path / "logs" / TRACE)
+    run("kept", incremental=True)
+    kept, whole = (tmp_path / output / "log_troubleshooting" for output in ("kept", "whole"))
+    for name in ("index", "rejected_rows", "unreadable_files", *COUNTED_SECTIONS):
+        assert_same_rows(published(spark, kept, name), published(spark, whole, name))
+    index = rows(published(spark, kept, "index"), "path", "accepted")
+    assert index == [(TRACE, 1), ("web/mended", 1), ("web/mp1/a", 3)]
+    assert rows(published(spark, kept, "unreadable_files"), "path") == [("cut.zip",), ("web/dump",)]
+
+
+def test_an_incremental_troubleshooting_run_needs_an_output_folder_but_no_logs(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    options = {"log_root": f"{tmp_path}/logs", "incremental": True}
+    with pytest.raises(ValueError, match="output folder"):
+        jobs.log_troubleshooting_run(spark, "unused", **options)
+    assert not rows(jobs.log_troubleshooting_run(spark, "unused", f"{tmp_path}/reports", **options))
+
+
 def test_dropped_files_give_each_match_once_across_a_stop(spark, tmp_path, monkeypatch):
     def added_then_stopped(*arguments):
         add(*arguments)

@@ -163,6 +163,8 @@ class _Search:
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Link two blocks. A pair counts in its first region; one within a block, in the tile with the next block."""
+        # With the least node as its root, a group that lies in one tile needs no further merging.
+        tile = tile.sort_by("node")
         matrix = _matrix(tile["embedding"])
         norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
         copies, block, step = (tile[name].to_numpy() for name in ("copies", "block", "step"))

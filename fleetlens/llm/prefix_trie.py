@@ -1,35 +1,38 @@
 """The trie of the turns that conversations begin with, and how much a cache of shared prefixes would save.
 
 A turn is known by a big-endian id of fixed width, and a conversation by its key, the ids of its turns end to
-end. No text is shuffled. The distinct keys are sorted and cut into parts of bounded size, and each part is
-inserted into an adaptive radix tree, whose turn-aligned byte depths are the nodes of the trie.
+end (see ``turn_keys``). No text is shuffled. The distinct keys are sorted and cut into parts of bounded size, and
+each part is inserted into an adaptive radix tree, whose turn-aligned byte depths are the nodes of the trie.
 
 Parts are cut by rank and not by prefix, so an opening that most conversations share spreads over many
 tasks. A part also sees the key before it and the key after it. They tell which of its nodes reach into
 other parts and which were already counted there, so the figures of those few nodes simply add up.
+
+A long conversation has a key for each band of its turns, so it too spreads over many tasks. The trees of the
+later bands are grown first, and what they hold is credited to the keys that lead to them.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.adaptive_radix import AdaptiveRadixTree, shared_length
 from fleetlens.llm.batches import map_rows, shuffle_tasks
+from fleetlens.llm.turn_keys import BAND, DIGEST_BYTES, TURN_BYTES, band_keys
 from fleetlens.operators.joins import spread_join
 from fleetlens.operators.numbering import numbered
-from fleetlens.sources.scratch import staged, store_and_count
+from fleetlens.sources.scratch import staged, store_and_tally
 
-# The id of a turn is the head of the SHA-256 of its role and text, followed by its size.
-DIGEST_BYTES, SIZE_BYTES = 16, 4
-TURN_BYTES = DIGEST_BYTES + SIZE_BYTES
-FIGURES = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+SUBTREE_SUMS = ("n_leaves", "saved_tokens")
+BELOW = ("n_children", *SUBTREE_SUMS)
+FIGURES = ("n_convs", *BELOW)
 NODES = (
     "node binary, parent binary, depth long, conv_id long, parent_conv_id long,"
     "n_convs long, n_children long, n_leaves long, saved_tokens long, is_partial boolean"
@@ -46,7 +49,11 @@ class PrefixTrie(NamedTuple):
 
 
 def build_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, size: Column | None = None, part_keys: int = 4096
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    size: Column | None = None,
+    part_keys: int = 4096,
+    band_turns: int = 256,
 ) -> PrefixTrie:
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), with a node per distinct run of first turns.
 
@@ -59,15 +66,20 @@ def build_trie(
     A null ``turn`` comes first, tied turns come in an order fixed by their content, and a repeated row is a
     further turn. A null role or text counts as empty, and a text of any length is hashed whole. Rows with a null
     ``conv_id`` belong to no conversation. Other columns are ignored, and an empty table gives no nodes.
-    ``part_keys`` bounds the conversations in one tree and does not affect the result.
+    One tree holds at most ``part_keys`` keys of ``band_turns`` turns. Those decide the ids that nodes get, but
+    nothing else.
     """
-    keys, count = store_and_count(staged, _keys(turns, conversations, size))
-    part_keys = max(min(part_keys, count // (2 * shuffle_tasks(turns))), 1)
-    distinct = numbered(keys.groupBy("key").agg(F.min("conv_id"), F.count("*")), "rank", "key")
-    seen_by = F.array_distinct(F.array(*(F.expr(f"(rank + {step}) div {part_keys}") for step in (-1, 0, 1))))
-    parts = distinct.select(F.explode(seen_by).alias("part"), "*").repartition(shuffle_tasks(turns), "part")
-    nodes = staged(map_rows(parts.sortWithinPartitions("part", "rank"), partial(_nodes_of_parts, part_keys), NODES))
-    return PrefixTrie(_completed(nodes), keys.select("conv_id", _digest(F.col("key")).alias("node")))
+    if min(part_keys, band_turns) < 1:
+        raise ValueError("part_keys and band_turns must be at least 1")
+    is_later = F.col("band") > 0
+    keys, counts = store_and_tally(band_keys(turns, conversations, size, band_turns), keys=F.lit(True), later=is_later)
+    part_keys = max(min(part_keys, counts["keys"] // (2 * shuffle_tasks(turns))), 1)
+    credited = keys.withColumns(dict.fromkeys(BELOW, F.lit(0)))
+    if counts["later"]:
+        origins = _grown(credited.where(is_later), part_keys, band_turns, wanted=F.isnull("parent"))
+        credited = keys.join(_credits(keys.where(is_later), origins, band_turns), BAND, "left")
+    nodes = _grown(credited, part_keys, band_turns, wanted=F.lit(True)).where("parent IS NOT NULL OR depth = 0")
+    return PrefixTrie(nodes, keys.selectExpr("conv_id", "ends_at AS node").dropna())
 
 
 def ending_digests(endings: DataFrame) -> DataFrame:
@@ -89,20 +101,26 @@ def ending_digests(endings: DataFrame) -> DataFrame:
     return map_rows(in_order, digests, "node binary, ends_sha256 string")
 
 
-def _digest(value: Column) -> Column:
-    return F.unhex(F.sha2(value, 256)).substr(1, DIGEST_BYTES)
+def _grown(keys: DataFrame, part_keys: int, band_turns: int, wanted: Column) -> DataFrame:
+    """The ``wanted`` nodes of the keys' trees. The origin of a band is a node of its own, without a parent."""
+    below = (F.zeroifnull(F.sum(name)).alias(name) for name in BELOW)
+    distinct = numbered(keys.groupBy("key").agg(F.min("conv_id"), F.count("*"), *below), "rank", "key")
+    seen_by = F.array_distinct(F.array(*(F.expr(f"(rank + {step}) div {part_keys}") for step in (-1, 0, 1))))
+    parts = distinct.select(F.explode(seen_by).alias("part"), "*").repartition(shuffle_tasks(keys), "part")
+    nodes = map_rows(parts.sortWithinPartitions("part", "rank"), partial(_nodes_of_parts, part_keys, band_turns), NODES)
+    return _completed(staged(nodes.where(wanted)))
 
 
-def _keys(turns: DataFrame, conversations: DataFrame | None, size: Column | None) -> DataFrame:
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    size = F.length(text) if size is None else F.greatest(size.cast("int"), F.lit(0))
-    content = _digest(F.concat_ws(":", F.length(role), role, text))
-    turn_id = F.concat(content, F.unhex(F.lpad(F.hex(size), 2 * SIZE_BYTES, "0")))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", turn_id.alias("turn_id"))
-    if conversations is not None:
-        rows = rows.unionByName(conversations.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
-    key = F.expr("coalesce(listagg(turn_id) WITHIN GROUP (ORDER BY turn NULLS FIRST, turn_id), X'')")
-    return rows.dropna(subset="conv_id").groupBy("conv_id").agg(key.alias("key"))
+def _credits(later_keys: DataFrame, origins: DataFrame, band_turns: int) -> DataFrame:
+    """For each band that its conversation goes on from, what it adds to the figures of its last node.
+
+    The tree of an origin is credited once, to its least member, and takes the place of a leaf.
+    """
+    trees = origins.withColumns({"band": F.expr(f"depth div {band_turns}"), "n_leaves": F.col("n_leaves") - 1})
+    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("band"))
+    sums = (F.sum(name).over(from_the_end).alias(name) for name in SUBTREE_SUMS)
+    owned = later_keys.select(*BAND).join(trees, BAND, "left")
+    return owned.select("conv_id", (F.col("band") - 1).alias("band"), "n_children", *sums)
 
 
 def _completed(nodes: DataFrame) -> DataFrame:
@@ -114,7 +132,8 @@ def _completed(nodes: DataFrame) -> DataFrame:
         .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in FIGURES))
     )
     waiting = whole.where("parent_conv_id IS NULL").select(*summed.columns).unionByName(summed)
-    told = spread_join(waiting, summed.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent", "left")
+    parents = summed.selectExpr("node AS parent", "conv_id AS parent_conv_id").distinct()
+    told = spread_join(waiting, parents, "parent", "left")
     return whole.where("parent_conv_id IS NOT NULL").select(*columns).unionByName(told)
 
 
@@ -126,8 +145,8 @@ class _Prefix:
     parent: "_Prefix | None"
     depth: int
     size: int
-    conv_id: int | None
-    n_convs: int
+    conv_id: int | None = None
+    n_convs: int = 0
     n_children: int = 0
     n_leaves: int = 0
     saved_tokens: int = 0
@@ -154,33 +173,39 @@ class _Prefix:
         return self.node, parent, self.depth, self.conv_id, parent_conv_id, *figures, self.is_partial
 
 
-def _nodes_of_parts(part_keys: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _nodes_of_parts(part_keys: int, band_turns: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for part, seen in groupby(rows, itemgetter(0)):
         tree, keys = AdaptiveRadixTree(), {-1: [], 0: [], 1: []}
-        for _, key, conv_id, n_convs, rank in seen:
+        for _, key, *ending, rank in seen:
             keys[rank // part_keys - part].append(key)
             if rank // part_keys == part:
-                tree.insert(key, (conv_id, n_convs))
+                tree.insert(key, ending)
         before, own, after = keys.values()
         if own:
-            yield from _nodes(tree, _shared_nodes(own[0], before), _shared_nodes(own[-1], after))
+            yield from _nodes(tree, band_turns, _shared_nodes(own[0], before), _shared_nodes(own[-1], after))
 
 
 def _shared_nodes(key: bytes, neighbour: Iterable[bytes]) -> int:
-    """How many nodes, the root included, a key has in common with its neighbour, if it has one."""
-    return sum(1 + shared_length(key, other) // TURN_BYTES for other in neighbour)
+    """How many nodes, the origin included, a key has in common with its neighbour, if it has one."""
+    return sum(shared_length(key, other) // TURN_BYTES for other in neighbour)
 
 
-def _nodes(tree: AdaptiveRadixTree, shared_before: int, shared_after: int) -> Iterator[tuple]:
+def _nodes(tree: AdaptiveRadixTree, band_turns: int, shared_before: int, shared_after: int) -> Iterator[tuple]:
     prefixes: list[_Prefix] = []
     branch: list[tuple] = []
-    for depth, turn_id, ending in tree.aligned_prefixes(TURN_BYTES):
-        parent, digest = branch[depth - 1] if depth else (None, sha256())
-        digest = digest.copy()
-        digest.update(turn_id)
-        size = int.from_bytes(turn_id[DIGEST_BYTES:])
-        prefixes.append(_Prefix(digest.digest()[:DIGEST_BYTES], parent, depth, size, *(ending or (None, 0))))
-        branch[depth:] = [(prefixes[-1], digest)]
+    for symbols, symbol, ending in islice(tree.aligned_prefixes(TURN_BYTES), 1, None):
+        name, number = symbol[:DIGEST_BYTES], symbol[DIGEST_BYTES:]
+        if symbols == 1:
+            origin, digest = int.from_bytes(name), sha256(number)
+            prefix = _Prefix(name, None, int.from_bytes(number) * band_turns, 0, *ending or ())
+        else:
+            parent, digest = branch[symbols - 2]
+            digest = digest.copy()
+            digest.update(symbol)
+            node = (origin ^ int.from_bytes(digest.digest()[:DIGEST_BYTES])).to_bytes(DIGEST_BYTES)
+            prefix = _Prefix(node, parent, parent.depth + 1, int.from_bytes(number), *ending or ())
+        prefixes.append(prefix)
+        branch[symbols - 1 :] = [(prefix, digest)]
     for prefix in prefixes[:shared_before]:
         prefix.is_partial = prefix.began_earlier = True
     for prefix, _ in branch[:shared_after]:

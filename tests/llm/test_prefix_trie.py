@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.adaptive_radix import AdaptiveRadixTree
 from fleetlens.llm.jobs import trie_report
 from fleetlens.llm.prefix_trie import build_trie
+from fleetlens.llm.turn_keys import TURN_BYTES, band_keys
 from tests.llm.corpora import with_clashing_columns
 from tests.support import configured, rows
 
@@ -75,6 +76,30 @@ def test_the_trie_matches_brute_force_however_it_is_cut(spark, part_keys):
         assert rows(trie_report(trie)) == brute_force(conversations)
 
 
+@pytest.mark.parametrize(("band_turns", "part_keys"), [(1, 4096), (3, 2), (4, 4096)])
+def test_conversations_that_part_and_end_in_any_band_match_brute_force(spark, band_turns, part_keys):
+    draw, choices = random.Random(band_turns), [("user", "a"), ("user", "bb")]
+    conversations = {1000 + length: choices[:1] * length for length in range(3 * band_turns + 1)}
+    for conv_id in draw.sample(range(1, 1000), 150):
+        opening = draw.choice(list(conversations.values()))[: draw.randrange(30)]
+        conversations[conv_id] = opening + draw.choices(choices, k=draw.randrange(6))
+    assert set(map(len, conversations.values())) >= set(range(3 * band_turns + 1))
+    roster = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id long")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trie = build_trie(turn_table(spark, conversations), roster, part_keys=part_keys, band_turns=band_turns)
+        assert rows(trie_report(trie)) == brute_force(conversations)
+    links = rows(trie.nodes, "node", "parent", "depth")
+    depths = {node: depth for node, _, depth in links}
+    assert len(depths) == len(links) and all(depths.get(parent, -1) == depth - 1 for _, parent, depth in links)
+
+
+def test_no_key_grows_with_a_conversation_that_holds_a_third_of_all_rows(spark):
+    turns = spark.range(90_000).selectExpr("if(id < 30000, 0, id) AS conv_id", "0 AS turn", "'' AS role", "'a' AS text")
+    keys = band_keys(turns, None, None, band_turns=100)
+    lengths = keys.groupBy((F.length("key") / TURN_BYTES - 1).alias("turns")).agg(F.count("*"), F.count_distinct("key"))
+    assert rows(lengths) == [(0, 1, 1), (1, 60_000, 1), (100, 300, 300)]
+
+
 def test_odd_rows(spark):
     long = "word " * 400_000
     turns = [(1, 5, "user", long), (1, None, None, None), (2, 0, "", ""), (2, 1, "user", long), (2, 1, "user", long)]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import name_key
 from fleetlens.operators.device_collections import EXCLUDE, INCLUDE, LIMIT, valid_dependencies
-from fleetlens.operators.joins import salted_join
-from fleetlens.sources.scratch import StagedTable, checkpointed, staged, store_and_count
+from fleetlens.operators.joins import salted_join, spread_join
+from fleetlens.sources.scratch import StagedTable, staged, store_and_count
 
 ROOT_COLLECTION = "SYS000000"
 
@@ -55,18 +55,18 @@ def effective_members(collections: DataFrame, devices: DataFrame, root: str = RO
 def _with_levels(rules: DataFrame) -> tuple[DataFrame, int]:
     """The rules with the ``level`` of their collection, and the top level. Cycles end up above that.
 
-    Each step drops the collections whose sources have all been dropped, until a step drops nothing.
+    Each step drops the rules whose source has none left, until a step drops nothing. A collection's level is the
+    step that takes its last rule.
     """
-    survivors, rules_before = [], None
-    while True:
-        rules, rules_left = store_and_count(checkpointed, rules)
-        if rules_left == rules_before:
-            break
-        survivors.append(rules.withColumn("level", F.lit(len(survivors) + 1)))
-        held_up = rules.join(rules.selectExpr("collection_id AS source_id"), "source_id", "semi")
-        rules, rules_before = rules.join(held_up, "collection_id", "semi"), rules_left
-    levels = reduce(DataFrame.unionByName, survivors).groupBy(*rules.columns).agg(F.max("level").alias("level"))
-    return levels, len(survivors) - 1
+    rules, rules_left = store_and_count(staged, rules)
+    waiting, survivors, rules_before = rules.select("collection_id", "source_id"), [], None
+    while rules_left != rules_before:
+        survivors.append(waiting.select("collection_id", F.lit(len(survivors) + 1).alias("level")))
+        held_up = spread_join(waiting, waiting.selectExpr("collection_id AS source_id"), "source_id", "semi")
+        rules_before = rules_left
+        waiting, rules_left = store_and_count(staged, held_up)
+    levels = reduce(DataFrame.unionByName, survivors).groupBy("collection_id").agg(F.max("level").alias("level"))
+    return rules.join(levels, "collection_id"), len(survivors) - 1
 
 
 def _definitions(collections: DataFrame, rules: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from fleetlens.operators.trace_logs import unfinished_records
 from fleetlens.operators.web_logs import headers_in_force
 from fleetlens.sources.ledger import Ledger
 from fleetlens.sources.raw_files import FileTree
-from fleetlens.sources.scratch import staged, store_and_tally
+from fleetlens.sources.scratch import StagedTable, staged, store_and_tally
 from fleetlens.sources.text_files import (
     Reading,
     file_columns,
@@ -87,11 +87,9 @@ class GrowingLogs:
         conditions = {"provisional": is_true("before.is_provisional"), "later": F.col("generation") > 0}
         files, counts = store_and_tally(self._resumed(stored, final), **conditions)
         reading = _typed(without_binaries(read_files(self._tree, files, may_grow=True)))
-        columns = file_columns(F.col("log_type"))
-        carried = reading.files.where("reason IS NULL AND before.carried IS NOT NULL")
-        lines = reading.whole_lines(*columns).union(carried.select(*columns, "before.carried_no", "before.carried"))
+        lines = _stored_lines(reading)
         noted = staged(_noted(reading.files, lines, final))
-        lines = lines.union(reading.last_lines(*columns)) if final else lines
+        lines = lines.unionByName(reading.last_lines(*file_columns(F.col("log_type")))) if final else lines
         may_repeat = counts["provisional"] > 0 or not self.ledger.is_in_step()
         with self.ledger.loading(stored) as record:
             yield LogLoad(lines, noted, may_repeat, counts["later"] > 0)
@@ -126,6 +124,18 @@ def _typed(reading: Reading) -> Reading:
     return Reading(reading.blocks, files)
 
 
+def _stored_lines(reading: Reading) -> DataFrame:
+    """The new whole lines and those carried over, stored by their type.
+
+    The parsers pass over them several times. This way the text is joined to its files once, and a pass reads
+    only the logs of its own type.
+    """
+    columns = file_columns(F.col("log_type"))
+    carried = reading.files.where("reason IS NULL AND before.carried IS NOT NULL")
+    lines = reading.whole_lines(*columns).union(carried.select(*columns, "before.carried_no", "before.carried"))
+    return StagedTable(lines.sparkSession, "log_type").add(lines)
+
+
 def _noted(files: DataFrame, lines: DataFrame, final: bool) -> DataFrame:
     """The files as the ledger is to note them once their whole ``lines`` are loaded.
 

@@ -12,7 +12,7 @@ from fleetlens.sources.growing_logs import GrowingLogs
 from fleetlens.sources.log_tables import TRACE_TABLE, WEB_TABLE, LogTable
 from fleetlens.sources.scratch import staged
 from fleetlens.sources.tables import DataDir, read_table
-from fleetlens.sources.text_files import LogFiles, read_log_files, read_log_tails, root_prefix, unreadable
+from fleetlens.sources.text_files import LogFiles, read_log_files, read_log_tails, root_prefix
 from fleetlens.sources.versions import publish_tables
 
 
@@ -66,10 +66,13 @@ class Logs:
             return trace_logs.valid_records(self.trace_entries())
         return self._tails("trace", tails.last_records, last)
 
+    def search(self, phrases: Sequence[str]) -> DataFrame:
+        """The rows of ``update_scans.phrase_matches`` in the trace logs."""
+        return update_scans.phrase_matches(trace_logs.valid_records(self.trace_entries(mentioning=phrases)), phrases)
+
     def matches(self, *phrases: str) -> DataFrame:
         """Where the phrases occur in the trace logs; staged, so that the logs are searched only once."""
-        records = trace_logs.valid_records(self.trace_entries(mentioning=phrases))
-        return staged(update_scans.phrase_matches(records, phrases).drop("message"))
+        return staged(self.search(phrases).drop("message"))
 
     def load_into(
         self, table: LogTable, folder: str, parse: Callable[[DataFrame], DataFrame], prefix: str | None = None
@@ -82,7 +85,8 @@ class Logs:
         with logs.next_load(final=True) as load:
             if load:
                 table.add(load.with_generation(parse(load.lines)), folder, retiring=load.replaced())
-                publish_tables(self.spark, f"{folder}/{table.name}_unreadable", unreadable_files=unreadable(load.files))
+        if load:
+            publish_tables(self.spark, f"{folder}/{table.name}_unreadable", unreadable_files=logs.unreadable_files())
         return table.read(self.spark, folder)
 
     @cached_property

@@ -111,6 +111,16 @@ def test_no_log_is_lost_to_its_name_its_folder_or_a_stray_byte(spark, tmp_path):
     assert rows(jobs.trace_log_ingest(spark, "unused", log_root=root), "path", "valid") == [("pc1/setup.txt", True)]
 
 
+def test_a_file_stays_on_the_report_of_unreadable_ones_until_it_is_mended(spark, tmp_path):
+    def set_aside(files: dict[str, bytes]) -> list[tuple]:
+        jobs.web_log_ingest(spark, "unused", str(tmp_path), log_root=write_files(tmp_path / "logs", files))
+        return rows(published(spark, tmp_path / "web_log_unreadable", "unreadable_files"))
+
+    binaries = dict.fromkeys(["web/dump", "web/mended"], bytes(range(256)))
+    assert set_aside(binaries) == [("web/dump", "NOT_TEXT"), ("web/mended", "NOT_TEXT")]
+    assert set_aside({"web/mended": text(HEADER, request(1))}) == [("web/dump", "NOT_TEXT")]
+
+
 def test_an_incremental_troubleshooting_run_equals_a_whole_one_and_opens_no_unchanged_file(spark, tmp_path):
     def run(output: str, **options) -> None:
         jobs.log_troubleshooting_run(spark, "unused", f"{tmp_path}/{output}", log_root=root, client_ip="23", **options)

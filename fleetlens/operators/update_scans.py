@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import mentioned_phrases
+from fleetlens.functions.times import utc_date
 from fleetlens.operators.compliance import reboot_columns, update_source_columns
 from fleetlens.operators.joins import spread_join
 from fleetlens.operators.messages import MISSING, current_update_states
@@ -28,6 +29,22 @@ def phrase_matches(records: DataFrame, phrases: Sequence[str]) -> DataFrame:
     )
 
 
+def daily_spread(matches: DataFrame) -> DataFrame:
+    """Per ``pattern`` and logged ``day`` of ``phrase_matches``: its ``records`` and the ``machines`` they came from.
+
+    ``new_machines`` had not logged it on an earlier day and add up to ``machines_so_far``. That tells a fault which
+    is spreading from one that a few devices keep repeating.
+    """
+    days = matches.groupBy("pattern", "machine", utc_date("local_ts").alias("day")).count()
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy("pattern", "machine"))
+    return (
+        days.withColumn("is_new", is_new)
+        .groupBy("pattern", "day")
+        .agg(*map(F.expr, ("sum(count) AS records", "count(*) AS machines", "count_if(is_new) AS new_machines")))
+        .withColumn("machines_so_far", F.sum("new_machines").over(Window.partitionBy("pattern").orderBy("day")))
+    )
+
+
 def successful_scans(matches: DataFrame) -> DataFrame:
     """The successful scans among ``phrase_matches``, with ``is_last`` on the latest of each machine."""
     scans = matches.where(F.col("pattern") == SCAN_SUCCEEDED).select("path", "line_no", "machine", "local_ts")

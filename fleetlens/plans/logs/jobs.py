@@ -251,6 +251,40 @@ def trace_message_templates(
     return message_templates.rank_templates(_records(spark, data_dir, log_root, ingested))
 
 
+def trace_log_search(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    phrases: Sequence[str] = SCAN_ERROR_CODES,
+    log_root: str | None = None,
+    ingested: str | None = None,
+) -> DataFrame:
+    """Find the trace records whose message holds a phrase, ignoring case, with a row per record and phrase."""
+    return _bundles(spark, data_dir, log_root, ingested).search(_checked(phrases))
+
+
+def indexed_search_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    *,
+    phrases: Sequence[str] = SCAN_ERROR_CODES,
+    log_root: str | None = None,
+) -> DataFrame:
+    """Bring the stored trace logs and their index up to date, and report how each phrase spreads through the fleet.
+
+    Loads and indexes what ``trace_log`` lacks, and then opens only the stored files that may hold a phrase.
+    Writes ``phrase_search`` with the ``matches`` and their ``spread`` by day, replacing the last search.
+    """
+    phrases, folder = _checked(phrases), output_root(spark, output_dir, "indexed_search_run")
+    trace_log_ingest(spark, data_dir, folder, log_root=log_root, indexed=True)
+    matches = staged(trace_log_search(spark, data_dir, phrases=phrases, ingested=folder))
+    spread = update_scans.daily_spread(matches)
+    with replacement(spark, f"{folder}/phrase_search") as draft:
+        write_tables(spark, draft, {"matches": matches, "spread": spread})
+    return spark.read.schema(spread.schema).parquet(f"{folder}/phrase_search/spread.parquet")
+
+
 def successful_scans(
     spark: SparkSession, data_dir: DataDir, *, log_root: str | None = None, ingested: str | None = None
 ) -> DataFrame:
@@ -282,6 +316,12 @@ def update_scan_troubleshooting(
     )
 
 
+def _checked(phrases: Sequence[str]) -> Sequence[str]:
+    if isinstance(phrases, str) or not phrases or not all(phrases):
+        raise ValueError("give a list of one or more phrases, none of them empty")
+    return phrases
+
+
 def _bundles(spark: SparkSession, data_dir: DataDir, log_root: str | None, ingested: str | None = None) -> Logs:
     return Logs(spark, data_dir, log_root, ingested, BUNDLES_FOLDER)
 

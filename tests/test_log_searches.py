@@ -79,3 +79,28 @@ def test_a_search_for_a_rare_code_opens_only_candidates_and_files_not_yet_indexe
         spoil(*folder.glob(f"trace_log/*/day=2025-02-{day:02d}/*.parquet"))
     found = jobs.errors_after_scan(spark, "unused", ingested=str(folder))
     assert rows(found, "path", "code") == [("a", "0x80070008"), ("b", "0x80070583")]
+
+
+def test_a_second_search_loads_only_new_logs_and_tells_a_spreading_fault_from_a_repeated_one(spark, tmp_path):
+    def log(*messages: tuple[int, str]) -> bytes:
+        return "".join(f"{trace_line(text, date=f'02-{day:02d}-2025')}\r\n" for day, text in messages).encode()
+
+    def search(files: dict[str, bytes], *phrases: str) -> list[tuple]:
+        root = write_files(tmp_path / "logs", files)
+        spread = jobs.indexed_search_run(spark, "unused", str(tmp_path), phrases=phrases, log_root=root)
+        return rows(spread.withColumn("day", F.day("day")))
+
+    first = {"pc1/a.log": log((1, "Disk full"), (1, "DISK FULL"), (2, "disk full, access denied"), (9, "all is well"))}
+    assert search(first, "disk full") == [("disk full", 1, 2, 1, 1, 1), ("disk full", 2, 1, 1, 0, 1)]
+    spoil(tmp_path / "logs/pc1/a.log")
+    spoil(*tmp_path.glob("trace_log/*/day=2025-02-09/*.parquet"))
+    later = {"pc2/a.log": log((2, "Access denied"), (3, "Access denied")), "pc3/a.log": log((3, "Access denied"))}
+    assert search(later, "access denied") == [("access denied", 2, 2, 2, 2, 2), ("access denied", 3, 2, 2, 1, 3)]
+    assert spark.read.parquet(f"{tmp_path}/phrase_search/matches.parquet").count() == 4
+    assert not rows(jobs.trace_log_search(spark, "unused", phrases=["never logged"], ingested=str(tmp_path)))
+
+
+@pytest.mark.parametrize("phrases", [[], ["code", ""], "one text"])
+def test_a_search_needs_a_list_of_phrases(spark, tmp_path, phrases):
+    with pytest.raises(ValueError, match="phrases"):
+        jobs.indexed_search_run(spark, "unused", str(tmp_path), phrases=phrases)

@@ -166,6 +166,18 @@ def test_a_deep_tree_is_listed_level_by_level(spark, tmp_path, monkeypatch):
     assert rows(raw_files.FileTree(spark, str(tmp_path)).stored_files(), "stored_as") == [*zip(sorted(names))]
 
 
+def test_the_entries_of_a_crowded_folder_are_looked_up_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "CROWDED_FOLDER", 5)
+    files = {f"logs/{number} é.log": b"x" * number for number in range(40)} | {"logs/old/a.log": b"line"}
+    write_files(tmp_path, files)
+    (tmp_path / "logs/dangling").symlink_to(tmp_path / "nowhere")
+    stored = raw_files.FileTree(spark, str(tmp_path)).stored_files()
+    assert rows(stored, "stored_as", "stored_size") == sorted((name, len(content)) for name, content in files.items())
+    assert stored.selectExpr("input_file_name()").distinct().count() > 4
+    from_within = raw_files.FileTree(spark, f"{tmp_path}/logs").stored_files()
+    assert rows(from_within.selectExpr("'logs/' || stored_as", "stored_size", "modified_at")) == rows(stored)
+
+
 @pytest.mark.parametrize("member", [None, 0])
 def test_a_packed_file_is_read_in_a_fraction_of_its_size(tmp_path, member):
     content = b"a line that packs very well\r\n" * 2_000_000

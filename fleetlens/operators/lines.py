@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.ranking import newest
+from fleetlens.sources.sizing import tasks_for
 
 BLOCK_BITS = 13
 
@@ -18,6 +19,15 @@ def block_of_line() -> Column:
     return F.shiftright("line_no", BLOCK_BITS).alias("block")
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The rows without their copies, each with its ``block``.
+
+    A plain ``distinct`` would first hold all text of an input split in memory. Here blocks are dealt out before
+    any line is held, to a number of tasks that grows with the input. Neighbours stay together and compress well.
+    """
+    return lines.select("*", block_of_line()).repartition(tasks_for(lines), "path", "block").distinct()
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value instead of repeating its expression."""
     return rows.withColumn(name, F.explode(F.array(value)))

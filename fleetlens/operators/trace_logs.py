@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import matches, mentions, whole_number
 from fleetlens.functions.times import utc_text, utc_time
 from fleetlens.operators.joins import spread_join
-from fleetlens.operators.lines import block_of_line, computed_once, tail, written_length
+from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, tail, written_length
 from fleetlens.sources.scratch import staged
 
 OPENING, CLOSING = "<![LOG[", "]LOG]!>"
@@ -44,7 +44,8 @@ def parse_trace_lines(lines: DataFrame, mentioning: Sequence[str] | None = None)
     trace = _trace_lines(lines)
     broken = _join_across_blocks(staged(_join_within_blocks(_pieces(trace))))
     is_wanted = F.lit(True) if mentioning is None else mentions("text", *mentioning)
-    return parse_records(trace.where(is_wanted & _is_whole_record()).distinct().unionByName(broken.where(is_wanted)))
+    whole = distinct_lines(trace.where(is_wanted & _is_whole_record())).drop("block")
+    return parse_records(whole.unionByName(broken.where(is_wanted)))
 
 
 def unfinished_records(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.sources import folders
 from fleetlens.sources.scratch import staged
+from fleetlens.sources.sizing import tasks_for
 
 DAY = "day"
 # The folder, within a table, that lists the rows which a fuller version has replaced.
@@ -36,7 +37,7 @@ def append_new(
     load that stopped half way is completed by running it again. A caller that knows all its rows to be new
     spares the lookup with ``may_repeat``. Rows that agree with a row of ``retiring`` no longer count.
     """
-    spark, divisions, schema = rows.sparkSession, [*sections, period], rows.schema
+    spark, divisions, schema, tasks = rows.sparkSession, [*sections, period], rows.schema, tasks_for(rows)
     if retiring is not None:
         retiring.hint("rebalance").write.mode("append").parquet(f"{path}/{RETIRED}")
     if may_repeat and any("=" in name for name in folders.entry_names(spark, path)):
@@ -51,8 +52,11 @@ def append_new(
             outgrown = stored.join(offered, [*same_key, has_grown], "semi").select(*keys, grows_by)
             outgrown.hint("rebalance").write.mode("append").parquet(f"{path}/{SUPERSEDED}")
         rows = offered.join(stored, [*same_key, ~has_grown], "anti")
-    # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-    rows.hint("rebalance", *divisions).write.mode("append").partitionBy(*divisions).parquet(path)
+    # Either way a quiet day gets a file or two and a busy day is split. A task sorts all that it writes, and
+    # rebalancing goes by compressed bytes, so a large load is cut into ranges of equally many rows instead.
+    is_large = tasks > spark.sparkContext.defaultParallelism
+    rows = rows.repartitionByRange(tasks, *divisions, *keys) if is_large else rows.hint("rebalance", *divisions)
+    rows.write.mode("append").partitionBy(*divisions).parquet(path)
     return read_current(spark, path, schema)
 
 

@@ -45,3 +45,10 @@ def assert_dealt_out(entries, tasks: int) -> None:
 
 def test_trace_lines_are_dealt_out_before_their_copies_are_dropped(spark, fleet, tasks):
     assert_dealt_out(trace_logs.parse_trace_lines(read_table(spark, fleet, "log_lines")), tasks)
+
+
+def test_a_large_load_of_one_day_is_written_by_many_tasks_and_only_once(spark, fleet, tasks, tmp_path):
+    for _ in range(2):
+        assert_same_rows(jobs.trace_log_ingest(spark, fleet, f"{tmp_path}/out"), defined("trace_log_ingest", fleet))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/trace_log/section=*/*/*.parquet")]
+    assert sum(sizes) == LOGS * LINES and max(sizes) <= 3 * LOGS * LINES / tasks

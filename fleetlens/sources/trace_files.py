@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.trace_logs import ERROR, INFO, RECORD_FORMAT, record_text
 from fleetlens.sources import folders
+from fleetlens.sources.sizing import tasks_for
 
 # A log of up to 2**20 lines is never divided between files; a longer one runs on into the next file.
 UNDIVIDED_LINE_BITS = 20
@@ -24,7 +25,7 @@ def append_records(records: DataFrame, folder: str) -> str:
     """
     target = f"{folder}/{_run_name()}"
     (
-        records.repartitionByRange("path", F.shiftright("line_no", UNDIVIDED_LINE_BITS))
+        records.repartitionByRange(tasks_for(records), "path", F.shiftright("line_no", UNDIVIDED_LINE_BITS))
         .sortWithinPartitions("path", "line_no")
         .select("record")
         .write.text(target)

@@ -52,3 +52,11 @@ def test_a_large_load_of_one_day_is_written_by_many_tasks_and_only_once(spark, f
         assert_same_rows(jobs.trace_log_ingest(spark, fleet, f"{tmp_path}/out"), defined("trace_log_ingest", fleet))
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/trace_log/section=*/*/*.parquet")]
     assert sum(sizes) == LOGS * LINES and max(sizes) <= 3 * LOGS * LINES / tasks
+
+
+def test_many_records_are_printed_by_many_tasks_and_stay_in_order(spark, fleet, tasks, tmp_path):
+    printed = jobs.trace_log_write(spark, fleet, f"{tmp_path}/out")
+    texts = [file.read_text() for file in sorted(tmp_path.glob("out/trace_text/*/part-*"))]
+    assert len(texts) >= min(tasks, LOGS) // 2
+    assert "".join(texts) == "".join(f"{row.record}\n" for row in sorted(printed.collect()))
+    assert_same_rows(printed, defined("trace_log_write", fleet))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import matches, whole_number
 from fleetlens.functions.times import MINUTE, period_start, utc_date, utc_time
 from fleetlens.operators.joins import spread_join
-from fleetlens.operators.lines import block_of_line, computed_once, tail, written_length
+from fleetlens.operators.lines import block_of_line, computed_once, distinct_lines, tail, written_length
 from fleetlens.operators.totals import with_grand_total
 from fleetlens.sources.scratch import staged
 
@@ -40,7 +40,7 @@ def parse_web_lines(lines: DataFrame) -> DataFrame:
     """
     web = lines.where(F.col("log_type") == "web").select("path", "line_no", "host", "line")
     layouts = staged(_layouts(web))
-    entries = web.where((F.col("line") != "") & ~F.col("line").startswith("#")).distinct().select("*", block_of_line())
+    entries = distinct_lines(web.where((F.col("line") != "") & ~F.col("line").startswith("#")))
     is_governed = (
         (F.col("path") == F.col("header_path"))
         & (F.col("block") == F.col("header_block"))

@@ -95,11 +95,11 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 def is_export(head: Column) -> Column:
     """Whether the first bytes of a file, in any of the encodings, are the title on a line of its own."""
     encodings = {b"": "utf-8", UTF8_MARK: "utf-8"} | {mark: encoding for mark, (encoding, _) in UTF16_FORMS.items()}
-    title, line_feed, carriage_return = (
-        {mark: text.encode(encoding).hex() for mark, encoding in encodings.items()} for text in (TITLE, "\n", "\r")
-    )
-    forms = [rf"{mark.hex()}{title[mark]}(?:(?:{carriage_return[mark]})?{line_feed[mark]}|\z)" for mark in encodings]
-    return F.coalesce(F.lower(F.hex(head)).rlike(rf"\A(?:{'|'.join(forms)})"), F.lit(False))
+    is_titled = F.lit(False)
+    for mark, encoding in encodings.items():
+        alone, *ended = (F.lit(mark + f"{TITLE}{end}".encode(encoding)) for end in ("", "\n", "\r\n"))
+        is_titled |= (head == alone) | F.startswith(head, ended[0]) | F.startswith(head, ended[1])
+    return F.coalesce(is_titled, F.lit(False))
 
 
 def collected_exports(files: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's own readers skip names that start with '_' or '.', take all text for UTF-8 and cannot resume within
 a file. So tasks open the files through PyArrow, which reaches local and mounted folders, HDFS, S3, Google
-Cloud Storage and Azure. Nothing here holds more than a block and a line in memory.
+Cloud Storage and Azure. Nothing here holds more than a small archive, a block and a line in memory.
 """
 
 import codecs
@@ -12,6 +12,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, ExitStack, suppress
+from io import BytesIO
 from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile
 
@@ -25,6 +26,8 @@ COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 # Besides the storage's own errors, those of damaged, cut-off and encrypted archives.
 READ_ERRORS = (OSError, EOFError, ValueError, RuntimeError, BadZipFile, zlib.error, lzma.LZMAError)
 LINE_SEARCH_BYTES = 1 << 16
+# An archive up to this size is fetched in one read, instead of several for its directory and for each member.
+SMALL_ARCHIVE_BYTES = 1 << 20
 
 # Tasks carry this module's code, so executors need PyArrow but not this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,6 +59,7 @@ class Opener(AbstractContextManager):
             self._archives.clear()
             self._held.close()
             file = self._held.enter_context(self.store.open_input_file(self.top + stored_as))
+            file = BytesIO(file.read()) if file.size() <= SMALL_ARCHIVE_BYTES else file
             self._archives[stored_as] = self._held.enter_context(ZipFile(file))
         return self._archives[stored_as]
 

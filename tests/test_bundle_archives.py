@@ -1,9 +1,13 @@
 """All bundles here, including the damaged ones, are made up for the tests."""
 
+from unittest.mock import MagicMock
 from zipfile import ZIP_STORED, ZipFile, ZipInfo
 
+import pyarrow as pa
+
 from fleetlens.operators.registry_files import TITLE
 from fleetlens.plans.logs import archives, jobs
+from fleetlens.sources.file_access import Opener
 from fleetlens.sources.raw_files import FileTree
 from tests.support import at, published, rows, spoil, trace_line, write_files, zipped
 
@@ -79,3 +83,11 @@ def test_folders_in_an_archive_from_windows_may_be_separated_by_backslashes(spar
             entry.create_system = 0
             archive.writestr(entry, content)
     assert rows(FileTree(spark, str(tmp_path)).files(), "name", "head") == [(f"{folder(1)}/Logs/a.log", b"line")]
+
+
+def test_a_small_archive_is_fetched_in_one_read():
+    file, store = MagicMock(wraps=pa.BufferReader(zipped(FILES))), MagicMock()
+    store.open_input_file.return_value.__enter__.return_value = file
+    with Opener(store, "") as opener:
+        assert [opener.open("a.zip", member).read() for member in range(len(FILES))] == list(FILES.values())
+    assert file.read.call_count == 1

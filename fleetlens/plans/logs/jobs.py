@@ -77,7 +77,7 @@ def diagnostic_bundle_ingest(
     """
 
     def parse(lines: DataFrame) -> DataFrame:
-        return bundles.bundle_lines(lines).withColumn("raw_length", written_length("line"))
+        return staged(bundles.bundle_lines(lines).withColumn("raw_length", written_length("line")))
 
     folder = output_root(spark, output_dir, "diagnostic_bundle_ingest")
     table = _bundles(spark, data_dir, log_root).load_into(BUNDLE_TABLE, folder, parse, prefix=f"{BUNDLES_FOLDER}/")

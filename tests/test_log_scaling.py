@@ -64,3 +64,7 @@ def test_many_records_are_printed_by_many_tasks_and_stay_in_order(spark, fleet,
 
 def test_web_lines_are_dealt_out_before_their_copies_are_dropped(spark, fleet, tasks):
     assert_dealt_out(web_logs.parse_web_lines(read_table(spark, fleet, "log_lines")), tasks)
+
+
+def test_bundle_lines_are_dealt_out_before_their_copies_are_dropped(spark, fleet, tasks):
+    assert_dealt_out(bundles.bundle_lines(read_table(spark, fleet, "log_lines")), tasks)

@@ -68,3 +68,11 @@ def test_web_lines_are_dealt_out_before_their_copies_are_dropped(spark, fleet, t
 
 def test_bundle_lines_are_dealt_out_before_their_copies_are_dropped(spark, fleet, tasks):
     assert_dealt_out(bundles.bundle_lines(read_table(spark, fleet, "log_lines")), tasks)
+
+
+def test_no_step_of_learning_templates_holds_the_lines_of_a_split(spark, fleet, monkeypatch):
+    plans, stage = [], message_templates.staged
+    monkeypatch.setattr(message_templates, "staged", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    (found,) = jobs.trace_message_templates(spark, fleet).collect()
+    assert (found.template, found.records, found.devices_affected) == ("Step <*> failed with <*>", LOGS * LINES, LOGS)
+    assert plans and not any(map(HOLDS_ITS_SPLIT.search, plans))

@@ -9,6 +9,9 @@ first word and number of words have the same *shape*. At each place of a shape,
   other words.
 
 Anything else, such as a user name, is a parameter. Only shares decide, so repeating the input changes nothing.
+
+Staged tables are left-joined even where every row has a match. Their files are so well compressed that in an inner
+join Spark may take them for small, broadcast them and leave all their rows to one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -58,7 +61,7 @@ def learn_templates(messages: DataFrame) -> DataFrame:
     fits = F.col("records") / F.col("in_context") >= CONTEXT_SHARE
     is_shared = F.col("first_machine") != F.col("last_machine")
     frequencies = (
-        spread_join(words, contexts, "context")
+        spread_join(words, contexts, "context", "left")
         .groupBy("shape", "place", "word")
         .agg(
             F.sum("records").alias("records"),
@@ -109,7 +112,7 @@ def rank_templates(records: DataFrame) -> DataFrame:
     )
     totals = [*[F.sum(c).alias(c) for c in ("records", "warnings", "errors")], F.max("last_seen").alias("last_seen")]
     templates = staged(
-        spread_join(per_device, learn_templates(messages), "message_id")
+        spread_join(per_device.dropna(subset="message_id"), learn_templates(messages), "message_id", "left")
         .groupBy("template", "machine")
         .agg(*totals)
         .groupBy("template")

@@ -212,7 +212,9 @@ def _join_across_blocks(pieces: DataFrame) -> DataFrame:
         .where(continues & F.col("first_is_open"))
         .select("path", "line_no", "first_no")
     )
-    rests = pieces.join(owners, ["path", "line_no"]).groupBy("path", "first_no").agg(_joined_text().alias("rest"))
+    # Tasks hold the line numbers and stream the text, which Spark would otherwise broadcast by its compressed size.
+    owned = pieces.where(continues).join(owners.hint("shuffle_hash"), ["path", "line_no"])
+    rests = owned.groupBy("path", "first_no").agg(_joined_text().alias("rest"))
     return (
         pieces.where("is_open")
         .join(rests.withColumnRenamed("first_no", "line_no"), ["path", "line_no"], "left")

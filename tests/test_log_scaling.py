@@ -8,14 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.operators import bundles, message_templates, trace_logs, web_logs
+from fleetlens.operators.lines import BLOCK_BITS
 from fleetlens.plans.logs import jobs
 from fleetlens.sources import sizing
 from fleetlens.sources.tables import read_table
-from tests.support import assert_same_rows, defined, log_lines, plan_of, trace_line, write_fleet
+from tests.support import assert_same_rows, defined, log_lines, plan_of, rows, table, trace_line, write_fleet
 
 LOGS, LINES = 300, 10
 # Plans read from the top, so this is an aggregate over whole lines that runs before their shuffle.
 HOLDS_ITS_SPLIT = re.compile(r"Exchange .*\n.*HashAggregate\(keys=\[path#\d+, line_no#\d+L, .*(text|line)#\d+")
+# A broadcast of stored rows as they are read, with no aggregate in between.
+BROADCASTS_A_TABLE = re.compile(r"BroadcastExchange .*\n(.*(Filter|Project|Generate|ColumnarToRow).*\n)*.*FileScan")
 
 
 @pytest.fixture
@@ -76,3 +79,30 @@ def test_no_step_of_learning_templates_holds_the_lines_of_a_split(spark, fleet,
     (found,) = jobs.trace_message_templates(spark, fleet).collect()
     assert (found.template, found.records, found.devices_affected) == ("Step <*> failed with <*>", LOGS * LINES, LOGS)
     assert plans and not any(map(HOLDS_ITS_SPLIT.search, plans))
+
+
+def test_no_step_of_ranking_templates_hands_one_task_the_rows_of_all_devices(spark, monkeypatch):
+    plans, stage = [], message_templates.staged
+    monkeypatch.setattr(message_templates, "staged", lambda step: plans.append(plan_of(step)) or stage(step))
+    records = spark.range(3 * LOGS).selectExpr(
+        "concat('pc', id div 3) AS host",
+        "CASE id % 3 WHEN 0 THEN concat('Step ', id, ' failed') WHEN 1 THEN '' END AS message",
+        "if(id % 3 = 1, 1, 3) AS severity",
+        "current_timestamp() AS local_ts",
+    )
+    assert rows(message_templates.rank_templates(records), "rank", "template", "devices_affected", "records") == [
+        (None, "", 0, LOGS),
+        (1, "Step <*> failed", LOGS, LOGS),
+    ]
+    assert plans and not any(map(BROADCASTS_A_TABLE.search, plans))
+
+
+def test_records_are_joined_across_blocks_without_handing_every_task_their_text(spark):
+    messages = {f"bundles/pc{number}-2025-02-25-10-30/a.log": "Two\nlines" for number in range(LOGS * LINES)}
+    messages["long.log"] = "Stack:" + "\n at step" * (2 << BLOCK_BITS)
+    lines = []
+    for path, message in messages.items():
+        lines += log_lines(path, ["stray", *trace_line(message).split("\n")], "trace")
+    records = trace_logs.trace_records(table(spark, "log_lines", lines))
+    assert sorted((record.path, record.message) for record in records.collect()) == sorted(messages.items())
+    assert not BROADCASTS_A_TABLE.search(plan_of(records))

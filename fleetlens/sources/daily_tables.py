bundle_archive_run: pass parsed rows to their tables once

Symptom: a load read its list of files and its parsed rows over and over, and ran the join before each of its four table writes twice.
Evidence: on 0.05 GB it read 15,461,970 rows in 77 stages, with 41 scans that return rows, and shuffled 788 MB written, 937 MB read; the file list was scanned 7 times, and sampling for ranges repeated 4 joins.
Fix: files and parsed rows are staged in divisions so a step reads only its own, tags come from the file's name instead of a join, and a large write is cut by the index's counts per day instead of a sample.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3217 -> 2956 s, shuffle 8.24 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.48 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 780 -> 411 MB; at 6 GB of input CPU 14564 -> 13412 s, shuffle 50.45 -> 37.70 GB, spill 6.94 -> 8.49 GB, read 31.65 -> 21.22 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 2030 -> 1376 MB; with hot keys, at 1 GB of input CPU 2335 -> 2602 s, shuffle 8.00 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.41 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 780 -> 453 MB.

@@ -27,6 +27,7 @@ def append_new(
     may_repeat: bool = True,
     retiring: DataFrame | None = None,
     also_sought_in: Column | None = None,
+    is_dealt: bool = False,
 ) -> DataFrame:
     """Append the rows that the table does not have yet, and return the whole table.
 
@@ -36,6 +37,7 @@ def append_new(
     first loaded: then it supersedes the stored row. Since the table itself is the record of what was loaded, a
     load that stopped half way is completed by running it again. A caller that knows all its rows to be new
     spares the lookup with ``may_repeat``. Rows that agree with a row of ``retiring`` no longer count.
+    A load that ``is_dealt`` out to tasks already is written by those tasks, unless it has to be looked up first.
     """
     spark, divisions, schema, tasks = rows.sparkSession, [*sections, period], rows.schema, tasks_for(rows)
     if retiring is not None:
@@ -51,11 +53,12 @@ def append_new(
         if grows_by:
             outgrown = stored.join(offered, [*same_key, has_grown], "semi").select(*keys, grows_by)
             outgrown.hint("rebalance").write.mode("append").parquet(f"{path}/{SUPERSEDED}")
-        rows = offered.join(stored, [*same_key, ~has_grown], "anti")
-    # Either way a quiet day gets a file or two and a busy day is split. A task sorts all that it writes, and
-    # rebalancing goes by compressed bytes, so a large load is cut into ranges of equally many rows instead.
-    is_large = tasks > spark.sparkContext.defaultParallelism
-    rows = rows.repartitionByRange(tasks, *divisions, *keys) if is_large else rows.hint("rebalance", *divisions)
+        rows, is_dealt = offered.join(stored, [*same_key, ~has_grown], "anti"), False
+    if not is_dealt:
+        # Either way a quiet day gets a file or two and a busy day is split. A task sorts all that it writes, and
+        # rebalancing goes by compressed bytes, so a large load is cut into ranges of equally many rows instead.
+        is_large = tasks > spark.sparkContext.defaultParallelism
+        rows = rows.repartitionByRange(tasks, *divisions, *keys) if is_large else rows.hint("rebalance", *divisions)
     rows.write.mode("append").partitionBy(*divisions).parquet(path)
     return read_current(spark, path, schema)
 

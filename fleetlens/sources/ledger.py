@@ -67,7 +67,7 @@ class Ledger:
         """
 
         def record(files: DataFrame) -> None:
-            failed = files.dropna(subset="reason").select("name", "stored_as", "reason")
+            failed = files.where("reason IS NOT NULL").select("name", "stored_as", "reason")
             is_retried = F.col("reason").startswith(CANNOT_READ)
             loaded = stored.join(failed.where(is_retried), "stored_as", "anti")
             still_refused = self.unreadable().where(~is_retried).join(stored, "stored_as", "anti")

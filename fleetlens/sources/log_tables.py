@@ -1,7 +1,9 @@
 """The growing tables (see ``daily_tables``) that parsed logs are loaded into."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,16 @@ from fleetlens.functions.times import utc_date
 from fleetlens.operators.joins import spread_join
 from fleetlens.sources.daily_tables import DAY, append_new, read_current
 from fleetlens.sources.scratch import staged
+from fleetlens.sources.sizing import tasks_for
 
 LINE_KEY = ("path", "line_no")
+# A task sorts the rows that it writes, and this many take some tens of megabytes.
+ROWS_PER_TASK = 100_000
+# Runs of 2**8 neighbouring lines are written together, so that they compress well.
+LINE_RUN_BITS = 8
+
+# The number of rows on each day, by its days since 1970; under None, those without a day.
+DailyRows = Mapping[int | None, int]
 
 
 @dataclass(frozen=True)
@@ -35,16 +45,26 @@ class LogTable:
         return DataType.fromDDL(self.columns).names
 
     def add(
-        self, rows: DataFrame, folder: str, may_repeat: bool = True, retiring: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        folder: str,
+        may_repeat: bool = True,
+        retiring: DataFrame | None = None,
+        daily_rows: DailyRows | None = None,
     ) -> DataFrame:
-        """Offer rows to the table in the folder, as to ``append_new``, and return the offered rows."""
+        """Offer rows to the table in the folder, as to ``append_new``, and return the offered rows.
+
+        A caller that has counted the ``daily_rows`` spares a large load the pass that samples it.
+        """
         rows = rows if "generation" in rows.columns else rows.withColumn("generation", F.lit(0))
         filed = rows = rows.withColumn(DAY, utc_date(self.time))
         if self.has_quarantine:
             rows = staged(rows)
             filed = _with_sections(rows)
+        tasks = max(tasks_for(rows), ceil(sum(daily_rows.values()) / ROWS_PER_TASK)) if daily_rows else 0
+        is_dealt = tasks > rows.sparkSession.sparkContext.defaultParallelism
         append_new(
-            filed,
+            _dealt_by_day(filed, self.keys, daily_rows, tasks) if is_dealt else filed,
             f"{folder}/{self.name}",
             [*self.keys, "generation"],
             sections=["section"] if self.has_quarantine else [],
@@ -52,6 +72,7 @@ class LogTable:
             may_repeat=may_repeat,
             retiring=retiring,
             also_sought_in=_named_day() if self.has_quarantine else None,
+            is_dealt=is_dealt,
         )
         return rows
 
@@ -67,6 +88,17 @@ class LogTable:
         return (rows if where is None else rows.where(where)).select(*self.names)
 
 
+def _dealt_by_day(rows: DataFrame, keys: Sequence[str], daily_rows: DailyRows, tasks: int) -> DataFrame:
+    """Lay the days end to end and cut them into equal shares, so quiet days share a task and a busy day is split."""
+    days = sorted(daily_rows.keys() - {None})
+    sizes = [daily_rows.get(day, 0) for day in (None, *days)]
+    starts = list(accumulate(sizes, initial=0))
+    nth = F.zeroifnull(F.array_position(F.lit(days), F.unix_date(DAY))).cast("int")
+    run = [F.shiftright(key, LINE_RUN_BITS) if key == "line_no" else key for key in keys]
+    place = F.lit(starts)[nth] + F.pmod(F.xxhash64(*run), F.lit(sizes)[nth])
+    return rows.repartitionById(tasks, (place / sum(sizes) * tasks).cast("int"))
+
+
 def _with_sections(rows: DataFrame) -> DataFrame:
     """File a bad row where a later load will look for it.
 

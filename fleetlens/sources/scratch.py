@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fleetlens.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _scope: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
 
@@ -110,6 +111,17 @@ def store_and_tally(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, d
     return staged(rows.observe(counter, *counts)), counter.get
 
 
+@contextmanager
+def open_writers(spark: SparkSession, count: int) -> Iterator[None]:
+    """Within the block, a task writes up to ``count`` divisions of a table at once instead of sorting its rows."""
+    before = spark.conf.get(OPEN_WRITERS_SETTING)
+    spark.conf.set(OPEN_WRITERS_SETTING, count + 1)  # Spark turns to sorting as soon as it reaches the limit.
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_WRITERS_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that do not depend on each other at the same time, in the caller's scope, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -4,12 +4,14 @@ from unittest.mock import MagicMock
 from zipfile import ZIP_STORED, ZipFile, ZipInfo
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from fleetlens.operators.registry_files import TITLE
 from fleetlens.plans.logs import archives, jobs
+from fleetlens.sources import log_tables
 from fleetlens.sources.file_access import Opener
 from fleetlens.sources.raw_files import FileTree
-from tests.support import at, published, rows, spoil, trace_line, write_files, zipped
+from tests.support import at, plan_of, published, rows, spoil, trace_line, write_files, zipped
 
 EXPORT = f'{TITLE}\r\n\r\n[HKEY_LOCAL_MACHINE\\Soft]\r\n"Level"=dword:00000010\r\nstray\r\n'
 FILES = {
@@ -68,6 +70,43 @@ def test_damage_is_reported_and_the_rest_is_loaded_until_a_sound_copy_comes(spar
     assert load(mended) == [("PC1", "long", 9001), ("PC1", "short", 2), ("PC2", "x", 1)]
 
 
+def test_a_large_load_is_shared_out_evenly_without_sampling_or_joining_its_rows(spark, tmp_path, monkeypatch):
+    def recording(offered, path, *arguments, **options):
+        plans[path.rpartition("/")[2]] = plan_of(offered)
+        return append(offered, path, *arguments, **options)
+
+    plans, append, per_task = {}, log_tables.append_new, 4000
+    busy = 2 * per_task * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(log_tables, "append_new", recording)
+    monkeypatch.setattr(log_tables, "ROWS_PER_TASK", per_task)
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", MagicMock(side_effect=AssertionError("sampled")))
+    root = write_files(tmp_path / "in", bundle(1) | bundle(2, {"busy": b"line\n" * busy}))
+    jobs.bundle_archive_run(spark, "unused", str(tmp_path), bundle_root=root)
+
+    for table in (archives.REGISTRY_VALUES, archives.TRACE_RECORDS, archives.QUARANTINE):
+        assert "Join" not in plans[table.name] and "PartitionFilters: []" not in plans[table.name]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("bundle_text_lines/day=*/*.parquet")]
+    assert sum(sizes) == busy + 3 and max(sizes) <= 2 * per_task and len(sizes) <= busy / per_task + 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_rows_keep_their_tags_in_odd_folders_and_when_their_file_is_replaced(spark, tmp_path, monkeypatch):
+    def load(contents: dict[str, bytes]) -> None:
+        jobs.bundle_archive_run(spark, "unused", str(tmp_path), bundle_root=write_files(tmp_path / "in", contents))
+
+    monkeypatch.setattr("fleetlens.sources.sizing.STORED_BYTES_PER_TASK", 1000)
+    origins = {folder(1): ("PC1", at("2025-02-01 10:30")), "pc2-2025-02-30-10-30": (None, None), "x": (None, None)}
+    load({f"{name}/{file}": content for name in origins for file, content in FILES.items()})
+    longer = {"Logs/setup.txt": b"\n" + FILES["Logs/setup.txt"], "Settings.txt": f"{EXPORT}\r\n".encode("utf-16")}
+    load({f"x/{file}": content for file, content in longer.items()})
+
+    held = [["Settings.txt"], ["Logs/setup.txt"], ["Report.log"] * 3, ["Logs/setup.txt", "Settings.txt", "Torn.txt"]]
+    for table, files in zip(TABLES, held, strict=True):
+        found = rows(table.read(spark, str(tmp_path)), "folder", "file", "machine", "collected_at")
+        assert found == [(name, file, *origin) for name, origin in origins.items() for file in files]
+    assert rows(archives.TRACE_RECORDS.read(spark, str(tmp_path)), "line_no") == [(2,), (2,), (3,)]
+
+
 def test_the_lines_of_a_zipped_bundle_are_those_of_its_folder(spark, tmp_path):
     unpacked, packed = (
         rows(jobs.diagnostic_bundle_ingest(spark, "unused", log_root=write_files(tmp_path / name, files)))

device_timeline: sort globally only the events of busy machines

Symptom: every event was stored twice, read five times and shuffled twice only to get its number within its machine.
Evidence: on 0.08 GB it read 33,220,350 rows, 20,981,330 of them to number 4,196,266 events; 606 MB shuffled, 0.78 GB of disk, 952 CPU s a GB, largest task 118 MB, 17 scans in 34 stages.
Fix: one count finds the machines that fill over a quarter of a shuffle partition; only their events take the global sort, which still spreads them over tasks, and all others are numbered by a window in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1009 -> 991 s, shuffle 4.82 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.77 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 404 -> 400 MB; at 6 GB of input CPU 5447 -> 4128 s, shuffle 37.68 -> 28.26 GB, spill 2.22 -> 2.10 GB, read 28.63 -> 19.25 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 1046 -> 960 s, shuffle 4.91 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 4.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 400 MB.

@@ -1,20 +1,23 @@
 """What the site has heard from each device: whether its agent is well, and all its events in order."""
 
 from datetime import datetime, timedelta
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import is_true, trimmed
 from fleetlens.functions.times import instant
 from fleetlens.operators.joins import spread_join
 from fleetlens.operators.numbering import numbered
-from fleetlens.sources.scratch import staged
+from fleetlens.sources.scratch import staged, store_and_count
 
 SILENT_HOURS, STALE_HOURS = 168, 720
 # What has to be done about each verdict other than 'HEALTHY'.
 WORK_LISTS = {"NO_AGENT": "install_agent", "SILENT": "repair_agent", "INVENTORY_STALE": "resend_inventory"}
 EVENT_COLUMNS = ("ts", "source", "ref", "code", "detail")
+# A machine is busy if its events fill more than this share of a shuffle partition.
+BUSY_SHARE = 0.25
 
 
 def sole_holders(devices: DataFrame) -> DataFrame:
@@ -68,8 +71,7 @@ def timeline(
     """The events of each ``machine`` name in UTC, numbered by ``seq``. Stages its steps.
 
     An event has its ``source``, a ``ref`` that finds it there, a ``code`` and a ``detail``. A request belongs to
-    the only device that has its address. Events are numbered in one global sort, so a busy machine is spread
-    over many tasks.
+    the only device that has its address.
     """
     line = "concat(path, ':', line_no)"
     traced = records.selectExpr(
@@ -94,6 +96,29 @@ def timeline(
         .select(F.upper(trimmed("name")).alias("machine"), *EVENT_COLUMNS)
         .where("machine <> '' AND ts IS NOT NULL")
     )
-    in_order = numbered(staged(events), "place", "machine", *EVENT_COLUMNS)
-    firsts = in_order.groupBy("machine").agg(F.min("place").alias("first"))
-    return spread_join(in_order, firsts, "machine").selectExpr("machine", "place - first + 1 AS seq", *EVENT_COLUMNS)
+    events, total = store_and_count(staged, events)
+    busy = _busy_machines(events, total)
+    is_busy = F.col("machine").isin(list(busy))
+    return _numbered_by_machine(events.where(~is_busy)).union(_numbered_across_tasks(events.where(is_busy), busy))
+
+
+def _busy_machines(events: DataFrame, total: int) -> dict[str, int]:
+    """The number of events of each machine that has too many for one task; a few per shuffle partition at most."""
+    most = BUSY_SHARE * total / int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dict(events.groupBy("machine").count().where(F.col("count") > most).collect())
+
+
+def _numbered_by_machine(events: DataFrame) -> DataFrame:
+    """Number each machine's events in one task, which takes a single pass."""
+    seq = F.row_number().over(Window.partitionBy("machine").orderBy(*EVENT_COLUMNS))
+    return events.select("machine", seq.cast("long").alias("seq"), *EVENT_COLUMNS)
+
+
+def _numbered_across_tasks(events: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Number the events of machines of known ``sizes`` in a global sort, which spreads each over many tasks."""
+    # The sort goes over its input twice, so the rows are first gathered from among those of the other machines.
+    in_order = numbered(events.hint("rebalance", "machine"), "place", "machine", *EVENT_COLUMNS)
+    names = sorted(sizes)
+    firsts = F.lit(list(accumulate(map(sizes.get, names), initial=0)))
+    first = F.element_at(firsts, F.array_position(F.lit(names), F.col("machine")).cast("int"))
+    return in_order.select("machine", (F.col("place") - first + 1).alias("seq"), *EVENT_COLUMNS)

@@ -3,13 +3,24 @@ from datetime import timedelta
 
 import pytest
 
-from fleetlens.operators import calendars, overloads
+from fleetlens.operators import calendars, device_activity, overloads
 from fleetlens.operators.coverage import NEEDING_ATTENTION, STANDINGS
 from fleetlens.operators.membership import ROOT_COLLECTION
 from fleetlens.plans.deployments.jobs import deployment_coverage_run
 from fleetlens.plans.health import jobs
 from tests import models
-from tests.support import at, log_lines, published, rows, stored_rows, table, trace_line, write_fleet
+from tests.support import (
+    assert_same_rows,
+    at,
+    defined,
+    log_lines,
+    published,
+    rows,
+    stored_rows,
+    table,
+    trace_line,
+    write_fleet,
+)
 
 WINDOWS = """
     machine_id BIGINT, window_type INT, start_time TIMESTAMP, duration_minutes INT, recurrence STRING, period INT,
@@ -58,6 +69,33 @@ def test_health_verdicts_work_lists_and_the_timeline_of_a_small_site(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize("flood, busy", [(0, []), (1000, [("PC1",), ("ÄPFEL",)])])
+def test_only_the_timelines_of_busy_machines_take_a_global_sort(spark, tmp_path, monkeypatch, flood, busy):
+    def recording(events, *arguments):
+        globally_sorted.extend(rows(events.select("machine").distinct()))
+        return number(events, *arguments)
+
+    # Made up for the test: shared, blank and missing names, ties in time, nulls and copies.
+    names = ["pc1", " PC1", "pc2", "Pc2 ", " ", None, "äpfel", *(f"quiet{n}" for n in range(300))]
+    devices = [{"machine_id": n, "name": name} for n, name in enumerate(names)]
+    senders, noon = [*range(len(names) + 1), None, *[0, 6] * flood], at("2025-02-25 12:00")
+    messages = [{"record_id": n, "kind": "status", "machine_id": one, "ts": noon} for n, one in enumerate(senders)]
+    results = [
+        {"machine_id": n, "assignment_id": "a", "ci_id": 1, "last_message_time": time, "state": state}
+        for n in range(7)
+        for time, state in [(noon, 1000), (noon, None), (None, 1000)]
+    ]
+    lines = log_lines("t", [trace_line("m")], "trace", host="pc3")
+    tables = {"site_messages": messages * 2, "deployment_results": results * 2, "log_lines": lines * 2}
+    data_dir = write_fleet(tmp_path, devices=devices, **tables)
+
+    globally_sorted, number = [], device_activity.numbered
+    monkeypatch.setattr(device_activity, "numbered", recording)
+    timeline = jobs.device_timeline(spark, data_dir)
+    assert_same_rows(timeline, defined("device_timeline", data_dir))
+    assert globally_sorted == busy and dict(timeline.dtypes)["seq"] == "bigint"
+
+
 def test_every_kind_of_recurrence_in_a_leap_february(spark):
     cases = {
         ("2024-01-31 23:00", 120, "NONE", None, None, None, None): ["01 00:00"],

registry_export_ingest: shuffle each export once, as decoded text

Symptom: a load shuffled its exports as raw UTF-16 to drop copies, and then shuffled every parsed value again to write it.
Evidence: 5 MB of exports made 56 MB of shuffle written and 56 MB read, 25 MB for files and 31 MB for values; 0.06 GB of disk, largest task 169 MB.
Fix: files are decoded before their shuffle and a first load is written by the tasks that parse it; to keep those tasks small, blank lines skip the window, the write does not sort and a task takes half the bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 350 s, shuffle 0.58 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 679 -> 377 MB; at 6 GB of input CPU 2774 -> 1808 s, shuffle 3.49 -> 0.99 GB, spill 8.92 -> 0.00 GB, read 0.69 -> 0.79 GB, longest task 55 -> 44 s, peak JVM execution memory of a task 2064 -> 856 MB; with hot keys, at 1 GB of input CPU 577 -> 519 s, shuffle 0.58 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 679 -> 377 MB.

@@ -42,29 +42,34 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     A line that is no entry is 'MALFORMED' and an entry without a good key line above it has 'NO_KEY'; both
     keep their ``raw_text``. A file that is not valid text gives one 'UNREADABLE' row with its ``raw_content``.
-    Files are shuffled once, to drop copies, and their lines are not shuffled at all.
+    Files are shuffled once, to drop copies, and their lines are not shuffled at all. They are decoded first,
+    which about halves those in UTF-16.
     """
-    files = computed_once(newest(exports, per=["export_id"], by=["snapshot_id"]), "text", _decoded(F.col("content")))
+    decoded = computed_once(exports, "text", _decoded(F.col("content")))
+    decoded = decoded.withColumn("raw_content", F.when(F.isnull("text"), F.col("content")))
+    files = newest(decoded, per=["export_id"], by=["snapshot_id"])
     in_order = Window.partitionBy("export_id").orderBy("place")
     line, raw = F.col("line"), F.col("raw_text")
+    joined = F.when(raw.contains("\n"), F.regexp_replace(raw, CONTINUATION, "")).otherwise(raw)
     extra_lines = F.length(raw) - F.length(F.replace(raw, F.lit("\n")))
+    # The window holds a task's lines, so it gets neither blank lines nor a second, joined copy of the others.
     lines = (
         files.select(
             "export_id",
             "snapshot_id",
             "file_name",
-            F.when(F.isnull("text"), F.col("content")).alias("raw_content"),
+            "raw_content",
             F.posexplode_outer(F.split("text", LINE_END)).alias("place", "raw_text"),
         )
-        .withColumn("line", F.when(raw.contains("\n"), F.regexp_replace(raw, CONTINUATION, "")).otherwise(raw))
+        .where(raw.isNull() | ~raw.isin("", TITLE))
         .withColumns(
             {
-                "line_no": F.coalesce(F.sum(1 + extra_lines).over(in_order) - extra_lines, F.lit(0)),
-                "heading": F.last(F.when(line.startswith("["), line), ignorenulls=True).over(in_order),
+                "line_no": F.coalesce(F.col("place") + 1 + F.sum(extra_lines).over(in_order) - extra_lines, F.lit(0)),
+                "heading": F.last(F.when(raw.startswith("["), joined), ignorenulls=True).over(in_order),
             }
         )
-        .where(line.isNull() | ~(line.isin("", TITLE) | line.startswith(";") | _is_key(line)))
     )
+    lines = computed_once(lines, "line", joined).where(line.isNull() | ~(line.startswith(";") | _is_key(line)))
     error = F.when(line.isNull(), "UNREADABLE").when(~matches(line, ENTRY), "MALFORMED")
     lines = computed_once(lines, "error", error.when(~_is_key(F.coalesce("heading", F.lit(""))), "NO_KEY"))
     is_good = F.col("error").isNull()

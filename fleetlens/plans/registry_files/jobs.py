@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import registry_files
 from fleetlens.sources.daily_tables import append_new
 from fleetlens.sources.raw_files import FileTree
-from fleetlens.sources.scratch import output_folder
+from fleetlens.sources.scratch import open_writers, output_folder
+from fleetlens.sources.sizing import halved_tasks
 from fleetlens.sources.tables import DataDir, read_table
 
 # An export is known by its title, whatever its name. Files with these names count even if the title is damaged.
@@ -14,6 +15,8 @@ EXPORT_FILE_PATTERN = r"(?i)(?:\.reg|(?:\A|/)RegKey_[^/]*\.txt)\z"
 # Runs of this many neighbouring snapshot ids are stored together, so a load looks into few divisions.
 SNAPSHOT_RUN_BITS = 16
 DIVISIONS = 1024
+# A task writes a file per section and division. It sorts its values only if it has more files than this.
+OPEN_FILES = 64
 
 
 def registry_export_ingest(
@@ -30,14 +33,17 @@ def registry_export_ingest(
     }
     values = registry_files.parse_exports(_exports(spark, data_dir, bundle_root)).withColumns(filing)
     output = output_folder(spark, output_dir, "registry_values")
-    table = append_new(values, output, ["export_id", "line_no"], sections=["section"], period="division")
+    # Values stay in the task that parsed them. Exports are shuffled at half their size, so tasks take half the bytes.
+    with halved_tasks(spark), open_writers(spark, OPEN_FILES):
+        table = append_new(values, output, ["export_id", "line_no"], ["section"], period="division", is_dealt=True)
     return table.drop("raw_text", "raw_content", *filing)
 
 
 def registry_changes(spark: SparkSession, data_dir: DataDir, *, bundle_root: str | None = None) -> DataFrame:
     """List the registry values that were added, removed or changed on a device between two collections."""
     values = registry_files.parse_exports(_exports(spark, data_dir, bundle_root))
-    return registry_files.registry_changes(values, read_table(spark, data_dir, "device_snapshots"))
+    with halved_tasks(spark):
+        return registry_files.registry_changes(values, read_table(spark, data_dir, "device_snapshots"))
 
 
 def _exports(spark: SparkSession, data_dir: DataDir, bundle_root: str | None) -> DataFrame:

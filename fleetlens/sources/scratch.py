@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources import folders
+from fleetlens.sources.settings import changed_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
@@ -114,12 +115,9 @@ def store_and_tally(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, d
 @contextmanager
 def open_writers(spark: SparkSession, count: int) -> Iterator[None]:
     """Within the block, a task writes up to ``count`` divisions of a table at once instead of sorting its rows."""
-    before = spark.conf.get(OPEN_WRITERS_SETTING)
-    spark.conf.set(OPEN_WRITERS_SETTING, count + 1)  # Spark turns to sorting as soon as it reaches the limit.
-    try:
+    # Spark turns to sorting as soon as it reaches the limit.
+    with changed_setting(spark, OPEN_WRITERS_SETTING, lambda _: count + 1):
         yield
-    finally:
-        spark.conf.set(OPEN_WRITERS_SETTING, before)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -4,16 +4,23 @@ Spark sizes scans and shuffles by compressed bytes. Log text takes twenty times
 so a step that sorts or hashes whole lines names its own number of tasks.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from math import ceil
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.sources import folders
+from fleetlens.sources.settings import changed_setting
 
 STORED_BYTES_PER_TASK = 4 << 20
 # The size of a table of more files is estimated from this many.
 MEASURED_FILES = 128
+TASK_SIZE_SETTINGS = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -22,3 +29,13 @@ def tasks_for(rows: DataFrame) -> int:
     sizes = [folders.size(spark, unquote(file)) for file in files[:: ceil(len(files) / MEASURED_FILES) or 1]]
     stored = sum(sizes) * len(files) / max(len(sizes), 1)
     return max(spark.sparkContext.defaultParallelism, ceil(stored / STORED_BYTES_PER_TASK))
+
+
+@contextmanager
+def halved_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark gathers half as many shuffled bytes into a task. For shuffles that it plans itself."""
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with ExitStack() as changes:
+        for setting in TASK_SIZE_SETTINGS:
+            changes.enter_context(changed_setting(spark, setting, lambda size: ceil(in_bytes(size) / 2)))
+        yield

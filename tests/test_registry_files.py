@@ -3,13 +3,16 @@
 import codecs
 import re
 from collections import defaultdict
+from contextlib import ExitStack
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetlens.operators.registry_files import TITLE, parse_exports
 from fleetlens.plans.registry_files import jobs
-from tests.support import at, rows, stored_rows, table, write_files, write_fleet, zipped
+from fleetlens.sources.sizing import TASK_SIZE_SETTINGS, halved_tasks
+from tests.support import at, configured, plan_of, rows, stored_rows, table, write_files, write_fleet, zipped
 
 STRING = r'"((?:[^"\\]|\\["\\])*)"'
 HEX = "[0-9a-fA-F]"
@@ -110,6 +113,37 @@ def test_jobs_equal_reading_line_by_line(spark, request, fleet):
         assert len(found) == len(expected) and set(found) == expected and bool(found) == (fleet != "empty_fleet")
 
 
+def test_a_first_load_shuffles_only_decoded_files_and_keeps_one_per_id(spark, tmp_path, monkeypatch):
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    text, later = f'{TITLE}\r\n\r\n; a,\\\r\n b\r\n[K,\\\r\n  L]\r\n\r\n@=hex:0a,\\\r\n  0b\r\n\r\n"n"="v"', 1 << 20
+    files = [(1, 3, b"old"), (1, None, b"old"), (1, later, text.encode("utf-16")), (2, None, None), (3, 3, b"")]
+    exports = [dict(zip(("export_id", "snapshot_id", "content"), file, strict=True)) for file in files]
+    data_dir = write_fleet(tmp_path / "in", registry_exports=exports * 2)
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    for _ in range(2):
+        loaded = jobs.registry_export_ingest(spark, data_dir, str(tmp_path / "out"))
+        assert rows(loaded, "export_id", "snapshot_id", "line_no", "path", "value", "error") == [
+            (1, later, 8, "K,L", "0a0b", None),
+            (1, later, 11, "K,L", "v", None),
+            (2, None, 0, None, None, "UNREADABLE"),
+        ]
+    after_shuffle, before_shuffle = plans[0].split("Exchange")
+    assert "UTF-16" in before_shuffle and "UTF-16" not in after_shuffle
+
+
+def test_tasks_are_halved_once_until_the_last_of_overlapping_jobs_ends(spark):
+    with configured(spark, dict.fromkeys(TASK_SIZE_SETTINGS, "2k")), ExitStack() as earlier_job:
+        earlier_job.enter_context(halved_tasks(spark))
+        with halved_tasks(spark):
+            earlier_job.close()
+            assert set(map(spark.conf.get, TASK_SIZE_SETTINGS)) == {"1024"}
+        assert set(map(spark.conf.get, TASK_SIZE_SETTINGS)) == {"2k"}
+
+
 def test_collected_files_find_their_snapshot_are_quarantined_and_load_once(spark, tmp_path):
     files = {
         "pc1-2025-02-01-10-30/_reg/.a.REG": '[K]\n"n"="v"\nstray,\\\n  line'.encode("utf-16"),
